@@ -1,0 +1,89 @@
+"""The learners that a search tries: three families at several settings, and no deep learning."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.ml import Model, classification, regression
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from nightcast.ml.targets import Target
+from nightcast.settings import SEED
+
+LINEAR, FOREST, BOOSTED = "linear", "random_forest", "boosted_trees"
+
+# The estimator of each family and target, and the class that loads its fitted model.
+_CLASSES = {
+    (LINEAR, Target.FULL): (regression.GeneralizedLinearRegression, regression.GeneralizedLinearRegressionModel),
+    (LINEAR, Target.OCCUPIED): (regression.GeneralizedLinearRegression, regression.GeneralizedLinearRegressionModel),
+    (FOREST, Target.FULL): (classification.RandomForestClassifier, classification.RandomForestClassificationModel),
+    (FOREST, Target.OCCUPIED): (regression.RandomForestRegressor, regression.RandomForestRegressionModel),
+    (BOOSTED, Target.FULL): (classification.GBTClassifier, classification.GBTClassificationModel),
+    (BOOSTED, Target.OCCUPIED): (regression.GBTRegressor, regression.GBTRegressionModel),
+}
+
+
+@dataclass(frozen=True)
+class Candidate:
+    """A family of learners with the Spark ML parameters of one try. It serves either target."""
+
+    name: str
+    family: str
+    settings: Mapping[str, float | int | str]
+
+    def describe(self) -> str:
+        """The settings as text, for leaderboards."""
+        return ", ".join(f"{name}={value}" for name, value in self.settings.items())
+
+    def fit(self, training: DataFrame, target: Target, seed: int = SEED) -> "Learner":
+        """Learn ``label`` from ``features``."""
+        estimator, _ = _CLASSES[self.family, target]
+        if self.family == LINEAR:
+            fixed = {"family": "binomial" if target is Target.FULL else "gaussian", "tol": 1e-3}
+        else:
+            fixed = {"seed": seed}
+        return Learner(self, estimator(**fixed, **self.settings).fit(training))
+
+    def load(self, path: str, target: Target) -> "Learner":
+        """The fitted learner that was saved at ``path``."""
+        _, model = _CLASSES[self.family, target]
+        return Learner(self, model.load(path))
+
+
+@dataclass(frozen=True)
+class Learner:
+    """A fitted candidate."""
+
+    candidate: Candidate
+    model: Model
+
+    def score(self, vectors: DataFrame) -> DataFrame:
+        """Add the predicted count, or the probability of a full night, as ``score_<name>``."""
+        scored = self.model.transform(vectors)
+        # A classifier that never saw a full night has a probability for the first class only.
+        is_classifier = self.model.hasParam("probabilityCol")
+        score = 1 - vector_to_array("probability")[0] if is_classifier else F.col("prediction")
+        return scored.select(*vectors.columns, score.alias(score_column(self.candidate.name)))
+
+
+def score_column(name: str) -> str:
+    """The column that holds the scores of the candidate or ensemble ``name``."""
+    return f"score_{name}"
+
+
+RIDGE = Candidate("ridge", LINEAR, {"regParam": 0.01})
+
+# The order is that of a search with a smaller budget: the first three, or six, cover every family evenly.
+CANDIDATES = (
+    RIDGE,
+    Candidate("forest", FOREST, {"numTrees": 10, "maxDepth": 7, "maxBins": 64, "featureSubsetStrategy": "0.5"}),
+    Candidate("boosted", BOOSTED, {"maxIter": 5, "maxDepth": 5, "maxBins": 64, "stepSize": 0.3}),
+    Candidate("strong_ridge", LINEAR, {"regParam": 0.3}),
+    Candidate("shallow_forest", FOREST, {"numTrees": 10, "maxDepth": 5, "featureSubsetStrategy": "onethird"}),
+    Candidate("shallow_boosted", BOOSTED, {"maxIter": 6, "maxDepth": 3, "stepSize": 0.4}),
+    Candidate("deep_forest", FOREST, {"numTrees": 16, "maxDepth": 9, "maxBins": 64, "minInstancesPerNode": 20}),
+    Candidate("long_boosted", BOOSTED, {"maxIter": 15, "maxDepth": 4, "maxBins": 128, "stepSize": 0.2}),
+    Candidate("weak_ridge", LINEAR, {"regParam": 0.001}),
+    Candidate("deep_boosted", BOOSTED, {"maxIter": 6, "maxDepth": 7, "maxBins": 128, "stepSize": 0.2}),
+)
