@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -24,6 +24,11 @@ def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iter
         return [future.result() for future in futures]
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps that run at the same time."""
+    return in_parallel(spark, lambda step: step(), steps)
+
+
 @contextmanager
 def time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
     """Cancel the Spark jobs that the block runs after ``seconds``, and raise ``TimeoutError`` then."""

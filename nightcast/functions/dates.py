@@ -40,34 +40,3 @@ def _two_digits(number: Column) -> Column:
 def weekday_label(day: Column) -> Column:
     """``Sun`` to ``Sat``."""
     return F.element_at(F.lit(list(WEEKDAY_LABELS)), F.dayofweek(day))
-
-
-def calendar_features(column: str = "occupancy_date") -> dict[str, Column]:
-    """The calendar predictors of a date column, each named ``<column>_<feature>``.
-
-    ``wday`` counts from Sunday. ``week`` counts blocks of seven days from 1 January and is not the ISO week.
-    Calendar libraries disagree on the last two, so they are fixed here: ``mday7`` is the day of the month
-    divided by seven, rounded down, plus one, and ``mweek`` is the day's row on a wall calendar whose weeks
-    start on Sunday.
-    """
-    day = F.col(column)
-    mday = F.dayofmonth(day)
-    week = F.floor((F.dayofyear(day) - 1) / 7) + 1
-    features = {
-        "year": F.year(day),
-        "half": F.ceil(F.month(day) / 6),
-        "quarter": F.quarter(day),
-        "month": F.month(day),
-        "day": mday,
-        "mday": mday,
-        "qday": F.datediff(day, F.trunc(day, "quarter")) + 1,
-        "yday": F.dayofyear(day),
-        "wday": F.dayofweek(day),
-        "week": week,
-        "week2": week % 2,
-        "week3": week % 3,
-        "week4": week % 4,
-        "mday7": F.floor(mday / 7) + 1,
-        "mweek": F.floor((mday + F.dayofweek(F.trunc(day, "month")) - 2) / 7) + 1,
-    }
-    return {f"{column}_{name}": value.cast("int") for name, value in features.items()}

@@ -2,11 +2,9 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
-_CSV_LINE = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
+from nightcast.schemas import BIGINT, DATE, FEED_FIELDS, STRING, TIMESTAMP
+
 _DECIMAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 _FEED_DATE = r"\A(?:\d\d){1,2}-\d\d-\d\d\z"
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
@@ -21,18 +19,6 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def csv_fields(line: Column) -> Column:
-    """The fields of one CSV line, unquoted and untrimmed; null if a quoted field is not closed properly."""
-    tokens = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
-    plain = F.when(~line.contains('"'), F.split(line, ","))
-    return plain.when(line.rlike(_CSV_LINE), F.transform(tokens, _unquote))
-
-
-def _unquote(token: Column) -> Column:
-    inside = token.substr(F.lit(2), F.length(token) - 2)
-    return F.when(token.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(token)
-
-
 def parse_document(payload: Column, schema: str) -> Column:
     """A JSON object as the struct ``schema``; null unless the whole payload is one valid object.
 
@@ -42,7 +28,7 @@ def parse_document(payload: Column, schema: str) -> Column:
     envelope = F.try_parse_json(F.concat(F.lit('{"body":['), payload, F.lit('],"closed":true}')))
     typed = F.try_variant_get(envelope, "$", f"struct<body:array<{schema}>,closed:boolean>")
     whole = F.filter(F.array(typed), lambda found: found["closed"] & (F.size(found["body"]) == 1))
-    return F.get(F.get(whole, 0)["body"], 0)
+    return F.get(whole, 0)["body"][0]
 
 
 def parse_number(text: Column) -> Column:
@@ -57,7 +43,7 @@ def parse_feed_date(text: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """An ISO timestamp that names its offset or ends in ``Z``."""
-    return F.when(text.rlike(_ISO_INSTANT), text).try_cast(T.TimestampType())
+    return F.when(text.rlike(_ISO_INSTANT), text).try_cast(TIMESTAMP)
 
 
 def parse_epoch_millis(text: Column) -> Column:
@@ -65,10 +51,11 @@ def parse_epoch_millis(text: Column) -> Column:
     return F.timestamp_millis(F.when(text.rlike(r"\A[0-9]{1,13}\z"), text).try_cast("bigint"))
 
 
-def parse_field(text: Column, kind: T.DataType) -> Column:
-    """A feed field as its declared type. Empty text is null; other text is kept exactly."""
-    if isinstance(kind, T.DateType):
-        return parse_feed_date(text)
-    if isinstance(kind, T.DoubleType):
-        return parse_number(text)
-    return F.when(text != "", text).try_cast(kind)
+def parse_feed_field(name: str) -> Column:
+    """The text column of the feed field ``name`` as the field's type. Text fields are kept exactly."""
+    text, kind = F.col(name), FEED_FIELDS[name]
+    if kind == STRING:
+        return text
+    if kind == BIGINT:
+        return text.try_cast(BIGINT).alias(name)
+    return (parse_feed_date(text) if kind == DATE else parse_number(text)).alias(name)

@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightcast.concurrency import in_parallel
+from nightcast.concurrency import in_parallel, side_by_side
 from nightcast.functions.occupancy import round_half_even
 from nightcast.ml.effects import Fit, fit_full_odds, fit_program_effects
 from nightcast.ml.levels import known_levels
 from nightcast.ml.model import OccupancyModel, score_both
-from nightcast.ml.search import SearchPlan, search_models
+from nightcast.ml.search import FULL_SEARCH, SearchPlan, search_models
 from nightcast.ml.targets import Target
 from nightcast.ml.training import fit_model
 from nightcast.operators.joins import lookup
@@ -50,15 +50,18 @@ def train(
     sets: ModelingSets,
     target: Target,
     warehouse: Warehouse,
-    plan: SearchPlan = SearchPlan(),
+    plan: SearchPlan = FULL_SEARCH,
     keep: str | None = None,
     models: Folder | None = None,
 ) -> OccupancyModel:
     """Search, write the leaderboard, save the entry ``keep`` or else the winner, and return it reloaded."""
     models = models or warehouse.models
     search = search_models(sets.train, target, plan)
-    leaderboard_table(warehouse, target).replace(search.leaderboard(sets.test))
-    search.model(keep).save(models)
+    side_by_side(
+        warehouse.spark,
+        lambda: leaderboard_table(warehouse, target).replace(search.leaderboard(sets.test)),
+        lambda: search.model(keep).save(models),
+    )
     return OccupancyModel.load(models, target)
 
 

@@ -5,12 +5,15 @@ once per id would shuffle the rows nine times. Instead each distinct combination
 rows, which repeat their combination every night, are joined once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightcast.operators.columns import long_form
 from nightcast.operators.joins import lookup
 from nightcast.schemas import KEY_IDS
+from nightcast.storage.scratch import materialized
 
 LEVEL_KEY = ("predictor", "level")
 NEW_LEVEL = "new"
@@ -21,11 +24,15 @@ def id_levels() -> Column:
     return long_form({name: [name] for name in KEY_IDS}, *LEVEL_KEY)
 
 
-def with_level_facts(rows: DataFrame, levels: DataFrame, summary: Column) -> DataFrame:
-    """Add to each row ``summary``, an aggregate over the rows of ``levels`` that match one of its ids."""
+def with_level_facts(rows: DataFrame, level_tables: Sequence[DataFrame], facts: Sequence[Column]) -> DataFrame:
+    """Add ``facts`` to each row: aggregates over its nine ids, each joined to its row of the level tables."""
+    combination = F.struct(*KEY_IDS).alias("_ids")
     cells = rows.select(*KEY_IDS).distinct().select(*KEY_IDS, id_levels())
-    facts = lookup(cells, levels, LEVEL_KEY).groupBy(*KEY_IDS).agg(summary)
-    return lookup(rows, facts, KEY_IDS)
+    for levels in level_tables:
+        cells = lookup(cells, levels, LEVEL_KEY)
+    # Once written, their size is known, and Spark need not shuffle the rows if they are few enough to broadcast.
+    resolved = materialized(cells.groupBy(*KEY_IDS).agg(combination, *facts).drop(*KEY_IDS))
+    return lookup(rows.select("*", combination), resolved, ["_ids"]).drop("_ids")
 
 
 def known_levels(training: DataFrame) -> DataFrame:
@@ -37,7 +44,7 @@ def map_novel_levels(rows: DataFrame, levels: DataFrame) -> DataFrame:
     """Turn the ids into text, ``new`` for one outside the ``known_levels``, and count those as ``n_new``."""
     is_novel = F.col("level").isNotNull() & F.col("known").isNull()
     novel = F.collect_list(F.when(is_novel, F.col("predictor"))).alias("_novel")
-    marked = with_level_facts(rows, levels.withColumn("known", F.lit(True)), novel)
+    marked = with_level_facts(rows, [levels.withColumn("known", F.lit(True))], [novel])
     mapped = {
         name: F.when(F.array_contains("_novel", name), NEW_LEVEL).otherwise(F.col(name).cast("string"))
         for name in KEY_IDS

@@ -1,19 +1,17 @@
 """A trained model as one thing to score with, save and load: preparation, learners and their combination."""
 
 import json
-import operator
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightcast.concurrency import in_parallel
+from nightcast.concurrency import in_parallel, side_by_side
 from nightcast.functions.occupancy import yes_no
-from nightcast.ml.candidates import RIDGE, Candidate, Learner, score_column
-from nightcast.ml.preparation import Preparation
+from nightcast.ml.learners import RIDGE, Candidate, Learner, LinearLearner
+from nightcast.ml.preparation import Preparation, encode
 from nightcast.ml.targets import Target
 from nightcast.storage.commits import list_commits, new_commit
 from nightcast.storage.files import Folder
@@ -21,67 +19,49 @@ from nightcast.storage.files import Folder
 # A night is called full from this probability up.
 FULL_THRESHOLD = 0.5
 
+# The learner on top of a stacked ensemble.
+COMBINER = RIDGE
+
 
 def predicted_label(probability: Column) -> Column:
     """The classifier's ``Yes`` or ``No``."""
     return yes_no(probability >= FULL_THRESHOLD)
 
 
-@dataclass(frozen=True)
-class Combiner:
-    """The top of a stacked ensemble: a linear model over its members' scores, or over their log odds."""
-
-    intercept: float
-    weights: dict[str, float]
-
-    @classmethod
-    def fit(cls, out_of_fold: DataFrame, members: Sequence[str], target: Target) -> "Combiner":
-        """Learn the weights from scores that the ``members`` gave to rows they had not seen."""
-        inputs = {f"_x_{name}": target.link(F.col(score_column(name))) for name in members}
-        vectors = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(
-            out_of_fold.withColumns(inputs)
-        )
-        fitted = RIDGE.fit(vectors, target).model
-        return cls(fitted.intercept, dict(zip(members, fitted.coefficients.toArray().tolist(), strict=True)))
-
-    def score(self, target: Target) -> Column:
-        """The ensemble's score, from the score columns of its members."""
-        terms = (weight * target.link(F.col(score_column(name))) for name, weight in self.weights.items())
-        total = sum(terms, F.lit(self.intercept))
-        return 1 / (1 + F.exp(-total)) if target is Target.FULL else total
+def combiner_inputs(members: Sequence[Candidate], target: Target) -> list[str]:
+    """What an ensemble's combiner sees of a row: its members' counts, or their log odds."""
+    return [target.link(member.score_column) for member in members]
 
 
 @dataclass(frozen=True)
 class OccupancyModel:
-    """A single learner, or several with a ``combiner``, behind the preparation that was fitted with them."""
+    """The learner of one candidate, or of several with a ``combiner``, behind their feature preparation."""
 
     preparation: Preparation
+    members: Sequence[Candidate]
     learners: Sequence[Learner]
-    combiner: Combiner | None = None
-
-    @property
-    def score_columns(self) -> list[str]:
-        """The columns in which ``score`` leaves the individual learners' scores, in a fixed order."""
-        return [score_column(learner.candidate.name) for learner in self.learners]
+    combiner: LinearLearner | None = None
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the model's score as ``output``. Rows keep their columns, and none depends on another."""
-        scored = self.preparation.vectorize(self.preparation.encode(rows))
-        for learner in self.learners:
-            scored = learner.score(scored)
-        score = self.combiner.score(self.preparation.target) if self.combiner else F.col(self.score_columns[0])
-        return scored.select(*rows.columns, *self.score_columns, score.alias(output))
+        """Add the model's score as ``output`` and each member's beside it. No row depends on another."""
+        scored = self.score_encoded(encode(rows, self.preparation), output)
+        return scored.select(*rows.columns, *(member.score_column for member in self.members), output)
+
+    def score_encoded(self, rows: DataFrame, output: str) -> DataFrame:
+        """Like ``score``, for rows that are encoded already, perhaps for another model too."""
+        for member, learner in zip(self.members, self.learners, strict=True):
+            rows = learner.score(rows, self.preparation.features(), member.score_column)
+        if self.combiner is None:
+            return rows.withColumn(output, F.col(self.members[0].score_column))
+        return rows.withColumn(output, self.combiner.expression(combiner_inputs(self.members, self.preparation.target)))
 
     def save(self, models: Folder) -> None:
         """Make this the current model of its target. Earlier ones stay, and a half-saved one never counts."""
+        parts = {f"members/{member.name}": learner for member, learner in zip(self.members, self.learners, strict=True)}
+        parts |= {"preparation": self.preparation, "combiner": self.combiner}
+        description = {"members": [asdict(member) for member in self.members], "stacked": bool(self.combiner)}
         with new_commit(models.child(self.preparation.target), "replace") as folder:
-            steps = [lambda: self.preparation.save(folder)]
-            steps += [partial(learner.model.save, _learner_path(folder, learner.candidate)) for learner in self.learners]
-            in_parallel(folder.spark, operator.call, steps)
-            description = {
-                "learners": [asdict(learner.candidate) for learner in self.learners],
-                "combiner": asdict(self.combiner) if self.combiner else None,
-            }
+            side_by_side(folder.spark, *(partial(part.save, folder.child(name)) for name, part in parts.items() if part))
             folder.write_text("model.json", json.dumps(description, indent=2))
 
     @staticmethod
@@ -97,19 +77,16 @@ class OccupancyModel:
             raise FileNotFoundError(f"{models.path} holds no model of the target {target}")
         folder = commits[-1].folder
         description = json.loads(folder.read_text("model.json"))
-        candidates = [Candidate(**candidate) for candidate in description["learners"]]
-        learners = in_parallel(folder.spark, lambda one: one.load(_learner_path(folder, one), target), candidates)
-        combiner = Combiner(**description["combiner"]) if description["combiner"] else None
-        return cls(Preparation.load(folder), learners, combiner)
+        members = [Candidate(**member) for member in description["members"]]
+        learners = in_parallel(folder.spark, lambda one: one.load(folder.child(f"members/{one.name}"), target), members)
+        combiner = COMBINER.load(folder.child("combiner"), target) if description["stacked"] else None
+        return cls(Preparation.load(folder.child("preparation")), members, learners, combiner)
 
 
 def score_both(rows: DataFrame, models: Folder) -> DataFrame:
     """Add ``prob_yes``, ``pred_fully_occupied`` and ``occupied_score`` from the two saved models."""
-    classifier, regressor = in_parallel(models.spark, partial(OccupancyModel.load, models), Target)
-    for model, output in ((classifier, "prob_yes"), (regressor, "occupied_score")):
-        rows = model.score(rows, output).drop(*model.score_columns)
-    return rows.withColumn("pred_fully_occupied", predicted_label(F.col("prob_yes")))
-
-
-def _learner_path(folder: Folder, candidate: Candidate) -> str:
-    return folder.child(f"learners/{candidate.name}").path
+    classifier, regressor = (OccupancyModel.load(models, target) for target in (Target.FULL, Target.OCCUPIED))
+    encoded = encode(rows, classifier.preparation, regressor.preparation)
+    scored = regressor.score_encoded(classifier.score_encoded(encoded, "prob_yes"), "occupied_score")
+    label = predicted_label(F.col("prob_yes")).alias("pred_fully_occupied")
+    return scored.select(*rows.columns, "prob_yes", label, "occupied_score")

@@ -1,9 +1,10 @@
 """Feature preparation: from examples to the vectors that learners take.
 
 The predictors are the nine ids, the calendar features and the three temperatures. Capacity and the other
-target are never among them. An id is a category, encoded by the mean label of its level, so the vector stays
-short however many programs there are. All levels that training did not see share one encoding, the overall
-mean. A missing temperature takes the training mean, and predictors that are constant in training are dropped.
+target are never among them. An id is a category, encoded by how far the mean label of its level lies from the
+overall mean, so the vector stays short however many programs there are. All levels that training did not see
+are one new level, at distance zero. A missing temperature takes the training mean, and predictors that are
+constant in training are dropped.
 
 Cross-validation and backtests need one preparation per fold or origin. These *views* of the same rows are
 fitted in one pass and applied by one join, and each learns only from the rows of its own condition.
@@ -13,26 +14,27 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightcast.functions.dates import calendar_features
+from nightcast.concurrency import side_by_side
+from nightcast.functions.calendar import CALENDAR_FEATURES, with_calendar
 from nightcast.ml.levels import LEVEL_KEY, id_levels, with_level_facts
 from nightcast.ml.targets import Target
 from nightcast.schemas import KEY_IDS, TEMPERATURES
 from nightcast.storage.files import Folder, literal_path
 from nightcast.storage.scratch import materialized
 
-LEVEL_SCHEMA = "view int, predictor string, level bigint, mean double"
+# Per level, the sum and the number of its labels in each view.
+LEVEL_SCHEMA = "predictor string, level bigint, totals array<double>, counts array<bigint>"
 
-# A level's mean counts the overall mean as this many more rows, which steadies rare levels.
-PRIOR_ROWS = 1.0
+# A level's mean counts the overall mean as this many more rows. That steadies rare levels.
+PRIOR_ROWS = 1
 
 
 @dataclass(frozen=True)
 class ViewSummary:
-    """What a view learned besides the level means."""
+    """What a view learned besides its levels."""
 
     n_rows: int
     label_mean: float
@@ -50,41 +52,31 @@ class Preparation:
     levels: DataFrame
 
     @classmethod
-    def fit(cls, rows: DataFrame, target: Target, views: Sequence[Column]) -> "Preparation":
+    def fit(cls, rows: DataFrame, target: Target, conditions: Sequence[Column]) -> "Preparation":
         """Fit one view per condition, on the labelled ``rows`` that meet it."""
-        numbers = F.array_compact(F.array(*(F.when(view, number) for number, view in enumerate(views))))
-        labelled = rows.withColumn("label", target.label()).where(F.col("label").isNotNull())
-        viewed = labelled.withColumns(calendar_features()).withColumn("view", F.explode(numbers))
-        summaries = _summarize(viewed, len(views))
-
-        combinations = viewed.groupBy("view", *KEY_IDS).agg(F.sum("label").alias("total"), F.count("*").alias("n"))
-        prior = F.lit([summary.label_mean for summary in summaries])[F.col("view")]
-        mean = (F.sum("total") + PRIOR_ROWS * prior) / (F.sum("n") + PRIOR_ROWS)
-        cells = combinations.select("view", id_levels(), "total", "n")
-        return cls(target, summaries, materialized(cells.groupBy("view", *LEVEL_KEY).agg(mean.alias("mean"))))
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add ``_means``: the mean of each id's level in each view, null for a level that the view lacks."""
-        slot = F.col("view") * len(KEY_IDS) + F.array_position(F.lit(list(KEY_IDS)), F.col("predictor")) - 1
-        found = F.map_from_entries(F.collect_list(F.when(slot.isNotNull(), F.struct(slot.cast("int"), "mean"))))
-        slots = F.sequence(F.lit(0), F.lit(len(self.views) * len(KEY_IDS) - 1))
-        return with_level_facts(rows, self.levels, F.transform(slots, lambda index: found[index]).alias("_means"))
-
-    def vectorize(self, encoded: DataFrame, view: int = 0) -> DataFrame:
-        """Add the ``features`` of one view to rows that went through ``encode``."""
+        flags = {f"_in_view_{view}": condition for view, condition in enumerate(conditions)}
+        flagged = target.labelled(rows).withColumns(flags)
+        views, levels = side_by_side(
+            rows.sparkSession,
+            lambda: _summarize(flagged, list(flags)),
+            lambda: materialized(_level_totals(flagged, list(flags))),
+        )
+        return cls(target, views, levels)
+
+    def features(self, view: int = 0) -> list[str]:
+        """One view's predictors, as SQL expressions over rows that went through ``encode``."""
         summary = self.views[view]
-        values = calendar_features()
-        for slot, name in enumerate(KEY_IDS, start=view * len(KEY_IDS)):
-            values[name] = self.target.link(F.coalesce(F.col("_means")[slot], F.lit(summary.label_mean)))
-        for name, mean in summary.temperature_means.items():
-            values[name] = F.coalesce(F.col(name), F.lit(mean))
-        inputs = {f"_x_{name}": values[name] for name in summary.predictors} or {"_x_none": F.lit(0.0)}
-        assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-        return assembler.transform(encoded.withColumns(inputs)).drop(*inputs)
+        expressions = {
+            **{name: _encoded(self.target, name, view) for name in KEY_IDS},
+            **{name: f"coalesce({name}, {mean!r}D)" for name, mean in summary.temperature_means.items()},
+            **CALENDAR_FEATURES,
+        }
+        # Learners refuse an empty vector, so rows in which nothing varies get a constant.
+        return [expressions[name] for name in summary.predictors] or ["0"]
 
     def only(self, view: int) -> "Preparation":
         """The preparation of a single view."""
-        levels = self.levels.where(F.col("view") == view).withColumn("view", F.lit(0))
+        levels = self.levels.withColumns({sums: F.slice(sums, view + 1, 1) for sums in ("totals", "counts")})
         return Preparation(self.target, [self.views[view]], levels)
 
     def save(self, folder: Folder) -> None:
@@ -101,16 +93,55 @@ class Preparation:
         return cls(Target(description["target"]), [ViewSummary(**view) for view in description["views"]], levels)
 
 
-def _summarize(viewed: DataFrame, n_views: int) -> list[ViewSummary]:
-    names = (*KEY_IDS, *calendar_features(), *TEMPERATURES)
-    found = viewed.groupBy("view").agg(
-        F.count("*").alias("n_rows"),
-        F.avg("label").alias("label_mean"),
-        F.stddev_pop("label").alias("label_sd"),
-        F.struct(*(F.avg(name).alias(name) for name in TEMPERATURES)).alias("temperature_means"),
-        F.array_compact(F.array(*(F.when(F.min(name) < F.max(name), name) for name in names))).alias("predictors"),
+def encode(rows: DataFrame, *preparations: Preparation) -> DataFrame:
+    """Add the encoding of each id in each view of the preparations, of which each target may have one."""
+    level_tables, encodings = [], []
+    for preparation in preparations:
+        target, distances = preparation.target, []
+        for view, summary in enumerate(preparation.views):
+            overall = f"{summary.label_mean!r}D"
+            mean = f"(totals[{view}] + {PRIOR_ROWS} * {overall}) / (counts[{view}] + {PRIOR_ROWS})"
+            distances.append(f"{target.link(mean)} - {target.link(overall)} AS {target}_{view}")
+            for name in KEY_IDS:
+                own = f"max({target}_{view}) FILTER (WHERE predictor = '{name}')"
+                encodings.append(F.expr(f"coalesce({own}, 0) AS {_encoded(target, name, view)}"))
+        level_tables.append(preparation.levels.selectExpr(*LEVEL_KEY, *distances))
+    return with_level_facts(rows, level_tables, encodings)
+
+
+def _encoded(target: Target, name: str, view: int) -> str:
+    return f"_{target}_{name}_{view}"
+
+
+def _level_totals(rows: DataFrame, flags: Sequence[str]) -> DataFrame:
+    combinations = rows.groupBy(*KEY_IDS, *flags).agg(F.sum("label").alias("total"), F.count("*").alias("n"))
+    return combinations.select(id_levels(), *flags, "total", "n").groupBy(*LEVEL_KEY).agg(
+        F.array(*(F.expr(f"sum(total) FILTER (WHERE {flag})") for flag in flags)).alias("totals"),
+        F.array(*(F.expr(f"sum(n) FILTER (WHERE {flag})") for flag in flags)).alias("counts"),
+    )
+
+
+def _summarize(rows: DataFrame, flags: Sequence[str]) -> list[ViewSummary]:
+    """Rows are first summed up per night, so views and calendar features cost nothing per row."""
+    measured = (*KEY_IDS, *TEMPERATURES)
+    sums = ", ".join(f"sum({name}) AS sum_{name}, count({name}) AS n_{name}" for name in ("label", *TEMPERATURES))
+    ends = ", ".join(f"min({name}) AS min_{name}, max({name}) AS max_{name}" for name in measured)
+    nights = rows.groupBy("occupancy_date", *flags).agg(
+        F.expr(f"struct({sums}, {ends}, sum(label * label) AS sum_squares)").alias("night")
+    )
+    viewed = nights.select("occupancy_date", "night.*", F.posexplode(F.array(*flags)).alias("view", "is_in"))
+    varies = {name: f"min(min_{name}) < max(max_{name})" for name in measured}
+    varies |= {name: f"min({name}) < max({name})" for name in CALENDAR_FEATURES}
+    mean = {name: F.try_divide(F.sum(f"sum_{name}"), F.sum(f"n_{name}")) for name in ("label", *TEMPERATURES)}
+    variance = F.sum("sum_squares") / F.sum("n_label") - mean["label"] ** 2
+    found = with_calendar(viewed.where("is_in")).groupBy("view").agg(
+        F.sum("n_label").alias("n_rows"),
+        mean["label"].alias("label_mean"),
+        F.sqrt(F.abs(variance)).alias("label_sd"),
+        F.struct(*(mean[name].alias(name) for name in TEMPERATURES)).alias("temperature_means"),
+        F.array_compact(F.array(*(F.when(F.expr(test), name) for name, test in varies.items()))).alias("predictors"),
     )
     summaries = [row.asDict(recursive=True) for row in sorted(found.collect())]
-    if [summary.pop("view") for summary in summaries] != list(range(n_views)):
+    if [summary.pop("view") for summary in summaries] != list(range(len(flags))):
         raise ValueError("there are no labelled rows to train on")
     return [ViewSummary(**summary) for summary in summaries]

@@ -6,21 +6,22 @@ import time
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nightcast.concurrency import in_parallel, time_limit
-from nightcast.ml.candidates import CANDIDATES, Candidate, Learner, score_column
-from nightcast.ml.model import Combiner, OccupancyModel
+from nightcast.ml.learners import CANDIDATES, Candidate, Learner, LinearLearner
+from nightcast.ml.model import COMBINER, OccupancyModel, combiner_inputs
 from nightcast.ml.preparation import Preparation
 from nightcast.ml.targets import Target
 from nightcast.ml.training import TrainingViews, fold_number, training_views
-from nightcast.operators.columns import long_form, summary_frame
+from nightcast.operators.columns import long_form, summary_frame, union_all
+from nightcast.operators.dedup import first_per_key
 from nightcast.settings import FOLDS, MAX_MODELS, SECONDS_PER_MODEL, SEED
-from nightcast.storage.scratch import cached
+from nightcast.storage.scratch import materialized
 
 logger = logging.getLogger(__name__)
 
@@ -54,21 +55,32 @@ class SearchPlan:
             raise ValueError("cross-validation takes at least two folds")
 
 
+FULL_SEARCH = SearchPlan()
+
+
 @dataclass(frozen=True)
 class Entry:
-    """A candidate or ensemble with its metric on each held-out fold."""
+    """A candidate, or an ensemble of several, with its metric on each held-out fold."""
 
     name: str
-    family: str
-    settings: str
+    members: Sequence[Candidate]
     fold_scores: list[float]
-    combiner: Combiner | None = None
+    combiner: LinearLearner | None = None
+
+    @property
+    def family(self) -> str:
+        """The candidate's family; ensembles form one of their own."""
+        return STACKED if self.combiner else self.members[0].family
 
     @property
     def cv_score(self) -> float:
         """The mean over the folds, by which entries are ranked."""
         return statistics.fmean(self.fold_scores)
 
+    def describe(self) -> str:
+        """The candidate's settings, or the ensemble's members."""
+        return ", ".join(member.name for member in self.members) if self.combiner else self.members[0].describe()
+
 
 @dataclass(frozen=True)
 class Search:
@@ -82,46 +94,67 @@ class Search:
     def model(self, name: str | None = None) -> OccupancyModel:
         """The entry ``name`` as a model, or the winner."""
         entry = {entry.name: entry for entry in self.entries}[name] if name else self.entries[0]
-        members = entry.combiner.weights if entry.combiner else [entry.name]
-        return OccupancyModel(self.preparation, [self.learners[member] for member in members], entry.combiner)
+        return self._assemble(entry.members, entry.combiner)
 
     def leaderboard(self, test: DataFrame) -> DataFrame:
         """Every entry with its metric on the ``test`` rows, which has no say in the ranks."""
         target, (training,) = self.preparation.target, self.preparation.views
-        labelled = test.withColumn("label", target.label()).where(F.col("label").isNotNull())
-        scored = OccupancyModel(self.preparation, list(self.learners.values())).score(labelled, "score")
-        scores = {
-            entry.name: entry.combiner.score(target) if entry.combiner else F.col(score_column(entry.name))
-            for entry in self.entries
+        tested = self._measure(test)
+        shared = {
+            "target": str(target),
+            "metric": target.metric,
+            "n_train": training.n_rows,
+            "n_test": max((row.n_rows for row in tested.values()), default=0),
+            "label_sd": training.label_sd,
         }
-        tested = {row.model: row for row in target.measure(_by_model(scored, scores), ["model"]).collect()}
-        sizes = (training.n_rows, max((row.n_rows for row in tested.values()), default=0), training.label_sd)
-
-        rows = []
-        for rank, entry in enumerate(self.entries, start=1):
-            validation = (entry.fold_scores, entry.cv_score, statistics.stdev(entry.fold_scores))
-            test_score = tested[entry.name].value if tested else None
-            described = (str(target), entry.name, entry.family, entry.settings, "fitted", target.metric)
-            rows.append((*described, *validation, test_score, *sizes, rank))
-        for candidate in self.timed_out:
-            described = (str(target), candidate.name, candidate.family, candidate.describe(), "timed_out", target.metric)
-            rows.append((*described, None, None, None, None, *sizes, None))
-        return summary_frame(test.sparkSession, rows, LEADERBOARD_SCHEMA)
-
-
-def search_models(training: DataFrame, target: Target, plan: SearchPlan = SearchPlan()) -> Search:
+        rows = [
+            {
+                "status": "fitted",
+                "fold_scores": entry.fold_scores,
+                "cv_score": entry.cv_score,
+                "cv_score_sd": statistics.stdev(entry.fold_scores),
+                "test_score": tested[entry.name].value if tested else None,
+                "model_rank": rank,
+                **_identity(entry),
+            }
+            for rank, entry in enumerate(self.entries, start=1)
+        ]
+        rows += [{"status": "timed_out", **_identity(candidate)} for candidate in self.timed_out]
+        schema = StructType.fromDDL(LEADERBOARD_SCHEMA)
+        return summary_frame(test.sparkSession, [[(shared | row).get(name) for name in schema.names] for row in rows], schema)
+
+    def _assemble(self, members: Sequence[Candidate], combiner: LinearLearner | None = None) -> OccupancyModel:
+        return OccupancyModel(self.preparation, members, [self.learners[member.name] for member in members], combiner)
+
+    def _measure(self, test: DataFrame) -> dict[str, Row]:
+        """Score the test rows once per candidate, and measure all entries from those scores."""
+        target = self.preparation.target
+        candidates = [entry.members[0] for entry in self.entries if not entry.combiner]
+        scored = self._assemble(candidates).score(target.labelled(test), "score")
+        scores = {candidate.name: F.col(candidate.score_column) for candidate in candidates}
+        for entry in self.entries:
+            if entry.combiner:
+                scores[entry.name] = entry.combiner.expression(combiner_inputs(entry.members, target))
+        return {row.model: row for row in target.measure(_by_model(scored, scores), ["model"]).collect()}
+
+
+def search_models(training: DataFrame, target: Target, plan: SearchPlan = FULL_SEARCH) -> Search:
     """Cross-validate the plan's candidates, stack them and fit each on all ``training`` rows.
 
     Every fold has a feature preparation of its own, so a held-out row's label never reaches its encoding.
     """
-    conditions = [F.col("fold") != fold for fold in range(plan.folds)] + [F.lit(True)]
-    with training_views(training.withColumn("fold", fold_number(plan.folds, plan.seed)), target, conditions) as views:
+    folded = training.withColumn("fold", fold_number(plan.folds, plan.seed))
+    # No row has the fold number ``plan.folds``, so the last view learns from all of them.
+    with training_views(folded, target, [F.col("fold") != fold for fold in range(plan.folds + 1)]) as views:
         fits = _fit_candidates(views, plan)
         finished = [candidate for candidate in plan.candidates if candidate.name in fits]
-        with cached(_out_of_fold(views, fits, plan.folds)) as held_out:
-            measured = _fold_scores(held_out, {name: F.col(score_column(name)) for name in fits}, target)
-            entries = [Entry(one.name, one.family, one.describe(), measured[one.name]) for one in finished]
-            entries += _stack(held_out, entries, target, plan)
+        held_out = materialized(_out_of_fold(views, finished, fits, plan.folds))
+
+    measured = _fold_scores(held_out, {one.name: F.col(one.score_column) for one in finished}, target)
+    entries = _best_first([Entry(one.name, [one], measured[one.name]) for one in finished], target)
+    leaders = {entry.family: entry.members[0] for entry in reversed(entries)}
+    members = {ALL_MODELS: finished, BEST_OF_FAMILY: [one for one in finished if one in leaders.values()]}
+    entries += [_stack(name, members[name], held_out, target, plan.folds) for name in plan.ensembles]
     return Search(
         preparation=views.preparation.only(plan.folds),
         learners={name: by_view[plan.folds] for name, by_view in fits.items()},
@@ -130,9 +163,16 @@ def search_models(training: DataFrame, target: Target, plan: SearchPlan = Search
     )
 
 
+def family_leaders(leaderboard: DataFrame) -> DataFrame:
+    """The best fitted entry of each family on a leaderboard, ranked among themselves."""
+    fitted = leaderboard.where(F.col("status") == "fitted")
+    leaders = first_per_key(fitted, ["target", "family"], [F.asc("model_rank")])
+    return leaders.withColumn("model_rank", F.row_number().over(Window.partitionBy("target").orderBy("model_rank")))
+
+
 def _fit_candidates(views: TrainingViews, plan: SearchPlan) -> dict[str, list[Learner]]:
-    """Each candidate's learner for every view. A candidate that runs out of time in any is left out."""
-    spark = views.vectors[0].sparkSession
+    """Each candidate's learner for every view. Its fits share one time limit; past that, it is left out."""
+    spark = views.encoded.sparkSession
     deadlines: dict[str, float] = {}
 
     def fit(task: tuple[Candidate, int]) -> Learner | None:
@@ -155,44 +195,27 @@ def _fit_candidates(views: TrainingViews, plan: SearchPlan) -> dict[str, list[Le
     return complete
 
 
-def _out_of_fold(views: TrainingViews, fits: Mapping[str, list[Learner]], folds: int) -> DataFrame:
+def _out_of_fold(
+    views: TrainingViews, candidates: Sequence[Candidate], fits: Mapping[str, list[Learner]], folds: int
+) -> DataFrame:
     """Each training row with the score of every candidate as fitted without the row's fold."""
 
     def held_out(fold: int) -> DataFrame:
-        rows = views.vectors[fold].where(F.col("fold") == fold).select("fold", "label", "features")
-        for learners in fits.values():
-            rows = learners[fold].score(rows)
-        return rows.drop("features")
-
-    return reduce(DataFrame.unionByName, in_parallel(views.vectors[0].sparkSession, held_out, range(folds)))
-
-
-def _stack(held_out: DataFrame, entries: Sequence[Entry], target: Target, plan: SearchPlan) -> list[Entry]:
-    """The plan's ensembles. Their combiners are cross-validated too, so they compete on equal terms."""
-    if not plan.ensembles:
-        return []
-    leaders = {entry.family: entry.name for entry in reversed(_best_first(entries, target))}
-    members = {
-        ALL_MODELS: [entry.name for entry in entries],
-        BEST_OF_FAMILY: [entry.name for entry in entries if entry.name in leaders.values()],
-    }
-
-    def fit(task: tuple[str, int]) -> Combiner:
-        name, left_out = task
-        return Combiner.fit(held_out.where(F.col("fold") != left_out), members[name], target)
-
-    # No row has the fold number ``plan.folds``, so the last combiner of each ensemble learns from all rows.
-    tasks = list(product(plan.ensembles, range(plan.folds + 1)))
-    combiners = dict(zip(tasks, in_parallel(held_out.sparkSession, fit, tasks), strict=True))
-    scores = {
-        name: F.coalesce(*(F.when(F.col("fold") == fold, combiners[name, fold].score(target)) for fold in range(plan.folds)))
-        for name in plan.ensembles
-    }
-    measured = _fold_scores(held_out, scores, target)
-    return [
-        Entry(name, STACKED, ", ".join(members[name]), measured[name], combiners[name, plan.folds])
-        for name in plan.ensembles
-    ]
+        rows, features = views.encoded.where(F.col("fold") == fold), views.preparation.features(fold)
+        for candidate in candidates:
+            rows = fits[candidate.name][fold].score(rows, features, candidate.score_column)
+        return rows.select("fold", "label", *(candidate.score_column for candidate in candidates))
+
+    return union_all(in_parallel(views.encoded.sparkSession, held_out, range(folds)))
+
+
+def _stack(name: str, members: Sequence[Candidate], held_out: DataFrame, target: Target, folds: int) -> Entry:
+    """An ensemble learned from out-of-fold scores. Its combiner is cross-validated too, for a fair rank."""
+    inputs, fold = combiner_inputs(members, target), F.col("fold")
+    subsets = [held_out.where(fold != left_out) for left_out in range(folds + 1)]
+    *by_fold, combiner = in_parallel(held_out.sparkSession, lambda rows: COMBINER.fit(rows, inputs, target), subsets)
+    score = F.coalesce(*(F.when(fold == number, one.expression(inputs)) for number, one in enumerate(by_fold)))
+    return Entry(name, members, _fold_scores(held_out, {name: score}, target)[name], combiner)
 
 
 def _fold_scores(held_out: DataFrame, scores: Mapping[str, Column], target: Target) -> dict[str, list[float]]:
@@ -201,8 +224,13 @@ def _fold_scores(held_out: DataFrame, scores: Mapping[str, Column], target: Targ
 
 
 def _by_model(rows: DataFrame, scores: Mapping[str, Column], *columns: str) -> DataFrame:
-    return rows.select("label", *columns, long_form({name: [score] for name, score in scores.items()}, "model", "score"))
+    listed = long_form({name: [score] for name, score in scores.items()}, "model", "score")
+    return rows.select("label", *columns, listed)
 
 
 def _best_first(entries: Sequence[Entry], target: Target) -> list[Entry]:
     return sorted(entries, key=lambda entry: (target.loss(entry.cv_score), entry.family, entry.name))
+
+
+def _identity(model: Entry | Candidate) -> dict[str, str]:
+    return {"model": model.name, "family": model.family, "settings": model.describe()}

@@ -10,7 +10,9 @@ from nightcast.functions.occupancy import is_full
 
 # Probabilities are told apart to this many steps when they are ranked.
 AUC_STEPS = 100_000
-_LEAST_PROBABILITY = 1e-4
+
+# Keeps the log odds of a probability of 0 or 1 finite.
+_ODDS_MARGIN = 1e-4
 
 
 class Target(StrEnum):
@@ -28,11 +30,17 @@ class Target(StrEnum):
         """The value to learn; null for a row that cannot be learned from."""
         return is_full(F.col("occupancy_rate")).cast("double") if self is Target.FULL else F.col("occupied")
 
-    def link(self, mean: Column) -> Column:
-        """A mean of labels on the scale on which linear models add effects: log odds, or as it is."""
-        if self is Target.OCCUPIED:
-            return mean
-        return F.log((mean + _LEAST_PROBABILITY) / (1 - mean + _LEAST_PROBABILITY))
+    def labelled(self, rows: DataFrame) -> DataFrame:
+        """The rows that have a label, with that ``label``."""
+        return rows.withColumn("label", self.label()).where(F.col("label").isNotNull())
+
+    def link(self, mean: str) -> str:
+        """SQL for a mean of labels on the scale on which effects add up: its log odds, or the mean itself."""
+        return f"ln(({mean} + {_ODDS_MARGIN}) / (1 - {mean} + {_ODDS_MARGIN}))" if self is Target.FULL else mean
+
+    def unlink(self, total: Column) -> Column:
+        """A sum of effects as a score: a probability, or a count."""
+        return 1 / (1 + F.exp(-total)) if self is Target.FULL else total
 
     def loss(self, measured: float) -> float:
         """A value of the metric, turned so that lower is better."""

@@ -8,10 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightcast.concurrency import in_parallel
-from nightcast.ml.candidates import RIDGE, Candidate, Learner
+from nightcast.ml.learners import RIDGE, Candidate, Learner
 from nightcast.ml.model import OccupancyModel
-from nightcast.ml.preparation import Preparation
+from nightcast.ml.preparation import Preparation, encode
 from nightcast.ml.targets import Target
 from nightcast.settings import FOLDS, SEED
 from nightcast.storage.scratch import cached
@@ -29,15 +28,16 @@ def fold_number(folds: int = FOLDS, seed: int = SEED) -> Column:
 
 @dataclass(frozen=True)
 class TrainingViews:
-    """For each view, its condition and all labelled rows with the view's ``features``."""
+    """Labelled rows, encoded for several views, and the condition of the rows that each view learns from."""
 
     preparation: Preparation
     conditions: Sequence[Column]
-    vectors: Sequence[DataFrame]
+    encoded: DataFrame
 
     def fit(self, candidate: Candidate, view: int, seed: int = SEED) -> Learner:
-        """Fit ``candidate`` on the rows that meet the view's condition."""
-        return candidate.fit(self.vectors[view].where(self.conditions[view]), self.preparation.target, seed)
+        """Fit ``candidate`` on the view's own rows."""
+        rows = self.encoded.where(self.conditions[view])
+        return candidate.fit(rows, self.preparation.features(view), self.preparation.target, seed)
 
 
 @contextmanager
@@ -49,16 +49,14 @@ def training_views(rows: DataFrame, target: Target, conditions: Sequence[Column]
     to_fill_cores = min(spark.sparkContext.defaultParallelism, n_rows // FEWEST_ROWS_PER_TASK)
     tasks = max(to_fill_cores, math.ceil(n_rows / MOST_ROWS_PER_TASK))
 
-    labelled = rows.withColumn("label", target.label()).where(F.col("label").isNotNull())
     # Forests draw their samples by position. A fixed layout makes that repeatable, also after a lost executor.
-    laid_out = preparation.encode(labelled).repartition(tasks, "record_id").sortWithinPartitions("record_id")
+    laid_out = encode(target.labelled(rows), preparation).repartition(tasks, "record_id").sortWithinPartitions("record_id")
     with cached(laid_out) as encoded:
         encoded.count()
-        vectors = in_parallel(spark, lambda view: preparation.vectorize(encoded, view), range(len(conditions)))
-        yield TrainingViews(preparation, conditions, vectors)
+        yield TrainingViews(preparation, conditions, encoded)
 
 
 def fit_model(training: DataFrame, target: Target, candidate: Candidate = RIDGE) -> OccupancyModel:
     """One candidate with its feature preparation, fitted without a search."""
     with training_views(training, target, [F.lit(True)]) as views:
-        return OccupancyModel(views.preparation, [views.fit(candidate, 0)])
+        return OccupancyModel(views.preparation, [candidate], [views.fit(candidate, 0)])

@@ -2,17 +2,16 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightcast.concurrency import in_parallel
 from nightcast.functions.occupancy import round_half_even
-from nightcast.ml.candidates import RIDGE, Candidate, score_column
+from nightcast.ml.learners import RIDGE, Candidate
 from nightcast.ml.targets import Target
 from nightcast.ml.training import fold_number, training_views
-from nightcast.operators.dedup import first_per_key
+from nightcast.operators.columns import union_all
 from nightcast.schemas import NIGHT_KEY
 from nightcast.settings import FOLDS, HORIZON_NIGHTS, SEED, WEEK_NIGHTS
 from nightcast.storage.scratch import materialized
@@ -55,12 +54,6 @@ def backtest(
     )
 
 
-def family_leaders(leaderboard: DataFrame) -> DataFrame:
-    """The best fitted entry of each family on a search's leaderboard, ranked among themselves."""
-    leaders = first_per_key(leaderboard.where(F.col("status") == "fitted"), ["target", "family"], [F.asc("model_rank")])
-    return leaders.withColumn("model_rank", F.row_number().over(Window.partitionBy("target").orderBy("model_rank")))
-
-
 def _predict_held_out(
     rows: DataFrame, candidate: Candidate, splits: Sequence[tuple[Column, Column]], columns: Sequence[str]
 ) -> DataFrame:
@@ -68,7 +61,9 @@ def _predict_held_out(
     with training_views(rows, Target.OCCUPIED, [learned for learned, _ in splits]) as views:
 
         def predict(view: int) -> DataFrame:
-            scored = views.fit(candidate, view).score(views.vectors[view].where(splits[view][1]))
-            return scored.select(F.lit(view).alias("view"), *columns, F.col(score_column(candidate.name)).alias("score"))
+            _, held_out = splits[view]
+            learner = views.fit(candidate, view)
+            scored = learner.score(views.encoded.where(held_out), views.preparation.features(view), "score")
+            return scored.select(F.lit(view).alias("view"), *columns, "score")
 
-        return materialized(reduce(DataFrame.unionByName, in_parallel(rows.sparkSession, predict, range(len(splits)))))
+        return materialized(union_all(in_parallel(rows.sparkSession, predict, range(len(splits)))))

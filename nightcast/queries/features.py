@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightcast.functions.dates import calendar_features
+from nightcast.functions.calendar import with_calendar
 from nightcast.jobs import marts
 from nightcast.jobs.training import save_levels
 from nightcast.ml.levels import map_novel_levels, unseen_levels
@@ -60,7 +60,7 @@ def train_test_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_signature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar features of every history record."""
     records = read_table(spark, data_dir, "shelter_nights").select("record_id", "occupancy_date").distinct()
-    return records.withColumns(calendar_features())
+    return with_calendar(records)
 
 
 def zero_variance_predictors(spark: SparkSession, data_dir: str) -> DataFrame:

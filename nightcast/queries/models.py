@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from nightcast.functions.occupancy import full_label, round_half_even
 from nightcast.jobs import training
 from nightcast.ml import validation
-from nightcast.ml.candidates import BOOSTED, CANDIDATES, FOREST, LINEAR, score_column
 from nightcast.ml.effects import with_fitted_counts
+from nightcast.ml.learners import BOOSTED, CANDIDATES, FOREST, LINEAR
 from nightcast.ml.model import predicted_label
-from nightcast.ml.search import ALL_MODELS, BEST_OF_FAMILY, SearchPlan, search_models
+from nightcast.ml.search import ALL_MODELS, BEST_OF_FAMILY, SearchPlan, family_leaders, search_models
 from nightcast.ml.targets import Target
 from nightcast.operators.columns import union_all
 from nightcast.plans.history import actuals
@@ -85,7 +85,7 @@ def stacked_classifier_all_models(spark: SparkSession, data_dir: str) -> DataFra
     """The test rows as scored by a saved ensemble of all candidate classifiers, and by each member."""
     sets, plan = _cohort_sets(spark, data_dir), replace(ONE_PER_FAMILY, ensembles=[ALL_MODELS])
     model = training.train(sets, Target.FULL, Warehouse.scratch(spark), plan, keep=ALL_MODELS)
-    members = F.array(*model.score_columns).alias("base_probs")
+    members = F.array(*(member.score_column for member in model.members)).alias("base_probs")
     return model.score(sets.test, "prob_yes").select("record_id", _actual_label(), members, "prob_yes")
 
 
@@ -93,7 +93,7 @@ def stacked_regressor_best_of_family(spark: SparkSession, data_dir: str) -> Data
     """The test rows as scored by a saved ensemble of each family's best regressor, and by each member."""
     sets, plan = _cohort_sets(spark, data_dir), replace(TWO_PER_FAMILY, ensembles=[BEST_OF_FAMILY])
     model = training.train(sets, Target.OCCUPIED, Warehouse.scratch(spark), plan, keep=BEST_OF_FAMILY)
-    member = {one.candidate.family: F.col(score_column(one.candidate.name)) for one in model.learners}
+    member = {one.family: F.col(one.score_column) for one in model.members}
     return model.score(sets.test, "pred_stacked").select(
         "record_id",
         "occupied",
@@ -155,7 +155,7 @@ def _cohort_sets(spark: SparkSession, data_dir: str) -> training.ModelingSets:
 
 def _family_leaders(spark: SparkSession, data_dir: str, target: Target) -> DataFrame:
     sets = _cohort_sets(spark, data_dir)
-    return validation.family_leaders(search_models(sets.train, target, TWO_PER_FAMILY).leaderboard(sets.test))
+    return family_leaders(search_models(sets.train, target, TWO_PER_FAMILY).leaderboard(sets.test))
 
 
 def _actual_label() -> Column:

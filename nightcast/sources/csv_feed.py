@@ -4,15 +4,20 @@ Every resource has a header of its own, and headers differ in spelling, order an
 to its resource's layout and picked apart by position, so all resources are read in one pass.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightcast.functions.dates import utc_date
-from nightcast.functions.parsing import csv_fields, once, parse_field
+from nightcast.functions.parsing import once, parse_feed_field
 from nightcast.functions.text import snake_case
 from nightcast.operators.dedup import first_per_key
 from nightcast.schemas import BIGINT, DOUBLE, FEED_FIELDS
 
+# A Unicode noncharacter: reserved for uses like this one, and never part of published text.
+_END_MARK = "\ufdd0"
+
 
 def read_csv_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Landed CSV files with headers, as the ``(resources, lines)`` that the other readers take.
@@ -44,82 +49,92 @@ def read_csv_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
 
 def csv_records(resources: DataFrame, lines: DataFrame) -> DataFrame:
     """One typed record per line that is not malformed. Absent, empty and unreadable fields are null."""
-    typed = (parse_field(_field(name), kind).alias(name) for name, kind in FEED_FIELDS.items())
-    return _well_formed(resources, lines).select("line_id", "resource_id", *typed)
+    well_formed = _split(_layouts(resources), lines).where(F.col("malformed").isNull())
+    texts = well_formed.select("line_id", "resource_id", _feed_texts())
+    return texts.select("line_id", "resource_id", *map(parse_feed_field, FEED_FIELDS))
 
 
 def failing_lines(resources: DataFrame, lines: DataFrame) -> DataFrame:
     """Every line that cannot be loaded cleanly, with the first ``reason`` that applies."""
     unreadable_numbers = [
-        (_field(name) != "") & parse_field(_field(name), kind).isNull()
+        F.col(name).isNotNull() & parse_feed_field(name).isNull()
         for name, kind in FEED_FIELDS.items()
         if kind in (BIGINT, DOUBLE)
     ]
     bad_content = (
-        F.when(parse_field(_field("occupancy_date"), FEED_FIELDS["occupancy_date"]).isNull(), "bad_date")
-        .when(F.coalesce(_field("program_id"), F.lit("")) == "", "no_program")
+        F.when(parse_feed_field("occupancy_date").isNull(), "bad_date")
+        .when(F.col("program_id").isNull(), "no_program")
         .when(F.greatest(*unreadable_numbers), "bad_number")
     )
-    reason = F.coalesce("malformed", bad_content).alias("reason")
-    judged = _split(resources, lines).select("line_id", "resource_id", reason, "line_text")
-    return judged.where(F.col("reason").isNotNull())
+    reason = once(F.coalesce("malformed", bad_content)).alias("reason")
+    texts = _split(_layouts(resources), lines).select("*", _feed_texts())
+    return texts.select("line_id", "resource_id", reason, "line_text").where(F.col("reason").isNotNull())
 
 
 def header_profile(resources: DataFrame, lines: DataFrame) -> DataFrame:
     """Every header field with its snake-case name and how often it is empty, which shows schema drift."""
-    fields = resources.where(F.col("header_line") != "").select(
-        "resource_id", F.posexplode(csv_fields(F.col("header_line"))).alias("index", "raw_name")
-    )
-    values = _well_formed(resources, lines).select("resource_id", F.posexplode("fields").alias("index", "value"))
-    counts = values.groupBy("resource_id", "index").agg(
-        F.count("*").alias("n_lines"), F.count_if(F.col("value") == "").alias("n_empty")
-    )
+    layouts = _layouts(resources)
+    well_formed = _split(layouts, lines).where(F.col("malformed").isNull())
+    filled = F.array(*(F.count(F.col("fields")[index]) for index in range(layouts.widest)))
+    counts = well_formed.groupBy("resource_id").agg(F.count("*").alias("n_lines"), filled.alias("filled"))
+    headers = layouts.headers.join(counts, "resource_id", "left")
+    fields = headers.select("*", F.posexplode("names").alias("index", "raw_name")).fillna("", ["raw_name"])
     name = snake_case(F.col("raw_name"))
     occurrence = F.row_number().over(Window.partitionBy("resource_id", name).orderBy("index"))
-    named = fields.withColumn("clean_name", F.concat_ws("_", name, F.when(occurrence > 1, occurrence)))
-    return named.join(counts, ["resource_id", "index"], "left").select(
+    return fields.select(
         "resource_id",
         (F.col("index") + 1).alias("field_no"),
         "raw_name",
-        "clean_name",
+        F.concat_ws("_", name, F.when(occurrence > 1, occurrence)).alias("clean_name"),
         F.zeroifnull("n_lines").alias("n_lines"),
-        F.zeroifnull("n_empty").alias("n_empty"),
+        F.zeroifnull(F.col("n_lines") - F.get("filled", "index")).alias("n_empty"),
     )
 
 
-def _layouts(resources: DataFrame) -> DataFrame:
-    """Per resource, the header's width and the index of each feed field in it, or -1."""
-    names = F.transform(csv_fields(F.col("header_line")), _letters_and_digits)
-    wanted = F.transform(F.lit(list(FEED_FIELDS)), _letters_and_digits)
-    headers = resources.where(F.col("header_line") != "").withColumn("names", names)
-    return headers.select(
-        "resource_id",
-        "header_line",
-        F.array_size("names").alias("width"),
-        F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int")).alias("indexes"),
-    )
+class _Layouts(NamedTuple):
+    """Each header's ``names`` and the ``indexes`` of the feed fields in it, and a bound on their number."""
+
+    headers: DataFrame
+    widest: int
 
 
-def _letters_and_digits(name: Column) -> Column:
-    return F.lower(F.regexp_replace(name, r"[^\p{L}\p{N}]", ""))
+def _layouts(resources: DataFrame) -> _Layouts:
+    headers = resources.where(F.col("header_line") != "").select("resource_id", "header_line")
+    widest = headers.agg(F.max(F.array_size(F.split("header_line", ",")))).first()[0] or 1
+    names = F.slice("fields", 1, F.nullifzero(F.array_position("fields", _END_MARK)) - 1)
+    named = _with_fields(headers, "header_line", widest).select(*headers.columns, names.alias("names"))
+    found = F.transform("names", lambda name: F.lower(F.regexp_replace(name, r"[^\p{L}\p{N}]", "")))
+    wanted = F.lit([name.replace("_", "") for name in FEED_FIELDS])
+    indexes = F.transform(wanted, lambda name: (F.array_position(found, name) - 1).cast("int"))
+    return _Layouts(named.withColumn("indexes", indexes), widest)
 
 
-def _split(resources: DataFrame, lines: DataFrame) -> DataFrame:
+def _with_fields(rows: DataFrame, line: str, widest: int) -> DataFrame:
+    """Add ``fields``: those of the column ``line``, untrimmed and null where empty, then the end mark.
+
+    Spark's parser pads a short line and closes an open quote without saying so. The mark gives both away: it
+    stands in the wrong place after too few or too many fields, and an open quote swallows it.
+    """
+    names = [f"_field_{index}" for index in range(widest + 1)]
+    schema = ",".join(f"{name} string" for name in names)
+    parsed = F.from_csv(F.concat(line, F.lit(f",{_END_MARK}")), schema, {"escape": '"'})
+    return rows.select("*", F.inline(F.array(parsed))).select(*rows.columns, F.array(*names).alias("fields"))
+
+
+def _split(layouts: _Layouts, lines: DataFrame) -> DataFrame:
     """Each line with its ``fields``, its resource's ``indexes`` and why it is ``malformed``, if it is."""
     line = F.col("line_text")
-    fits = F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False))
+    fits = F.get("fields", F.array_size("names")).eqNullSafe(_END_MARK)
     malformed = (
         F.when(line.isNull() | (line == ""), "blank")
         .when(line == F.col("header_line"), "header_repeat")
         .when(~fits, "bad_shape")
     )
-    laid_out = lines.join(_layouts(resources), "resource_id", "left")
-    return laid_out.withColumn("fields", once(csv_fields(line))).withColumn("malformed", malformed)
-
-
-def _well_formed(resources: DataFrame, lines: DataFrame) -> DataFrame:
-    return _split(resources, lines).where(F.col("malformed").isNull())
+    laid_out = _with_fields(lines, "line_text", layouts.widest).join(layouts.headers, "resource_id", "left")
+    return laid_out.withColumn("malformed", malformed)
 
 
-def _field(name: str) -> Column:
-    return F.get("fields", F.col("indexes")[list(FEED_FIELDS).index(name)])
+def _feed_texts() -> Column:
+    """Each feed field of a split line as text. As a generator, it picks each one out only once."""
+    texts = (f"get(fields, get(indexes, {index})) AS {name}" for index, name in enumerate(FEED_FIELDS))
+    return F.expr(f"inline(array(struct({', '.join(texts)})))")

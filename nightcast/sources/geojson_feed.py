@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightcast.functions.parsing import parse_document, parse_field
+from nightcast.functions.parsing import parse_document, parse_feed_field
 from nightcast.schemas import FEED_FIELDS
 
 # Properties are taken as text and typed by the rules of the CSV form, so that both forms agree.
@@ -24,8 +24,7 @@ def geojson_records(pages: DataFrame) -> DataFrame:
     """One typed record per feature. A page that is cut off or invalid gives none at all."""
     features = parse_document(F.col("payload"), PAGE_SCHEMA)["features"]
     listed = pages.select("page_id", "resource_id", F.posexplode(features).alias("index", "feature"))
-    typed = (
-        parse_field(F.col(f"feature.properties.{name.upper()}"), kind).alias(name)
-        for name, kind in FEED_FIELDS.items()
-    )
-    return listed.select("page_id", (F.col("index") + 1).alias("feature_no"), "resource_id", *typed)
+    position = ("page_id", "index + 1 AS feature_no", "resource_id")
+    properties = (f"nullif(feature.properties.{name.upper()}, '') AS {name}" for name in FEED_FIELDS)
+    texts = listed.selectExpr(*position, *properties)
+    return texts.select("page_id", "feature_no", "resource_id", *map(parse_feed_field, FEED_FIELDS))
