@@ -32,14 +32,18 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 @contextmanager
 def time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
     """Cancel the Spark jobs that the block runs after ``seconds``, and raise ``TimeoutError`` then."""
+    if seconds <= 0:
+        raise TimeoutError("no time is left")
     context, tag = spark.sparkContext, f"time-limit-{uuid.uuid4().hex}"
     finished, expired = threading.Event(), threading.Event()
 
     def watch() -> None:
         # A fit is a chain of short jobs and may be between two of them, so one cancellation is not enough.
-        while not finished.wait(_CANCEL_INTERVAL_SECONDS if expired.is_set() else seconds):
+        pause = min(seconds, threading.TIMEOUT_MAX)
+        while not finished.wait(pause):
             expired.set()
             context.cancelJobsWithTag(tag)
+            pause = _CANCEL_INTERVAL_SECONDS
 
     context.addJobTag(tag)
     threading.Thread(target=watch, daemon=True).start()

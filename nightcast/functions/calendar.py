@@ -26,9 +26,9 @@ _FORMULAS = {
     "mweek": "(day(occupancy_date) + dayofweek(trunc(occupancy_date, 'month')) - 2) div 7 + 1",
 }
 
-CALENDAR_FEATURES = {f"occupancy_date_{name}": f"int({formula})" for name, formula in _FORMULAS.items()}
+CALENDAR_FEATURES = {f"occupancy_date_{name}": f"({formula})" for name, formula in _FORMULAS.items()}
 
 
 def with_calendar(rows: DataFrame) -> DataFrame:
     """Add the calendar features of ``occupancy_date``."""
-    return rows.selectExpr("*", *(f"{formula} AS {name}" for name, formula in CALENDAR_FEATURES.items()))
+    return rows.selectExpr("*", *(f"int({formula}) AS {name}" for name, formula in CALENDAR_FEATURES.items()))

@@ -39,4 +39,4 @@ def _two_digits(number: Column) -> Column:
 
 def weekday_label(day: Column) -> Column:
     """``Sun`` to ``Sat``."""
-    return F.element_at(F.lit(list(WEEKDAY_LABELS)), F.dayofweek(day))
+    return F.get(F.lit(list(WEEKDAY_LABELS)), F.dayofweek(day) - 1)

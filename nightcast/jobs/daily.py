@@ -1,16 +1,14 @@
 """The three scheduled jobs from one entry point."""
 
 from datetime import datetime
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightcast.jobs.forecast import FORECAST_JOB, ForecastInputs, run_forecast
-from nightcast.jobs.log import JobLog
+from nightcast.jobs.log import JobLog, run_date
 from nightcast.jobs.shelter import SHELTER_JOB, ingest_shelter
 from nightcast.jobs.weather import WEATHER_JOB, ingest_weather
-from nightcast.settings import LOCAL_ZONE
 from nightcast.sources.feed import Feed
 from nightcast.sources.tables import read_table
 from nightcast.storage.files import Folder
@@ -24,22 +22,33 @@ def run_daily(
     warehouse: Warehouse,
     run_ts: datetime,
     models: Folder | None = None,
+    derive_features: bool = False,
     stop_after: str = FORECAST_JOB,
 ) -> DataFrame:
     """Load the feed, load the weather and forecast, in that order, and return the run's log entries.
 
+    The forecast reads the delivered features, or with ``derive_features`` builds them from what was loaded.
+
     Call it again with the same run time to resume: a job with a log entry is skipped, and one that was stopped
     between its write and its entry finds its rows stored and only adds the entry.
     """
-    spark, log = warehouse.spark, JobLog(warehouse)
-    today = run_ts.astimezone(ZoneInfo(LOCAL_ZONE)).date()
-    jobs = {
-        SHELTER_JOB: lambda: ingest_shelter(
-            Feed.from_tables(spark, data_dir), read_table(spark, data_dir, "shelter_nights"), warehouse, today.year, run_ts
-        ),
-        WEATHER_JOB: lambda: ingest_weather(read_table(spark, data_dir, "weather_responses"), warehouse, run_ts),
-        FORECAST_JOB: lambda: run_forecast(ForecastInputs.from_tables(spark, data_dir), warehouse, today, run_ts, models),
-    }
+    spark, log, today = warehouse.spark, JobLog(warehouse), run_date(run_ts)
+
+    def shelter() -> None:
+        history = read_table(spark, data_dir, "shelter_nights")
+        ingest_shelter(Feed.from_tables(spark, data_dir), history, warehouse, today.year, run_ts)
+
+    def weather() -> None:
+        ingest_weather(read_table(spark, data_dir, "weather_responses"), warehouse, run_ts)
+
+    def forecast() -> None:
+        if derive_features:
+            inputs = ForecastInputs.from_loads(data_dir, warehouse, today.year)
+        else:
+            inputs = ForecastInputs.from_tables(spark, data_dir)
+        run_forecast(inputs, warehouse, today, run_ts, models)
+
+    jobs = {SHELTER_JOB: shelter, WEATHER_JOB: weather, FORECAST_JOB: forecast}
     for job in DAILY_JOBS[: DAILY_JOBS.index(stop_after) + 1]:
         if not log.has_finished(job, run_ts):
             jobs[job]()

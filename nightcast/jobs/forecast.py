@@ -7,8 +7,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightcast.concurrency import side_by_side
+from nightcast.functions.text import content_id
 from nightcast.jobs.log import JobLog, LogEntry, load_name
+from nightcast.jobs.marts import build_forecast_features, extended_history
 from nightcast.jobs.training import ModelingSets, train_linear_models
+from nightcast.jobs.weather import forecast_table
 from nightcast.ml.model import OccupancyModel, score_both
 from nightcast.ml.targets import Target
 from nightcast.operators.columns import summary_frame
@@ -16,7 +20,7 @@ from nightcast.plans.features import rows_to_score
 from nightcast.plans.predictions import published
 from nightcast.schemas import INPUT_SCHEMAS
 from nightcast.settings import COHORT, MODELING_WINDOW, ModelingWindow
-from nightcast.sources.tables import read_table
+from nightcast.sources.tables import read_tables
 from nightcast.storage.files import Folder
 from nightcast.storage.scratch import materialized
 from nightcast.storage.table import BY_NIGHT, Table
@@ -38,7 +42,16 @@ class ForecastInputs:
     def from_tables(cls, spark: SparkSession, folder: str) -> "ForecastInputs":
         """The inputs as they have landed in the input tables."""
         names = ("forecast_features", "weather_forecasts", "shelter_nights", "weather_history")
-        return cls(*(read_table(spark, folder, name) for name in names))
+        return cls(*read_tables(spark, folder, *names))
+
+    @classmethod
+    def from_loads(cls, folder: str, warehouse: Warehouse, current_year: int) -> "ForecastInputs":
+        """The input tables continued by what the load jobs have stored, with features built from that history."""
+        names = ("weather_forecasts", "shelter_nights", "weather_history")
+        weather, history, observations = read_tables(warehouse.spark, folder, *names)
+        weather = weather.unionByName(forecast_table(warehouse).read().select(*weather.columns))
+        history = extended_history(history, warehouse, current_year)
+        return cls(build_forecast_features(history, warehouse).read(), weather, history, observations)
 
 
 def predictions_table(warehouse: Warehouse) -> Table:
@@ -47,6 +60,11 @@ def predictions_table(warehouse: Warehouse) -> Table:
     return warehouse.table("predictions", published(outputs).schema, BY_NIGHT)
 
 
+def all_predictions(earlier: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The raw outputs of ``earlier`` runs followed by those of the runs in the warehouse."""
+    return earlier.unionByName(predictions_table(warehouse).read().select(*earlier.columns))
+
+
 def run_forecast(
     inputs: ForecastInputs,
     warehouse: Warehouse,
@@ -61,14 +79,16 @@ def run_forecast(
     models = models or warehouse.models
     table, load = predictions_table(warehouse), load_name(FORECAST_JOB, run_ts)
     if not table.has_load(load):
-        _train_missing(inputs, models, cohort, window)
         features = inputs.features.where(F.col("organization_id").isin(*cohort))
-        rows = materialized(rows_to_score(features, inputs.weather, as_of, fill))
-        outputs = score_both(rows, models).withColumns(
+        rows, _ = side_by_side(
+            warehouse.spark,
+            lambda: materialized(rows_to_score(features, inputs.weather, as_of, fill)),
+            lambda: _train_missing(inputs, models, cohort, window),
+        )
+        outputs = score_both(rows.withColumn("pred_ts", F.lit(run_ts)), models).withColumns(
             {
-                "prediction_id": F.xxhash64(F.lit(run_ts), F.to_json(F.struct(*features.columns))),
+                "prediction_id": content_id("pred_ts", *features.columns),
                 "pred_capacity_actual": F.col("avg_capacity_actual_l7d"),
-                "pred_ts": F.lit(run_ts),
             }
         )
         table.append(published(outputs).select(*table.schema.names), load)

@@ -3,12 +3,14 @@
 import logging
 from dataclasses import astuple, dataclass
 from datetime import UTC, date, datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightcast.operators.columns import summary_frame
 from nightcast.schemas import BIGINT, DATE, INT, STRING, TIMESTAMP, struct_of
+from nightcast.settings import LOCAL_ZONE
 from nightcast.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -49,6 +51,16 @@ class LogEntry:
         n_rows, min_date, max_date = written.agg(F.count("*"), F.min(dated_by), F.max(dated_by)).first()
         return cls(job, run_ts, DONE if n_rows else NO_NEW_DATA, n_rows, len(written.columns), min_date, max_date)
 
+    def __str__(self) -> str:
+        span = f" from {self.min_date} to {self.max_date}" if self.min_date else ""
+        detail = f" ({self.detail})" if self.detail else ""
+        return f"{self.job}: {self.status}, {self.n_rows} rows of {self.n_cols} columns{span}{detail}"
+
+
+def run_date(run_ts: datetime) -> date:
+    """The day of a run by the local calendar, which is the first night that it forecasts."""
+    return run_ts.astimezone(ZoneInfo(LOCAL_ZONE)).date()
+
 
 def load_name(job: str, run_ts: datetime) -> str:
     """Names a job's writes, so that starting it again with the same run time writes nothing twice."""
@@ -66,7 +78,7 @@ class JobLog:
 
     def record(self, entry: LogEntry) -> LogEntry:
         """Store ``entry`` unless its job and run have one already."""
-        logger.info("%s", entry)
+        logger.log(logging.WARNING if entry.detail else logging.INFO, "%s", entry)
         row = summary_frame(self._spark, [astuple(entry)], LOG_SCHEMA)
         self._table.append(row, load_name(entry.job, entry.run_ts))
         return entry

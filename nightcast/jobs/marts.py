@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightcast.plans.codes import category_texts, complete_codes
+from nightcast.jobs.shelter import loaded_records
+from nightcast.plans.codes import as_history_rows, category_texts, complete_codes
 from nightcast.plans.features import coming_nights
-from nightcast.plans.history import actuals, clean_actuals
+from nightcast.plans.history import actuals, clean_actuals, high_water_mark, is_after
 from nightcast.plans.modeling import modeling_table, window_examples
 from nightcast.plans.profiling import monthly_reach
 from nightcast.plans.weather import with_observed_weather
@@ -28,6 +29,20 @@ def assign_category_codes(history: DataFrame, records: DataFrame, warehouse: War
     return table
 
 
+def build_keyed_nights(history: DataFrame, warehouse: Warehouse, current_year: int) -> Table:
+    """Write the loaded nights that are newer than the ``history``, keyed so that they can continue it."""
+    records = loaded_records(warehouse, current_year).where(is_after(high_water_mark(history)))
+    codes = assign_category_codes(history, records, warehouse).read()
+    table = warehouse.table("keyed_nights", history.schema)
+    table.replace(as_history_rows(records, codes, history))
+    return table
+
+
+def extended_history(history: DataFrame, warehouse: Warehouse, current_year: int) -> DataFrame:
+    """The ``history`` followed by the nights that the load jobs have stored since."""
+    return history.unionByName(build_keyed_nights(history, warehouse, current_year).read())
+
+
 def build_current_actuals(history: DataFrame, warehouse: Warehouse) -> Table:
     """Write one cleaned row per program key and night, and publish it only if that holds."""
     table = warehouse.table("current_actuals")

@@ -7,9 +7,11 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightcast.jobs.log import JobLog, LogEntry, load_name
+from nightcast.jobs.log import JobLog, LogEntry, load_name, run_date
+from nightcast.operators.columns import union_all
 from nightcast.plans.history import high_water_mark, is_after
 from nightcast.schemas import FEED_FIELDS, TIMESTAMP, struct_of
+from nightcast.settings import FIRST_YEAR
 from nightcast.sources.csv_feed import failing_lines
 from nightcast.sources.feed import Feed
 from nightcast.sources.manifest import pick_resource
@@ -25,6 +27,11 @@ def raw_table(warehouse: Warehouse, year: int) -> Table:
     return warehouse.table(f"raw_{year}", RAW_SCHEMA, BY_MONTH)
 
 
+def loaded_records(warehouse: Warehouse, current_year: int) -> DataFrame:
+    """The records of all yearly raw tables."""
+    return union_all(raw_table(warehouse, year).read() for year in range(FIRST_YEAR, current_year + 1))
+
+
 def ingest_shelter(feed: Feed, history: DataFrame, warehouse: Warehouse, year: int, run_ts: datetime) -> LogEntry:
     """Append the records of the year's newest resource that are newer than anything stored.
 
@@ -61,7 +68,7 @@ def quarantine_lines(feed: Feed, warehouse: Warehouse) -> tuple[Table, Table]:
 
 def _load(job: str, feed: Feed, warehouse: Warehouse, year: int, wanted: Column, run_ts: datetime) -> LogEntry:
     table, load = raw_table(warehouse, year), load_name(job, run_ts)
-    resource_id = pick_resource(feed.resources, year)
+    resource_id = pick_resource(feed.resources, year, run_date(run_ts).year)
     records = feed.records_of(resource_id)
     table.append(records.where(wanted).withColumn("extract_date", F.lit(run_ts)), load)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from nightcast.concurrency import in_parallel, side_by_side
 from nightcast.functions.occupancy import round_half_even
 from nightcast.ml.effects import Fit, fit_full_odds, fit_program_effects
+from nightcast.ml.leaderboard import leaderboard
 from nightcast.ml.levels import known_levels
 from nightcast.ml.model import OccupancyModel, score_both
 from nightcast.ml.search import FULL_SEARCH, SearchPlan, search_models
@@ -59,7 +60,7 @@ def train(
     search = search_models(sets.train, target, plan)
     side_by_side(
         warehouse.spark,
-        lambda: leaderboard_table(warehouse, target).replace(search.leaderboard(sets.test)),
+        lambda: leaderboard_table(warehouse, target).replace(leaderboard(search, sets.test)),
         lambda: search.model(keep).save(models),
     )
     return OccupancyModel.load(models, target)
@@ -107,5 +108,6 @@ def save_program_effects(rows: DataFrame, warehouse: Warehouse) -> Table:
 def _save_fit(fit: Fit, table: Table) -> Table:
     level = logging.INFO if fit.converged else logging.WARNING
     logger.log(level, "%s: %d iterations, converged: %s", table.home.path, fit.iterations, fit.converged)
-    table.replace(fit.coefficients.withColumns({"iterations": F.lit(fit.iterations), "converged": F.lit(fit.converged)}))
+    outcome = {"iterations": F.lit(fit.iterations), "converged": F.lit(fit.converged)}
+    table.replace(fit.coefficients.withColumns(outcome))
     return table

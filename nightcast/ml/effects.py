@@ -85,12 +85,9 @@ def fit_program_effects(rows: DataFrame, penalty: float = 1.0) -> Fit:
         (1 / (F.sum("n") + penalty)).alias("shrink"),
     )
     # Both parts of the complement are sums of weighted outer products, those of the programs with a minus.
-    products = patterns.select(F.array(*uses).alias("x"), F.col("n").alias("weight"), "total").unionByName(
-        programs.select(
-            F.col("counts").alias("x"), (-F.col("shrink")).alias("weight"), (-F.col("shrink") * F.col("total")).alias("total")
-        )
-    )
-    matrix, right = _normal_equations(products)
+    added = patterns.select(F.array(*uses).alias("x"), F.col("n").alias("weight"), "total")
+    subtracted = programs.selectExpr("counts AS x", "-shrink AS weight", "-shrink * total AS total")
+    matrix, right = _normal_equations(added.unionByName(subtracted))
     matrix += np.diag([0.0 if term == "intercept" else penalty for term, _ in SHARED_EFFECTS])
     shared = np.linalg.lstsq(matrix, right, rcond=None)[0].tolist()
 

@@ -1,6 +1,6 @@
 """The learners that a search tries: three families at several settings, and no deep learning.
 
-A learner is fitted on rows with a ``label``. Its ``features`` are SQL expressions over the rows.
+Features are given as SQL expressions over the rows.
 """
 
 import json
@@ -20,6 +20,9 @@ LINEAR, FOREST, BOOSTED = "linear", "random_forest", "boosted_trees"
 
 _WORKING_COLUMNS = ("features", "rawPrediction", "probability", "prediction")
 
+# Tells a tree classifier that there are two classes, even if its rows show only one.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 # The estimator of each tree family and target, and the class of its fitted model.
 _TREE_CLASSES = {
     (FOREST, Target.FULL): (classification.RandomForestClassifier, classification.RandomForestClassificationModel),
@@ -29,6 +32,12 @@ _TREE_CLASSES = {
 }
 
 
+def feature_vector(features: Sequence[str]) -> Column:
+    """The features as the vector that Spark ML takes."""
+    values = ", ".join(f"double({feature})" for feature in features)
+    return array_to_vector(F.expr(f"array({values})"))
+
+
 @dataclass(frozen=True)
 class LinearLearner:
     """A fitted linear or logistic regression. It scores by plain arithmetic, which needs no vectors."""
@@ -60,9 +69,9 @@ class TreeLearner:
 
     def score(self, rows: DataFrame, features: Sequence[str], output: str) -> DataFrame:
         """Add the predicted count, or the probability of a full night, as ``output``."""
-        # A classifier that never saw a full night has a probability for the first class only.
-        score = 1 - vector_to_array("probability")[0] if self.target is Target.FULL else F.col("prediction")
-        return self.model.transform(_with_vector(rows, features)).withColumn(output, score).drop(*_WORKING_COLUMNS)
+        score = vector_to_array("probability")[1] if self.target is Target.FULL else F.col("prediction")
+        vectors = rows.withColumn("features", feature_vector(features))
+        return self.model.transform(vectors).withColumn(output, score).drop(*_WORKING_COLUMNS)
 
     def save(self, folder: Folder) -> None:
         """Write the trees in Spark ML's format."""
@@ -89,10 +98,12 @@ class Candidate:
         """The settings as text, for leaderboards."""
         return ", ".join(f"{name}={value}" for name, value in self.settings.items())
 
-    def fit(self, training: DataFrame, features: Sequence[str], target: Target, seed: int = SEED) -> Learner:
-        """Learn ``label`` from ``features``."""
-        vectors = _with_vector(training, features).select("label", "features")
+    def fit(self, training: DataFrame, target: Target, seed: int = SEED) -> Learner:
+        """Learn the column ``label`` from the vector column ``features``."""
+        vectors = training.select("label", "features")
         if self.family != LINEAR:
+            if target is Target.FULL:
+                vectors = vectors.withMetadata("label", _TWO_CLASSES)
             estimator, _ = _TREE_CLASSES[self.family, target]
             return TreeLearner(target, estimator(seed=seed, **self.settings).fit(vectors))
         if target is Target.FULL:
@@ -109,11 +120,6 @@ class Candidate:
         return TreeLearner(target, model.load(folder.path))
 
 
-def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    values = ", ".join(f"double({feature})" for feature in features)
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
-
-
 RIDGE = Candidate("ridge", LINEAR, {"regParam": 0.01})
 
 # The order suits a search with a smaller budget: the first three, or six, cover the families evenly.

@@ -3,31 +3,23 @@
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightcast.concurrency import in_parallel, side_by_side
+from nightcast.concurrency import in_parallel
 from nightcast.functions.occupancy import yes_no
 from nightcast.ml.learners import RIDGE, Candidate, Learner, LinearLearner
+from nightcast.ml.metrics import EVEN_ODDS
 from nightcast.ml.preparation import Preparation, encode
 from nightcast.ml.targets import Target
 from nightcast.storage.commits import list_commits, new_commit
 from nightcast.storage.files import Folder
 
-# A night is called full from this probability up.
-FULL_THRESHOLD = 0.5
-
 # The learner on top of a stacked ensemble.
 COMBINER = RIDGE
 
 
-def predicted_label(probability: Column) -> Column:
-    """The classifier's ``Yes`` or ``No``."""
-    return yes_no(probability >= FULL_THRESHOLD)
-
-
 def combiner_inputs(members: Sequence[Candidate], target: Target) -> list[str]:
     """What an ensemble's combiner sees of a row: its members' counts, or their log odds."""
     return [target.link(member.score_column) for member in members]
@@ -35,33 +27,52 @@ def combiner_inputs(members: Sequence[Candidate], target: Target) -> list[str]:
 
 @dataclass(frozen=True)
 class OccupancyModel:
-    """The learner of one candidate, or of several with a ``combiner``, behind their feature preparation."""
+    """The learner of one candidate, or of several with a ``combiner``, behind their feature preparation.
+
+    A classifier calls a night full from the probability ``threshold`` up.
+    """
 
     preparation: Preparation
     members: Sequence[Candidate]
     learners: Sequence[Learner]
     combiner: LinearLearner | None = None
+    threshold: float = EVEN_ODDS
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the model's score as ``output`` and each member's beside it. No row depends on another."""
         scored = self.score_encoded(encode(rows, self.preparation), output)
-        return scored.select(*rows.columns, *(member.score_column for member in self.members), output)
+        return scored.select(*rows.columns, *self.member_columns, output)
 
     def score_encoded(self, rows: DataFrame, output: str) -> DataFrame:
         """Like ``score``, for rows that are encoded already, perhaps for another model too."""
-        for member, learner in zip(self.members, self.learners, strict=True):
-            rows = learner.score(rows, self.preparation.features(), member.score_column)
+        for column, learner in zip(self.member_columns, self.learners, strict=True):
+            rows = learner.score(rows, self.preparation.features(), column)
         if self.combiner is None:
-            return rows.withColumn(output, F.col(self.members[0].score_column))
+            return rows.withColumn(output, F.col(self.member_columns[0]))
         return rows.withColumn(output, self.combiner.expression(combiner_inputs(self.members, self.preparation.target)))
 
+    @property
+    def member_columns(self) -> list[str]:
+        """Where ``score`` leaves the scores of the members."""
+        return [member.score_column for member in self.members]
+
+    def label(self, probability: Column) -> Column:
+        """The classifier's ``Yes`` or ``No``."""
+        return yes_no(probability >= self.threshold)
+
     def save(self, models: Folder) -> None:
         """Make this the current model of its target. Earlier ones stay, and a half-saved one never counts."""
         parts = {f"members/{member.name}": learner for member, learner in zip(self.members, self.learners, strict=True)}
-        parts |= {"preparation": self.preparation, "combiner": self.combiner}
-        description = {"members": [asdict(member) for member in self.members], "stacked": bool(self.combiner)}
+        parts["preparation"] = self.preparation
+        if self.combiner:
+            parts["combiner"] = self.combiner
+        description = {
+            "members": [asdict(member) for member in self.members],
+            "stacked": bool(self.combiner),
+            "threshold": self.threshold,
+        }
         with new_commit(models.child(self.preparation.target), "replace") as folder:
-            side_by_side(folder.spark, *(partial(part.save, folder.child(name)) for name, part in parts.items() if part))
+            in_parallel(folder.spark, lambda name: parts[name].save(folder.child(name)), parts)
             folder.write_text("model.json", json.dumps(description, indent=2))
 
     @staticmethod
@@ -80,13 +91,15 @@ class OccupancyModel:
         members = [Candidate(**member) for member in description["members"]]
         learners = in_parallel(folder.spark, lambda one: one.load(folder.child(f"members/{one.name}"), target), members)
         combiner = COMBINER.load(folder.child("combiner"), target) if description["stacked"] else None
-        return cls(Preparation.load(folder.child("preparation")), members, learners, combiner)
+        preparation = Preparation.load(folder.child("preparation"))
+        return cls(preparation, members, learners, combiner, description["threshold"])
 
 
 def score_both(rows: DataFrame, models: Folder) -> DataFrame:
     """Add ``prob_yes``, ``pred_fully_occupied`` and ``occupied_score`` from the two saved models."""
     classifier, regressor = (OccupancyModel.load(models, target) for target in (Target.FULL, Target.OCCUPIED))
     encoded = encode(rows, classifier.preparation, regressor.preparation)
-    scored = regressor.score_encoded(classifier.score_encoded(encoded, "prob_yes"), "occupied_score")
-    label = predicted_label(F.col("prob_yes")).alias("pred_fully_occupied")
+    classified = classifier.score_encoded(encoded, "prob_yes").drop(*classifier.member_columns)
+    scored = regressor.score_encoded(classified, "occupied_score")
+    label = classifier.label(F.col("prob_yes")).alias("pred_fully_occupied")
     return scored.select(*rows.columns, "prob_yes", label, "occupied_score")

@@ -127,20 +127,22 @@ def _summarize(rows: DataFrame, flags: Sequence[str]) -> list[ViewSummary]:
     sums = ", ".join(f"sum({name}) AS sum_{name}, count({name}) AS n_{name}" for name in ("label", *TEMPERATURES))
     ends = ", ".join(f"min({name}) AS min_{name}, max({name}) AS max_{name}" for name in measured)
     nights = rows.groupBy("occupancy_date", *flags).agg(
-        F.expr(f"struct({sums}, {ends}, sum(label * label) AS sum_squares)").alias("night")
+        F.expr(f"struct({sums}, {ends}, sum(label * label) AS sum_squares) AS night")
     )
     viewed = nights.select("occupancy_date", "night.*", F.posexplode(F.array(*flags)).alias("view", "is_in"))
-    varies = {name: f"min(min_{name}) < max(max_{name})" for name in measured}
-    varies |= {name: f"min({name}) < max({name})" for name in CALENDAR_FEATURES}
-    mean = {name: F.try_divide(F.sum(f"sum_{name}"), F.sum(f"n_{name}")) for name in ("label", *TEMPERATURES)}
-    variance = F.sum("sum_squares") / F.sum("n_label") - mean["label"] ** 2
-    found = with_calendar(viewed.where("is_in")).groupBy("view").agg(
-        F.sum("n_label").alias("n_rows"),
-        mean["label"].alias("label_mean"),
-        F.sqrt(F.abs(variance)).alias("label_sd"),
-        F.struct(*(mean[name].alias(name) for name in TEMPERATURES)).alias("temperature_means"),
-        F.array_compact(F.array(*(F.when(F.expr(test), name) for name, test in varies.items()))).alias("predictors"),
+
+    varies = [f"if(min(min_{name}) < max(max_{name}), '{name}', NULL)" for name in measured]
+    varies += [f"if(min({name}) < max({name}), '{name}', NULL)" for name in CALENDAR_FEATURES]
+    # Rounding takes out the noise of the order of summing, so that equal rows always give an equal model.
+    means = ", ".join(f"round(try_divide(sum(sum_{name}), sum(n_{name})), 6) AS {name}" for name in TEMPERATURES)
+    totals = (
+        "sum(n_label) AS n_rows",
+        "sum(sum_label) / sum(n_label) AS label_mean",
+        "sqrt(abs(sum(sum_squares) / sum(n_label) - pow(sum(sum_label) / sum(n_label), 2))) AS label_sd",
+        f"struct({means}) AS temperature_means",
+        f"array_compact(array({', '.join(varies)})) AS predictors",
     )
+    found = with_calendar(viewed.where("is_in")).groupBy("view").agg(*map(F.expr, totals))
     summaries = [row.asDict(recursive=True) for row in sorted(found.collect())]
     if [summary.pop("view") for summary in summaries] != list(range(len(flags))):
         raise ValueError("there are no labelled rows to train on")

@@ -1,25 +1,25 @@
 """Model search: candidates and their stacked ensembles, compared on the same cross-validation folds."""
 
 import logging
+import math
 import statistics
 import time
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from nightcast.concurrency import in_parallel, time_limit
-from nightcast.ml.learners import CANDIDATES, Candidate, Learner, LinearLearner
+from nightcast.ml.learners import CANDIDATES, Candidate, Learner, LinearLearner, feature_vector
+from nightcast.ml.metrics import best_threshold
 from nightcast.ml.model import COMBINER, OccupancyModel, combiner_inputs
 from nightcast.ml.preparation import Preparation
 from nightcast.ml.targets import Target
 from nightcast.ml.training import TrainingViews, fold_number, training_views
-from nightcast.operators.columns import long_form, summary_frame, union_all
-from nightcast.operators.dedup import first_per_key
+from nightcast.operators.columns import long_form, union_all
 from nightcast.settings import FOLDS, MAX_MODELS, SECONDS_PER_MODEL, SEED
 from nightcast.storage.scratch import materialized
 
@@ -28,20 +28,14 @@ logger = logging.getLogger(__name__)
 STACKED = "stacked_ensemble"
 ALL_MODELS, BEST_OF_FAMILY = "all_models", "best_of_family"
 
-LEADERBOARD_SCHEMA = """
-    target string, model string, family string, settings string, status string, metric string,
-    fold_scores array<double>, cv_score double, cv_score_sd double, test_score double,
-    n_train bigint, n_test bigint, label_sd double, model_rank int
-"""
-
 
 @dataclass(frozen=True)
 class SearchPlan:
     """What a search tries, and its limits."""
 
-    candidates: Sequence[Candidate] = CANDIDATES
-    ensembles: Sequence[str] = (ALL_MODELS, BEST_OF_FAMILY)
-    seconds_per_model: float = SECONDS_PER_MODEL
+    candidates: Sequence[Candidate]
+    ensembles: Sequence[str] = ()
+    seconds_per_model: float = math.inf
     folds: int = FOLDS
     seed: int = SEED
 
@@ -55,17 +49,21 @@ class SearchPlan:
             raise ValueError("cross-validation takes at least two folds")
 
 
-FULL_SEARCH = SearchPlan()
+FULL_SEARCH = SearchPlan(CANDIDATES, (ALL_MODELS, BEST_OF_FAMILY), SECONDS_PER_MODEL)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Entry:
-    """A candidate, or an ensemble of several, with its metric on each held-out fold."""
+    """A candidate, or an ensemble of several, with its metric on each held-out fold.
+
+    ``held_out_score`` is its score of a row of ``Search.held_out``, from fits that never saw the row.
+    """
 
     name: str
     members: Sequence[Candidate]
-    fold_scores: list[float]
+    held_out_score: Column
     combiner: LinearLearner | None = None
+    fold_scores: Sequence[float] = ()
 
     @property
     def family(self) -> str:
@@ -88,54 +86,21 @@ class Search:
 
     preparation: Preparation
     learners: Mapping[str, Learner]
+    held_out: DataFrame
     entries: Sequence[Entry]
     timed_out: Sequence[Candidate]
 
     def model(self, name: str | None = None) -> OccupancyModel:
-        """The entry ``name`` as a model, or the winner."""
+        """The entry ``name`` as a model, or the winner. A classifier gets the threshold of its best held-out F1."""
         entry = {entry.name: entry for entry in self.entries}[name] if name else self.entries[0]
-        return self._assemble(entry.members, entry.combiner)
-
-    def leaderboard(self, test: DataFrame) -> DataFrame:
-        """Every entry with its metric on the ``test`` rows, which has no say in the ranks."""
-        target, (training,) = self.preparation.target, self.preparation.views
-        tested = self._measure(test)
-        shared = {
-            "target": str(target),
-            "metric": target.metric,
-            "n_train": training.n_rows,
-            "n_test": max((row.n_rows for row in tested.values()), default=0),
-            "label_sd": training.label_sd,
-        }
-        rows = [
-            {
-                "status": "fitted",
-                "fold_scores": entry.fold_scores,
-                "cv_score": entry.cv_score,
-                "cv_score_sd": statistics.stdev(entry.fold_scores),
-                "test_score": tested[entry.name].value if tested else None,
-                "model_rank": rank,
-                **_identity(entry),
-            }
-            for rank, entry in enumerate(self.entries, start=1)
-        ]
-        rows += [{"status": "timed_out", **_identity(candidate)} for candidate in self.timed_out]
-        schema = StructType.fromDDL(LEADERBOARD_SCHEMA)
-        return summary_frame(test.sparkSession, [[(shared | row).get(name) for name in schema.names] for row in rows], schema)
-
-    def _assemble(self, members: Sequence[Candidate], combiner: LinearLearner | None = None) -> OccupancyModel:
-        return OccupancyModel(self.preparation, members, [self.learners[member.name] for member in members], combiner)
+        model = self.assemble(entry.members, entry.combiner)
+        if self.preparation.target is Target.OCCUPIED:
+            return model
+        return replace(model, threshold=best_threshold(self.held_out.withColumn("score", entry.held_out_score)))
 
-    def _measure(self, test: DataFrame) -> dict[str, Row]:
-        """Score the test rows once per candidate, and measure all entries from those scores."""
-        target = self.preparation.target
-        candidates = [entry.members[0] for entry in self.entries if not entry.combiner]
-        scored = self._assemble(candidates).score(target.labelled(test), "score")
-        scores = {candidate.name: F.col(candidate.score_column) for candidate in candidates}
-        for entry in self.entries:
-            if entry.combiner:
-                scores[entry.name] = entry.combiner.expression(combiner_inputs(entry.members, target))
-        return {row.model: row for row in target.measure(_by_model(scored, scores), ["model"]).collect()}
+    def assemble(self, members: Sequence[Candidate], combiner: LinearLearner | None = None) -> OccupancyModel:
+        """A model of any of the fitted candidates."""
+        return OccupancyModel(self.preparation, members, [self.learners[member.name] for member in members], combiner)
 
 
 def search_models(training: DataFrame, target: Target, plan: SearchPlan = FULL_SEARCH) -> Search:
@@ -144,30 +109,33 @@ def search_models(training: DataFrame, target: Target, plan: SearchPlan = FULL_S
     Every fold has a feature preparation of its own, so a held-out row's label never reaches its encoding.
     """
     folded = training.withColumn("fold", fold_number(plan.folds, plan.seed))
-    # No row has the fold number ``plan.folds``, so the last view learns from all of them.
-    with training_views(folded, target, [F.col("fold") != fold for fold in range(plan.folds + 1)]) as views:
+    with training_views(folded, target, _leave_each_out(plan.folds), plan.candidates) as views:
         fits = _fit_candidates(views, plan)
         finished = [candidate for candidate in plan.candidates if candidate.name in fits]
         held_out = materialized(_out_of_fold(views, finished, fits, plan.folds))
 
-    measured = _fold_scores(held_out, {one.name: F.col(one.score_column) for one in finished}, target)
-    entries = _best_first([Entry(one.name, [one], measured[one.name]) for one in finished], target)
-    leaders = {entry.family: entry.members[0] for entry in reversed(entries)}
+    singles = _ranked([Entry(one.name, [one], F.col(one.score_column)) for one in finished], held_out, target)
+    leaders = {entry.family: entry.members[0] for entry in reversed(singles)}
     members = {ALL_MODELS: finished, BEST_OF_FAMILY: [one for one in finished if one in leaders.values()]}
-    entries += [_stack(name, members[name], held_out, target, plan.folds) for name in plan.ensembles]
+    ensembles = [_stack(name, members[name], held_out, target, plan.folds) for name in plan.ensembles]
     return Search(
         preparation=views.preparation.only(plan.folds),
         learners={name: by_view[plan.folds] for name, by_view in fits.items()},
-        entries=_best_first(entries, target),
+        held_out=held_out,
+        entries=_ranked([*singles, *ensembles], held_out, target),
         timed_out=[candidate for candidate in plan.candidates if candidate.name not in fits],
     )
 
 
-def family_leaders(leaderboard: DataFrame) -> DataFrame:
-    """The best fitted entry of each family on a leaderboard, ranked among themselves."""
-    fitted = leaderboard.where(F.col("status") == "fitted")
-    leaders = first_per_key(fitted, ["target", "family"], [F.asc("model_rank")])
-    return leaders.withColumn("model_rank", F.row_number().over(Window.partitionBy("target").orderBy("model_rank")))
+def scores_by_model(rows: DataFrame, scores: Mapping[str, Column], *columns: str) -> DataFrame:
+    """Each row's ``label`` and ``columns`` once per ``model``, with that model's ``score``."""
+    listed = long_form({name: [score] for name, score in scores.items()}, "model", "score")
+    return rows.select("label", *columns, listed)
+
+
+def _leave_each_out(folds: int) -> list[Column]:
+    """The training rows of each fold, and last all rows: none has the fold number ``folds``."""
+    return [F.col("fold") != fold for fold in range(folds + 1)]
 
 
 def _fit_candidates(views: TrainingViews, plan: SearchPlan) -> dict[str, list[Learner]]:
@@ -185,7 +153,7 @@ def _fit_candidates(views: TrainingViews, plan: SearchPlan) -> dict[str, list[Le
             logger.warning("%s did not finish within %s seconds", candidate.name, plan.seconds_per_model)
             return None
 
-    tasks = list(product(plan.candidates, range(len(views.conditions))))
+    tasks = list(product(plan.candidates, range(len(views.preparation.views))))
     fits = defaultdict(list)
     for (candidate, _), learner in zip(tasks, in_parallel(spark, fit, tasks), strict=True):
         fits[candidate.name].append(learner)
@@ -201,36 +169,30 @@ def _out_of_fold(
     """Each training row with the score of every candidate as fitted without the row's fold."""
 
     def held_out(fold: int) -> DataFrame:
-        rows, features = views.encoded.where(F.col("fold") == fold), views.preparation.features(fold)
-        for candidate in candidates:
-            rows = fits[candidate.name][fold].score(rows, features, candidate.score_column)
-        return rows.select("fold", "label", *(candidate.score_column for candidate in candidates))
+        learners = {candidate.score_column: fits[candidate.name][fold] for candidate in candidates}
+        return views.score(fold, F.col("fold") == fold, learners).select("fold", "label", *learners)
 
     return union_all(in_parallel(views.encoded.sparkSession, held_out, range(folds)))
 
 
 def _stack(name: str, members: Sequence[Candidate], held_out: DataFrame, target: Target, folds: int) -> Entry:
     """An ensemble learned from out-of-fold scores. Its combiner is cross-validated too, for a fair rank."""
-    inputs, fold = combiner_inputs(members, target), F.col("fold")
-    subsets = [held_out.where(fold != left_out) for left_out in range(folds + 1)]
-    *by_fold, combiner = in_parallel(held_out.sparkSession, lambda rows: COMBINER.fit(rows, inputs, target), subsets)
-    score = F.coalesce(*(F.when(fold == number, one.expression(inputs)) for number, one in enumerate(by_fold)))
-    return Entry(name, members, _fold_scores(held_out, {name: score}, target)[name], combiner)
-
-
-def _fold_scores(held_out: DataFrame, scores: Mapping[str, Column], target: Target) -> dict[str, list[float]]:
-    measured = sorted(target.measure(_by_model(held_out, scores, "fold"), ["model", "fold"]).collect())
-    return {name: [row.value for row in measured if row.model == name] for name in scores}
-
-
-def _by_model(rows: DataFrame, scores: Mapping[str, Column], *columns: str) -> DataFrame:
-    listed = long_form({name: [score] for name, score in scores.items()}, "model", "score")
-    return rows.select("label", *columns, listed)
-
-
-def _best_first(entries: Sequence[Entry], target: Target) -> list[Entry]:
-    return sorted(entries, key=lambda entry: (target.loss(entry.cv_score), entry.family, entry.name))
-
-
-def _identity(model: Entry | Candidate) -> dict[str, str]:
-    return {"model": model.name, "family": model.family, "settings": model.describe()}
+    inputs = combiner_inputs(members, target)
+    rows = held_out.withColumn("features", feature_vector(inputs))
+    *by_fold, combiner = in_parallel(
+        rows.sparkSession, lambda learned: COMBINER.fit(rows.where(learned), target), _leave_each_out(folds)
+    )
+    score = F.coalesce(*(F.when(F.col("fold") == fold, one.expression(inputs)) for fold, one in enumerate(by_fold)))
+    return Entry(name, members, score, combiner)
+
+
+def _ranked(entries: Sequence[Entry], held_out: DataFrame, target: Target) -> list[Entry]:
+    """The entries from best to worst, after one pass that measures those without fold scores."""
+    measured = [entry for entry in entries if entry.fold_scores]
+    pending = [entry for entry in entries if not entry.fold_scores]
+    if pending:
+        scored = scores_by_model(held_out, {entry.name: entry.held_out_score for entry in pending}, "fold")
+        folds = sorted(target.measure(scored, ["model", "fold"]).collect())
+        for entry in pending:
+            measured.append(replace(entry, fold_scores=[row.value for row in folds if row.model == entry.name]))
+    return sorted(measured, key=lambda entry: (target.loss(entry.cv_score), entry.family, entry.name))

@@ -3,13 +3,11 @@
 from collections.abc import Sequence
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightcast.functions.occupancy import is_full
-
-# Probabilities are told apart to this many steps when they are ranked.
-AUC_STEPS = 100_000
+from nightcast.ml.metrics import auc, rmse
 
 # Keeps the log odds of a probability of 0 or 1 finite.
 _ODDS_MARGIN = 1e-4
@@ -48,21 +46,4 @@ class Target(StrEnum):
 
     def measure(self, scored: DataFrame, groups: Sequence[str]) -> DataFrame:
         """The metric of ``score`` against ``label`` as ``value``, and ``n_rows``, for all groups in one pass."""
-        return _auc(scored, groups) if self is Target.FULL else _rmse(scored, groups)
-
-
-def _rmse(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
-    error = F.col("score") - F.col("label")
-    return scored.groupBy(*groups).agg(F.sqrt(F.avg(error * error)).alias("value"), F.count("*").alias("n_rows"))
-
-
-def _auc(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """The area under the ROC curve from a histogram of scores, so no rows are sorted. One class gives 0.5."""
-    histogram = scored.groupBy(*groups, F.rint(F.col("score") * AUC_STEPS).alias("step")).agg(
-        F.sum("label").alias("yes"), F.sum(1 - F.col("label")).alias("no")
-    )
-    outranked = F.sum("no").over(Window.partitionBy(*groups).orderBy("step")) - F.col("no") / 2
-    area = F.try_divide(F.sum(F.col("yes") * F.col("outranked")), F.sum("yes") * F.sum("no"))
-    return histogram.withColumn("outranked", outranked).groupBy(*groups).agg(
-        F.coalesce(area, F.lit(0.5)).alias("value"), (F.sum("yes") + F.sum("no")).cast("bigint").alias("n_rows")
-    )
+        return auc(scored, groups) if self is Target.FULL else rmse(scored, groups)

@@ -1,24 +1,26 @@
-"""Fitting learners on several views of the same rows, which are encoded and cached only once."""
+"""Fitting learners on several views of the same rows, which are prepared only once."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightcast.ml.learners import RIDGE, Candidate, Learner
+from nightcast.concurrency import in_parallel
+from nightcast.ml.learners import LINEAR, RIDGE, Candidate, Learner, feature_vector
 from nightcast.ml.model import OccupancyModel
 from nightcast.ml.preparation import Preparation, encode
 from nightcast.ml.targets import Target
 from nightcast.settings import FOLDS, SEED
 from nightcast.storage.scratch import cached
 
-# Learners pass over their rows many times. Below the first size a task is mostly overhead; above the second
-# it no longer stays cached comfortably.
-FEWEST_ROWS_PER_TASK = 50_000
-MOST_ROWS_PER_TASK = 500_000
+# Trees pass over their rows many times. Tasks stay small until there are enough of them to fill a large
+# cluster, and then grow up to what an executor caches comfortably.
+SMALL_TASK_ROWS = 100_000
+LARGE_TASK_ROWS = 1_000_000
+ENOUGH_TASKS = 4_000
 
 
 def fold_number(folds: int = FOLDS, seed: int = SEED) -> Column:
@@ -28,35 +30,59 @@ def fold_number(folds: int = FOLDS, seed: int = SEED) -> Column:
 
 @dataclass(frozen=True)
 class TrainingViews:
-    """Labelled rows, encoded for several views, and the condition of the rows that each view learns from."""
+    """Labelled rows that are ``encoded`` for several views, and the vectors that each view learns from."""
 
     preparation: Preparation
-    conditions: Sequence[Column]
     encoded: DataFrame
+    training_sets: Sequence[DataFrame]
 
     def fit(self, candidate: Candidate, view: int, seed: int = SEED) -> Learner:
         """Fit ``candidate`` on the view's own rows."""
-        rows = self.encoded.where(self.conditions[view])
-        return candidate.fit(rows, self.preparation.features(view), self.preparation.target, seed)
+        return candidate.fit(self.training_sets[view], self.preparation.target, seed)
+
+    def score(self, view: int, wanted: Column, learners: Mapping[str, Learner]) -> DataFrame:
+        """The ``wanted`` rows with a column of scores for each of the view's ``learners``, named by its key."""
+        rows = self.encoded.where(wanted)
+        for output, learner in learners.items():
+            rows = learner.score(rows, self.preparation.features(view), output)
+        return rows
 
 
 @contextmanager
-def training_views(rows: DataFrame, target: Target, conditions: Sequence[Column]) -> Iterator[TrainingViews]:
-    """Prepare ``rows`` once per condition. They are read several times, so they should be materialized."""
-    spark = rows.sparkSession
+def training_views(
+    rows: DataFrame, target: Target, conditions: Sequence[Column], candidates: Sequence[Candidate]
+) -> Iterator[TrainingViews]:
+    """Prepare ``rows`` once per condition. They are read several times, so they should be materialized.
+
+    Linear ``candidates`` read their vectors once or twice, so they are only cached for trees.
+    """
     preparation = Preparation.fit(rows, target, conditions)
-    n_rows = max(view.n_rows for view in preparation.views)
-    to_fill_cores = min(spark.sparkContext.defaultParallelism, n_rows // FEWEST_ROWS_PER_TASK)
-    tasks = max(to_fill_cores, math.ceil(n_rows / MOST_ROWS_PER_TASK))
+    encoded = encode(target.labelled(rows), preparation)
+
+    def training_sets(source: DataFrame) -> list[DataFrame]:
+        return [
+            source.where(condition).select("label", feature_vector(preparation.features(view)).alias("features"))
+            for view, condition in enumerate(conditions)
+        ]
 
-    # Forests draw their samples by position. A fixed layout makes that repeatable, also after a lost executor.
-    laid_out = encode(target.labelled(rows), preparation).repartition(tasks, "record_id").sortWithinPartitions("record_id")
-    with cached(laid_out) as encoded:
-        encoded.count()
-        yield TrainingViews(preparation, conditions, encoded)
+    if all(candidate.family == LINEAR for candidate in candidates):
+        yield TrainingViews(preparation, encoded, training_sets(encoded))
+        return
+    with ExitStack() as caches:
+        with cached(_in_fixed_layout(encoded, max(view.n_rows for view in preparation.views))) as laid_out:
+            laid_out.count()
+            vectors = [caches.enter_context(cached(one)) for one in training_sets(laid_out)]
+            in_parallel(rows.sparkSession, lambda one: one.count(), vectors)
+        yield TrainingViews(preparation, encoded, vectors)
 
 
 def fit_model(training: DataFrame, target: Target, candidate: Candidate = RIDGE) -> OccupancyModel:
     """One candidate with its feature preparation, fitted without a search."""
-    with training_views(training, target, [F.lit(True)]) as views:
+    with training_views(training, target, [F.lit(True)], [candidate]) as views:
         return OccupancyModel(views.preparation, [candidate], [views.fit(candidate, 0)])
+
+
+def _in_fixed_layout(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Trees sample rows by position. With this layout they do so alike on any cluster and after any retry."""
+    tasks = max(min(math.ceil(n_rows / SMALL_TASK_ROWS), ENOUGH_TASKS), math.ceil(n_rows / LARGE_TASK_ROWS))
+    return rows.repartition(tasks, "record_id").sortWithinPartitions("record_id")

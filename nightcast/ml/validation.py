@@ -58,12 +58,11 @@ def _predict_held_out(
     rows: DataFrame, candidate: Candidate, splits: Sequence[tuple[Column, Column]], columns: Sequence[str]
 ) -> DataFrame:
     """For each split, numbered as ``view``, fit on the rows of its first condition and score its second."""
-    with training_views(rows, Target.OCCUPIED, [learned for learned, _ in splits]) as views:
+    with training_views(rows, Target.OCCUPIED, [learned for learned, _ in splits], [candidate]) as views:
 
         def predict(view: int) -> DataFrame:
             _, held_out = splits[view]
-            learner = views.fit(candidate, view)
-            scored = learner.score(views.encoded.where(held_out), views.preparation.features(view), "score")
+            scored = views.score(view, held_out, {"score": views.fit(candidate, view)})
             return scored.select(F.lit(view).alias("view"), *columns, "score")
 
         return materialized(union_all(in_parallel(rows.sparkSession, predict, range(len(splits)))))

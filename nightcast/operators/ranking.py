@@ -5,45 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightcast.operators.hot_keys import HOT_KEY_ROWS, number_in_ranges, split_hot_keys
 from nightcast.operators.joins import lookup
-from nightcast.storage.scratch import materialized
-
-ROWS_PER_TASK = 1_000_000
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], hot_key_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
-    """The distinct rows, with their ``position`` within their key, from 1, and the key's ``group_size``.
-
-    Keys are counted first. If each fits a task, one shuffle and a window do the work. Otherwise the rows are
-    cut into ranges, so that a hot key spreads over as many tasks as it needs.
-    """
-    if rows.groupBy(*keys).count().where(F.col("count") > rows_per_task).isEmpty():
-        ordered = Window.partitionBy(*keys).orderBy(*order)
-        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        numbers = {"position": F.row_number().over(ordered).cast("bigint"), "group_size": F.count("*").over(whole)}
-        return rows.repartition(*keys).distinct().withColumns(numbers)
-    return _number_in_ranges(rows.distinct(), keys, order)
-
-
-def _number_in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    # Range bounds and serial numbers could differ after a lost executor, so they are written down.
-    ranges = materialized(
-        rows.repartitionByRange(*keys, *order)
-        .sortWithinPartitions(*keys, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
-    key = Window.partitionBy(*keys)
-    pieces = ranges.groupBy(*keys, "_range").agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
-    shifts = pieces.select(
-        *keys,
-        "_range",
-        (F.sum("size").over(key.orderBy("_range")) - F.col("last")).alias("_shift"),
-        F.sum("size").over(key).alias("group_size"),
+    """The distinct rows, with their ``position`` within their key, from 1, and the key's ``group_size``."""
+    ordinary, hot = split_hot_keys(rows, keys, hot_key_rows)
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = ordinary.distinct().withColumns(
+        {"position": F.row_number().over(ordered).cast("bigint"), "group_size": F.count("*").over(whole)}
     )
-    position = (F.col("_serial") + F.col("_shift")).alias("position")
-    return lookup(ranges, shifts, [*keys, "_range"]).select(*rows.columns, position, "group_size")
+    return numbered if hot is None else numbered.unionByName(number_in_ranges(hot.distinct(), keys, order))
 
 
 def rank_by_count(rows: DataFrame, count: str, output: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from nightcast.functions.dates import weekday_label
 from nightcast.functions.occupancy import capacity_kind, full_label, is_full
+from nightcast.ml.metrics import threshold_curve
 from nightcast.operators.columns import long_form
 from nightcast.operators.joins import lookup
 from nightcast.plans.history import actuals
@@ -93,16 +94,21 @@ def label_confusion(pairs: DataFrame) -> DataFrame:
 
 def calibration(pairs: DataFrame, bins: int = 10) -> DataFrame:
     """Per bin of the classifier's probability, how often programs really were full."""
-    probability, outcome = F.col("prob_yes"), is_full(F.col("occupancy_rate")).cast("double")
-    prob_bin = F.least(F.floor(probability * bins), F.lit(bins - 1)).cast("int").alias("prob_bin")
-    return pairs.where(outcome.isNotNull() & probability.between(0, 1)).groupBy(prob_bin).agg(
+    prob_bin = F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int").alias("prob_bin")
+    binned = _graded_probabilities(pairs).groupBy(prob_bin)
+    return binned.agg(
         F.count("*").alias("n_pairs"),
-        F.avg(probability).alias("mean_prob"),
-        F.avg(outcome).alias("full_share"),
-        F.avg((probability - outcome) ** 2).alias("brier"),
+        F.avg("score").alias("mean_prob"),
+        F.avg("label").alias("full_share"),
+        F.avg((F.col("score") - F.col("label")) ** 2).alias("brier"),
     )
 
 
+def threshold_trade_off(pairs: DataFrame) -> DataFrame:
+    """How many full nights each threshold on the classifier's probability would have caught, and at what cost."""
+    return threshold_curve(_graded_probabilities(pairs))
+
+
 def weekday_coverage(history: DataFrame, since: date) -> DataFrame:
     """How many nights and actuals each weekday has from ``since`` on."""
     nights = _from(history, since).groupBy("occupancy_date").agg(F.count_distinct("pkey").alias("n_keys"))
@@ -141,6 +147,13 @@ def _with_known_error(pairs: DataFrame) -> DataFrame:
     return graded.where(F.col("error").isNotNull())
 
 
+def _graded_probabilities(pairs: DataFrame) -> DataFrame:
+    """The classifier's valid probabilities as ``score``, with ``label`` 1 where the night turned out full."""
+    label = is_full(F.col("occupancy_rate")).cast("double")
+    graded = pairs.select(F.col("prob_yes").alias("score"), label.alias("label"))
+    return graded.where(F.col("label").isNotNull() & F.col("score").between(0, 1))
+
+
 def _error_measures() -> list[Column]:
     return [
         F.count("*").alias("n_pairs"),

@@ -1,12 +1,14 @@
-"""Surrogate ids for the five category texts, and the program key that is made from them."""
+"""Surrogate ids for the five category texts, and the keys that turn feed records into history rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightcast.functions.text import program_key
+from nightcast.functions.text import content_id, program_key
 from nightcast.operators.columns import long_form
+from nightcast.operators.dedup import first_per_key
 from nightcast.operators.joins import lookup
 from nightcast.operators.ranking import number_rows
+from nightcast.plans.history import VERSION
 from nightcast.schemas import CATEGORIES
 
 TEXT_KEY = ("category", "category_text")
@@ -47,3 +49,15 @@ def with_program_key(records: DataFrame, codes: DataFrame) -> DataFrame:
         )
         records = lookup(records, ids, [category])
     return records.withColumn("pkey", program_key())
+
+
+def as_history_rows(records: DataFrame, codes: DataFrame, history: DataFrame) -> DataFrame:
+    """Loaded feed records that name their program and night, in the shape of the ``history``.
+
+    The feed does not say whether a program is fit for training, so a key keeps the mark of its last stored
+    night, and a new key has none.
+    """
+    identified = records.dropna(subset=["program_id", "occupancy_date"])
+    keyed = with_program_key(identified.withColumn("record_id", content_id(*records.columns)), codes)
+    last_rows = first_per_key(history, ["pkey"], [F.desc(column) for column in ("occupancy_date", *VERSION)])
+    return lookup(keyed, last_rows.select("pkey", "model_cohort_adj"), ["pkey"]).select(*history.columns)

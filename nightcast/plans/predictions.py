@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nightcast.functions.dates import local_date, local_time_text
 from nightcast.functions.occupancy import capped, round_half_even
 from nightcast.operators.dedup import first_per_key
+from nightcast.operators.hot_keys import HOT_KEY_ROWS, lag_in_ranges, split_hot_keys
 from nightcast.operators.ranking import number_rows
 from nightcast.schemas import NIGHT_KEY
 from nightcast.settings import HORIZON_NIGHTS
@@ -84,19 +85,31 @@ def run_agreement(predictions: DataFrame) -> DataFrame:
     )
 
 
-def revisions(predictions: DataFrame) -> DataFrame:
+def revisions(predictions: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Per program key and night, how the published count moved from run to run."""
-    scored = predictions.where(F.col("pkey").isNotNull() & F.col("occupied_score").isNotNull())
-    runs = published(first_per_key(scored, [*NIGHT_KEY, "pred_ts"], [F.desc("prediction_id")]))
-    count = F.col("pred_occupied_adj")
-    step = F.abs(count - F.lag(count).over(Window.partitionBy(*NIGHT_KEY).orderBy("pred_ts")))
-    return runs.withColumn("step", step).groupBy(*NIGHT_KEY).agg(
+    scored = published(predictions.dropna(subset=["pkey", "occupied_score"]))
+    counts = scored.select(*NIGHT_KEY, "pred_ts", "prediction_id", F.col("pred_occupied_adj").alias("units"))
+    ordinary, hot = split_hot_keys(counts, NIGHT_KEY, hot_key_rows)
+    previous = F.lag("units").over(Window.partitionBy(*NIGHT_KEY).orderBy("pred_ts"))
+    moves = _moves(_one_per_run(ordinary).withColumn("previous", previous))
+    if hot is None:
+        return moves
+    hot_runs = lag_in_ranges(_one_per_run(hot), NIGHT_KEY, [F.asc("pred_ts")], "units", "previous")
+    return moves.unionByName(_moves(hot_runs))
+
+
+def _one_per_run(predictions: DataFrame) -> DataFrame:
+    return first_per_key(predictions, [*NIGHT_KEY, "pred_ts"], [F.desc("prediction_id")])
+
+
+def _moves(runs: DataFrame) -> DataFrame:
+    return runs.groupBy(*NIGHT_KEY).agg(
         F.count("*").alias("n_runs"),
-        F.min_by(count, "pred_ts").alias("first_occupied"),
-        F.max_by(count, "pred_ts").alias("last_occupied"),
-        F.min(count).alias("min_occupied"),
-        F.max(count).alias("max_occupied"),
-        F.max("step").alias("largest_step"),
+        F.min_by("units", "pred_ts").alias("first_occupied"),
+        F.max_by("units", "pred_ts").alias("last_occupied"),
+        F.min("units").alias("min_occupied"),
+        F.max("units").alias("max_occupied"),
+        F.max(F.abs(F.col("units") - F.col("previous"))).alias("largest_step"),
     )
 
 

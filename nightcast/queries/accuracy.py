@@ -53,6 +53,11 @@ def full_probability_calibration(spark: SparkSession, data_dir: str) -> DataFram
     return accuracy.calibration(_newest_pairs(spark, data_dir))
 
 
+def full_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the newest forecasts for each threshold from which a night is called full."""
+    return accuracy.threshold_trade_off(_newest_pairs(spark, data_dir))
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "model_predictions", "shelter_nights")
 

@@ -71,3 +71,15 @@ WITH {_PAIRS}
 SELECT least(floor(prob_yes * 10), 9)::INT AS prob_bin, count(*) AS n_pairs, avg(prob_yes) AS mean_prob,
     avg((occupancy_rate = 100)::INT) AS full_share, avg((prob_yes - (occupancy_rate = 100)::INT) ^ 2) AS brier
 FROM pairs WHERE pred_rank = 1 AND occupancy_rate IS NOT NULL AND prob_yes BETWEEN 0 AND 1 GROUP BY ALL"""
+
+FULL_THRESHOLD_CURVE = f"""
+WITH {_PAIRS},
+graded AS (
+    SELECT floor(prob_yes * 100 + 1e-9) / 100 AS step, occupancy_rate = 100 AS is_full
+    FROM pairs WHERE pred_rank = 1 AND occupancy_rate IS NOT NULL AND prob_yes BETWEEN 0 AND 1
+)
+SELECT threshold, count(*) AS n_called, count(*) FILTER (is_full) AS n_hits,
+    (SELECT count(*) FROM graded WHERE is_full) AS n_full, n_hits / n_called AS "precision",
+    n_hits / (SELECT nullif(count(*), 0) FROM graded WHERE is_full) AS recall,
+    2 * n_hits / (n_called + (SELECT count(*) FROM graded WHERE is_full)) AS f1
+FROM (SELECT DISTINCT step AS threshold FROM graded) JOIN graded ON step >= threshold GROUP BY threshold"""

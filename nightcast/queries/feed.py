@@ -11,13 +11,13 @@ from nightcast.plans.codes import with_program_key
 from nightcast.plans.history import high_water_mark
 from nightcast.plans.loads import feed_freshness
 from nightcast.queries.snapshot import RUN_TS, TODAY
-from nightcast.schemas import KEY_IDS
-from nightcast.settings import ARCHIVE_YEARS
+from nightcast.schemas import CATEGORIES, KEY_IDS, MEASURES, NIGHT_KEY, PUBLISHED_IDS
 from nightcast.sources.csv_feed import csv_records, header_profile
 from nightcast.sources.feed import Feed
 from nightcast.sources.geojson_feed import geojson_records
 from nightcast.sources.manifest import latest_resources
 from nightcast.sources.tables import read_table
+from nightcast.storage.scratch import materialized
 from nightcast.storage.warehouse import Warehouse
 
 BACKFILL_CUTOFFS = {2022: None, 2023: date(2023, 10, 9)}
@@ -25,7 +25,7 @@ BACKFILL_CUTOFFS = {2022: None, 2023: date(2023, 10, 9)}
 
 def latest_resource_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published file to load for each archived year and for the current one."""
-    return latest_resources(read_table(spark, data_dir, "feed_resources"), [*ARCHIVE_YEARS, TODAY.year])
+    return latest_resources(read_table(spark, data_dir, "feed_resources"), TODAY.year)
 
 
 def feed_header_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,13 +53,13 @@ def feed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_freshness_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each published resource holds nights that the history lacks."""
-    watermark = high_water_mark(read_table(spark, data_dir, "shelter_nights"))
+    watermark = high_water_mark(_history(spark, data_dir))
     return feed_freshness(Feed.from_tables(spark, data_dir), watermark)
 
 
 def shelter_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that today's incremental load appends to the raw table."""
-    warehouse, history = Warehouse.scratch(spark), read_table(spark, data_dir, "shelter_nights")
+    warehouse, history = Warehouse.scratch(spark), _history(spark, data_dir)
     shelter.ingest_shelter(Feed.from_tables(spark, data_dir), history, warehouse, TODAY.year, RUN_TS)
     return shelter.raw_table(warehouse, TODAY.year).read()
 
@@ -74,7 +74,7 @@ def shelter_initial_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nights_reload_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each night of the history after those in the current feed have been replaced as a whole."""
-    records, history = _csv_feed(spark, data_dir).newest_csv(TODAY.year), read_table(spark, data_dir, "shelter_nights")
+    records, history = _csv_feed(spark, data_dir).current_csv(TODAY.year), _history(spark, data_dir)
     stored = corrections.reload_nights(records, history, Warehouse.scratch(spark)).read()
     return stored.groupBy("occupancy_date").agg(
         F.count("*").alias("n_rows"),
@@ -86,21 +86,35 @@ def nights_reload_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shelter_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after the current feed's corrections and late rows have been merged into it."""
-    records, history = _csv_feed(spark, data_dir).newest_csv(TODAY.year), read_table(spark, data_dir, "shelter_nights")
+    records, history = _csv_feed(spark, data_dir).current_csv(TODAY.year), _history(spark, data_dir)
     return corrections.merge_corrections(records, history, Warehouse.scratch(spark), RUN_TS).read()
 
 
 def category_codes_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id of every category text: the history's own, or the next free one for a text new in the feed."""
-    history, records = read_table(spark, data_dir, "shelter_nights"), feed_csv_read(spark, data_dir)
+    history, records = _history(spark, data_dir), feed_csv_read(spark, data_dir)
     return marts.assign_category_codes(history, records, Warehouse.scratch(spark)).read()
 
 
 def program_key_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed line with its nine ids and the program key that they form."""
-    keyed = with_program_key(feed_csv_read(spark, data_dir), category_codes_assign(spark, data_dir))
-    return keyed.select("line_id", "occupancy_date", *KEY_IDS, "pkey")
+    keys = ("line_id", "occupancy_date")
+    records = materialized(feed_csv_read(spark, data_dir).select(*keys, *PUBLISHED_IDS, *CATEGORIES))
+    codes = marts.assign_category_codes(_history(spark, data_dir), records, Warehouse.scratch(spark))
+    return with_program_key(records, codes.read()).select(*keys, *KEY_IDS, "pkey")
+
+
+def loaded_nights_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's newly loaded nights with the ids and program keys under which they continue the history."""
+    warehouse, history = Warehouse.scratch(spark), _history(spark, data_dir)
+    shelter.ingest_shelter(Feed.from_tables(spark, data_dir), history, warehouse, TODAY.year, RUN_TS)
+    keyed = marts.build_keyed_nights(history, warehouse, TODAY.year).read()
+    return keyed.select(*NIGHT_KEY, *KEY_IDS, *MEASURES, "model_cohort_adj", "extract_date")
 
 
 def _csv_feed(spark: SparkSession, data_dir: str) -> Feed:
     return Feed.from_tables(spark, data_dir, with_pages=False)
+
+
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "shelter_nights")

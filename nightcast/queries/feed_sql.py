@@ -31,7 +31,9 @@ republished AS (
 
 _CATEGORY_NAMES = "['sector', 'program_model', 'overnight_service_type', 'program_area', 'capacity_type']"
 _CATEGORY_TEXTS = "[sector, program_model, overnight_service_type, program_area, capacity_type]"
-_CODES = f"""{CSV_RECORDS},
+
+# The codes and program keys of the rows of ``records``, which a statement defines first.
+_CODES = f"""
 stored AS (
     SELECT unnest({_CATEGORY_NAMES}) AS category, unnest({_CATEGORY_TEXTS}) AS category_text,
         unnest([sector_id, program_model_id, overnight_service_type_id, program_area_id, capacity_type_id]) AS id
@@ -39,7 +41,7 @@ stored AS (
 ),
 line_texts AS (
     SELECT line_id, unnest({_CATEGORY_NAMES}) AS category, unnest({_CATEGORY_TEXTS}) AS category_text
-    FROM csv_records
+    FROM records
 ),
 known AS (
     SELECT category, category_text, min(id) AS code FROM stored
@@ -55,6 +57,18 @@ codes AS (
         SELECT category, category_text FROM line_texts WHERE category_text IS NOT NULL
         EXCEPT SELECT category, category_text FROM known
     ) fresh
+),
+line_codes AS (
+    SELECT line_id, max(code) FILTER (category = 'sector') AS sector_id,
+        max(code) FILTER (category = 'program_model') AS program_model_id,
+        max(code) FILTER (category = 'overnight_service_type') AS overnight_service_type_id,
+        max(code) FILTER (category = 'program_area') AS program_area_id,
+        max(code) FILTER (category = 'capacity_type') AS capacity_type_id
+    FROM line_texts LEFT JOIN codes USING (category, category_text) GROUP BY line_id
+),
+keyed AS (
+    SELECT *, array_to_string([coalesce(id::VARCHAR, 'NA') FOR id IN [{NINE_IDS}]], '-') AS pkey
+    FROM records JOIN line_codes USING (line_id)
 )"""
 
 _WATERMARK = "(SELECT max(occupancy_date) FROM shelter_nights)"
@@ -160,18 +174,17 @@ UNION ALL
 SELECT changes.*, {RUN_TS}, CASE WHEN target.extract_date IS NULL THEN 'inserted' ELSE 'updated' END
 FROM changes LEFT JOIN target USING (program_id, occupancy_date)"""
 
-CATEGORY_CODES_ASSIGN = f"WITH {_CODES} SELECT * FROM codes"
+CATEGORY_CODES_ASSIGN = f"WITH {CSV_RECORDS}, records AS (FROM csv_records), {_CODES} SELECT * FROM codes"
 
 PROGRAM_KEY_BUILD = f"""
-WITH {_CODES},
-line_codes AS (
-    SELECT line_id, max(code) FILTER (category = 'sector') AS sector_id,
-        max(code) FILTER (category = 'program_model') AS program_model_id,
-        max(code) FILTER (category = 'overnight_service_type') AS overnight_service_type_id,
-        max(code) FILTER (category = 'program_area') AS program_area_id,
-        max(code) FILTER (category = 'capacity_type') AS capacity_type_id
-    FROM line_texts LEFT JOIN codes USING (category, category_text) GROUP BY line_id
+WITH {CSV_RECORDS}, records AS (FROM csv_records), {_CODES}
+SELECT line_id, occupancy_date, {NINE_IDS}, pkey FROM keyed"""
+
+LOADED_NIGHTS_KEYED = f"""
+WITH records AS MATERIALIZED (SELECT row_number() OVER () AS line_id, * FROM ({SHELTER_DAILY_INGEST})), {_CODES},
+marks AS (
+    SELECT pkey, last(model_cohort_adj ORDER BY occupancy_date, extract_date, record_id) AS model_cohort_adj
+    FROM shelter_nights GROUP BY pkey
 )
-SELECT line_id, occupancy_date, {NINE_IDS},
-    array_to_string([coalesce(id::VARCHAR, 'NA') FOR id IN [{NINE_IDS}]], '-') AS pkey
-FROM csv_records JOIN line_codes USING (line_id)"""
+SELECT pkey, occupancy_date, {NINE_IDS}, capacity_actual, occupied, occupancy_rate, model_cohort_adj, extract_date
+FROM keyed LEFT JOIN marks USING (pkey) WHERE program_id IS NOT NULL"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightcast.jobs.daily import run_daily
 from nightcast.jobs.forecast import ForecastInputs, predictions_table, run_forecast
 from nightcast.jobs.shelter import SHELTER_JOB
-from nightcast.plans import predictions
+from nightcast.plans import predictions, report
 from nightcast.queries.snapshot import RUN_TS, TODAY
 from nightcast.schemas import NIGHT_KEY
 from nightcast.sources.tables import read_table
@@ -43,6 +43,13 @@ def daily_run_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_daily(data_dir, warehouse, RUN_TS).select("job", "run_ts", "status", "n_rows", "min_date", "max_date")
 
 
+def feed_to_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort's outlook from a daily run that forecasts from the very nights and weather that it has loaded."""
+    warehouse = Warehouse.scratch(spark)
+    run_daily(data_dir, warehouse, RUN_TS, derive_features=True)
+    return report.outlook(report.report_rows(predictions_table(warehouse).read(), TODAY))
+
+
 def forecast_postprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw model outputs as published: rounded, capped at capacity, with rates and the models compared."""
     outputs = ("pred_capacity_actual", "occupied_score", "pred_fully_occupied", "pred_ts")

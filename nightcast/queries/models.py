@@ -6,13 +6,14 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightcast.concurrency import in_parallel
 from nightcast.functions.occupancy import full_label, round_half_even
 from nightcast.jobs import training
 from nightcast.ml import validation
 from nightcast.ml.effects import with_fitted_counts
+from nightcast.ml.leaderboard import family_leaders, leaderboard
 from nightcast.ml.learners import BOOSTED, CANDIDATES, FOREST, LINEAR
-from nightcast.ml.model import predicted_label
-from nightcast.ml.search import ALL_MODELS, BEST_OF_FAMILY, SearchPlan, family_leaders, search_models
+from nightcast.ml.search import ALL_MODELS, BEST_OF_FAMILY, SearchPlan, search_models
 from nightcast.ml.targets import Target
 from nightcast.operators.columns import union_all
 from nightcast.plans.history import actuals
@@ -37,7 +38,7 @@ def train_full_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_id",
         *NIGHT_KEY,
         _actual_label(),
-        predicted_label(F.col("prob_yes")).alias("pred_fully_occupied"),
+        model.label(F.col("prob_yes")).alias("pred_fully_occupied"),
         (1 - F.col("prob_yes")).alias("prob_no"),
         "prob_yes",
     )
@@ -85,7 +86,7 @@ def stacked_classifier_all_models(spark: SparkSession, data_dir: str) -> DataFra
     """The test rows as scored by a saved ensemble of all candidate classifiers, and by each member."""
     sets, plan = _cohort_sets(spark, data_dir), replace(ONE_PER_FAMILY, ensembles=[ALL_MODELS])
     model = training.train(sets, Target.FULL, Warehouse.scratch(spark), plan, keep=ALL_MODELS)
-    members = F.array(*(member.score_column for member in model.members)).alias("base_probs")
+    members = F.array(*model.member_columns).alias("base_probs")
     return model.score(sets.test, "prob_yes").select("record_id", _actual_label(), members, "prob_yes")
 
 
@@ -107,7 +108,8 @@ def stacked_regressor_best_of_family(spark: SparkSession, data_dir: str) -> Data
 def time_budgeted_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full leaderboard of each target: ten candidates, each under a time limit, and two ensembles."""
     sets = _cohort_sets(spark, data_dir)
-    return union_all(search_models(sets.train, target).leaderboard(sets.test) for target in Target)
+    boards = in_parallel(spark, lambda target: leaderboard(search_models(sets.train, target), sets.test), Target)
+    return union_all(boards)
 
 
 def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +157,7 @@ def _cohort_sets(spark: SparkSession, data_dir: str) -> training.ModelingSets:
 
 def _family_leaders(spark: SparkSession, data_dir: str, target: Target) -> DataFrame:
     sets = _cohort_sets(spark, data_dir)
-    return family_leaders(search_models(sets.train, target, TWO_PER_FAMILY).leaderboard(sets.test))
+    return family_leaders(leaderboard(search_models(sets.train, target, TWO_PER_FAMILY), sets.test))
 
 
 def _actual_label() -> Column:

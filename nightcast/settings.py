@@ -6,8 +6,8 @@ from datetime import date
 # The organizations that are modelled and forecast: the three with the most locations.
 COHORT = (1, 15, 6)
 
-# Years that the publisher has moved out of the current feed into files of their own.
-ARCHIVE_YEARS = (2021, 2022)
+# The feed starts in this year. The publisher moves each finished year into an archive that is named after it.
+FIRST_YEAR = 2021
 
 HORIZON_NIGHTS = 5
 WEEK_NIGHTS = 7

@@ -6,45 +6,19 @@ to its resource's layout and picked apart by position, so all resources are read
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightcast.functions.dates import utc_date
 from nightcast.functions.parsing import once, parse_feed_field
 from nightcast.functions.text import snake_case
-from nightcast.operators.dedup import first_per_key
+from nightcast.operators.joins import lookup
 from nightcast.schemas import BIGINT, DOUBLE, FEED_FIELDS
 
 # A Unicode noncharacter: reserved for uses like this one, and never part of published text.
 _END_MARK = "\ufdd0"
 
-
-def read_csv_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Landed CSV files with headers, as the ``(resources, lines)`` that the other readers take.
-
-    Each file is a resource. A large file is read by many tasks; ``line_id`` still rises in file order and is
-    unique within the resource.
-    """
-    text = spark.read.text(path).select(
-        F.col("value").alias("line_text"),
-        F.xxhash64("_metadata.file_path").alias("resource_id"),
-        F.col("_metadata.file_name").alias("resource_name"),
-        utc_date(F.col("_metadata.file_modification_time")).alias("last_modified"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("serial"),
-    )
-    openings = first_per_key(text.where(F.col("block_start") == 0), ["resource_id"], [F.asc("serial")])
-    resources = openings.select(
-        "resource_id",
-        "resource_name",
-        F.lit("csv").alias("file_format"),
-        "last_modified",
-        F.col("line_text").alias("header_line"),
-    )
-    # A block has fewer lines than bytes, so counting on from its byte offset never reaches the next block.
-    block = Window.partitionBy("resource_id", "block_start").orderBy("serial")
-    numbered = text.withColumn("line_id", F.col("block_start") + F.row_number().over(block) - 1)
-    return resources, numbered.where(F.col("line_id") > 0).select("line_id", "resource_id", "line_text")
+# Up to this much header text, every executor gets all layouts, and no line is shuffled to meet its own.
+BROADCAST_HEADER_BYTES = 1_000_000
 
 
 def csv_records(resources: DataFrame, lines: DataFrame) -> DataFrame:
@@ -92,21 +66,23 @@ def header_profile(resources: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 class _Layouts(NamedTuple):
-    """Each header's ``names`` and the ``indexes`` of the feed fields in it, and a bound on their number."""
+    """Each header's ``names`` and the ``indexes`` of the feed fields in it, with bounds on their size."""
 
     headers: DataFrame
     widest: int
+    total_bytes: int
 
 
 def _layouts(resources: DataFrame) -> _Layouts:
     headers = resources.where(F.col("header_line") != "").select("resource_id", "header_line")
-    widest = headers.agg(F.max(F.array_size(F.split("header_line", ",")))).first()[0] or 1
+    sizes = headers.agg(F.max(F.array_size(F.split("header_line", ","))), F.sum(F.octet_length("header_line")))
+    widest, total_bytes = sizes.first()
     names = F.slice("fields", 1, F.nullifzero(F.array_position("fields", _END_MARK)) - 1)
-    named = _with_fields(headers, "header_line", widest).select(*headers.columns, names.alias("names"))
+    named = _with_fields(headers, "header_line", widest or 1).select(*headers.columns, names.alias("names"))
     found = F.transform("names", lambda name: F.lower(F.regexp_replace(name, r"[^\p{L}\p{N}]", "")))
     wanted = F.lit([name.replace("_", "") for name in FEED_FIELDS])
     indexes = F.transform(wanted, lambda name: (F.array_position(found, name) - 1).cast("int"))
-    return _Layouts(named.withColumn("indexes", indexes), widest)
+    return _Layouts(named.withColumn("indexes", indexes), widest or 1, total_bytes or 0)
 
 
 def _with_fields(rows: DataFrame, line: str, widest: int) -> DataFrame:
@@ -130,8 +106,9 @@ def _split(layouts: _Layouts, lines: DataFrame) -> DataFrame:
         .when(line == F.col("header_line"), "header_repeat")
         .when(~fits, "bad_shape")
     )
-    laid_out = _with_fields(lines, "line_text", layouts.widest).join(layouts.headers, "resource_id", "left")
-    return laid_out.withColumn("malformed", malformed)
+    headers = F.broadcast(layouts.headers) if layouts.total_bytes <= BROADCAST_HEADER_BYTES else layouts.headers
+    laid_out = lookup(lines, headers, ["resource_id"])
+    return _with_fields(laid_out, "line_text", layouts.widest).withColumn("malformed", malformed)
 
 
 def _feed_texts() -> Column:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightcast.sources import landed
 from nightcast.sources.csv_feed import csv_records
 from nightcast.sources.geojson_feed import geojson_records
 from nightcast.sources.manifest import pick_resource
@@ -25,6 +26,13 @@ class Feed:
         pages = read_table(spark, folder, "feed_geojson") if with_pages else None
         return cls(read_table(spark, folder, "feed_resources"), read_table(spark, folder, "feed_lines"), pages)
 
+    @classmethod
+    def from_files(cls, spark: SparkSession, folder: str) -> "Feed":
+        """The feed as a folder of downloads. Each CSV or GeoJSON file is a resource."""
+        csv_resources, lines = landed.csv_resources(landed.csv_text(spark.read, folder))
+        geojson_resources, pages = landed.geojson_resources(spark, folder)
+        return cls(csv_resources.unionByName(geojson_resources, allowMissingColumns=True), lines, pages)
+
     def records(self) -> DataFrame:
         """``resource_id`` and the typed feed fields of every readable line and feature."""
         records = csv_records(self.resources, self.lines).drop("line_id")
@@ -36,8 +44,8 @@ class Feed:
         """The typed feed fields of one resource's records; none for ``None``."""
         return self.records().where(F.col("resource_id") == resource_id).drop("resource_id")
 
-    def newest_csv(self, year: int) -> DataFrame:
-        """``line_id`` and the typed feed fields of the newest CSV resource of ``year``, if there is one."""
-        resource_id = pick_resource(self.resources, year, formats=["csv"])
+    def current_csv(self, current_year: int) -> DataFrame:
+        """``line_id`` and the typed feed fields of the newest CSV resource that is no archive, if there is one."""
+        resource_id = pick_resource(self.resources, current_year, current_year, formats=["csv"])
         records = csv_records(self.resources, self.lines)
         return records.where(F.col("resource_id") == resource_id).drop("resource_id")

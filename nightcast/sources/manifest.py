@@ -6,16 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightcast.operators.dedup import first_per_key
-from nightcast.settings import ARCHIVE_YEARS
+from nightcast.settings import FIRST_YEAR
 
 LOADABLE_FORMATS = ("csv", "geojson")
 
 
-def latest_resources(
-    resources: DataFrame, years: Sequence[int], archive_years: Sequence[int] = ARCHIVE_YEARS
-) -> DataFrame:
-    """The newest loadable resource of each of ``years`` that has one."""
-    served = F.array_compact(F.array(*(F.when(_serves(year, archive_years), year) for year in years)))
+def latest_resources(resources: DataFrame, current_year: int) -> DataFrame:
+    """The newest loadable resource of each data year that has one."""
+    years = range(FIRST_YEAR, current_year + 1)
+    served = F.array_compact(F.array(*(F.when(_serves(year, current_year), year) for year in years)))
     candidates = _loadable(resources, LOADABLE_FORMATS).withColumn("data_year", F.explode(served))
     return first_per_key(candidates, ["data_year"], _newest_first()).select(
         "data_year",
@@ -28,13 +27,10 @@ def latest_resources(
 
 
 def pick_resource(
-    resources: DataFrame,
-    year: int,
-    formats: Sequence[str] = LOADABLE_FORMATS,
-    archive_years: Sequence[int] = ARCHIVE_YEARS,
+    resources: DataFrame, year: int, current_year: int, formats: Sequence[str] = LOADABLE_FORMATS
 ) -> int | None:
     """The id of the newest resource of ``year``. As a literal, it lets scans skip the other resources."""
-    candidates = _loadable(resources, formats).where(_serves(year, archive_years))
+    candidates = _loadable(resources, formats).where(_serves(year, current_year))
     newest = candidates.orderBy(*_newest_first()).select("resource_id").first()
     return newest.resource_id if newest else None
 
@@ -44,12 +40,13 @@ def _loadable(resources: DataFrame, formats: Sequence[str]) -> DataFrame:
     return resources.where(described & F.lower("file_format").isin(*formats))
 
 
-def _serves(year: int, archive_years: Sequence[int]) -> Column:
+def _serves(year: int, current_year: int) -> Column:
     """An archive carries its year in its name; the current feed carries no archived year."""
     name = F.col("resource_name")
-    if any(year <= archived for archived in archive_years):
+    if year < current_year:
         return name.contains(str(year))
-    return ~F.exists(F.lit([str(archived) for archived in archive_years]), lambda text: name.contains(text))
+    archived = F.lit(list(range(FIRST_YEAR, current_year))).cast("array<string>")
+    return ~F.exists(archived, lambda text: name.contains(text))
 
 
 def _newest_first() -> list[Column]:

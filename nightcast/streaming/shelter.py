@@ -1,4 +1,8 @@
-"""The occupancy feed as a stream of deliveries."""
+"""The occupancy feed as a stream of deliveries.
+
+The checkpoint only knows files, and every delivery repeats old nights, so the high-water mark is applied to
+each. A resource must land whole; several may land between two runs.
+"""
 
 from datetime import date
 
@@ -8,6 +12,7 @@ from pyspark.sql import functions as F
 from nightcast.operators.joins import lookup
 from nightcast.plans.history import is_after
 from nightcast.schemas import BIGINT, FEED_FIELDS, struct_of
+from nightcast.sources import landed
 from nightcast.sources.csv_feed import csv_records
 from nightcast.storage.table import BY_MONTH, Table
 from nightcast.storage.warehouse import Warehouse
@@ -17,17 +22,17 @@ DELIVERED_SCHEMA = struct_of({"line_id": BIGINT, "resource_id": BIGINT, **FEED_F
 
 
 def ingest_deliveries(lines: DataFrame, resources: DataFrame, warehouse: Warehouse) -> Table:
-    """Append, from each resource that lands in the stream ``lines``, the nights newer than those loaded.
-
-    The checkpoint only knows files, and every delivery repeats old nights, so the high-water mark is applied
-    to each. A resource must land whole; several may land between two runs.
-    """
+    """Append, from each resource that lands in the stream ``lines``, the nights newer than those loaded."""
     table = warehouse.table("delivered_nights", DELIVERED_SCHEMA, BY_MONTH)
+    run_batches(lines, table, lambda batch, load: _append_new(table, resources, batch, load))
+    return table
 
-    def append_new(batch: DataFrame, load: str) -> None:
-        table.append(new_nights(csv_records(resources, batch), resources, table.latest_date()), load)
 
-    run_batches(lines, table, append_new)
+def ingest_downloads(folder: str, warehouse: Warehouse) -> Table:
+    """Append, from each CSV file that lands in ``folder``, the nights newer than those loaded."""
+    table = warehouse.table("downloaded_nights", DELIVERED_SCHEMA, BY_MONTH)
+    text = landed.csv_text(warehouse.spark.readStream, folder)
+    run_batches(text, table, lambda batch, load: _append_new(table, *landed.csv_resources(batch), load))
     return table
 
 
@@ -35,7 +40,7 @@ def new_nights(records: DataFrame, resources: DataFrame, watermark: date | None)
     """What loading the resources one after another, oldest first, would append.
 
     After any delivery the mark is the latest night seen so far. So the mark that each resource meets is a
-    running maximum over the list of resources, and all of them can be filtered at once.
+    running maximum over the publisher's short list of resources, and all of them can be filtered at once.
     """
     reach = records.groupBy("resource_id").agg(F.max("occupancy_date").alias("last_night"))
     landing_order = Window.orderBy(F.asc_nulls_last("last_modified"), "resource_id")
@@ -44,3 +49,7 @@ def new_nights(records: DataFrame, resources: DataFrame, watermark: date | None)
         "resource_id", F.greatest(earlier, F.lit(watermark).cast("date")).alias("mark")
     )
     return lookup(records, marks, ["resource_id"], "inner").where(is_after(F.col("mark"))).drop("mark")
+
+
+def _append_new(table: Table, resources: DataFrame, lines: DataFrame, load: str) -> None:
+    table.append(new_nights(csv_records(resources, lines), resources, table.latest_date()), load)

@@ -13,6 +13,9 @@ from nightcast.streaming.runner import keep_winners, run_batches
 
 MEMORY_DAYS = 7
 
+# The repeats of one key are thinned out by up to this many tasks before the survivors meet in one.
+LANES = 256
+
 
 def upsert_freshest(responses: DataFrame, warehouse: Warehouse) -> Table:
     """Keep the most recently fetched complete forecast of each city and date, whatever the arrival order."""
@@ -32,9 +35,10 @@ def pass_on_once(forecasts: DataFrame, warehouse: Warehouse) -> Table:
     """
     lead_days = F.datediff("forecast_date", utc_date(F.col("fetched_at")))
     plausible = forecasts.where(lead_days.between(0, MEMORY_DAYS - 1))
-    unique = plausible.withWatermark("fetched_at", f"{MEMORY_DAYS} days").dropDuplicatesWithinWatermark(
-        list(FORECAST_KEY)
-    )
+    in_lanes = plausible.withColumn("lane", F.spark_partition_id() % LANES)
+    timed = in_lanes.withWatermark("fetched_at", f"{MEMORY_DAYS} days")
+    thinned = timed.dropDuplicatesWithinWatermark([*FORECAST_KEY, "lane"]).drop("lane")
+    unique = thinned.dropDuplicatesWithinWatermark(list(FORECAST_KEY))
     table = warehouse.table("unique_weather", forecasts.schema)
 
     def append(batch: DataFrame, load: str) -> None:
