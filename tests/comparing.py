@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's, whatever their row order."""
+"""Comparing Spark results with expected rows and with DuckDB's results, whatever their row order."""
 
 import math
 from datetime import UTC, datetime
@@ -7,7 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 import nightcast.queries
 from nightcast.schemas import INPUT_SCHEMAS
@@ -24,7 +24,7 @@ def statements() -> dict[str, str]:
     return found
 
 
-def duck(data_dir: Path) -> duckdb.DuckDBPyConnection:
+def duck(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     """A connection with a view of each input table in the folder."""
     connection = duckdb.connect()
     for name in INPUT_SCHEMAS:
@@ -34,6 +34,13 @@ def duck(data_dir: Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def rows_of(result: DataFrame, *columns: Column | str) -> list[tuple]:
+    """The rows of ``result``, or of some of its columns, in ascending order with nulls last."""
+    table = (result.select(*columns) if columns else result).toArrow()
+    rows = zip(*([_plain(value) for value in column.to_pylist()] for column in table.columns))
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+
+
 def assert_same_result(result: DataFrame, expected: pa.Table) -> None:
     """Equal column names, types and rows, with a little slack for the order in which doubles were summed."""
     actual = result.toArrow()

@@ -4,14 +4,20 @@ import pytest
 
 from nightcast.queries import catalog
 from tests.comparing import assert_same_result, duck, statements
+from tests.roughening import write_rough_copy
 
 STATEMENTS = statements()
 
 
+@pytest.fixture(scope="module", params=["given", "rough"])
+def data_dir(request, medium_data, small_data, tmp_path_factory) -> str:
+    if request.param == "given":
+        return medium_data
+    folder = tmp_path_factory.mktemp("rough")
+    write_rough_copy(small_data, folder)
+    return str(folder)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_query_matches_its_sql(spark, data_root, dataset, name):
-    data_dir = data_root / dataset
-    if not data_dir.exists() and dataset == "odd":
-        pytest.skip("the test data has no copy with odd rows")
-    assert_same_result(catalog()[name](spark, str(data_dir)), duck(data_dir).sql(STATEMENTS[name]).to_arrow_table())
+def test_query_matches_its_sql(spark, data_dir, name):
+    assert_same_result(catalog()[name](spark, data_dir), duck(data_dir).sql(STATEMENTS[name]).to_arrow_table())
