@@ -26,7 +26,7 @@ def build_parser() -> ArgumentParser:
             add_options(command)
         return command
 
-    add(commands.daily, _job, _models, _features)
+    add(commands.daily, _job, _feed, _models, _features)
 
     command = add(commands.backfill, _job, _feed)
     command.add_argument("--years", type=int, nargs="+", required=True, metavar="YEAR")
@@ -57,12 +57,16 @@ def build_parser() -> ArgumentParser:
     for picker in ("organizations", "locations", "programs"):
         command.add_argument(f"--{picker}", nargs="*", metavar="LABEL", help="labels such as '12 :  Name'")
 
-    add(commands.accuracy, _job).add_argument("--since", **_DAY, required=True, help="the first night to grade")
+    add(commands.accuracy, _job, _since)
+    add(commands.drilldown, _job, _since).add_argument("pkey")
 
-    command = add(commands.stream, _job, _feed)
+    command = add(commands.backtest, _job)
+    command.add_argument("--origins", **_DAY, nargs="+", required=True, help="the last known night of each replay")
+    command.add_argument("--start", **_DAY, default=MODELING_WINDOW.start, help="the first training night")
+
+    command = add(commands.stream, _job, _feed, _since)
     command.add_argument("name", choices=commands.STREAMS)
     command.add_argument("--files-per-batch", type=int, metavar="N", help="default: all files that have landed")
-    command.add_argument("--since", **_DAY, default=date(FIRST_YEAR, 1, 1), help="the first night to grade")
 
     command = add(commands.query, _inputs)
     command.add_argument("name", choices=catalog(), metavar="name")
@@ -121,6 +125,10 @@ def _as_of(command: ArgumentParser) -> None:
     command.add_argument("--as-of", **_DAY, help="the first coming night; default: the day of the run")
 
 
+def _since(command: ArgumentParser) -> None:
+    command.add_argument("--since", **_DAY, default=date(FIRST_YEAR, 1, 1), help="the first night to grade")
+
+
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     if instant.tzinfo is None:

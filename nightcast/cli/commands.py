@@ -13,11 +13,13 @@ from nightcast.jobs.forecast import ForecastInputs, all_predictions, run_forecas
 from nightcast.jobs.log import run_date
 from nightcast.jobs.report import build_accuracy, build_geocodes, build_report_base, export_report
 from nightcast.ml.search import FULL_SEARCH
+from nightcast.ml.validation import backtest_errors
+from nightcast.plans import accuracy as accuracy_plans
 from nightcast.plans.report import headline_figures
 from nightcast.plans.requests import Selection
 from nightcast.queries import catalog
 from nightcast.session import build_session
-from nightcast.settings import ModelingWindow
+from nightcast.settings import HORIZON_NIGHTS, ModelingWindow
 from nightcast.sources.feed import Feed
 from nightcast.sources.tables import read_table, stream_table
 from nightcast.storage.files import Folder
@@ -40,8 +42,8 @@ STREAMS = ("deliveries", "forecast-grades", *_ONE_TABLE_STREAMS)
 
 def daily(options: Namespace) -> None:
     """Load the feed, load the weather and forecast, resuming where a stopped run left off."""
-    log = run_daily(options.data, _warehouse(options), options.run_ts, _models(options), options.derive_features)
-    log.show(truncate=False)
+    warehouse, models, feed = _warehouse(options), _models(options), _feed(options)
+    run_daily(options.data, warehouse, options.run_ts, models, options.derive_features, feed).show(truncate=False)
 
 
 def backfill(options: Namespace) -> None:
@@ -127,6 +129,19 @@ def accuracy(options: Namespace) -> None:
     tables["accuracy_by_lead"].read().orderBy("lead_days").show()
 
 
+def drilldown(options: Namespace) -> None:
+    """Print one program key night by night, its actuals beside its newest forecasts."""
+    nights = accuracy_plans.drilldown(_predictions(options), _history(options), options.pkey, options.since)
+    nights.show(nights.count(), truncate=False)
+
+
+def backtest(options: Namespace) -> None:
+    """Replay the count forecast at past dates, and print its error beside that of the weekly mean."""
+    history, observations = _history(options), _table(options, "weather_history")
+    table = training.save_backtest(history, observations, _warehouse(options), options.origins, options.start)
+    backtest_errors(table.read()).orderBy("origin", "horizon").show(len(options.origins) * HORIZON_NIGHTS)
+
+
 def stream(options: Namespace) -> None:
     """Run a streaming job over the files that have landed since its last run."""
     warehouse = _warehouse(options)

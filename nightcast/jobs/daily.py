@@ -23,11 +23,13 @@ def run_daily(
     run_ts: datetime,
     models: Folder | None = None,
     derive_features: bool = False,
+    feed: Feed | None = None,
     stop_after: str = FORECAST_JOB,
 ) -> DataFrame:
     """Load the feed, load the weather and forecast, in that order, and return the run's log entries.
 
-    The forecast reads the delivered features, or with ``derive_features`` builds them from what was loaded.
+    All inputs come from ``data_dir``, the feed too unless another ``feed`` is given. The forecast reads the
+    delivered features, or with ``derive_features`` builds them from what was loaded.
 
     Call it again with the same run time to resume: a job with a log entry is skipped, and one that was stopped
     between its write and its entry finds its rows stored and only adds the entry.
@@ -36,7 +38,7 @@ def run_daily(
 
     def shelter() -> None:
         history = read_table(spark, data_dir, "shelter_nights")
-        ingest_shelter(Feed.from_tables(spark, data_dir), history, warehouse, today.year, run_ts)
+        ingest_shelter(feed or Feed.from_tables(spark, data_dir), history, warehouse, today.year, run_ts)
 
     def weather() -> None:
         ingest_weather(read_table(spark, data_dir, "weather_responses"), warehouse, run_ts)

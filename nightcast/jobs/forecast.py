@@ -17,7 +17,7 @@ from nightcast.ml.model import OccupancyModel, score_both
 from nightcast.ml.targets import Target
 from nightcast.operators.columns import summary_frame
 from nightcast.plans.features import rows_to_score
-from nightcast.plans.predictions import published
+from nightcast.plans.predictions import published, stamped
 from nightcast.schemas import INPUT_SCHEMAS
 from nightcast.settings import COHORT, MODELING_WINDOW, ModelingWindow
 from nightcast.sources.tables import read_tables
@@ -57,7 +57,7 @@ class ForecastInputs:
 def predictions_table(warehouse: Warehouse) -> Table:
     """The predictions of all runs: the raw model outputs that the reports read, and their published form."""
     outputs = summary_frame(warehouse.spark, [], INPUT_SCHEMAS["model_predictions"])
-    return warehouse.table("predictions", published(outputs).schema, BY_NIGHT)
+    return warehouse.table("predictions", stamped(published(outputs)).schema, BY_NIGHT)
 
 
 def all_predictions(earlier: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -91,7 +91,7 @@ def run_forecast(
                 "pred_capacity_actual": F.col("avg_capacity_actual_l7d"),
             }
         )
-        table.append(published(outputs).select(*table.schema.names), load)
+        table.append(stamped(published(outputs)).select(*table.schema.names), load)
     return JobLog(warehouse).record(LogEntry.describing(FORECAST_JOB, run_ts, table.read(load=load), "occupancy_date"))
 
 

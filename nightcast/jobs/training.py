@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from nightcast.ml.model import OccupancyModel, score_both
 from nightcast.ml.search import FULL_SEARCH, SearchPlan, search_models
 from nightcast.ml.targets import Target
 from nightcast.ml.training import fit_model
+from nightcast.ml.validation import backtest
 from nightcast.operators.joins import lookup
 from nightcast.plans.modeling import in_training, window_examples
-from nightcast.settings import COHORT, MODELING_WINDOW, ModelingWindow
+from nightcast.settings import COHORT, HORIZON_NIGHTS, MODELING_WINDOW, ModelingWindow
 from nightcast.storage.files import Folder
 from nightcast.storage.scratch import materialized
 from nightcast.storage.table import Table
@@ -88,6 +90,20 @@ def score_history(
     return table
 
 
+def save_backtest(
+    history: DataFrame,
+    observations: DataFrame,
+    warehouse: Warehouse,
+    origins: Sequence[date],
+    start: date = MODELING_WINDOW.start,
+) -> Table:
+    """Write the counts that a model trained from ``start`` through each origin forecasts for all organizations."""
+    window = ModelingWindow(start, max(origins), max(origins) + timedelta(days=HORIZON_NIGHTS))
+    table = warehouse.table("backtest")
+    table.replace(backtest(window_examples(history, observations, None, window), origins))
+    return table
+
+
 def save_levels(training: DataFrame, warehouse: Warehouse) -> Table:
     """Write the levels that the nine ids have in the training rows."""
     table = warehouse.table("category_levels")

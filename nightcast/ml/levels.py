@@ -24,12 +24,10 @@ def id_levels() -> Column:
     return long_form({name: [name] for name in KEY_IDS}, *LEVEL_KEY)
 
 
-def with_level_facts(rows: DataFrame, level_tables: Sequence[DataFrame], facts: Sequence[Column]) -> DataFrame:
-    """Add ``facts`` to each row: aggregates over its nine ids, each joined to its row of the level tables."""
+def with_level_facts(rows: DataFrame, levels: DataFrame, facts: Sequence[Column]) -> DataFrame:
+    """Add ``facts`` to each row: aggregates over its nine ids, each joined to its rows of ``levels``."""
     combination = F.struct(*KEY_IDS).alias("_ids")
-    cells = rows.select(*KEY_IDS).distinct().select(*KEY_IDS, id_levels())
-    for levels in level_tables:
-        cells = lookup(cells, levels, LEVEL_KEY)
+    cells = lookup(rows.select(*KEY_IDS).distinct().select(*KEY_IDS, id_levels()), levels, LEVEL_KEY)
     # Once written, their size is known, and Spark need not shuffle the rows if they are few enough to broadcast.
     resolved = materialized(cells.groupBy(*KEY_IDS).agg(combination, *facts).drop(*KEY_IDS))
     return lookup(rows.select("*", combination), resolved, ["_ids"]).drop("_ids")
@@ -44,7 +42,7 @@ def map_novel_levels(rows: DataFrame, levels: DataFrame) -> DataFrame:
     """Turn the ids into text, ``new`` for one outside the ``known_levels``, and count those as ``n_new``."""
     is_novel = F.col("level").isNotNull() & F.col("known").isNull()
     novel = F.collect_list(F.when(is_novel, F.col("predictor"))).alias("_novel")
-    marked = with_level_facts(rows, [levels.withColumn("known", F.lit(True))], [novel])
+    marked = with_level_facts(rows, levels.withColumn("known", F.lit(True)), [novel])
     mapped = {
         name: F.when(F.array_contains("_novel", name), NEW_LEVEL).otherwise(F.col(name).cast("string"))
         for name in KEY_IDS

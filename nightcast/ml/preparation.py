@@ -11,16 +11,18 @@ fitted in one pass and applied by one join, and each learns only from the rows o
 """
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from nightcast.concurrency import side_by_side
-from nightcast.functions.calendar import CALENDAR_FEATURES, with_calendar
+from nightcast.functions.calendar import CALENDAR_FEATURES
 from nightcast.ml.levels import LEVEL_KEY, id_levels, with_level_facts
 from nightcast.ml.targets import Target
+from nightcast.operators.columns import union_all
 from nightcast.schemas import KEY_IDS, TEMPERATURES
 from nightcast.storage.files import Folder, literal_path
 from nightcast.storage.scratch import materialized
@@ -39,7 +41,7 @@ class ViewSummary:
     n_rows: int
     label_mean: float
     label_sd: float
-    temperature_means: dict[str, float | None]
+    temperature_means: dict[str, float]
     predictors: list[str]
 
 
@@ -106,7 +108,7 @@ def encode(rows: DataFrame, *preparations: Preparation) -> DataFrame:
                 own = f"max({target}_{view}) FILTER (WHERE predictor = '{name}')"
                 encodings.append(F.expr(f"coalesce({own}, 0) AS {_encoded(target, name, view)}"))
         level_tables.append(preparation.levels.selectExpr(*LEVEL_KEY, *distances))
-    return with_level_facts(rows, level_tables, encodings)
+    return with_level_facts(rows, union_all(level_tables), encodings)
 
 
 def _encoded(target: Target, name: str, view: int) -> str:
@@ -122,28 +124,40 @@ def _level_totals(rows: DataFrame, flags: Sequence[str]) -> DataFrame:
 
 
 def _summarize(rows: DataFrame, flags: Sequence[str]) -> list[ViewSummary]:
-    """Rows are first summed up per night, so views and calendar features cost nothing per row."""
-    measured = (*KEY_IDS, *TEMPERATURES)
-    sums = ", ".join(f"sum({name}) AS sum_{name}, count({name}) AS n_{name}" for name in ("label", *TEMPERATURES))
-    ends = ", ".join(f"min({name}) AS min_{name}, max({name}) AS max_{name}" for name in measured)
+    found = _column_statistics(rows, flags).collect()
+    return [_view_summary({row.column: row for row in found if row.view == view}) for view in range(len(flags))]
+
+
+def _column_statistics(rows: DataFrame, flags: Sequence[str]) -> DataFrame:
+    """Per view and column, whether it ``varies``, and for those that are quantities their count and mean.
+
+    Rows are first summed up per night, so views and calendar features cost nothing per row.
+    """
+    quantities = {"label": "label", "square": "label * label", **{name: name for name in TEMPERATURES}}
+    # Per column, its lowest and highest value, its sum and its count.
+    parts = {
+        **{name: f"min({value}), max({value}), sum({value}), count({value})" for name, value in quantities.items()},
+        **{name: f"double(min({name})), double(max({name})), NULL, NULL" for name in KEY_IDS},
+        **{name: f"double({value}), double({value}), NULL, NULL" for name, value in CALENDAR_FEATURES.items()},
+    }
+    cells = ", ".join(f"'{name}', {values}" for name, values in parts.items())
     nights = rows.groupBy("occupancy_date", *flags).agg(
-        F.expr(f"struct({sums}, {ends}, sum(label * label) AS sum_squares) AS night")
+        F.expr(f"stack({len(parts)}, {cells}) AS (column, low, high, total, n)")
     )
-    viewed = nights.select("occupancy_date", "night.*", F.posexplode(F.array(*flags)).alias("view", "is_in"))
-
-    varies = [f"if(min(min_{name}) < max(max_{name}), '{name}', NULL)" for name in measured]
-    varies += [f"if(min({name}) < max({name}), '{name}', NULL)" for name in CALENDAR_FEATURES]
-    # Rounding takes out the noise of the order of summing, so that equal rows always give an equal model.
-    means = ", ".join(f"round(try_divide(sum(sum_{name}), sum(n_{name})), 6) AS {name}" for name in TEMPERATURES)
-    totals = (
-        "sum(n_label) AS n_rows",
-        "sum(sum_label) / sum(n_label) AS label_mean",
-        "sqrt(abs(sum(sum_squares) / sum(n_label) - pow(sum(sum_label) / sum(n_label), 2))) AS label_sd",
-        f"struct({means}) AS temperature_means",
-        f"array_compact(array({', '.join(varies)})) AS predictors",
+    viewed = nights.select("*", F.posexplode(F.array(*flags)).alias("view", "is_in")).where("is_in")
+    return viewed.groupBy("view", "column").agg(
+        (F.min("low") < F.max("high")).alias("varies"),
+        F.sum("n").alias("n"),
+        F.try_divide(F.sum("total"), F.sum("n")).alias("mean"),
     )
-    found = with_calendar(viewed.where("is_in")).groupBy("view").agg(*map(F.expr, totals))
-    summaries = [row.asDict(recursive=True) for row in sorted(found.collect())]
-    if [summary.pop("view") for summary in summaries] != list(range(len(flags))):
+
+
+def _view_summary(columns: dict[str, Row]) -> ViewSummary:
+    if not columns:
         raise ValueError("there are no labelled rows to train on")
-    return [ViewSummary(**summary) for summary in summaries]
+    label = columns["label"]
+    predictors = [name for name in (*KEY_IDS, *TEMPERATURES, *CALENDAR_FEATURES) if columns[name].varies]
+    # Rounding takes out the noise of the order of summing, so that equal rows always give equal trees.
+    temperature_means = {name: round(columns[name].mean, 6) for name in TEMPERATURES if name in predictors}
+    label_sd = math.sqrt(abs(columns["square"].mean - label.mean**2))
+    return ViewSummary(label.n, label.mean, label_sd, temperature_means, predictors)

@@ -54,6 +54,16 @@ def backtest(
     )
 
 
+def backtest_errors(replayed: DataFrame) -> DataFrame:
+    """Per origin and horizon of a ``backtest``, the model's error and the baseline's on the same rows."""
+    by_horizon = replayed.dropna(subset="baseline_occupied").groupBy("origin", "horizon")
+    return by_horizon.agg(
+        F.count("*").alias("n_pairs"),
+        F.avg(F.abs(F.col("pred_occupied") - F.col("occupied"))).alias("mae"),
+        F.avg(F.abs(F.col("baseline_occupied") - F.col("occupied"))).alias("baseline_mae"),
+    )
+
+
 def _predict_held_out(
     rows: DataFrame, candidate: Candidate, splits: Sequence[tuple[Column, Column]], columns: Sequence[str]
 ) -> DataFrame:
@@ -65,4 +75,4 @@ def _predict_held_out(
             scored = views.score(view, held_out, {"score": views.fit(candidate, view)})
             return scored.select(F.lit(view).alias("view"), *columns, "score")
 
-        return materialized(union_all(in_parallel(rows.sparkSession, predict, range(len(splits)))))
+        return union_all(in_parallel(rows.sparkSession, predict, range(len(splits))))

@@ -41,8 +41,8 @@ def as_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all ``frames``, matched by column name."""
-    return reduce(DataFrame.unionByName, frames)
+    """The rows of all ``frames``, matched by column name. A column that a frame lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
 def long_form(values: Mapping[str, Sequence[Column | str]], name: str, *outputs: str) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightcast.functions.text import content_id, program_key
-from nightcast.operators.columns import long_form
+from nightcast.operators.columns import long_form, union_all
 from nightcast.operators.dedup import first_per_key
 from nightcast.operators.joins import lookup
 from nightcast.operators.ranking import number_rows
@@ -15,16 +15,16 @@ TEXT_KEY = ("category", "category_text")
 
 
 def category_texts(history: DataFrame, records: DataFrame, assigned: DataFrame) -> DataFrame:
-    """One row per category and text in the history, the feed ``records`` or the ``assigned`` codes.
+    """One row per category and text that has an id in the history, is in the feed or is ``assigned``.
 
     ``code`` is the one assigned earlier, else the lowest id in the history, else null. ``highest`` is the
     highest id in use for the text; a null text has a row too, because its ids are not free.
     """
     pairs = {category: (category, f"{category}_id") for category in CATEGORIES}
     combinations = history.select(*(column for pair in pairs.values() for column in pair)).distinct()
-    stored = combinations.select(long_form(pairs, *TEXT_KEY, "stored_id"))
+    stored = combinations.select(long_form(pairs, *TEXT_KEY, "stored_id")).dropna(subset="stored_id")
     published = records.select(long_form({category: [category] for category in CATEGORIES}, *TEXT_KEY))
-    mentions = stored.unionByName(published, allowMissingColumns=True).unionByName(assigned, allowMissingColumns=True)
+    mentions = union_all([stored, published, assigned])
     return mentions.groupBy(*TEXT_KEY).agg(
         F.coalesce(F.min("code"), F.min("stored_id")).alias("code"),
         F.coalesce(F.bool_or("is_new"), F.min("stored_id").isNull()).alias("is_new"),

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from nightcast.functions.occupancy import full_label, is_full
 from nightcast.operators.columns import as_text
+from nightcast.operators.joins import lookup
 from nightcast.plans.history import actuals
 from nightcast.plans.weather import with_observed_weather
 from nightcast.schemas import KEY_IDS, MEASURES, NIGHT_KEY, TEMPERATURES
 from nightcast.settings import COHORT, MODELING_WINDOW, ModelingWindow
+from nightcast.storage.scratch import materialized
 
 
 def in_cohort(cohort: Sequence[int] = COHORT) -> Column:
@@ -48,9 +50,10 @@ def window_examples(
     window: ModelingWindow = MODELING_WINDOW,
 ) -> DataFrame:
     """The ``examples`` of a cohort within the window, with their ``split``. ``None`` takes every actual."""
-    rows = split_actuals(history, window)
-    if cohort is not None:
-        rows = rows.where(in_cohort(cohort))
+    if cohort is None:
+        rows = split_actuals(history, window)
+    else:
+        rows = split_actuals(_with_cohort_versions(history, cohort), window).where(in_cohort(cohort))
     observed = observations.where(F.col("observed_date").between(window.start, window.end))
     return examples(rows, observed).select("*", split_name(window))
 
@@ -82,3 +85,14 @@ def split_summary(history: DataFrame, window: ModelingWindow = MODELING_WINDOW)
         F.count_if(F.col("model_cohort_adj") == 1).alias("n_eligible"),
         F.avg("occupied").alias("mean_occupied"),
     )
+
+
+def _with_cohort_versions(history: DataFrame, cohort: Sequence[int]) -> DataFrame:
+    """The history less the keys that have no version in the cohort, so that those are never shuffled.
+
+    A correction may change a row's organization, so the column itself cannot be filtered yet. But a key opens
+    with its organization too, and all versions of a key stay if its opening occurs in any row of the cohort.
+    """
+    opened = history.withColumn("_opening", F.substring_index("pkey", "-", 1))
+    openings = materialized(opened.where(in_cohort(cohort)).select("_opening").distinct())
+    return lookup(opened, openings, ["_opening"], "left_semi").drop("_opening")

@@ -31,11 +31,15 @@ def published(predictions: DataFrame) -> DataFrame:
             "pred_occupancy_rate_adj": F.try_divide("pred_occupied_adj", capacity),
             "pred_fully_occupied_adj": label,
             "flag": F.when(F.col("pred_fully_occupied") != label, "No Match").otherwise("Match"),
-            "pred_time": local_time_text(F.col("pred_ts")),
         }
     )
 
 
+def stamped(predictions: DataFrame) -> DataFrame:
+    """Add ``pred_time``, the run time as local readers see it."""
+    return predictions.withColumn("pred_time", local_time_text(F.col("pred_ts")))
+
+
 def lead_days() -> Column:
     """How many days before its night a prediction was made, by the local calendar."""
     return F.datediff("occupancy_date", local_date(F.col("pred_ts"))).alias("lead_days")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightcast.functions.aggregates import count_values
-from nightcast.operators.columns import long_form
+from nightcast.operators.columns import long_form, union_all
 from nightcast.operators.ranking import rank_by_count
 from nightcast.plans.modeling import in_cohort
 from nightcast.schemas import KEY_IDS
@@ -51,11 +51,11 @@ def null_profile(history: DataFrame, cohort: Sequence[int] = COHORT) -> DataFram
 def constant_predictors(training: DataFrame) -> DataFrame:
     """The number of values of each predictor, over ``all`` rows and per organization.
 
-    Rows are first reduced to their distinct programs and to their distinct nights. Both are far fewer than
-    the rows, which are nearly their product.
+    Rows are first reduced to their distinct programs, nights and capacities. Each are far fewer than the rows,
+    which are nearly the product of the first two.
     """
-    program_values = _values_by_organization(training, [*KEY_IDS, "capacity_actual"])
-    values = program_values.unionByName(_values_by_organization(training, ["occupancy_date"]))
+    groups = (KEY_IDS, ["occupancy_date"], ["capacity_actual"])
+    values = union_all(_values_by_organization(training, predictors) for predictors in groups)
     scoped = values.withColumn("model_scope", F.explode(F.array_compact(F.array(F.lit("all"), "organization"))))
     counts = scoped.groupBy("model_scope", "predictor").agg(F.count_distinct("value").alias("n_values"))
     return counts.withColumn("dropped", F.col("n_values") < 2)

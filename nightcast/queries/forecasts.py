@@ -54,7 +54,7 @@ def forecast_postprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw model outputs as published: rounded, capped at capacity, with rates and the models compared."""
     outputs = ("pred_capacity_actual", "occupied_score", "pred_fully_occupied", "pred_ts")
     unique = predictions.each_once(_stored(spark, data_dir), *outputs)
-    return predictions.published(unique).drop("occupied_score", "pred_fully_occupied", "pred_ts")
+    return predictions.stamped(predictions.published(unique)).drop("occupied_score", "pred_fully_occupied", "pred_ts")
 
 
 def prediction_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Training, comparing, stacking and validating the two models."""
 
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from nightcast.plans.history import actuals
 from nightcast.plans.modeling import examples, in_training, window_examples
 from nightcast.plans.weather import with_observed_weather
 from nightcast.schemas import NIGHT_KEY
-from nightcast.settings import HORIZON_NIGHTS, MODELING_WINDOW
+from nightcast.settings import MODELING_WINDOW
 from nightcast.sources.tables import read_table, read_tables
 from nightcast.storage.scratch import materialized
 from nightcast.storage.warehouse import Warehouse
@@ -120,9 +120,7 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-night forecast replayed at three past dates, beside the weekly-mean baseline."""
-    window = replace(MODELING_WINDOW, end=max(BACKTEST_ORIGINS) + timedelta(days=HORIZON_NIGHTS))
-    rows = window_examples(*_inputs(spark, data_dir), cohort=None, window=window)
-    return validation.backtest(rows, BACKTEST_ORIGINS)
+    return training.save_backtest(*_inputs(spark, data_dir), Warehouse.scratch(spark), BACKTEST_ORIGINS).read()
 
 
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,7 +100,9 @@ def _with_fields(rows: DataFrame, line: str, widest: int) -> DataFrame:
 def _split(layouts: _Layouts, lines: DataFrame) -> DataFrame:
     """Each line with its ``fields``, its resource's ``indexes`` and why it is ``malformed``, if it is."""
     line = F.col("line_text")
-    fits = F.get("fields", F.array_size("names")).eqNullSafe(_END_MARK)
+    # A later quoted field can close an open quote by accident, so quotes are counted as well.
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    fits = F.get("fields", F.array_size("names")).eqNullSafe(_END_MARK) & (quotes % 2 == 0)
     malformed = (
         F.when(line.isNull() | (line == ""), "blank")
         .when(line == F.col("header_line"), "header_repeat")

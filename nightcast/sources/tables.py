@@ -2,13 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightcast.operators.partitioning import spread_over_cores
 from nightcast.schemas import INPUT_SCHEMAS
 from nightcast.storage.files import literal_path
 
+# The tables of text that has to be parsed, with their keys.
+_TEXT_TABLES = {"feed_lines": "line_id", "feed_geojson": "page_id", "weather_responses": "response_id"}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(literal_path(f"{folder}/{name}.parquet"))
+    scan = spark.read.schema(INPUT_SCHEMAS[name]).parquet(literal_path(f"{folder}/{name}.parquet"))
+    return spread_over_cores(scan, _TEXT_TABLES[name]) if name in _TEXT_TABLES else scan
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -6,6 +6,7 @@ this is as safe on an object store as on a file system. One job at a time may wr
 """
 
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -37,6 +38,6 @@ def new_commit(home: Folder, action: str, load: str = "") -> Iterator[Folder]:
     if not re.fullmatch(r"[\w.-]*", load, re.ASCII):
         raise ValueError(f"a load name holds only letters, digits, dots, dashes and underscores: {load!r}")
     number = max((int(name.split("_")[0]) for name in home.find(_ATTEMPTS)), default=0) + 1
-    folder = home.child(f"{number:08d}_{action}_{load}")
+    folder = home.child(f"{number:08d}_{action}_{load or uuid.uuid4().hex}")
     yield folder
     folder.write_text(_MARKER, "")

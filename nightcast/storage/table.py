@@ -16,7 +16,9 @@ from nightcast.storage.files import Folder, literal_path
 from nightcast.storage.scratch import cached
 
 _APPEND, _REPLACE, _PATCH = "append", "replace", "patch"
-_UNDATED = "undated"
+
+# The period of rows without a date, and the only period of a table that is not split.
+_UNDATED, _WHOLE = "undated", "all"
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ BY_MONTH = Period("month")
 
 
 class Table:
-    """A folder of commits, read as one table.
+    """A folder of commits, read as one table. Only writers need to know what it is ``stored_by``.
 
     A write may name its ``load``, such as a run or a micro-batch. A load that the table already holds is
     skipped, which makes reruns and replays harmless; the write methods return whether they wrote. Without a
@@ -102,7 +104,7 @@ class Table:
     def superseded_paths(self) -> list[str]:
         """Folders whose rows later writes have replaced. A retention policy may expire them."""
         current = {path for paths in self._current_paths().values() for path in paths}
-        written = (path for commit in list_commits(self.home) for path in self._paths(commit.folder).values())
+        written = (path for commit in list_commits(self.home) for path in _paths(commit.folder).values())
         return [path for path in written if path not in current]
 
     def _write(self, rows: DataFrame, action: str, load: str, unique: Sequence[str] = ()) -> bool:
@@ -115,35 +117,31 @@ class Table:
             raise ValueError(f"the rows and {self.home.path} differ in the columns {differing}")
         with new_commit(self.home, action, load) as folder:
             if self.stored_by is None:
-                rows.write.parquet(folder.path)
+                rows.write.parquet(folder.child(f"period={_WHOLE}").path)
             else:
                 # Rebalancing gives a small period one file and spreads a large one over many tasks.
                 unit = self.stored_by.unit
                 grouped = rows.withColumn(unit, self.stored_by.name()).hint("rebalance", unit)
                 grouped.write.partitionBy(unit).parquet(folder.path)
             if unique:
-                require_unique(self._scan(list(self._paths(folder).values())), unique)
+                require_unique(self._scan(list(_paths(folder).values())), unique)
         return True
 
-    def _paths(self, folder: Folder) -> dict[str, str]:
-        """The data folder of each period in one commit."""
-        if self.stored_by is None:
-            return {_UNDATED: folder.path}
-        return {name.split("=")[1]: folder.child(name).path for name in folder.find(f"{self.stored_by.unit}=*")}
-
     def _current_paths(self, load: str | None = None) -> dict[str, list[str]]:
         """The data folders of each period, from the newest commit back to the one that replaced the rest."""
         current = defaultdict(list)
         replaced = set()
         for commit in reversed(list_commits(self.home)):
-            paths = self._paths(commit.folder)
+            paths = _paths(commit.folder)
             if load in (None, commit.load):
                 for period in paths.keys() - replaced:
                     current[period].append(paths[period])
-            if commit.action == _REPLACE:
+            if commit.action == _REPLACE or commit.load == load:
                 break
             if commit.action == _PATCH:
                 replaced.update(paths)
+        if self.stored_by and _WHOLE in current:
+            raise ValueError(f"{self.home.path} holds rows that were not stored by {self.stored_by.unit}")
         return current
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
@@ -154,3 +152,8 @@ class Table:
         if self.schema is None:
             raise FileNotFoundError(f"{self.home.path} holds no rows, and no schema is declared for it")
         return summary_frame(spark, [], self.schema).where(F.lit(False))
+
+
+def _paths(commit_folder: Folder) -> dict[str, str]:
+    """The data folder of each period in one commit."""
+    return {name.split("=")[1]: commit_folder.child(name).path for name in commit_folder.find("*=*")}

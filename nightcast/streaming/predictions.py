@@ -17,7 +17,7 @@ from nightcast.streaming.runner import keep_winners, run_batches
 def track_newest(predictions: DataFrame, warehouse: Warehouse) -> Table:
     """Keep the newest prediction of each program key and night. Reports can read it in place of all runs."""
     table = warehouse.table("newest_predictions", predictions.schema, BY_NIGHT)
-    keep_winners(predictions, table, newest)
+    run_batches(predictions, table, lambda batch, load: keep_winners(batch, table, newest, load))
     return table
 
 

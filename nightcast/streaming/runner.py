@@ -23,14 +23,10 @@ def run_batches(stream: DataFrame, target: Table, handle: Callable[[DataFrame, s
     writer.option("checkpointLocation", target.home.child("_checkpoint").path).start().awaitTermination()
 
 
-def keep_winners(stream: DataFrame, target: Table, winners: Callable[[DataFrame], DataFrame]) -> None:
-    """Upsert a stream into ``target``, where ``winners`` picks the row that stands for each key.
+def keep_winners(batch: DataFrame, target: Table, winners: Callable[[DataFrame], DataFrame], load: str) -> None:
+    """Upsert a batch into ``target``, where ``winners`` picks the row that stands for each key.
 
     Stored rows compete with new ones under the same rule, so arrival order and batch sizes do not matter.
-    Only the periods that a batch touches are read and rewritten.
+    Only the periods that the batch touches are read and rewritten.
     """
-
-    def upsert(batch: DataFrame, load: str) -> None:
-        target.merge(winners(batch), lambda stored, updates: winners(stored.unionByName(updates)), load)
-
-    run_batches(stream, target, upsert)
+    target.merge(winners(batch), lambda stored, updates: winners(stored.unionByName(updates)), load)

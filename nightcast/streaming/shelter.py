@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightcast.operators.joins import lookup
+from nightcast.operators.partitioning import spread_over_cores
 from nightcast.plans.history import is_after
 from nightcast.schemas import BIGINT, FEED_FIELDS, struct_of
 from nightcast.sources import landed
@@ -24,7 +25,11 @@ DELIVERED_SCHEMA = struct_of({"line_id": BIGINT, "resource_id": BIGINT, **FEED_F
 def ingest_deliveries(lines: DataFrame, resources: DataFrame, warehouse: Warehouse) -> Table:
     """Append, from each resource that lands in the stream ``lines``, the nights newer than those loaded."""
     table = warehouse.table("delivered_nights", DELIVERED_SCHEMA, BY_MONTH)
-    run_batches(lines, table, lambda batch, load: _append_new(table, resources, batch, load))
+
+    def append(batch: DataFrame, load: str) -> None:
+        _append_new(table, resources, spread_over_cores(batch, "line_id"), load)
+
+    run_batches(lines, table, append)
     return table
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from nightcast.functions.dates import utc_date
 from nightcast.operators.dedup import first_per_key
+from nightcast.operators.partitioning import spread_over_cores
 from nightcast.plans.weather import FORECAST_KEY
 from nightcast.sources.weather_replies import EXTRACTED_COLUMNS, read_replies
 from nightcast.storage.table import Period, Table
@@ -19,10 +20,13 @@ LANES = 256
 
 def upsert_freshest(responses: DataFrame, warehouse: Warehouse) -> Table:
     """Keep the most recently fetched complete forecast of each city and date, whatever the arrival order."""
-    days = read_replies(responses).dropna(subset=list(EXTRACTED_COLUMNS))
-    freshest_first = [F.desc("fetched_at"), F.desc("response_id"), F.desc("day_no")]
-    table = warehouse.table("freshest_weather", days.schema, Period("night", "forecast_date"))
-    keep_winners(days, table, lambda rows: first_per_key(rows, FORECAST_KEY, freshest_first))
+    table = warehouse.table("freshest_weather", read_replies(responses).schema, Period("night", "forecast_date"))
+
+    def upsert(batch: DataFrame, load: str) -> None:
+        days = read_replies(spread_over_cores(batch, "response_id"))
+        keep_winners(days.dropna(subset=list(EXTRACTED_COLUMNS)), table, _freshest, load)
+
+    run_batches(responses, table, upsert)
     return table
 
 
@@ -48,3 +52,7 @@ def pass_on_once(forecasts: DataFrame, warehouse: Warehouse) -> Table:
 
     run_batches(unique, table, append)
     return table
+
+
+def _freshest(days: DataFrame) -> DataFrame:
+    return first_per_key(days, FORECAST_KEY, [F.desc("fetched_at"), F.desc("response_id"), F.desc("day_no")])

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from nightcast.session import build_session
 from nightcast.storage.warehouse import Warehouse
 from tests.building import Builder
+from tests.roughening import write_rough_copy
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -43,6 +44,13 @@ def medium_data(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def rough_data(small_data, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("rough")
+    write_rough_copy(small_data, folder)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def make(spark) -> Builder:
     return Builder(spark)

@@ -5,7 +5,7 @@ import pytest
 from nightcast.cli import main
 from nightcast.jobs.log import JobLog
 from nightcast.queries import catalog
-from tests.comparing import rows_of
+from tests.comparing import duck, rows_of
 
 
 @pytest.fixture
@@ -39,6 +39,7 @@ def test_from_the_first_load_to_the_export(run, warehouse, tmp_path):
         ("quarantine", "passed_lines"),
         ("correct", "program_nights"),
         ("build-tables --cohort 1 --window 2023-01-01 2023-03-31 2023-04-30", "modeling_test"),
+        ("backtest --origins 2023-03-31", "backtest"),
         ("stream deliveries", "delivered_nights"),
         ("stream last-week --files-per-batch 1", "last_week"),
         ("stream forecast-grades --since 2023-11-01", "forecast_grades"),
@@ -49,6 +50,11 @@ def test_a_command_writes_its_table(run, warehouse, line, table):
     assert not warehouse.table(table).read().isEmpty()
 
 
+def test_drilldown_takes_any_key(run, small_data):
+    [(pkey,)] = duck(small_data).sql("SELECT max(pkey) FROM model_predictions").fetchall()
+    assert run(f"drilldown {pkey} --since 2023-11-01").count(pkey) >= 5
+
+
 def test_queries_can_be_listed_and_written(spark, small_data, tmp_path, capsys):
     main(["list-queries"])
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(catalog())

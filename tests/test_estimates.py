@@ -7,21 +7,21 @@ from nightcast.queries.shared_sql import ACTUALS, PREDICTIONS
 from tests.comparing import duck, rows_of
 
 
-@pytest.fixture(scope="module")
-def large_data(data_root) -> str:
-    return str(data_root / "sf0.1")
+@pytest.fixture(scope="module", params=["large", "rough"])
+def data_dir(request, data_root, rough_data) -> str:
+    return rough_data if request.param == "rough" else str(data_root / "sf0.1")
 
 
-def test_organization_reach(spark, large_data):
+def test_organization_reach(spark, data_dir):
     statement = """SELECT organization_id, time_span, count(*), count(DISTINCT location_id), count(DISTINCT program_id)
         FROM (SELECT *, unnest([strftime(occupancy_date, '%Y-%m'), 'all']) AS time_span FROM shelter_nights)
         GROUP BY ALL"""
-    exact = {row[:3]: pytest.approx(row[3:], rel=0.05) for row in duck(large_data).sql(statement).fetchall()}
-    assert {row[:3]: row[3:] for row in rows_of(history.approx_organization_reach(spark, large_data))} == exact
+    exact = {row[:3]: pytest.approx(row[3:], rel=0.05) for row in duck(data_dir).sql(statement).fetchall()}
+    assert {row[:3]: row[3:] for row in rows_of(history.approx_organization_reach(spark, data_dir))} == exact
 
 
-def test_predictor_cardinality(spark, large_data):
-    database, estimates = duck(large_data), rows_of(history.approx_predictor_cardinality(spark, large_data))
+def test_predictor_cardinality(spark, data_dir):
+    database, estimates = duck(data_dir), rows_of(history.approx_predictor_cardinality(spark, data_dir))
     assert len(estimates) == 12
     for name, *found in estimates:
         statement = f"SELECT count({name}), count(DISTINCT {name}) FROM shelter_nights"
@@ -29,11 +29,11 @@ def test_predictor_cardinality(spark, large_data):
         assert found == [filled, pytest.approx(levels, rel=0.05), levels < 2]
 
 
-def test_error_quantiles(spark, large_data):
+def test_error_quantiles(spark, data_dir):
     statement = f"""WITH {ACTUALS}, {PREDICTIONS}
         SELECT lead_days, list(abs(adjusted - occupied)) FROM predictions JOIN actuals USING (pkey, occupancy_date)
         WHERE occupancy_date >= DATE '2023-11-01' AND adjusted - occupied IS NOT NULL GROUP BY ALL ORDER BY lead_days"""
-    exact, estimates = duck(large_data).sql(statement).fetchall(), accuracy.approx_error_quantiles(spark, large_data)
+    exact, estimates = duck(data_dir).sql(statement).fetchall(), accuracy.approx_error_quantiles(spark, data_dir)
     for (lead_days, errors), found in zip(exact, rows_of(estimates), strict=True):
         assert found[:2] == (lead_days, len(errors))
         for quantile, value in zip((0.5, 0.9, 0.99), found[2:], strict=True):

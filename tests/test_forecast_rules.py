@@ -2,13 +2,14 @@
 
 import pytest
 
-from nightcast.plans import features, history, predictions, weather
+from nightcast.plans import features, history, modeling, predictions, weather
+from nightcast.settings import ModelingWindow
 from tests.building import at, nov
 from tests.comparing import rows_of
 
 
 def _nights(make, *rows: dict):
-    shared = dict(pkey="a", program_id=1, location_id=1, extract_date=at(20))
+    shared = dict(pkey="a", program_id=1, location_id=1, model_cohort_adj=1, extract_date=at(20))
     return make.table("shelter_nights", *({**shared, "record_id": n, **row} for n, row in enumerate(rows)))
 
 
@@ -23,6 +24,13 @@ def test_the_latest_load_stands_even_if_it_is_null(make):
     assert rows_of(cleaned, "record_id", "occupied", "location_city", "n_versions") == [(1, None, "Vale", 3)]
 
 
+def test_a_correction_moves_a_key_into_or_out_of_the_cohort(make):
+    versions = [("1-a", 1), ("1-a", 9), ("9-b", 9), ("9-b", 1), ("8-c", 8)]
+    rows = _nights(make, *(dict(pkey=pkey, organization_id=owner, occupancy_date=nov(1)) for pkey, owner in versions))
+    window = ModelingWindow(nov(1), nov(1), nov(1))
+    assert rows_of(modeling.window_examples(rows, make.table("weather_history"), [1], window), "pkey") == [("9-b",)]
+
+
 def test_missing_nights_shrink_the_week(make):
     counts = {1: 10, 2: None, 7: 20, 8: 40}
     rows = _nights(make, *(dict(occupancy_date=nov(day), occupied=count) for day, count in counts.items()))

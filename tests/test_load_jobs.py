@@ -107,7 +107,7 @@ def test_merging_again_changes_nothing(make, history, warehouse):
 
 
 def test_an_assigned_code_never_changes(make, warehouse):
-    known = [("Adults", 2), ("Adults", 3), (None, 7)]
+    known = [("Adults", 2), ("Adults", 3), (None, 7), ("Youth", None), ("Gone", None)]
     history = make.table("shelter_nights", *(dict(sector=text, sector_id=code) for text, code in known))
     marts.assign_category_codes(history, make.feed("SECTOR", "adults", "Youth", "Adults").records(), warehouse)
     codes = marts.assign_category_codes(history, make.feed("SECTOR", "Couples", "adults").records(), warehouse)

@@ -11,6 +11,7 @@ from nightcast.operators.columns import clean_names, strip_from_names, summary_f
 from nightcast.operators.dedup import DuplicateKeyError, first_per_key, require_unique, without_crowded_keys
 from nightcast.operators.hot_keys import lag_in_ranges, split_hot_keys
 from nightcast.operators.joins import lookup
+from nightcast.operators.partitioning import spread_over_cores
 from nightcast.operators.ranking import max_before, number_rows, rank_by_count
 from tests.comparing import rows_of
 
@@ -105,3 +106,10 @@ def test_summary_frame_keeps_types_and_nulls(spark):
     schema = "name string, scores array<double>"
     assert rows_of(summary_frame(spark, [("a", [1.5]), (None, None)], schema)) == [("a", [1.5]), (None, None)]
     assert summary_frame(spark, [], schema).dtypes == [("name", "string"), ("scores", "array<double>")]
+
+
+def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide, narrow = (spark.range(100, numPartitions=tasks) for tasks in (cores, 1))
+    assert spread_over_cores(wide, "id") is wide
+    assert 2 * spread_over_cores(narrow, "id").rdd.getNumPartitions() >= cores

@@ -53,7 +53,8 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert "GreaterThanOrEqual(occupancy_date,2023-11-15)" in plan and "program_name" not in plan
 
 
-def test_feed_lines_are_parsed_once_and_never_shuffled(plan_of):
+def test_a_feed_that_fills_the_cluster_is_parsed_once_and_never_shuffled(plan_of, configure):
+    configure("spark.sql.files.maxPartitionBytes", "64")
     plan = plan_of(feed.feed_csv_read)
     assert plan.count("concat(line_text") == 1 and "Exchange hashpartitioning" not in plan
 

@@ -4,18 +4,13 @@ import pytest
 
 from nightcast.queries import catalog
 from tests.comparing import assert_same_result, duck, statements
-from tests.roughening import write_rough_copy
 
 STATEMENTS = statements()
 
 
-@pytest.fixture(scope="module", params=["given", "rough"])
-def data_dir(request, medium_data, small_data, tmp_path_factory) -> str:
-    if request.param == "given":
-        return medium_data
-    folder = tmp_path_factory.mktemp("rough")
-    write_rough_copy(small_data, folder)
-    return str(folder)
+@pytest.fixture(scope="module", params=["medium_data", "rough_data"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

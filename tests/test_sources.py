@@ -52,6 +52,7 @@ def test_each_failing_line_gets_its_first_reason(make, monkeypatch, broadcast_by
         "2023-11-05,7,a,1,,": "bad_shape",
         '2023-11-05,7,a,1,"open': "bad_shape",
         '2023-11-05,7,"open,1,x': "bad_shape",
+        '2023-11-05,7,"open,"1,5",x': "bad_shape",
         ",,a,many,": "bad_date",
         "2023-11-05,,a,many,": "no_program",
         "2023-11-05,7.5,a,1,": "bad_number",

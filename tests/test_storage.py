@@ -43,11 +43,18 @@ def test_replacing_nights_leaves_the_files_of_others(make, warehouse):
     untouched = table.read(["2023-11-01"]).inputFiles()
     table.replace_periods(make.frame(COLUMNS, (nov(2), 4), (nov(3), 5)))
     assert rows_of(table.read()) == [(nov(1), 1), (nov(2), 4), (nov(3), 5)]
+    assert rows_of(warehouse.table("nights").read()) == rows_of(table.read())
     assert table.read(["2023-11-01"]).inputFiles() == untouched
     assert table.latest_date() == nov(3)
     assert [Path(path).name for path in table.superseded_paths()] == ["night=2023-11-02"]
 
 
+def test_rows_outside_the_periods_are_not_overlooked(make, warehouse):
+    warehouse.table("nights").append(make.frame(COLUMNS, (nov(1), 1)))
+    with pytest.raises(ValueError, match="not stored by night"):
+        warehouse.table("nights", stored_by=BY_NIGHT).read(["2023-11-01"])
+
+
 def test_a_failed_key_check_keeps_the_old_content(make, warehouse):
     table = warehouse.table("nights")
     table.replace(make.frame(COLUMNS, (nov(1), 1)), unique=["occupancy_date"])

@@ -15,7 +15,6 @@ from nightcast.sources.tables import read_table, stream_table
 from nightcast.streaming import occupancy, predictions, shelter, weather
 from tests.building import at, land, nov, set_modified, stopped_at_write
 from tests.comparing import assert_same_result, duck, rows_of
-from tests.roughening import write_rough_copy
 
 
 def _grade(forecasts, history, warehouse):
@@ -32,25 +31,18 @@ JOBS = {
 }
 
 
-@pytest.fixture(scope="module")
-def shuffled(small_data, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("shuffled")
-    write_rough_copy(small_data, folder)
-    return str(folder)
-
-
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_a_stream_that_was_stopped_twice_reaches_the_batch_result(spark, shuffled, warehouse, job):
+def test_a_stream_that_was_stopped_twice_reaches_the_batch_result(spark, rough_data, warehouse, job):
     inputs, statement = JOBS[job]
 
     def run():
-        return job(*(stream_table(spark, shuffled, name, files_per_batch=1) for name in inputs), warehouse)
+        return job(*(stream_table(spark, rough_data, name, files_per_batch=1) for name in inputs), warehouse)
 
     with stopped_at_write(1, committed=True):
         run()
     with stopped_at_write(2, committed=False):
         run()
-    stored, expected = run().read(), duck(shuffled).sql(statement).to_arrow_table()
+    stored, expected = run().read(), duck(rough_data).sql(statement).to_arrow_table()
     if job is predictions.track_newest:
         stored = published(stored)
     assert expected.num_rows > 0
