@@ -78,8 +78,8 @@ def run_forecast(
     """Append the cohort's forecast to the predictions table. The same run time never appends twice."""
     models = models or warehouse.models
     table, load = predictions_table(warehouse), load_name(FORECAST_JOB, run_ts)
-    if not table.has_load(load):
-        features = inputs.features.where(F.col("organization_id").isin(*cohort))
+    features = inputs.features.where(F.col("organization_id").isin(*cohort))
+    if not table.has_load(load) and not features.isEmpty():
         rows, _ = side_by_side(
             warehouse.spark,
             lambda: materialized(rows_to_score(features, inputs.weather, as_of, fill)),

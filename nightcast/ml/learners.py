@@ -33,9 +33,10 @@ _TREE_CLASSES = {
 
 
 def feature_vector(features: Sequence[str]) -> Column:
-    """The features as the vector that Spark ML takes."""
+    """The vector column ``features``. Its size is declared, or Spark ML would run the plan once to learn it."""
     values = ", ".join(f"double({feature})" for feature in features)
-    return array_to_vector(F.expr(f"array({values})"))
+    size = {"ml_attr": {"num_attrs": len(features)}}
+    return array_to_vector(F.expr(f"array({values})")).alias("features", metadata=size)
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ class TreeLearner:
     def score(self, rows: DataFrame, features: Sequence[str], output: str) -> DataFrame:
         """Add the predicted count, or the probability of a full night, as ``output``."""
         score = vector_to_array("probability")[1] if self.target is Target.FULL else F.col("prediction")
-        vectors = rows.withColumn("features", feature_vector(features))
+        vectors = rows.select("*", feature_vector(features))
         return self.model.transform(vectors).withColumn(output, score).drop(*_WORKING_COLUMNS)
 
     def save(self, folder: Folder) -> None:

@@ -18,7 +18,7 @@ from nightcast.ml.metrics import best_threshold
 from nightcast.ml.model import COMBINER, OccupancyModel, combiner_inputs
 from nightcast.ml.preparation import Preparation
 from nightcast.ml.targets import Target
-from nightcast.ml.training import TrainingViews, fold_number, training_views
+from nightcast.ml.training import TrainingViews, fold_number
 from nightcast.operators.columns import long_form, union_all
 from nightcast.settings import FOLDS, MAX_MODELS, SECONDS_PER_MODEL, SEED
 from nightcast.storage.scratch import materialized
@@ -109,10 +109,11 @@ def search_models(training: DataFrame, target: Target, plan: SearchPlan = FULL_S
     Every fold has a feature preparation of its own, so a held-out row's label never reaches its encoding.
     """
     folded = training.withColumn("fold", fold_number(plan.folds, plan.seed))
-    with training_views(folded, target, _leave_each_out(plan.folds), plan.candidates) as views:
-        fits = _fit_candidates(views, plan)
-        finished = [candidate for candidate in plan.candidates if candidate.name in fits]
-        held_out = materialized(_out_of_fold(views, finished, fits, plan.folds))
+    views = TrainingViews.prepare(folded, target, _leave_each_out(plan.folds), keep=["fold"])
+    with views.training_sets(plan.candidates) as sets:
+        fits = _fit_candidates(sets, target, plan)
+    finished = [candidate for candidate in plan.candidates if candidate.name in fits]
+    held_out = materialized(_out_of_fold(views, finished, fits, plan.folds))
 
     singles = _ranked([Entry(one.name, [one], F.col(one.score_column)) for one in finished], held_out, target)
     leaders = {entry.family: entry.members[0] for entry in reversed(singles)}
@@ -138,22 +139,22 @@ def _leave_each_out(folds: int) -> list[Column]:
     return [F.col("fold") != fold for fold in range(folds + 1)]
 
 
-def _fit_candidates(views: TrainingViews, plan: SearchPlan) -> dict[str, list[Learner]]:
-    """Each candidate's learner for every view. Its fits share one time limit; past that, it is left out."""
-    spark = views.encoded.sparkSession
+def _fit_candidates(sets: Sequence[DataFrame], target: Target, plan: SearchPlan) -> dict[str, list[Learner]]:
+    """Each candidate's learner for every set. Its fits share one time limit; past that, it is left out."""
+    spark = sets[0].sparkSession
     deadlines: dict[str, float] = {}
 
-    def fit(task: tuple[Candidate, int]) -> Learner | None:
-        candidate, view = task
+    def fit(task: tuple[Candidate, DataFrame]) -> Learner | None:
+        candidate, vectors = task
         deadline = deadlines.setdefault(candidate.name, time.monotonic() + plan.seconds_per_model)
         try:
             with time_limit(spark, deadline - time.monotonic()):
-                return views.fit(candidate, view, plan.seed)
+                return candidate.fit(vectors, target, plan.seed)
         except TimeoutError:
             logger.warning("%s did not finish within %s seconds", candidate.name, plan.seconds_per_model)
             return None
 
-    tasks = list(product(plan.candidates, range(len(views.preparation.views))))
+    tasks = list(product(plan.candidates, sets))
     fits = defaultdict(list)
     for (candidate, _), learner in zip(tasks, in_parallel(spark, fit, tasks), strict=True):
         fits[candidate.name].append(learner)
@@ -178,7 +179,7 @@ def _out_of_fold(
 def _stack(name: str, members: Sequence[Candidate], held_out: DataFrame, target: Target, folds: int) -> Entry:
     """An ensemble learned from out-of-fold scores. Its combiner is cross-validated too, for a fair rank."""
     inputs = combiner_inputs(members, target)
-    rows = held_out.withColumn("features", feature_vector(inputs))
+    rows = held_out.select("*", feature_vector(inputs))
     *by_fold, combiner = in_parallel(
         rows.sparkSession, lambda learned: COMBINER.fit(rows.where(learned), target), _leave_each_out(folds)
     )

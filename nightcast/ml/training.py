@@ -13,8 +13,9 @@ from nightcast.ml.learners import LINEAR, RIDGE, Candidate, Learner, feature_vec
 from nightcast.ml.model import OccupancyModel
 from nightcast.ml.preparation import Preparation, encode
 from nightcast.ml.targets import Target
+from nightcast.schemas import KEY_IDS, TEMPERATURES
 from nightcast.settings import FOLDS, SEED
-from nightcast.storage.scratch import cached
+from nightcast.storage.scratch import cached, materialized
 
 # Trees pass over their rows many times. Tasks stay small until there are enough of them to fill a large
 # cluster, and then grow up to what an executor caches comfortably.
@@ -30,15 +31,37 @@ def fold_number(folds: int = FOLDS, seed: int = SEED) -> Column:
 
 @dataclass(frozen=True)
 class TrainingViews:
-    """Labelled rows that are ``encoded`` for several views, and the vectors that each view learns from."""
+    """Labelled rows that are ``encoded`` for several views, and the condition of those that each learns from."""
 
     preparation: Preparation
     encoded: DataFrame
-    training_sets: Sequence[DataFrame]
-
-    def fit(self, candidate: Candidate, view: int, seed: int = SEED) -> Learner:
-        """Fit ``candidate`` on the view's own rows."""
-        return candidate.fit(self.training_sets[view], self.preparation.target, seed)
+    conditions: Sequence[Column]
+
+    @classmethod
+    def prepare(
+        cls, rows: DataFrame, target: Target, conditions: Sequence[Column], keep: Sequence[str] = ()
+    ) -> "TrainingViews":
+        """Fit a view per condition. ``keep`` names the further columns that conditions or results need.
+
+        The ``rows`` are read several times, so they should be materialized. So is their join with the levels,
+        which every fit would otherwise repeat.
+        """
+        preparation = Preparation.fit(rows, target, conditions)
+        labelled = target.labelled(rows).select("record_id", "occupancy_date", "label", *TEMPERATURES, *KEY_IDS, *keep)
+        return cls(preparation, materialized(encode(labelled, preparation).drop(*KEY_IDS)), conditions)
+
+    @contextmanager
+    def training_sets(self, candidates: Sequence[Candidate]) -> Iterator[list[DataFrame]]:
+        """Each view's labels and vectors. Linear ``candidates`` read them once or twice; trees get them cached."""
+        subsets = [self.encoded.where(condition) for condition in self.conditions]
+        if all(candidate.family == LINEAR for candidate in candidates):
+            yield self._vectors(subsets)
+            return
+        laid_out = [_in_fixed_layout(rows, view.n_rows) for rows, view in zip(subsets, self.preparation.views)]
+        with ExitStack() as caches:
+            sets = [caches.enter_context(cached(vectors)) for vectors in self._vectors(laid_out)]
+            in_parallel(self.encoded.sparkSession, lambda vectors: vectors.count(), sets)
+            yield sets
 
     def score(self, view: int, wanted: Column, learners: Mapping[str, Learner]) -> DataFrame:
         """The ``wanted`` rows with a column of scores for each of the view's ``learners``, named by its key."""
@@ -47,39 +70,16 @@ class TrainingViews:
             rows = learner.score(rows, self.preparation.features(view), output)
         return rows
 
-
-@contextmanager
-def training_views(
-    rows: DataFrame, target: Target, conditions: Sequence[Column], candidates: Sequence[Candidate]
-) -> Iterator[TrainingViews]:
-    """Prepare ``rows`` once per condition. They are read several times, so they should be materialized.
-
-    Linear ``candidates`` read their vectors once or twice, so they are only cached for trees.
-    """
-    preparation = Preparation.fit(rows, target, conditions)
-    encoded = encode(target.labelled(rows), preparation)
-
-    def training_sets(source: DataFrame) -> list[DataFrame]:
-        return [
-            source.where(condition).select("label", feature_vector(preparation.features(view)).alias("features"))
-            for view, condition in enumerate(conditions)
-        ]
-
-    if all(candidate.family == LINEAR for candidate in candidates):
-        yield TrainingViews(preparation, encoded, training_sets(encoded))
-        return
-    with ExitStack() as caches:
-        with cached(_in_fixed_layout(encoded, max(view.n_rows for view in preparation.views))) as laid_out:
-            laid_out.count()
-            vectors = [caches.enter_context(cached(one)) for one in training_sets(laid_out)]
-            in_parallel(rows.sparkSession, lambda one: one.count(), vectors)
-        yield TrainingViews(preparation, encoded, vectors)
+    def _vectors(self, subsets: Sequence[DataFrame]) -> list[DataFrame]:
+        features = self.preparation.features
+        return [rows.select("label", feature_vector(features(view))) for view, rows in enumerate(subsets)]
 
 
 def fit_model(training: DataFrame, target: Target, candidate: Candidate = RIDGE) -> OccupancyModel:
     """One candidate with its feature preparation, fitted without a search."""
-    with training_views(training, target, [F.lit(True)], [candidate]) as views:
-        return OccupancyModel(views.preparation, [candidate], [views.fit(candidate, 0)])
+    views = TrainingViews.prepare(training, target, [F.lit(True)])
+    with views.training_sets([candidate]) as (vectors,):
+        return OccupancyModel(views.preparation, [candidate], [candidate.fit(vectors, target)])
 
 
 def _in_fixed_layout(rows: DataFrame, n_rows: int) -> DataFrame:

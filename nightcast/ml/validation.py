@@ -10,7 +10,7 @@ from nightcast.concurrency import in_parallel
 from nightcast.functions.occupancy import round_half_even
 from nightcast.ml.learners import RIDGE, Candidate
 from nightcast.ml.targets import Target
-from nightcast.ml.training import fold_number, training_views
+from nightcast.ml.training import TrainingViews, fold_number
 from nightcast.operators.columns import union_all
 from nightcast.schemas import NIGHT_KEY
 from nightcast.settings import FOLDS, HORIZON_NIGHTS, SEED, WEEK_NIGHTS
@@ -23,8 +23,8 @@ def out_of_fold_counts(
     """Each example with a count, predicted by a model and preparation that were fitted on the other folds."""
     folded = materialized(rows.withColumn("fold", fold_number(folds, seed)))
     splits = [(F.col("fold") != fold, F.col("fold") == fold) for fold in range(folds)]
-    predicted = _predict_held_out(folded, candidate, splits, ["record_id", "occupied", "fold"])
-    return predicted.drop("view").withColumnRenamed("score", "oof_occupied")
+    predicted = _predict_held_out(folded, candidate, splits, keep="fold")
+    return predicted.select("record_id", "occupied", "fold", F.col("score").alias("oof_occupied"))
 
 
 def backtest(
@@ -37,7 +37,7 @@ def backtest(
     night = F.col("occupancy_date")
     counted = materialized(rows.where(F.col("occupied").isNotNull()))
     splits = [(night <= origin, F.datediff(night, F.lit(origin)).between(1, horizon)) for origin in origins]
-    predicted = _predict_held_out(counted, candidate, splits, [*NIGHT_KEY, "occupied"])
+    predicted = _predict_held_out(counted, candidate, splits, keep="pkey")
 
     weeks = F.filter(F.lit(list(origins)), lambda origin: F.datediff(origin, night).between(0, WEEK_NIGHTS - 1))
     baselines = counted.withColumn("origin", F.explode(weeks)).groupBy("origin", "pkey").agg(
@@ -65,14 +65,15 @@ def backtest_errors(replayed: DataFrame) -> DataFrame:
 
 
 def _predict_held_out(
-    rows: DataFrame, candidate: Candidate, splits: Sequence[tuple[Column, Column]], columns: Sequence[str]
+    rows: DataFrame, candidate: Candidate, splits: Sequence[tuple[Column, Column]], keep: str
 ) -> DataFrame:
     """For each split, numbered as ``view``, fit on the rows of its first condition and score its second."""
-    with training_views(rows, Target.OCCUPIED, [learned for learned, _ in splits], [candidate]) as views:
-
-        def predict(view: int) -> DataFrame:
-            _, held_out = splits[view]
-            scored = views.score(view, held_out, {"score": views.fit(candidate, view)})
-            return scored.select(F.lit(view).alias("view"), *columns, "score")
-
-        return union_all(in_parallel(rows.sparkSession, predict, range(len(splits))))
+    learned, held_out = zip(*splits)
+    views = TrainingViews.prepare(rows, Target.OCCUPIED, learned, [keep])
+    with views.training_sets([candidate]) as sets:
+        learners = in_parallel(rows.sparkSession, lambda vectors: candidate.fit(vectors, Target.OCCUPIED), sets)
+    scored = (
+        views.score(view, held_out[view], {"score": learner}).withColumn("view", F.lit(view))
+        for view, learner in enumerate(learners)
+    )
+    return union_all(scored).withColumnRenamed("label", "occupied")

@@ -25,8 +25,16 @@ def split_hot_keys(
     return lookup(rows, hot_keys, keys, "left_anti").repartition(*keys), lookup(rows, hot_keys, keys, "left_semi")
 
 
+def number_in_window(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Add each row's ``position`` within its key, from 1, and the key's ``group_size``."""
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    position = F.row_number().over(ordered).cast("bigint")
+    return rows.withColumns({"position": position, "group_size": F.count("*").over(whole)})
+
+
 def number_in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Add each row's ``position`` within its key, from 1, and the key's ``group_size``.
+    """Like ``number_in_window``, for keys of any size.
 
     Rows are counted within their range, and the counts of a key's earlier ranges shift them into place.
     """

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightcast.operators.hot_keys import HOT_KEY_ROWS, number_in_ranges, split_hot_keys
+from nightcast.operators.hot_keys import HOT_KEY_ROWS, number_in_ranges, number_in_window, split_hot_keys
 from nightcast.operators.joins import lookup
 
 
@@ -14,11 +14,7 @@ def number_rows(
 ) -> DataFrame:
     """The distinct rows, with their ``position`` within their key, from 1, and the key's ``group_size``."""
     ordinary, hot = split_hot_keys(rows, keys, hot_key_rows)
-    ordered = Window.partitionBy(*keys).orderBy(*order)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = ordinary.distinct().withColumns(
-        {"position": F.row_number().over(ordered).cast("bigint"), "group_size": F.count("*").over(whole)}
-    )
+    numbered = number_in_window(ordinary.distinct(), keys, order)
     return numbered if hot is None else numbered.unionByName(number_in_ranges(hot.distinct(), keys, order))
 
 

@@ -10,9 +10,10 @@ from nightcast.functions.dates import weekday_label
 from nightcast.functions.occupancy import capacity_kind, full_label, is_full
 from nightcast.ml.metrics import threshold_curve
 from nightcast.operators.columns import long_form
+from nightcast.operators.hot_keys import HOT_KEY_ROWS, number_in_ranges, number_in_window, split_hot_keys
 from nightcast.operators.joins import lookup
 from nightcast.plans.history import actuals
-from nightcast.plans.predictions import each_once, lead_days, newest, published, ranked
+from nightcast.plans.predictions import each_once, lead_days, newest, newest_first, published
 from nightcast.schemas import NIGHT_KEY
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -21,13 +22,22 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 10_000
 
 
-def beside_actuals(predictions: DataFrame, history: DataFrame, since: date) -> DataFrame:
+def beside_actuals(
+    predictions: DataFrame, history: DataFrame, since: date, hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Every prediction of every run with its rank and, for nights from ``since`` on, the actual count."""
     happened = actuals(_from(history, since)).select(*NIGHT_KEY, "occupied", F.lit(True).alias("has_actual"))
-    forecasts = ranked(published(predictions), "pred_occupied_adj")
-    paired = lookup(forecasts, happened, NIGHT_KEY).fillna(False, ["has_actual"])
-    return paired.select(
-        "prediction_id", *NIGHT_KEY, "pred_ts", "pred_rank", "pred_occupied_adj", "occupied", "has_actual"
+    forecasts = published(predictions).select("prediction_id", *NIGHT_KEY, "pred_ts", "pred_occupied_adj")
+    ordinary, hot = split_hot_keys(forecasts, NIGHT_KEY, hot_key_rows)
+    # Ordinary keys are deduplicated, ranked and joined in one partitioning. Only hot ones are shuffled again.
+    ranks = number_in_window(ordinary.distinct(), NIGHT_KEY, newest_first())
+    paired = ranks.join(happened.hint("merge"), list(NIGHT_KEY), "left")
+    if hot is not None:
+        hot_ranks = number_in_ranges(hot.distinct(), NIGHT_KEY, newest_first())
+        paired = paired.unionByName(lookup(hot_ranks, happened, NIGHT_KEY))
+    rank = F.col("position").cast("int").alias("pred_rank")
+    return paired.fillna(False, ["has_actual"]).select(
+        "prediction_id", *NIGHT_KEY, "pred_ts", rank, "pred_occupied_adj", "occupied", "has_actual"
     )
 
 

@@ -25,8 +25,8 @@ from nightcast.sources.tables import read_table, read_tables
 from nightcast.storage.scratch import materialized
 from nightcast.storage.warehouse import Warehouse
 
-ONE_PER_FAMILY = SearchPlan(CANDIDATES[:3], ensembles=())
-TWO_PER_FAMILY = SearchPlan(CANDIDATES[:6], ensembles=())
+ONE_PER_FAMILY = SearchPlan(CANDIDATES[:3])
+TWO_PER_FAMILY = SearchPlan(CANDIDATES[:6])
 BACKTEST_ORIGINS = (date(2023, 6, 30), date(2023, 7, 31), date(2023, 8, 31))
 
 

@@ -31,6 +31,11 @@ def test_a_run_that_keeps_stopping_ends_like_one_that_never_did(spark, small_dat
     assert [len(list_commits(warehouse.models.child(target))) for target in Target] == [1, 1]
 
 
+def test_a_night_without_features_needs_no_models(make, warehouse):
+    names = ("forecast_features", "weather_forecasts", "shelter_nights", "weather_history")
+    assert run_forecast(ForecastInputs(*map(make.table, names)), warehouse, TODAY, RUN_TS).status == "no_new_data"
+
+
 def test_the_outlook_covers_every_cohort_key_of_the_last_loaded_week(spark, medium_data):
     statement = f"""WITH {ACTUALS},
         nights AS (FROM actuals UNION ALL BY NAME FROM ({feed_sql.LOADED_NIGHTS_KEYED}))

@@ -59,6 +59,9 @@ def test_a_feed_that_fills_the_cluster_is_parsed_once_and_never_shuffled(plan_of
     assert plan.count("concat(line_text") == 1 and "Exchange hashpartitioning" not in plan
 
 
-@pytest.mark.parametrize("query", [forecasts.prediction_ranks, forecasts.forecast_revisions])
-def test_steps_on_one_key_share_a_shuffle(plan_of, query):
-    assert plan_of(query).count("Exchange") == 1
+@pytest.mark.parametrize(
+    ("query", "tables"),
+    [(forecasts.prediction_ranks, 1), (forecasts.forecast_revisions, 1), (accuracy.forecast_vs_actual, 2)],
+)
+def test_steps_on_one_key_shuffle_each_table_once(plan_of, query, tables):
+    assert plan_of(query).count("Exchange") == tables
