@@ -14,7 +14,7 @@ from nightcast.plans.profiling import monthly_reach
 from nightcast.plans.weather import with_observed_weather
 from nightcast.schemas import BIGINT, BOOLEAN, MEASURES, NIGHT_KEY, STRING, TEMPERATURES, struct_of
 from nightcast.settings import COHORT, MODELING_WINDOW, ModelingWindow
-from nightcast.storage.scratch import cached
+from nightcast.storage.scratch import materialized
 from nightcast.storage.table import Table
 from nightcast.storage.warehouse import Warehouse
 
@@ -24,8 +24,7 @@ CODE_SCHEMA = struct_of({"category": STRING, "category_text": STRING, "code": BI
 def assign_category_codes(history: DataFrame, records: DataFrame, warehouse: Warehouse) -> Table:
     """Extend the code table by the texts of the history and the feed. An assigned code never changes."""
     table = warehouse.table("category_codes", CODE_SCHEMA)
-    with cached(category_texts(history, records, table.read())) as texts:
-        table.replace(complete_codes(texts))
+    table.replace(complete_codes(materialized(category_texts(history, records, table.read()))))
     return table
 
 
@@ -74,9 +73,9 @@ def build_modeling_sets(
 ) -> tuple[Table, Table]:
     """Write the cohort's training set and test set."""
     train, test = warehouse.table("modeling_train"), warehouse.table("modeling_test")
-    with cached(modeling_table(window_examples(history, observations, cohort, window))) as rows:
-        train.replace(rows.where(F.col("split") == "train"))
-        test.replace(rows.where(F.col("split") == "test"))
+    rows = materialized(modeling_table(window_examples(history, observations, cohort, window)))
+    train.replace(rows.where(F.col("split") == "train"))
+    test.replace(rows.where(F.col("split") == "test"))
     return train, test
 
 

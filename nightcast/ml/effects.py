@@ -12,7 +12,7 @@ from nightcast.functions.occupancy import capacity_kind
 from nightcast.ml.targets import Target
 from nightcast.operators.columns import summary_frame
 from nightcast.operators.joins import lookup
-from nightcast.storage.scratch import cached, materialized
+from nightcast.storage.scratch import materialized
 
 FRIDAY, SATURDAY = 6, 7
 MAX_ITERATIONS = 50
@@ -45,20 +45,18 @@ def fit_full_odds(rows: DataFrame) -> Fit:
         "weekend": F.dayofweek("occupancy_date").isin(FRIDAY, SATURDAY).cast("double"),
         "bed": (capacity_kind(F.col("capacity_type")) == "Bed").cast("double"),
     }
-    shares = rows.dropna(subset=["temp_avg", "occupancy_rate"]).withColumns(terms).groupBy(*terms).agg(
-        F.avg(Target.FULL.label()).alias("label"), F.count("*").alias("weight")
-    )
+    alike = rows.dropna(subset=["temp_avg", "occupancy_rate"]).withColumns(terms).groupBy(*terms)
+    shares = materialized(alike.agg(F.avg(Target.FULL.label()).alias("label"), F.count("*").alias("weight")))
+    varies = ((F.min(term) < F.max(term)).alias(term) for term in terms)
+    facts = shares.agg(F.sum("weight").alias("n"), *varies).first()
     found, iterations = {}, 0
-    with cached(shares):
-        facts = shares.agg(F.sum("weight").alias("n"), *((F.min(t) < F.max(t)).alias(t) for t in terms)).first()
-        if facts.n:
-            varying = [term for term in terms if facts[term]]
-            vectors = VectorAssembler(inputCols=varying, outputCol="features").transform(shares)
-            model = GeneralizedLinearRegression(
-                family="binomial", weightCol="weight", maxIter=MAX_ITERATIONS, tol=1e-8
-            ).fit(vectors)
-            found = {"intercept": model.intercept, **dict(zip(varying, model.coefficients.toArray().tolist()))}
-            iterations = model.summary.numIterations
+    if facts.n:
+        varying = [term for term in terms if facts[term]]
+        vectors = VectorAssembler(inputCols=varying, outputCol="features").transform(shares)
+        logistic = GeneralizedLinearRegression(family="binomial", weightCol="weight", maxIter=MAX_ITERATIONS, tol=1e-8)
+        model = logistic.fit(vectors)
+        found = {"intercept": model.intercept, **dict(zip(varying, model.coefficients.toArray().tolist()))}
+        iterations = model.summary.numIterations
     listed = [(term, found.get(term, 0.0), facts.n or 0) for term in ("intercept", *terms)]
     coefficients = summary_frame(rows.sparkSession, listed, "term string, coefficient double, n_rows bigint")
     return Fit(coefficients, iterations, converged=0 < iterations < MAX_ITERATIONS)

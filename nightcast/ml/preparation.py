@@ -70,7 +70,8 @@ class Preparation:
         summary = self.views[view]
         expressions = {
             **{name: _encoded(self.target, name, view) for name in KEY_IDS},
-            **{name: f"coalesce({name}, {mean!r}D)" for name, mean in summary.temperature_means.items()},
+            # A mean's last bits depend on the order of summing. Single precision keeps that out of tree splits.
+            **{name: f"float(coalesce({name}, {mean!r}D))" for name, mean in summary.temperature_means.items()},
             **CALENDAR_FEATURES,
         }
         # Learners refuse an empty vector, so rows in which nothing varies get a constant.
@@ -157,7 +158,6 @@ def _view_summary(columns: dict[str, Row]) -> ViewSummary:
         raise ValueError("there are no labelled rows to train on")
     label = columns["label"]
     predictors = [name for name in (*KEY_IDS, *TEMPERATURES, *CALENDAR_FEATURES) if columns[name].varies]
-    # Rounding takes out the noise of the order of summing, so that equal rows always give equal trees.
-    temperature_means = {name: round(columns[name].mean, 6) for name in TEMPERATURES if name in predictors}
+    temperature_means = {name: columns[name].mean for name in TEMPERATURES if name in predictors}
     label_sd = math.sqrt(abs(columns["square"].mean - label.mean**2))
     return ViewSummary(label.n, label.mean, label_sd, temperature_means, predictors)

@@ -13,6 +13,8 @@ DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Training and micro-batches repeat more distinct stages than the default of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM only interprets longer methods, which makes a wide scoring stage several times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,6 +1,6 @@
 """Downloaded feed files, turned into the resources, lines and pages that the feed readers take."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -11,10 +11,13 @@ from nightcast.storage.scratch import materialized
 
 _RESOURCE_COLUMNS = ("resource_id", "resource_name", "file_format", "last_modified")
 
+# Spark's increasing ids count the rows of a task in their lower 33 bits.
+_IDS_PER_TASK = 2**33
+
 
 def csv_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The lines of a folder's CSV files with their origin, through ``spark.read`` or ``spark.readStream``."""
-    text = reader.text(literal_path(folder), pathGlobFilter="*.{csv,CSV}")
+    text = reader.options(**_files_of("csv")).text(literal_path(folder))
     block_start = F.col("_metadata.file_block_start").alias("block_start")
     return text.select(*_resource("csv"), block_start, F.col("value").alias("line_text"))
 
@@ -22,26 +25,31 @@ def csv_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFra
 def csv_resources(text: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``(resources, lines)`` of a batch of ``csv_text``. A file's first line is its header.
 
-    A large file is read by many tasks. ``line_id`` still rises in file order and is unique within the file.
+    A large file is read in blocks by many tasks, and its lines are numbered without a shuffle: ``line_id`` is
+    the block's byte offset plus the line's place in its task. Every block but a file's last has a task to
+    itself and no more lines than bytes, so the ids rise in file order and are unique within the file.
     """
-    serial = text.withColumn("serial", F.monotonically_increasing_id())
-    openings = first_per_key(serial.where(F.col("block_start") == 0), ["resource_id"], [F.asc("serial")])
-    resources = materialized(openings.select(*_RESOURCE_COLUMNS, F.col("line_text").alias("header_line")))
-
-    # A block has no more lines than bytes, so counting on from its byte offset never reaches the next block.
-    block = Window.partitionBy("resource_id", "block_start").orderBy("serial")
-    numbered = serial.withColumn("line_id", F.col("block_start") + F.row_number().over(block) - 1)
-    return resources, numbered.where(F.col("line_id") > 0).select("line_id", "resource_id", "line_text")
+    place = F.monotonically_increasing_id() % _IDS_PER_TASK
+    numbered = text.withColumn("line_id", F.col("block_start") + place)
+    openings = materialized(first_per_key(numbered.where("block_start = 0"), ["resource_id"], [F.asc("line_id")]))
+    lines = numbered.join(openings, ["line_id", "resource_id"], "left_anti")
+    resources = openings.select(*_RESOURCE_COLUMNS, F.col("line_text").alias("header_line"))
+    return resources, lines.select("line_id", "resource_id", "line_text")
 
 
 def geojson_resources(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The ``(resources, pages)`` of a folder's GeoJSON files. A file is one page, so it must fit a task."""
-    files = spark.read.load(literal_path(folder), "binaryFile", pathGlobFilter="*.{geojson,GEOJSON}")
+    files = spark.read.options(**_files_of("geojson")).load(literal_path(folder), "binaryFile")
     described = files.select(*_resource("geojson"), F.col("content").cast("string").alias("payload"))
     pages = described.select(F.col("resource_id").alias("page_id"), "resource_id", "payload")
     return described.select(*_RESOURCE_COLUMNS), pages
 
 
+def _files_of(file_format: str) -> dict[str, str]:
+    """Reader options for the files of one format at any depth. Subfolders are not taken for partitions."""
+    return {"pathGlobFilter": f"*.{{{file_format},{file_format.upper()}}}", "recursiveFileLookup": "true"}
+
+
 def _resource(file_format: str) -> list[Column]:
     values = (
         F.xxhash64("_metadata.file_path"),

@@ -50,6 +50,14 @@ def test_a_command_writes_its_table(run, warehouse, line, table):
     assert not warehouse.table(table).read().isEmpty()
 
 
+def test_the_feed_can_come_from_downloads(run, warehouse, tmp_path):
+    (tmp_path / "places.csv").write_text("OCCUPANCY_DATE,PROGRAM_ID\n2022-01-01,1\n2023-11-14,2\n")
+    run(f"ingest-shelter --downloads {tmp_path}")
+    assert rows_of(warehouse.table("raw_2023").read(), "program_id") == [(2,)]
+    run(f"quarantine --downloads {tmp_path}")
+    assert [warehouse.table(name).read().count() for name in ("passed_lines", "quarantined_lines")] == [2, 0]
+
+
 def test_drilldown_takes_any_key(run, small_data):
     [(pkey,)] = duck(small_data).sql("SELECT max(pkey) FROM model_predictions").fetchall()
     assert run(f"drilldown {pkey} --since 2023-11-01").count(pkey) >= 5

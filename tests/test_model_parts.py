@@ -107,9 +107,11 @@ def test_a_classifier_that_never_saw_a_full_night_predicts_none(examples, candid
     assert all(0 <= score < 0.5 for (score,) in rows_of(model.score(examples, "score"), "score"))
 
 
-def test_a_forest_does_not_depend_on_the_order_of_its_rows(examples):
-    reordered = examples.repartition(5).sortWithinPartitions(F.desc("record_id"))
-    first, second = (fit_model(rows, Target.OCCUPIED, SMALL_FOREST) for rows in (examples, reordered))
+def test_a_forest_depends_on_neither_row_order_nor_the_last_bits_of_a_mean(examples):
+    noisy = examples.withColumn("temp_avg", F.col("temp_avg") + F.col("record_id") % 3 * 1e-13)
+    reordered = noisy.repartition(5).sortWithinPartitions(F.desc("record_id"))
+    forest = Candidate("forest", FOREST, {"numTrees": 5, "maxDepth": 6})
+    first, second = (fit_model(rows, Target.FULL, forest) for rows in (examples, reordered))
     assert rows_of(first.score(examples, "score")) == rows_of(second.score(examples, "score"))
 
 

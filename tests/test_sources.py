@@ -92,7 +92,10 @@ def test_only_whole_pages_give_records(make):
 
 
 def test_downloaded_files_read_like_the_tables(spark, tmp_path, configure):
-    configure("spark.sql.files.maxPartitionBytes", "512")
+    # The long file is cut into blocks, and its last block shares a task with the short file.
+    configure("spark.sql.files.maxPartitionBytes", "500")
+    configure("spark.sql.files.openCostInBytes", "0")
+    configure("spark.sql.files.minPartitionNum", "1")
     files = {
         "places now.csv": "PROGRAM_ID,OCCUPIED\r\n" + "".join(f"{program},1\r\n" for program in range(400)),
         "places-2022.csv": "\ufeffOccupied,Program Id\n2,1000\n",
