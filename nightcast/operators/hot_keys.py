@@ -14,15 +14,21 @@ from nightcast.storage.scratch import materialized
 
 HOT_KEY_ROWS = 10_000
 
+# The list of hot keys is broadcast, so it holds only this many of the largest. Any further key has less than
+# one part in this many of all rows, which the window handles well.
+MOST_HOT_KEYS = 100_000
+
 
 def split_hot_keys(
     rows: DataFrame, keys: Sequence[str], most: int = HOT_KEY_ROWS
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of keys with at most ``most`` rows, partitioned by key, and those of larger keys, if any."""
-    hot_keys = materialized(rows.groupBy(*keys).count().where(F.col("count") > most).select(*keys))
+    large = rows.groupBy(*keys).count().where(F.col("count") > most)
+    hot_keys = materialized(large.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).select(*keys))
     if hot_keys.isEmpty():
         return rows.repartition(*keys), None
-    return lookup(rows, hot_keys, keys, "left_anti").repartition(*keys), lookup(rows, hot_keys, keys, "left_semi")
+    ordinary, hot = (lookup(rows, F.broadcast(hot_keys), keys, how) for how in ("left_anti", "left_semi"))
+    return ordinary.repartition(*keys), hot
 
 
 def number_in_window(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

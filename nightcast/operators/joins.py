@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``dimension`` to ``rows`` on equal ``keys``, null matching null.
 
-    There is no broadcast hint, because dimensions grow with the data: Spark broadcasts one whose size is
+    This adds no broadcast hint, because dimensions grow with the data: Spark broadcasts one whose size is
     under its threshold and shuffles it otherwise. The null-safe keys also give each side a shuffle of its
     own, even if it was just grouped by the same columns, and adaptive execution needs exactly that to split
     the partition of a hot key over many tasks.

@@ -21,7 +21,7 @@ DEFAULTS = {
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or fetch a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """Start or fetch a session. ``conf`` overrides ``DEFAULTS``; for the rest, ``spark-submit`` decides."""
     builder = SparkSession.builder.appName("nightcast").config(map={**DEFAULTS, **(conf or {})})
     if master:
         builder = builder.master(master)

@@ -7,6 +7,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from nightcast.operators import hot_keys
 from nightcast.operators.columns import clean_names, strip_from_names, summary_frame
 from nightcast.operators.dedup import DuplicateKeyError, first_per_key, require_unique, without_crowded_keys
 from nightcast.operators.hot_keys import lag_in_ranges, split_hot_keys
@@ -48,6 +49,13 @@ def test_splitting_off_hot_keys_loses_no_row(skewed):
     assert split_hot_keys(skewed, ["key"], most=100)[1] is None
 
 
+def test_of_too_many_hot_keys_the_smaller_ones_stay_ordinary(skewed, monkeypatch):
+    monkeypatch.setattr(hot_keys, "MOST_HOT_KEYS", 1)
+    ordinary, hot = split_hot_keys(skewed, ["key"], most=50)
+    assert {key for key, _ in rows_of(hot)} == {None}
+    assert Counter(rows_of(ordinary) + rows_of(hot)) == Counter(PAIRS)
+
+
 @pytest.mark.parametrize("hot_key_rows", [0, 50, 1_000])
 def test_numbering_does_not_depend_on_which_keys_count_as_hot(skewed, hot_key_rows):
     numbered = number_rows(skewed.union(skewed), ["key"], [F.desc("value")], hot_key_rows)
