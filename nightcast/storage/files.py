@@ -38,11 +38,15 @@ class Folder:
         return sorted("/".join(name.split("/")[-depth:]) for name in found)
 
     def write_text(self, name: str, text: str) -> None:
+        """Create a small text file, failing if it exists."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file, failing if it exists."""
         file_system, path = self._resolve(f"{self.path}/{name}")
         stream = file_system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
