@@ -1,10 +1,39 @@
 """Ready-made corpus queries: each takes ``(spark, data_dir)`` and applies one operator to a whole table."""
 
+import logging
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightcast.llm import decontamination, packing, quality, randomness, secret_scan, simhash
+from nightcast.llm import (
+    decontamination,
+    extraction,
+    language,
+    neighbours,
+    packing,
+    pseudonyms,
+    quality,
+    randomness,
+    secret_scan,
+    simhash,
+    warc,
+)
+from nightcast.llm.archive import Archive
 from nightcast.llm.tables import read_corpus_table
+from nightcast.storage.warehouse import Warehouse
+
+# Spark hides the values of settings with "secret" in their name from its logs.
+PSEUDONYM_KEY_SETTING = "spark.nightcast.pseudonyms.secret"
+
+_TRIAL_KEY = "a public key for trial runs only"
+_QUERY_SPACING = 20
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, its twenty nearest among all the others."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return neighbours.build_index(vectors).search(vectors.where(F.col("vec_id") % _QUERY_SPACING == 0))
 
 
 def quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel:
@@ -36,6 +65,19 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page as a WARC record, and describe the records that the archive gives back."""
+    archive = Archive(Warehouse.scratch(spark))
+    archive.add(warc.page_records(read_corpus_table(spark, data_dir, "pages"), captured_at=datetime.now(UTC)))
+    return warc.record_index(archive.records()).select(
+        warc.page_id_of("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        warc.page_id_of("refers_to").alias("refers_to"),
+    )
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of those that patterns found."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -55,15 +97,38 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and its probability, by a model that has not seen the held-out fifth."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    identified = language.identify_languages(docs, language.fit_language_model(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains benchmark items, how many, and how much of the best-covered one."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.contamination_report(docs, benchmark)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page and its length."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    texts = extraction.extract_main_text(pages, extraction.fit_extractor(extraction.starter_labels(pages)))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with pseudonyms for its personal identifiers, under the key in the session's settings."""
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, _TRIAL_KEY)
+    if key == _TRIAL_KEY:
+        logging.getLogger(__name__).warning("%s is not set: anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
+    rewritten = pseudonyms.pseudonymize(read_corpus_table(spark, data_dir, "documents"), key.encode())
+    return rewritten.select("doc_id", "text", F.size("pii_spans").cast("long").alias("n_replaced"))
+
+
 def _held_out_for_quality() -> Column:
-    return _fold(3) == 1
+    return _in_fold(1, of=3)
 
 
-def _fold(folds: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % folds
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold
