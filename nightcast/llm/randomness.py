@@ -14,6 +14,7 @@ MAX_SAMPLE_DOCUMENTS = 2000
 
 _SMOOTHING = 0.5
 _CODES = 128
+_CELL_WIDTH = 6
 _WORDS_PER_DOCUMENT = 30
 _GENERATED_SAMPLES = 6000
 # The alphabets that keys are usually written in: hexadecimal, base32, base36, base62 and base64.
@@ -52,9 +53,13 @@ class RandomnessModel:
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """How much likelier ``token`` is as a random string, in nats. Pairs outside the alphabet add nothing."""
-        # One literal, which the optimizer turns into an array once.
-        table = F.split(F.lit(",".join(f"{ratio:.4g}" for ratio in self.log_ratios)), ",").cast("array<double>")
-        return F.aggregate(_transitions(token), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
+        # One literal of fixed-width cells. An array would put an expression for each cell into the plan.
+        table = F.lit("".join(f"{round(1000 * ratio):{_CELL_WIDTH}}" for ratio in self.log_ratios).encode())
+
+        def add(total: Column, pair: Column) -> Column:
+            return total + F.substring(table, _CELL_WIDTH * pair + 1, _CELL_WIDTH).cast("string").cast("int")
+
+        return F.aggregate(_transitions(token), F.lit(0.0), add) / 1000
 
 
 def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
