@@ -18,18 +18,17 @@ _YEAR = "(?:19|20)[0-9]{2}"
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SOCIAL_SECURITY_AREAS = [area for area in range(1, 900) if area != 666]
-_ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase, "àáâãäåæçèéêëìíîïñòóôõöøùúûüýÿß")
+_ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase, "àáâãäåæçèéêëìíîïñòóôõöøùúûüý")
 _ALPHABET_OF = {character: alphabet for alphabet in _ALPHABETS for character in alphabet}
 _DIGIT = re.compile("[0-9]")
 _NUMBER = re.compile("[0-9]+")
 
 
 def email(text: str, move: Move) -> str:
-    """Letters stay letters and digits digits; punctuation and the top-level domain stay. Case is not identity."""
+    """Latin letters and digits are permuted, whatever their case. Other signs and the top-level domain stay."""
     name, dot, top_level = text.rpartition(".")
-    lowered = "".join(character.lower() if character.isascii() else character for character in name)
-    moved = _moved_characters("email", lowered, move)
-    cased = (new.upper() if old in string.ascii_uppercase else new for old, new in zip(name, moved))
+    lowered = "".join(character.lower() if character.lower() in _ALPHABET_OF else character for character in name)
+    cased = (new.upper() if old.isupper() else new for old, new in zip(name, _moved_characters("email", lowered, move)))
     return "".join(cased) + dot + top_level
 
 
