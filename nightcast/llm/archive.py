@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightcast.functions.parsing import once
 from nightcast.llm.support.lookups import lookup_table
 from nightcast.llm.warc import split_records
 from nightcast.storage.scratch import materialized
@@ -26,9 +27,9 @@ class Archive:
         Null records are skipped and other columns ignored. Payloads are committed before the headers that name them,
         so a stop in between leaves the archive readable.
         """
-        parts = split_records(records).withColumn("digest", F.when(F.length("payload") > 0, _digest("payload")))
+        parts = split_records(records).withColumn("digest", once(F.when(F.length("payload") > 0, _digest("payload"))))
         headers = materialized(parts.select("header", "trailer", "digest", F.xxhash64("payload").alias("checksum")))
-        self.payloads.append(self._missing_payloads(parts.where(F.length("payload") > 0), headers))
+        self.payloads.append(self._missing_payloads(parts.where("digest IS NOT NULL"), headers))
         self.headers.append(headers)
 
     def records(self) -> DataFrame:

@@ -11,8 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightcast.functions.parsing import once
 from nightcast.llm.support.batches import ship_library
 from nightcast.llm.support.lookups import lookup_table
+from nightcast.operators.joins import lookup
 from nightcast.storage.files import literal_path
 from nightcast.storage.scratch import materialized
 
@@ -69,7 +71,8 @@ def split_records(records: DataFrame) -> DataFrame:
     before_payload = F.when(is_http, _before_blank_line(record, 2)).otherwise(_before_blank_line(record, 1))
     end = F.greatest(F.length(record) - len(BLANK_LINE), F.lit(0))
     start = F.least(F.octet_length(before_payload) + len(BLANK_LINE), end)
-    measured = records.where(record.isNotNull()).select(record, start.alias("start"), end.alias("end"))
+    present = records.select(once(record).alias("record")).where(record.isNotNull())
+    measured = present.select(record, once(start).alias("start"), end.alias("end"))
     return measured.select(
         F.substring(record, 1, F.col("start")).alias("header"),
         F.substring(record, F.col("start") + 1, F.col("end") - F.col("start")).alias("payload"),
@@ -101,7 +104,7 @@ def record_index(records: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     complete = index.where(~is_revisit)
     originals = complete.groupBy(F.col("record_id").alias("refers_to")).agg(F.max("own").alias("own"))
-    resolved = index.where(is_revisit).drop("own").join(originals, "refers_to", "left")
+    resolved = lookup(index.where(is_revisit).drop("own"), originals.dropna(), ["refers_to"])
     return complete.unionByName(resolved).select(*fields, "own.*")
 
 
