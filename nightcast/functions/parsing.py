@@ -8,6 +8,7 @@ from nightcast.schemas import BIGINT, DATE, FEED_FIELDS, STRING, TIMESTAMP
 _DECIMAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 _FEED_DATE = r"\A(?:\d\d){1,2}-\d\d-\d\d\z"
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
 
 def once(value: Column) -> Column:
@@ -20,15 +21,23 @@ def once(value: Column) -> Column:
 
 
 def parse_document(payload: Column, schema: str) -> Column:
-    """A JSON object as the struct ``schema``; null unless the whole payload is one valid object.
+    """A JSON object of any size as the struct ``schema``; null unless the whole payload is one valid object.
 
-    A member of the wrong type is null and leaves its siblings intact. Spark's parser stops after the first
-    value, so the payload is read inside an envelope whose last member shows that nothing trailed it.
+    Spark's parser stops after the first value and forgives errors within it. So the payload is first skimmed
+    inside an envelope, whose last member is only reached if nothing was broken and nothing trailed.
     """
-    envelope = F.try_parse_json(F.concat(F.lit('{"body":['), payload, F.lit('],"closed":true}')))
-    typed = F.try_variant_get(envelope, "$", f"struct<body:array<{schema}>,closed:boolean>")
-    whole = F.filter(F.array(typed), lambda found: found["closed"] & (F.size(found["body"]) == 1))
-    return F.get(whole, 0)["body"][0]
+    envelope = F.concat(F.lit('{"body":['), payload, F.lit('],"closed":true}'))
+    skimmed = parse_object(envelope, "struct<body:array<struct<_none:string>>,closed:boolean>")
+    is_whole = F.exists(F.array(skimmed), lambda found: found["closed"] & _is_one_object(found["body"]))
+    return F.when(is_whole, parse_object(payload, schema))
+
+
+def parse_object(text: Column, schema: str) -> Column:
+    """Valid JSON as the struct ``schema``. A member of the wrong type is null; of a repeated one the last counts.
+
+    Declare a list as ``array<string>`` and parse its elements in turn, or one odd element would void them all.
+    """
+    return F.from_json(text, schema, _STRICT_JSON)
 
 
 def parse_number(text: Column) -> Column:
@@ -59,3 +68,7 @@ def parse_feed_field(name: str) -> Column:
     if kind == BIGINT:
         return text.try_cast(BIGINT).alias(name)
     return (parse_feed_date(text) if kind == DATE else parse_number(text)).alias(name)
+
+
+def _is_one_object(values: Column) -> Column:
+    return (F.array_size(values) == 1) & F.get(values, 0).isNotNull()

@@ -68,7 +68,9 @@ judged_lines AS (
         CASE WHEN coalesce(line_text, '') = '' THEN 'blank'
             WHEN line_text = header_line THEN 'header_repeat'
             WHEN coalesce(header_line, '') = '' OR len(cells) <> len(headings)
-                OR length(regexp_replace(line_text, '[^"]', '', 'g')) % 2 = 1 THEN 'bad_shape' END AS malformed
+                OR length(regexp_replace(line_text, '[^"]', '', 'g')) % 2 = 1
+                    AND NOT regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",][^,]*|),)*')
+            THEN 'bad_shape' END AS malformed
     FROM split_lines
 ),
 csv_records AS (SELECT line_id, resource_id, {_FROM_CSV} FROM judged_lines WHERE malformed IS NULL)"""

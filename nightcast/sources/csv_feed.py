@@ -17,6 +17,9 @@ from nightcast.schemas import BIGINT, DOUBLE, FEED_FIELDS
 # A Unicode noncharacter: reserved for uses like this one, and never part of published text.
 _END_MARK = "\ufdd0"
 
+# A line whose quoted fields all end. Within an unquoted field, as in 6" mats, a quote is just a character.
+_CLOSED = r'\A(?:(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)(?:,|\z))*+\z'
+
 # Up to this much header text, every executor gets all layouts, and no line is shuffled to meet its own.
 BROADCAST_HEADER_BYTES = 1_000_000
 
@@ -100,9 +103,9 @@ def _with_fields(rows: DataFrame, line: str, widest: int) -> DataFrame:
 def _split(layouts: _Layouts, lines: DataFrame) -> DataFrame:
     """Each line with its ``fields``, its resource's ``indexes`` and why it is ``malformed``, if it is."""
     line = F.col("line_text")
-    # A later quoted field can close an open quote by accident, so quotes are counted as well.
+    # A later quoted field can close an open quote by accident, so a line with an odd quote is looked at closely.
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    fits = F.get("fields", F.array_size("names")).eqNullSafe(_END_MARK) & (quotes % 2 == 0)
+    fits = F.get("fields", F.array_size("names")).eqNullSafe(_END_MARK) & ((quotes % 2 == 0) | line.rlike(_CLOSED))
     malformed = (
         F.when(line.isNull() | (line == ""), "blank")
         .when(line == F.col("header_line"), "header_repeat")

@@ -1,20 +1,25 @@
 """The GeoJSON form of the occupancy feed: pages of features whose properties hold one record each."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightcast.functions.parsing import parse_document, parse_feed_field
+from nightcast.functions.parsing import once, parse_document, parse_feed_field, parse_object
 from nightcast.schemas import FEED_FIELDS
 
 # Properties are taken as text and typed by the rules of the CSV form, so that both forms agree.
 _PROPERTIES = ",".join(f"{name.upper()}:string" for name in FEED_FIELDS)
-PAGE_SCHEMA = f"struct<features:array<struct<properties:struct<{_PROPERTIES}>>>>"
+FEATURE_SCHEMA = f"struct<properties:struct<{_PROPERTIES}>>"
+
+
+def feature_texts(payload: Column) -> Column:
+    """A generator of each feature's ``index`` and JSON ``text``. A document that is cut off or invalid has none."""
+    return F.posexplode(parse_document(payload, "struct<features:array<string>>")["features"]).alias("index", "text")
 
 
 def geojson_records(pages: DataFrame) -> DataFrame:
-    """One typed record per feature. A page that is cut off or invalid gives none at all."""
-    features = parse_document(F.col("payload"), PAGE_SCHEMA)["features"]
-    listed = pages.select("page_id", "resource_id", F.posexplode(features).alias("index", "feature"))
+    """One typed record per feature of the valid pages."""
+    split = pages.select("page_id", "resource_id", feature_texts(F.col("payload")))
+    listed = split.withColumn("feature", once(parse_object(F.col("text"), FEATURE_SCHEMA)))
     position = ("page_id", "index + 1 AS feature_no", "resource_id")
     properties = (f"nullif(feature.properties.{name.upper()}, '') AS {name}" for name in FEED_FIELDS)
     texts = listed.selectExpr(*position, *properties)

@@ -4,16 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightcast.functions.dates import utc_date
-from nightcast.functions.parsing import once, parse_document, parse_instant, parse_number
+from nightcast.functions.parsing import once, parse_document, parse_instant, parse_number, parse_object
 from nightcast.schemas import TEMPERATURES
 
-REPLY_SCHEMA = """struct<
-    Headline: struct<Text: string>,
-    DailyForecasts: array<struct<
-        Date: string,
-        Temperature: struct<Minimum: struct<Value: string>, Maximum: struct<Value: string>>
-    >>
->"""
+REPLY_SCHEMA = "struct<Headline: struct<Text: string>, DailyForecasts: array<string>>"
+DAY_SCHEMA = "struct<Date: string, Temperature: struct<Minimum: struct<Value: string>, Maximum: struct<Value: string>>>"
 HTTP_OK = 200
 REJECTIONS = ("http_error", "unreadable", "no_forecasts")
 EXTRACTED_COLUMNS = ("forecast_date", *TEMPERATURES)
@@ -35,6 +30,7 @@ def documents(responses: DataFrame) -> DataFrame:
     accepted = F.col("status_code").eqNullSafe(HTTP_OK)
     parsed = responses.withColumn("reply", once(parse_document(F.when(accepted, F.col("payload")), REPLY_SCHEMA)))
     has_days = F.array_size("reply.DailyForecasts") > 0
+    entries = F.transform("reply.DailyForecasts", lambda text: parse_object(text, DAY_SCHEMA))
     outcome = (
         F.when(~accepted, "http_error")
         .when(F.col("reply").isNull(), "unreadable")
@@ -47,7 +43,7 @@ def documents(responses: DataFrame) -> DataFrame:
         "fetched_at",
         outcome.alias("outcome"),
         F.col("reply.Headline.Text").alias("headline"),
-        F.when(has_days, F.transform("reply.DailyForecasts", _day)).alias("daily_forecasts"),
+        F.when(has_days, F.transform(entries, _day)).alias("daily_forecasts"),
     )
 
 

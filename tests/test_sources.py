@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -83,6 +84,7 @@ def _page(*records: dict) -> str:
 def test_only_whole_pages_give_records(make):
     page = _page({"PROGRAM_ID": 7, "SECTOR": "é\n", "OCCUPIED": 1.5}, {"PROGRAM_ID": "x", "SECTOR": ""}, None)
     payloads = [page, page[:-5], page + "}", page + page, None, "", "[]", '{"features": []}']
+    payloads += [f"{page},1", page.replace('"', "'"), *(page.replace("null", word) for word in ("nul", "NaN", "01"))]
     pages = make.table("feed_geojson", *(dict(page_id=n, payload=payload) for n, payload in enumerate(payloads)))
     assert rows_of(geojson_records(pages), "page_id", "feature_no", "program_id", "sector", "occupied") == [
         (0, 1, 7, "é\n", 1.5),
@@ -91,6 +93,30 @@ def test_only_whole_pages_give_records(make):
     ]
 
 
+def test_repeated_members_and_odd_features_lose_nothing(make):
+    features = """{"geometry": {"x": 1, "x": 2}, "properties": {"PROGRAM_ID": 1}}, 7, {"properties": [1, {}]},
+        {"properties": {"OCCUPIED": {"a": []}, "PROGRAM_ID": 3, "PROGRAM_ID": 4}}"""
+    pages = make.table("feed_geojson", dict(payload=f'{{"type": 1, "type": 2, "features": [{features}]}}'))
+    assert rows_of(geojson_records(pages), "feature_no", "program_id") == [(1, 1), (2, None), (3, None), (4, 4)]
+    reply = '{"Link": 1, "Link": 2, "Headline": "none", "DailyForecasts": [3, {"Temperature": 1, "Date": "x"}]}'
+    read = documents(make.table("weather_responses", dict(status_code=200, payload=reply)))
+    assert rows_of(read, "outcome", "headline", "daily_forecasts.date_text") == [("ok", None, [None, "x"])]
+
+
+def test_a_download_of_140_mib_gives_every_feature_in_several_tasks(spark, tmp_path):
+    names = [random.Random(number).randbytes(1000).hex() for number in range(70_000)]
+    page = _page(*({"PROGRAM_ID": number, "PROGRAM_NAME": name} for number, name in enumerate(names)))
+    assert (tmp_path / "places.geojson").write_text(page) > 140 * 2**20
+    records = Feed.from_files(spark, str(tmp_path)).records().selectExpr("*", "spark_partition_id() AS task")
+    in_place, tasks = records.selectExpr("count_if(program_id = line_id)", "count(DISTINCT task)").first()
+    assert in_place == 70_000 and tasks > 1
+
+
+def test_a_quote_within_an_unquoted_field_is_text(make):
+    feed = make.feed(HEADER, '2023-11-05,7,6" mats,1,"a, b"')
+    assert rows_of(csv_feed.csv_records(feed.resources, feed.lines), "program_name", "occupied") == [('6" mats', 1)]
+
+
 def test_downloaded_files_read_like_the_tables(spark, tmp_path, configure):
     # The long file is cut into blocks, and its last block shares a task with the short file.
     configure("spark.sql.files.maxPartitionBytes", "500")
