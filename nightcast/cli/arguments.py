@@ -36,9 +36,11 @@ def build_parser() -> ArgumentParser:
     add(commands.ingest_weather, _job)
     add(commands.quarantine, _job, _feed)
 
-    command = add(commands.correct, _job, _feed)
-    command.add_argument("--whole-nights", action="store_true", help="replace whole nights instead of merging rows")
+    command = add(commands.correct, _job, _feed, _since)
+    command.add_argument("--whole-nights", action="store_true", help="replace whole nights in the flat copy")
 
+    add(commands.uploads, _job)
+    add(commands.maintain, _job)
     add(commands.build_tables, _job, _cohort, _window)
 
     command = add(commands.train, _job, _models, _cohort, _window)
@@ -52,6 +54,8 @@ def build_parser() -> ArgumentParser:
 
     command = add(commands.report, _job, _as_of)
     command.add_argument("--export", metavar="FOLDER", help="write the selected rows there as dated CSV")
+    command.add_argument("--request-id", type=int, default=0, help="names the export, which replaces one of that id")
+    command.add_argument("--all-requests", action="store_true", help="export every selection in report_requests")
     command.add_argument("--date-from", **_DAY)
     command.add_argument("--date-to", **_DAY)
     for picker in ("organizations", "locations", "programs"):
@@ -105,6 +109,7 @@ def _features(command: ArgumentParser) -> None:
     command.add_argument(
         "--derive-features", action="store_true", help="build the features from the loaded nights and weather"
     )
+    command.add_argument("--linear-only", action="store_true", help="if a model is missing, search linear ones only")
 
 
 def _cohort(command: ArgumentParser) -> None:

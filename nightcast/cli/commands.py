@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightcast.jobs import corrections, marts, shelter, training, weather
 from nightcast.jobs.daily import run_daily
-from nightcast.jobs.forecast import ForecastInputs, all_predictions, run_forecast
+from nightcast.jobs.forecast import ForecastInputs, all_predictions, predictions_table, run_forecast
 from nightcast.jobs.log import run_date
-from nightcast.jobs.report import build_accuracy, build_geocodes, build_report_base, export_report
-from nightcast.ml.search import FULL_SEARCH
+from nightcast.jobs.receipts import receipts_table
+from nightcast.jobs.report import build_accuracy, build_geocodes, build_report_base, export_selections
+from nightcast.ml.search import FULL_SEARCH, LINEAR_SEARCH, SearchPlan
 from nightcast.ml.validation import backtest_errors
 from nightcast.plans import accuracy as accuracy_plans
+from nightcast.plans.loads import upload_panel
 from nightcast.plans.report import headline_figures
 from nightcast.plans.requests import Selection
 from nightcast.queries import catalog
@@ -22,6 +24,7 @@ from nightcast.session import build_session
 from nightcast.settings import HORIZON_NIGHTS, ModelingWindow
 from nightcast.sources.feed import Feed
 from nightcast.sources.tables import read_table, stream_table
+from nightcast.storage import maintenance
 from nightcast.storage.files import Folder
 from nightcast.storage.warehouse import Warehouse
 from nightcast.streaming.occupancy import track_last_week, track_nightly_totals
@@ -43,7 +46,8 @@ STREAMS = ("deliveries", "forecast-grades", *_ONE_TABLE_STREAMS)
 def daily(options: Namespace) -> None:
     """Load the feed, load the weather and forecast, resuming where a stopped run left off."""
     warehouse, models, feed = _warehouse(options), _models(options), _feed(options)
-    run_daily(options.data, warehouse, options.run_ts, models, options.derive_features, feed).show(truncate=False)
+    log = run_daily(options.data, warehouse, options.run_ts, models, options.derive_features, feed, plan=_plan(options))
+    log.show(truncate=False)
 
 
 def backfill(options: Namespace) -> None:
@@ -70,12 +74,30 @@ def quarantine(options: Namespace) -> None:
 
 
 def correct(options: Namespace) -> None:
-    """Bring the revised and late records of the current feed into a copy of the history."""
-    records, history = _feed(options).current_csv(_today(options).year), _table(options, "shelter_nights")
+    """Bring the current feed's revised and late records into the history and its flat copy, and restate figures."""
+    warehouse, feed, year = _warehouse(options), _feed(options), _today(options).year
+    history = marts.loaded_history(_table(options, "shelter_nights"), warehouse, year)
     if options.whole_nights:
-        corrections.reload_nights(records, history, _warehouse(options))
+        corrections.reload_nights(feed.current_csv(year), history, warehouse)
     else:
-        corrections.merge_corrections(records, history, _warehouse(options), options.run_ts)
+        corrections.merge_corrections(feed.current_csv(year), history, warehouse, options.run_ts)
+    restated = corrections.restate(feed, history, _predictions(options), warehouse, options.run_ts, options.since)
+    restated.groupBy("cause").count().show()
+
+
+def uploads(options: Namespace) -> None:
+    """Rebuild the metadata panel: each city's latest shelter and weather upload, the jobs' own included."""
+    warehouse = _warehouse(options)
+    panel = warehouse.table("upload_panel")
+    panel.replace(upload_panel(_table(options, "upload_jobs"), receipts_table(warehouse).read()))
+    panel.read().groupBy("upload_job", "job_status", "is_new").count().show()
+
+
+def maintain(options: Namespace) -> None:
+    """Drop copies and merge small files in the predictions table, and print the folders that are no longer read."""
+    table = predictions_table(_warehouse(options))
+    maintenance.maintain(table, ["prediction_id"])
+    print(*table.superseded_paths(), sep="\n")
 
 
 def build_tables(options: Namespace) -> None:
@@ -93,8 +115,8 @@ def train(options: Namespace) -> None:
     sets = training.ModelingSets.build(_history(options), _table(options, "weather_history"), options.cohort, window)
     candidates = FULL_SEARCH.candidates[: options.max_models]
     plan = replace(FULL_SEARCH, candidates=candidates, seconds_per_model=options.seconds_per_model)
+    training.train(sets, dict.fromkeys(options.targets, options.keep), warehouse, plan, _models(options))
     for target in options.targets:
-        training.train(sets, target, warehouse, plan, options.keep, _models(options))
         board = training.leaderboard_table(warehouse, target).read().orderBy("status", "model_rank")
         board.select("target", "model_rank", "model", "status", "metric", "cv_score", "test_score").show()
 
@@ -106,8 +128,8 @@ def forecast(options: Namespace) -> None:
         inputs = ForecastInputs.from_loads(options.data, warehouse, _today(options).year)
     else:
         inputs = ForecastInputs.from_tables(warehouse.spark, options.data)
-    as_of = options.as_of or _today(options)
-    run_forecast(inputs, warehouse, as_of, options.run_ts, _models(options), options.cohort, window, options.fill)
+    as_of, models = options.as_of or _today(options), _models(options)
+    run_forecast(inputs, warehouse, as_of, options.run_ts, models, options.cohort, window, options.fill, _plan(options))
 
 
 def report(options: Namespace) -> None:
@@ -117,10 +139,12 @@ def report(options: Namespace) -> None:
     build_geocodes(predictions, replies, warehouse, as_of)
     base = build_report_base(predictions, replies, warehouse, as_of).read()
     picks = (options.organizations, options.locations, options.programs)
-    selected = Selection(options.date_from, options.date_to, *picks).apply(base)
-    headline_figures(selected).show()
+    selection = Selection(options.date_from, options.date_to, *picks)
+    headline_figures(selection.apply(base)).show()
     if options.export:
-        export_report(selected, options.export, as_of)
+        one = selection.as_request(warehouse.spark, options.request_id)
+        requests = _table(options, "report_requests") if options.all_requests else one
+        export_selections(requests, base, options.export, as_of)
 
 
 def accuracy(options: Namespace) -> None:
@@ -187,6 +211,10 @@ def _models(options: Namespace) -> Folder | None:
     return Folder(_spark(options), options.models) if options.models else None
 
 
+def _plan(options: Namespace) -> SearchPlan:
+    return LINEAR_SEARCH if options.linear_only else FULL_SEARCH
+
+
 def _today(options: Namespace) -> date:
     return run_date(options.run_ts)
 

@@ -37,11 +37,6 @@ def program_key() -> Column:
     return _joined("-", *KEY_IDS)
 
 
-def content_id(*columns: str) -> Column:
-    """An id that copies of a row share. A plain hash skips nulls; as JSON, a null's position counts too."""
-    return F.xxhash64(F.to_json(F.struct(*columns), {"timeZone": "UTC"}))
-
-
 def address_line() -> Column:
     """A row's address as it is sent to the geocoder."""
     return _joined(", ", *ADDRESS_PARTS)

@@ -1,17 +1,34 @@
 """Bringing revised and late records into the history, which a load of only newer nights misses."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightcast.operators.dedup import first_per_key
-from nightcast.plans.history import actuals
-from nightcast.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, FEED_FIELDS, MEASURES, STRING, TIMESTAMP, struct_of
+from nightcast.jobs.log import load_name, run_date
+from nightcast.jobs.marts import CORRECTION_SCHEMA, assign_category_codes, corrections_table
+from nightcast.operators.ranking import with_serial_ids
+from nightcast.plans.history import actuals, last_lines
+from nightcast.plans.restatement import history_changes, restated_figures
+from nightcast.schemas import (
+    BIGINT,
+    BOOLEAN,
+    DATE,
+    DOUBLE,
+    FEED_FIELDS,
+    MEASURES,
+    NIGHT_KEY,
+    PROGRAM_NIGHT,
+    STRING,
+    TIMESTAMP,
+    struct_of,
+)
+from nightcast.sources.csv_feed import csv_records
+from nightcast.sources.feed import Feed
+from nightcast.storage.scratch import materialized_briefly
 from nightcast.storage.table import BY_MONTH, BY_NIGHT, Table
 from nightcast.storage.warehouse import Warehouse
 
-PROGRAM_NIGHT = ("program_id", "occupancy_date")
 RELOADED_SCHEMA = struct_of({**FEED_FIELDS, "reloaded": BOOLEAN})
 MERGED_SCHEMA = struct_of(
     {
@@ -27,6 +44,24 @@ MERGED_SCHEMA = struct_of(
 SEED_LOAD = "seed"
 
 
+def restate(
+    feed: Feed, history: DataFrame, predictions: DataFrame, warehouse: Warehouse, run_ts: datetime, since: date
+) -> DataFrame:
+    """Add what the current feed changes to the corrections of ``history``, and store the figures that it affects.
+
+    Returns this run's restated figures. Both writes are named after the run, so starting it again adds only what a
+    stop left out. A later run compares the feed with the corrected history, and finds only what is new.
+    """
+    corrections, load = corrections_table(warehouse), load_name("restate", run_ts)
+    before = history.unionByName(corrections.read().where(F.col("run_ts") != run_ts).select(*history.columns))
+    if not corrections.has_load(load):
+        _store_changes(feed, before, warehouse, run_ts, load)
+    figures = restated_figures(before, corrections.read(load=load), predictions, since)
+    restated = warehouse.table("restated_figures")
+    restated.append(figures.withColumn("run_ts", F.lit(run_ts)), load)
+    return restated.read(load=load).drop("run_ts")
+
+
 def reload_nights(records: DataFrame, history: DataFrame, warehouse: Warehouse) -> Table:
     """Replace each night that occurs in the feed ``records`` as a whole; other nights are not rewritten."""
     table = warehouse.table("reloaded_nights", RELOADED_SCHEMA, BY_NIGHT)
@@ -42,11 +77,23 @@ def merge_corrections(records: DataFrame, history: DataFrame, warehouse: Warehou
     start = actuals(history, PROGRAM_NIGHT).withColumn("last_action", F.lit("unchanged"))
     table.append(start.select(*MERGED_SCHEMA.names), SEED_LOAD)
 
-    source = first_per_key(records.dropna(subset=list(PROGRAM_NIGHT)), PROGRAM_NIGHT, [F.desc("line_id")])
-    table.merge(source.select(*PROGRAM_NIGHT, *MEASURES, F.lit(run_ts).alias("extract_date")), _apply_changes)
+    source = last_lines(records).select(*PROGRAM_NIGHT, *MEASURES, F.lit(run_ts).alias("extract_date"))
+    table.merge(source, _apply_changes)
     return table
 
 
+def _store_changes(feed: Feed, history: DataFrame, warehouse: Warehouse, run_ts: datetime, load: str) -> None:
+    """A change must outrank every stored version of its night, even one that was loaded after this run began."""
+    table = corrections_table(warehouse)
+    codes = assign_category_codes(history, csv_records(feed.resources, feed.lines), warehouse).read()
+    last_load, last_id = history.agg(F.unix_micros(F.max("extract_date")), F.max("record_id")).first()
+    stamps = {"run_ts": F.lit(run_ts), "extract_date": F.greatest(F.lit(run_ts), F.timestamp_micros(F.lit(last_load)))}
+    with materialized_briefly(last_lines(feed.current_csv(run_date(run_ts).year))) as source:
+        changes = history_changes(source, codes, history).withColumns(stamps)
+        numbered = with_serial_ids(changes, "record_id", max(table.id_floor(), last_id or 0), NIGHT_KEY)
+    table.append(numbered.select(*CORRECTION_SCHEMA.names), load)
+
+
 def _apply_changes(stored: DataFrame, source: DataFrame) -> DataFrame:
     """A stored row stays exactly as it is unless the source has other measures for it."""
     old = stored.select(*PROGRAM_NIGHT, F.struct(*MEASURES).alias("old"), "extract_date", "last_action")

@@ -9,6 +9,7 @@ from nightcast.jobs.forecast import FORECAST_JOB, ForecastInputs, run_forecast
 from nightcast.jobs.log import JobLog, run_date
 from nightcast.jobs.shelter import SHELTER_JOB, ingest_shelter
 from nightcast.jobs.weather import WEATHER_JOB, ingest_weather
+from nightcast.ml.search import FULL_SEARCH, SearchPlan
 from nightcast.sources.feed import Feed
 from nightcast.sources.tables import read_table
 from nightcast.storage.files import Folder
@@ -25,11 +26,13 @@ def run_daily(
     derive_features: bool = False,
     feed: Feed | None = None,
     stop_after: str = FORECAST_JOB,
+    plan: SearchPlan = FULL_SEARCH,
 ) -> DataFrame:
     """Load the feed, load the weather and forecast, in that order, and return the run's log entries.
 
     All inputs come from ``data_dir``, the feed too unless another ``feed`` is given. The forecast reads the
-    delivered features, or with ``derive_features`` builds them from what was loaded.
+    delivered features, or with ``derive_features`` builds them from what was loaded. It searches by ``plan``
+    for models that are not saved yet.
 
     Call it again with the same run time to resume: a job with a log entry is skipped, and one that was stopped
     between its write and its entry finds its rows stored and only adds the entry.
@@ -48,7 +51,7 @@ def run_daily(
             inputs = ForecastInputs.from_loads(data_dir, warehouse, today.year)
         else:
             inputs = ForecastInputs.from_tables(spark, data_dir)
-        run_forecast(inputs, warehouse, today, run_ts, models)
+        run_forecast(inputs, warehouse, today, run_ts, models, plan=plan)
 
     jobs = {SHELTER_JOB: shelter, WEATHER_JOB: weather, FORECAST_JOB: forecast}
     for job in DAILY_JOBS[: DAILY_JOBS.index(stop_after) + 1]:

@@ -1,29 +1,30 @@
 """The nightly forecast: score the coming nights with both saved models and publish the result."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightcast.concurrency import side_by_side
-from nightcast.functions.text import content_id
 from nightcast.jobs.log import JobLog, LogEntry, load_name
 from nightcast.jobs.marts import build_forecast_features, extended_history
-from nightcast.jobs.training import ModelingSets, train_linear_models
+from nightcast.jobs.training import PRODUCTION_MODELS, ModelingSets, train
 from nightcast.jobs.weather import forecast_table
 from nightcast.ml.model import OccupancyModel, score_both
+from nightcast.ml.search import FULL_SEARCH, SearchPlan
 from nightcast.ml.targets import Target
 from nightcast.operators.columns import summary_frame
+from nightcast.operators.ranking import with_serial_ids
 from nightcast.plans.features import rows_to_score
 from nightcast.plans.predictions import published, stamped
-from nightcast.schemas import INPUT_SCHEMAS
+from nightcast.schemas import INPUT_SCHEMAS, NIGHT_KEY, TEMPERATURES
 from nightcast.settings import COHORT, MODELING_WINDOW, ModelingWindow
 from nightcast.sources.tables import read_tables
 from nightcast.storage.files import Folder
-from nightcast.storage.scratch import materialized
-from nightcast.storage.table import BY_NIGHT, Table
+from nightcast.storage.table import Table
+from nightcast.storage.upload import upload
 from nightcast.storage.warehouse import Warehouse
 
 FORECAST_JOB = "forecast"
@@ -57,7 +58,9 @@ class ForecastInputs:
 def predictions_table(warehouse: Warehouse) -> Table:
     """The predictions of all runs: the raw model outputs that the reports read, and their published form."""
     outputs = summary_frame(warehouse.spark, [], INPUT_SCHEMAS["model_predictions"])
-    return warehouse.table("predictions", stamped(published(outputs)).schema, BY_NIGHT)
+    details = dict.fromkeys(TEMPERATURES, "double") | dict.fromkeys(("base_probs", "base_scores"), "array<double>")
+    detailed = outputs.withColumns({name: F.lit(None).cast(kind) for name, kind in details.items()})
+    return warehouse.table("predictions", stamped(published(detailed)).schema)
 
 
 def all_predictions(earlier: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -74,29 +77,29 @@ def run_forecast(
     cohort: Sequence[int] = COHORT,
     window: ModelingWindow = MODELING_WINDOW,
     fill: str = "last",
+    plan: SearchPlan = FULL_SEARCH,
 ) -> LogEntry:
-    """Append the cohort's forecast to the predictions table. The same run time never appends twice."""
+    """Append the cohort's forecast to the predictions table. The same run time never appends twice.
+
+    A target without a saved model first gets its production ensemble from a search by ``plan``.
+    """
     models = models or warehouse.models
     table, load = predictions_table(warehouse), load_name(FORECAST_JOB, run_ts)
     features = inputs.features.where(F.col("organization_id").isin(*cohort))
-    if not table.has_load(load) and not features.isEmpty():
-        rows, _ = side_by_side(
-            warehouse.spark,
-            lambda: materialized(rows_to_score(features, inputs.weather, as_of, fill)),
-            lambda: _train_missing(inputs, models, cohort, window),
-        )
-        outputs = score_both(rows.withColumn("pred_ts", F.lit(run_ts)), models).withColumns(
-            {
-                "prediction_id": content_id("pred_ts", *features.columns),
-                "pred_capacity_actual": F.col("avg_capacity_actual_l7d"),
-            }
-        )
-        table.append(stamped(published(outputs)).select(*table.schema.names), load)
-    return JobLog(warehouse).record(LogEntry.describing(FORECAST_JOB, run_ts, table.read(load=load), "occupancy_date"))
 
+    def number_rows() -> DataFrame:
+        rows = rows_to_score(features, inputs.weather, as_of, fill)
+        return with_serial_ids(rows, "prediction_id", table.id_floor(), NIGHT_KEY)
 
-def _train_missing(inputs: ForecastInputs, models: Folder, cohort: Sequence[int], window: ModelingWindow) -> None:
-    missing = [target for target in Target if not OccupancyModel.is_saved(models, target)]
-    if missing:
-        sets = ModelingSets.build(inputs.history, inputs.observations, cohort, replace(window, end=window.cut))
-        train_linear_models(sets.train, models, missing)
+    def train_missing() -> None:
+        missing = {one: name for one, name in PRODUCTION_MODELS.items() if not OccupancyModel.is_saved(models, one)}
+        if missing:
+            sets = ModelingSets.build(inputs.history, inputs.observations, cohort, window)
+            train(sets, missing, warehouse, plan, models)
+
+    if not table.has_load(load) and not features.isEmpty():
+        rows, _ = side_by_side(warehouse.spark, number_rows, train_missing)
+        run = {"pred_ts": F.lit(run_ts), "pred_capacity_actual": F.col("avg_capacity_actual_l7d")}
+        outputs = stamped(published(score_both(rows, models).withColumns(run)))
+        upload(outputs.select(*table.schema.names), warehouse, table.name, job_id=load)
+    return JobLog(warehouse).record(LogEntry.describing(FORECAST_JOB, run_ts, table.read(load=load), "occupancy_date"))

@@ -12,13 +12,16 @@ from nightcast.plans.history import actuals, clean_actuals, high_water_mark, is_
 from nightcast.plans.modeling import modeling_table, window_examples
 from nightcast.plans.profiling import monthly_reach
 from nightcast.plans.weather import with_observed_weather
-from nightcast.schemas import BIGINT, BOOLEAN, MEASURES, NIGHT_KEY, STRING, TEMPERATURES, struct_of
+from nightcast.schemas import BIGINT, BOOLEAN, INPUT_SCHEMAS, MEASURES, NIGHT_KEY, STRING, TEMPERATURES, TIMESTAMP, struct_of
 from nightcast.settings import COHORT, MODELING_WINDOW, ModelingWindow
 from nightcast.storage.scratch import materialized
-from nightcast.storage.table import Table
+from nightcast.storage.table import BY_MONTH, Table
 from nightcast.storage.warehouse import Warehouse
 
 CODE_SCHEMA = struct_of({"category": STRING, "category_text": STRING, "code": BIGINT, "is_new": BOOLEAN})
+CORRECTION_SCHEMA = struct_of(
+    {**{field.name: field.dataType for field in INPUT_SCHEMAS["shelter_nights"]}, "cause": STRING, "run_ts": TIMESTAMP}
+)
 
 
 def assign_category_codes(history: DataFrame, records: DataFrame, warehouse: Warehouse) -> Table:
@@ -37,11 +40,22 @@ def build_keyed_nights(history: DataFrame, warehouse: Warehouse, current_year: i
     return table
 
 
-def extended_history(history: DataFrame, warehouse: Warehouse, current_year: int) -> DataFrame:
+def corrections_table(warehouse: Warehouse) -> Table:
+    """The history rows that runs have inserted or updated after the fact, as later versions of their nights."""
+    return warehouse.table("history_corrections", CORRECTION_SCHEMA, BY_MONTH)
+
+
+def loaded_history(history: DataFrame, warehouse: Warehouse, current_year: int) -> DataFrame:
     """The ``history`` followed by the nights that the load jobs have stored since."""
     return history.unionByName(build_keyed_nights(history, warehouse, current_year).read())
 
 
+def extended_history(history: DataFrame, warehouse: Warehouse, current_year: int) -> DataFrame:
+    """The one history that features, training and accuracy read: the ``loaded_history`` with all corrections."""
+    corrections = corrections_table(warehouse).read().select(*history.columns)
+    return loaded_history(history, warehouse, current_year).unionByName(corrections)
+
+
 def build_current_actuals(history: DataFrame, warehouse: Warehouse) -> Table:
     """Write one cleaned row per program key and night, and publish it only if that holds."""
     table = warehouse.table("current_actuals")

@@ -8,23 +8,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightcast.jobs.log import JobLog, LogEntry, load_name, run_date
+from nightcast.jobs.receipts import append_with_receipts
 from nightcast.operators.columns import union_all
 from nightcast.plans.history import high_water_mark, is_after
-from nightcast.schemas import FEED_FIELDS, TIMESTAMP, struct_of
+from nightcast.schemas import FEED_FIELDS, FEED_POSITION, TIMESTAMP, struct_of
 from nightcast.settings import FIRST_YEAR
 from nightcast.sources.csv_feed import failing_lines
 from nightcast.sources.feed import Feed
 from nightcast.sources.manifest import pick_resource
-from nightcast.storage.table import BY_MONTH, Table
+from nightcast.storage.table import Table
 from nightcast.storage.warehouse import Warehouse
 
 SHELTER_JOB = "shelter"
-RAW_SCHEMA = struct_of({**FEED_FIELDS, "extract_date": TIMESTAMP})
+RAW_SCHEMA = struct_of({**FEED_FIELDS, "extract_date": TIMESTAMP, **FEED_POSITION})
 
 
 def raw_table(warehouse: Warehouse, year: int) -> Table:
-    """The feed records that were loaded for a data year."""
-    return warehouse.table(f"raw_{year}", RAW_SCHEMA, BY_MONTH)
+    """The feed records that were loaded for a data year, each with its position in the feed."""
+    return warehouse.table(f"raw_{year}", RAW_SCHEMA)
 
 
 def loaded_records(warehouse: Warehouse, current_year: int) -> DataFrame:
@@ -36,10 +37,14 @@ def ingest_shelter(feed: Feed, history: DataFrame, warehouse: Warehouse, year: i
     """Append the records of the year's newest resource that are newer than anything stored.
 
     The publisher reissues the whole year every day, so only nights past the high-water mark of ``history``
-    and of the raw table are new. They are committed together, so the mark never moves past a half-loaded night.
+    and of all raw tables are new. They are committed together, so the mark never moves past a half-loaded night.
+    At the turn of the year the last December nights may be in the archive only, so that is loaded first.
     """
-    marks = (high_water_mark(history), raw_table(warehouse, year).latest_date())
-    watermark = max(filter(None, marks), default=None)
+    today = run_date(run_ts)
+    watermark = _watermark(history, warehouse, today.year)
+    if watermark and (watermark.year == year - 1 or (today.year, today.month) == (year, 1)):
+        _close_year(feed, history, warehouse, year - 1, run_ts)
+        watermark = _watermark(history, warehouse, today.year)
     return _load(SHELTER_JOB, feed, warehouse, year, is_after(watermark), run_ts)
 
 
@@ -66,13 +71,28 @@ def quarantine_lines(feed: Feed, warehouse: Warehouse) -> tuple[Table, Table]:
     return failed, passed
 
 
+def _watermark(history: DataFrame, warehouse: Warehouse, current_year: int, until: date = date.max) -> date | None:
+    stored = (raw_table(warehouse, year).latest_date(until) for year in range(FIRST_YEAR, current_year + 1))
+    marks = [high_water_mark(history.where(F.col("occupancy_date") <= until)), *stored]
+    return max(filter(None, marks), default=None)
+
+
+def _close_year(feed: Feed, history: DataFrame, warehouse: Warehouse, year: int, run_ts: datetime) -> None:
+    """Load the nights of a past year that follow its last stored one, even if the new year has nights already."""
+    last_night = date(year, 12, 31)
+    mark = _watermark(history, warehouse, run_date(run_ts).year, last_night)
+    if mark and mark < last_night:
+        wanted = is_after(mark) & (F.col("occupancy_date") <= last_night)
+        _load(f"{SHELTER_JOB}_{year}", feed, warehouse, year, wanted, run_ts)
+
+
 def _load(job: str, feed: Feed, warehouse: Warehouse, year: int, wanted: Column, run_ts: datetime) -> LogEntry:
-    table, load = raw_table(warehouse, year), load_name(job, run_ts)
     resource_id = pick_resource(feed.resources, year, run_date(run_ts).year)
     records = feed.records_of(resource_id)
-    table.append(records.where(wanted).withColumn("extract_date", F.lit(run_ts)), load)
+    new = records.where(wanted).withColumn("extract_date", F.lit(run_ts)).select(*RAW_SCHEMA.names)
+    stored = append_with_receipts(new, warehouse, raw_table(warehouse, year), job, run_ts, "occupancy_date")
 
-    entry = LogEntry.describing(job, run_ts, table.read(load=load), "occupancy_date")
+    entry = LogEntry.describing(job, run_ts, stored.drop(*FEED_POSITION), "occupancy_date")
     if entry.n_rows == 0 and records.isEmpty():
         entry = replace(entry, detail="missing_resource" if resource_id is None else "empty_resource")
     return JobLog(warehouse).record(entry)

@@ -1,22 +1,22 @@
 """Training runs: each fits on the training period, saves what it learned and goes on with the saved copy."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightcast.concurrency import in_parallel, side_by_side
+from nightcast.concurrency import in_parallel
 from nightcast.functions.occupancy import round_half_even
 from nightcast.ml.effects import Fit, fit_full_odds, fit_program_effects
 from nightcast.ml.leaderboard import leaderboard
 from nightcast.ml.levels import known_levels
 from nightcast.ml.model import OccupancyModel, score_both
-from nightcast.ml.search import FULL_SEARCH, SearchPlan, search_models
+from nightcast.ml.search import ALL_MODELS, BEST_OF_FAMILY, FULL_SEARCH, Search, SearchPlan, search_models
 from nightcast.ml.targets import Target
-from nightcast.ml.training import fit_model
+from nightcast.ml.training import fit_models
 from nightcast.ml.validation import backtest
 from nightcast.operators.joins import lookup
 from nightcast.plans.modeling import in_training, window_examples
@@ -28,6 +28,9 @@ from nightcast.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# The leaderboard entries that the nightly forecast scores with.
+PRODUCTION_MODELS = {Target.FULL: ALL_MODELS, Target.OCCUPIED: BEST_OF_FAMILY}
+
 
 @dataclass(frozen=True)
 class ModelingSets:
@@ -51,21 +54,19 @@ class ModelingSets:
 
 def train(
     sets: ModelingSets,
-    target: Target,
+    keep: Mapping[Target, str | None],
     warehouse: Warehouse,
     plan: SearchPlan = FULL_SEARCH,
-    keep: str | None = None,
     models: Folder | None = None,
-) -> OccupancyModel:
-    """Search, write the leaderboard, save the entry ``keep`` or else the winner, and return it reloaded."""
-    models = models or warehouse.models
-    search = search_models(sets.train, target, plan)
-    side_by_side(
-        warehouse.spark,
-        lambda: leaderboard_table(warehouse, target).replace(leaderboard(search, sets.test)),
-        lambda: search.model(keep).save(models),
-    )
-    return OccupancyModel.load(models, target)
+) -> None:
+    """Search for each target of ``keep``, write its leaderboard and save the entry named there, or else the winner."""
+
+    def store(search: Search) -> None:
+        target = search.preparation.target
+        leaderboard_table(warehouse, target).replace(leaderboard(search, sets.test))
+        search.model(keep[target]).save(models or warehouse.models)
+
+    in_parallel(warehouse.spark, store, search_models(sets.train, list(keep), plan))
 
 
 def leaderboard_table(warehouse: Warehouse, target: Target) -> Table:
@@ -75,7 +76,7 @@ def leaderboard_table(warehouse: Warehouse, target: Target) -> Table:
 
 def train_linear_models(training: DataFrame, models: Folder, targets: Sequence[Target] = tuple(Target)) -> None:
     """Save a linear model of each target. They take a few passes, where a search takes hundreds."""
-    in_parallel(models.spark, lambda target: fit_model(training, target).save(models), targets)
+    in_parallel(models.spark, lambda model: model.save(models), fit_models(training, targets))
 
 
 def score_history(

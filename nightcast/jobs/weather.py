@@ -6,11 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightcast.jobs.log import JobLog, LogEntry, load_name
+from nightcast.jobs.log import JobLog, LogEntry
+from nightcast.jobs.receipts import append_with_receipts
 from nightcast.schemas import BIGINT, DATE, DOUBLE, INT, TEMPERATURES, TIMESTAMP, struct_of
 from nightcast.sources.weather_replies import REJECTIONS, daily_rows, documents, extract_entries
 from nightcast.storage.scratch import cached
-from nightcast.storage.table import Period, Table
+from nightcast.storage.table import Table
 from nightcast.storage.warehouse import Warehouse
 
 WEATHER_JOB = "weather"
@@ -28,17 +29,17 @@ FORECAST_SCHEMA = struct_of(
 
 def forecast_table(warehouse: Warehouse) -> Table:
     """The daily temperatures of every reply that was loaded."""
-    return warehouse.table("weather_forecasts", FORECAST_SCHEMA, Period("month", "forecast_date"))
+    return warehouse.table("weather_forecasts", FORECAST_SCHEMA)
 
 
 def ingest_weather(responses: DataFrame, warehouse: Warehouse, run_ts: datetime) -> LogEntry:
     """Append the days of each reply that is not loaded yet, and log how many replies were of no use."""
-    table, load = forecast_table(warehouse), load_name(WEATHER_JOB, run_ts)
+    table = forecast_table(warehouse)
     with cached(_unseen(documents(responses).drop("headline"), table)) as replies:
-        table.append(daily_rows(replies), load)
+        stored = append_with_receipts(daily_rows(replies), warehouse, table, WEATHER_JOB, run_ts, "forecast_date")
         rejected = replies.agg(*(F.count_if(F.col("outcome") == name).alias(name) for name in REJECTIONS)).first()
     detail = ", ".join(f"{name}={count}" for name, count in rejected.asDict().items() if count)
-    entry = LogEntry.describing(WEATHER_JOB, run_ts, table.read(load=load), "forecast_date")
+    entry = LogEntry.describing(WEATHER_JOB, run_ts, stored, "forecast_date")
     return JobLog(warehouse).record(replace(entry, detail=detail or None))
 
 

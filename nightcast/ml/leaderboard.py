@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from nightcast.ml.learners import Candidate
 from nightcast.ml.model import combiner_inputs
-from nightcast.ml.search import Entry, Search, scores_by_model
+from nightcast.ml.search import STACKED, Entry, Search, scores_by_model
 from nightcast.operators.columns import summary_frame
 from nightcast.operators.dedup import first_per_key
 from nightcast.schemas import BIGINT, DOUBLE, INT, STRING, struct_of
@@ -40,7 +40,7 @@ def leaderboard(search: Search, test: DataFrame) -> DataFrame:
     lines = [
         {
             **_identity(entry),
-            "status": "fitted",
+            "status": "shortened" if entry.name in search.shortened else "fitted",
             "fold_scores": entry.fold_scores,
             "cv_score": entry.cv_score,
             "cv_score_sd": statistics.stdev(entry.fold_scores),
@@ -55,8 +55,9 @@ def leaderboard(search: Search, test: DataFrame) -> DataFrame:
 
 
 def family_leaders(board: DataFrame) -> DataFrame:
-    """The best fitted entry of each family on a leaderboard, ranked among themselves."""
-    leaders = first_per_key(board.where(F.col("status") == "fitted"), ["target", "family"], [F.asc("model_rank")])
+    """The best single model of each family on a leaderboard, ranked among themselves."""
+    singles = board.where(F.col("model_rank").isNotNull() & (F.col("family") != STACKED))
+    leaders = first_per_key(singles, ["target", "family"], [F.asc("model_rank")])
     return leaders.withColumn("model_rank", F.row_number().over(Window.partitionBy("target").orderBy("model_rank")))
 
 

@@ -5,7 +5,7 @@ Features are given as SQL expressions over the rows.
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Model, classification, regression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -16,7 +16,14 @@ from nightcast.ml.targets import Target
 from nightcast.settings import SEED
 from nightcast.storage.files import Folder
 
-LINEAR, FOREST, BOOSTED = "linear", "random_forest", "boosted_trees"
+LINEAR, FOREST, BOOSTED = FAMILIES = "linear", "random_forest", "boosted_trees"
+
+# Boosting holds one training row in this many aside, and goes on while a round cuts their loss by this share.
+VALIDATION_EVERY = 10
+MIN_ROUND_GAIN = 0.02
+MAX_ROUNDS = 100
+
+_TREE_COUNTS = {FOREST: "numTrees", BOOSTED: "maxIter"}
 
 _WORKING_COLUMNS = ("features", "rawPrediction", "probability", "prediction")
 
@@ -99,14 +106,24 @@ class Candidate:
         """The settings as text, for leaderboards."""
         return ", ".join(f"{name}={value}" for name, value in self.settings.items())
 
+    def sizes(self) -> list["Candidate"]:
+        """This candidate, and for when time is short the same with a quarter of the trees, and so on down to one."""
+        setting = _TREE_COUNTS.get(self.family)
+        if self.settings.get(setting, 1) == 1:
+            return [self]
+        return [self, *replace(self, settings={**self.settings, setting: self.settings[setting] // 4 or 1}).sizes()]
+
     def fit(self, training: DataFrame, target: Target, seed: int = SEED) -> Learner:
-        """Learn the column ``label`` from the vector column ``features``."""
-        vectors = training.select("label", "features")
+        """Learn the column ``label`` from the vector column ``features``. Boosting stops by the rows ``aside``."""
+        vectors = training.select("label", "features", *(["aside"] if self.family == BOOSTED else []))
         if self.family != LINEAR:
             if target is Target.FULL:
                 vectors = vectors.withMetadata("label", _TWO_CLASSES)
             estimator, _ = _TREE_CLASSES[self.family, target]
-            return TreeLearner(target, estimator(seed=seed, **self.settings).fit(vectors))
+            stopping = {"validationIndicatorCol": "aside", "validationTol": MIN_ROUND_GAIN}
+            if self.family != BOOSTED or not _has_both_sides(vectors):
+                stopping = {}
+            return TreeLearner(target, estimator(seed=seed, **stopping, **self.settings).fit(vectors))
         if target is Target.FULL:
             fitted = classification.LogisticRegression(tol=1e-4, **self.settings).fit(vectors)
         else:
@@ -121,18 +138,23 @@ class Candidate:
         return TreeLearner(target, model.load(folder.path))
 
 
+def _has_both_sides(vectors: DataFrame) -> bool:
+    """Whether some rows are set aside and some are not, which only a handful of rows can fail."""
+    return bool(vectors.agg(F.min("aside") != F.max("aside")).first()[0])
+
+
 RIDGE = Candidate("ridge", LINEAR, {"regParam": 0.01})
 
-# The order suits a search with a smaller budget: the first three, or six, cover the families evenly.
+# A user who allows fewer models gets the first ones, so the families take turns.
 CANDIDATES = (
     RIDGE,
     Candidate("forest", FOREST, {"numTrees": 10, "maxDepth": 7, "maxBins": 64, "featureSubsetStrategy": "0.5"}),
-    Candidate("boosted", BOOSTED, {"maxIter": 5, "maxDepth": 5, "maxBins": 64, "stepSize": 0.3}),
+    Candidate("boosted", BOOSTED, {"maxIter": MAX_ROUNDS, "maxDepth": 5, "maxBins": 64, "stepSize": 0.3}),
     Candidate("strong_ridge", LINEAR, {"regParam": 0.3}),
     Candidate("shallow_forest", FOREST, {"numTrees": 10, "maxDepth": 5, "featureSubsetStrategy": "onethird"}),
-    Candidate("shallow_boosted", BOOSTED, {"maxIter": 6, "maxDepth": 3, "stepSize": 0.4}),
+    Candidate("shallow_boosted", BOOSTED, {"maxIter": MAX_ROUNDS, "maxDepth": 3, "stepSize": 0.4}),
     Candidate("deep_forest", FOREST, {"numTrees": 16, "maxDepth": 9, "maxBins": 64, "minInstancesPerNode": 20}),
-    Candidate("long_boosted", BOOSTED, {"maxIter": 15, "maxDepth": 4, "maxBins": 128, "stepSize": 0.2}),
+    Candidate("slow_boosted", BOOSTED, {"maxIter": MAX_ROUNDS, "maxDepth": 4, "maxBins": 128, "stepSize": 0.2}),
     Candidate("weak_ridge", LINEAR, {"regParam": 0.001}),
-    Candidate("deep_boosted", BOOSTED, {"maxIter": 6, "maxDepth": 7, "maxBins": 128, "stepSize": 0.2}),
+    Candidate("deep_boosted", BOOSTED, {"maxIter": MAX_ROUNDS, "maxDepth": 7, "maxBins": 128, "stepSize": 0.2}),
 )

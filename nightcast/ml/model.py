@@ -13,7 +13,8 @@ from nightcast.ml.learners import RIDGE, Candidate, Learner, LinearLearner
 from nightcast.ml.metrics import EVEN_ODDS
 from nightcast.ml.preparation import Preparation, encode
 from nightcast.ml.targets import Target
-from nightcast.storage.commits import list_commits, new_commit
+from nightcast.operators.columns import names_like
+from nightcast.storage.commits import commits, new_commit
 from nightcast.storage.files import Folder
 
 # The learner on top of a stacked ensemble.
@@ -78,15 +79,14 @@ class OccupancyModel:
     @staticmethod
     def is_saved(models: Folder, target: Target) -> bool:
         """Whether the folder holds a model of ``target``."""
-        return bool(list_commits(models.child(target)))
+        return any(commits(models.child(target)))
 
     @classmethod
     def load(cls, models: Folder, target: Target) -> "OccupancyModel":
         """The model of ``target`` that was saved last."""
-        commits = list_commits(models.child(target))
-        if not commits:
+        folder = next(commits(models.child(target)), None)
+        if folder is None:
             raise FileNotFoundError(f"{models.path} holds no model of the target {target}")
-        folder = commits[-1].folder
         description = json.loads(folder.read_text("model.json"))
         members = [Candidate(**member) for member in description["members"]]
         learners = in_parallel(folder.spark, lambda one: one.load(folder.child(f"members/{one.name}"), target), members)
@@ -96,10 +96,17 @@ class OccupancyModel:
 
 
 def score_both(rows: DataFrame, models: Folder) -> DataFrame:
-    """Add ``prob_yes``, ``pred_fully_occupied`` and ``occupied_score`` from the two saved models."""
-    classifier, regressor = (OccupancyModel.load(models, target) for target in (Target.FULL, Target.OCCUPIED))
-    encoded = encode(rows, classifier.preparation, regressor.preparation)
-    classified = classifier.score_encoded(encoded, "prob_yes").drop(*classifier.member_columns)
-    scored = regressor.score_encoded(classified, "occupied_score")
+    """Add ``prob_yes``, ``pred_fully_occupied`` and ``occupied_score`` from the two saved models.
+
+    ``base_probs`` and ``base_scores`` list what their members said. The models get to see only the night and the
+    columns that are named like ids or temperatures.
+    """
+    classifier, regressor = in_parallel(models.spark, lambda target: OccupancyModel.load(models, target), Target)
+    inputs = rows.select(F.struct("*").alias("_row"), "occupancy_date", *names_like(rows, "*_id", "temp*"))
+    encoded = encode(inputs, classifier.preparation, regressor.preparation)
+    classified = classifier.score_encoded(encoded, "prob_yes")
+    listed = classified.withColumn("base_probs", F.array(classifier.member_columns)).drop(*classifier.member_columns)
+    scored = regressor.score_encoded(listed, "occupied_score")
     label = classifier.label(F.col("prob_yes")).alias("pred_fully_occupied")
-    return scored.select(*rows.columns, "prob_yes", label, "occupied_score")
+    members = F.array(regressor.member_columns).alias("base_scores")
+    return scored.select("_row.*", "base_probs", "prob_yes", label, members, "occupied_score")

@@ -22,7 +22,7 @@ from nightcast.concurrency import side_by_side
 from nightcast.functions.calendar import CALENDAR_FEATURES
 from nightcast.ml.levels import LEVEL_KEY, id_levels, with_level_facts
 from nightcast.ml.targets import Target
-from nightcast.operators.columns import union_all
+from nightcast.operators.columns import long_form, union_all
 from nightcast.schemas import KEY_IDS, TEMPERATURES
 from nightcast.storage.files import Folder, literal_path
 from nightcast.storage.scratch import materialized
@@ -54,16 +54,23 @@ class Preparation:
     levels: DataFrame
 
     @classmethod
-    def fit(cls, rows: DataFrame, target: Target, conditions: Sequence[Column]) -> "Preparation":
-        """Fit one view per condition, on the labelled ``rows`` that meet it."""
+    def fit(cls, rows: DataFrame, targets: Sequence[Target], conditions: Sequence[Column]) -> list["Preparation"]:
+        """Fit for each target one view per condition, on the labelled ``rows`` that meet it. All share the passes."""
         flags = {f"_in_view_{view}": condition for view, condition in enumerate(conditions)}
-        flagged = target.labelled(rows).withColumns(flags)
-        views, levels = side_by_side(
+        labels = long_form({str(target): [target.label()] for target in targets}, "target", "label")
+        flagged = rows.withColumns(flags).select("*", labels).where(F.col("label").isNotNull())
+        statistics, levels = side_by_side(
             rows.sparkSession,
-            lambda: _summarize(flagged, list(flags)),
+            lambda: _column_statistics(flagged, list(flags)).collect(),
             lambda: materialized(_level_totals(flagged, list(flags))),
         )
-        return cls(target, views, levels)
+
+        def of_target(target: Target) -> "Preparation":
+            own = [row for row in statistics if row.target == target]
+            views = [_view_summary({row.column: row for row in own if row.view == view}) for view in range(len(flags))]
+            return cls(target, views, levels.where(F.col("target") == str(target)).drop("target"))
+
+        return [of_target(target) for target in targets]
 
     def features(self, view: int = 0) -> list[str]:
         """One view's predictors, as SQL expressions over rows that went through ``encode``."""
@@ -117,20 +124,15 @@ def _encoded(target: Target, name: str, view: int) -> str:
 
 
 def _level_totals(rows: DataFrame, flags: Sequence[str]) -> DataFrame:
-    combinations = rows.groupBy(*KEY_IDS, *flags).agg(F.sum("label").alias("total"), F.count("*").alias("n"))
-    return combinations.select(id_levels(), *flags, "total", "n").groupBy(*LEVEL_KEY).agg(
+    combinations = rows.groupBy("target", *KEY_IDS, *flags).agg(F.sum("label").alias("total"), F.count("*").alias("n"))
+    return combinations.select("target", id_levels(), *flags, "total", "n").groupBy("target", *LEVEL_KEY).agg(
         F.array(*(F.expr(f"sum(total) FILTER (WHERE {flag})") for flag in flags)).alias("totals"),
         F.array(*(F.expr(f"sum(n) FILTER (WHERE {flag})") for flag in flags)).alias("counts"),
     )
 
 
-def _summarize(rows: DataFrame, flags: Sequence[str]) -> list[ViewSummary]:
-    found = _column_statistics(rows, flags).collect()
-    return [_view_summary({row.column: row for row in found if row.view == view}) for view in range(len(flags))]
-
-
 def _column_statistics(rows: DataFrame, flags: Sequence[str]) -> DataFrame:
-    """Per view and column, whether it ``varies``, and for those that are quantities their count and mean.
+    """Per target, view and column, whether it ``varies``, and for quantities their count and mean.
 
     Rows are first summed up per night, so views and calendar features cost nothing per row.
     """
@@ -142,11 +144,11 @@ def _column_statistics(rows: DataFrame, flags: Sequence[str]) -> DataFrame:
         **{name: f"double({value}), double({value}), NULL, NULL" for name, value in CALENDAR_FEATURES.items()},
     }
     cells = ", ".join(f"'{name}', {values}" for name, values in parts.items())
-    nights = rows.groupBy("occupancy_date", *flags).agg(
+    nights = rows.groupBy("target", "occupancy_date", *flags).agg(
         F.expr(f"stack({len(parts)}, {cells}) AS (column, low, high, total, n)")
     )
     viewed = nights.select("*", F.posexplode(F.array(*flags)).alias("view", "is_in")).where("is_in")
-    return viewed.groupBy("view", "column").agg(
+    return viewed.groupBy("target", "view", "column").agg(
         (F.min("low") < F.max("high")).alias("varies"),
         F.sum("n").alias("n"),
         F.try_divide(F.sum("total"), F.sum("n")).alias("mean"),

@@ -5,7 +5,7 @@ import math
 import statistics
 import time
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 
@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightcast.concurrency import in_parallel, time_limit
-from nightcast.ml.learners import CANDIDATES, Candidate, Learner, LinearLearner, feature_vector
+from nightcast.ml.learners import CANDIDATES, FAMILIES, LINEAR, Candidate, Learner, LinearLearner, feature_vector
 from nightcast.ml.metrics import best_threshold
 from nightcast.ml.model import COMBINER, OccupancyModel, combiner_inputs
 from nightcast.ml.preparation import Preparation
 from nightcast.ml.targets import Target
-from nightcast.ml.training import TrainingViews, fold_number
+from nightcast.ml.training import TrainingViews, fold_number, training_views
 from nightcast.operators.columns import long_form, union_all
 from nightcast.settings import FOLDS, MAX_MODELS, SECONDS_PER_MODEL, SEED
 from nightcast.storage.scratch import materialized
@@ -50,6 +50,7 @@ class SearchPlan:
 
 
 FULL_SEARCH = SearchPlan(CANDIDATES, (ALL_MODELS, BEST_OF_FAMILY), SECONDS_PER_MODEL)
+LINEAR_SEARCH = replace(FULL_SEARCH, candidates=[one for one in CANDIDATES if one.family == LINEAR])
 
 
 @dataclass(frozen=True, eq=False)
@@ -82,13 +83,17 @@ class Entry:
 
 @dataclass(frozen=True)
 class Search:
-    """The outcome of a search: ``entries`` from best to worst, and learners fitted on all training rows."""
+    """The outcome of a search: ``entries`` from best to worst, and learners fitted on all training rows.
+
+    ``shortened`` names the candidates of which some fit had to make do with fewer trees.
+    """
 
     preparation: Preparation
     learners: Mapping[str, Learner]
     held_out: DataFrame
     entries: Sequence[Entry]
     timed_out: Sequence[Candidate]
+    shortened: Collection[str]
 
     def model(self, name: str | None = None) -> OccupancyModel:
         """The entry ``name`` as a model, or the winner. A classifier gets the threshold of its best held-out F1."""
@@ -103,21 +108,27 @@ class Search:
         return OccupancyModel(self.preparation, members, [self.learners[member.name] for member in members], combiner)
 
 
-def search_models(training: DataFrame, target: Target, plan: SearchPlan = FULL_SEARCH) -> Search:
-    """Cross-validate the plan's candidates, stack them and fit each on all ``training`` rows.
+def search_models(training: DataFrame, targets: Sequence[Target], plan: SearchPlan = FULL_SEARCH) -> list[Search]:
+    """For each target, cross-validate the plan's candidates, stack them and fit each on all ``training`` rows.
 
     Every fold has a feature preparation of its own, so a held-out row's label never reaches its encoding.
     """
     folded = training.withColumn("fold", fold_number(plan.folds, plan.seed))
-    views = TrainingViews.prepare(folded, target, _leave_each_out(plan.folds), keep=["fold"])
+    with training_views(folded, targets, _leave_each_out(plan.folds), keep=["fold"]) as by_target:
+        return in_parallel(training.sparkSession, lambda views: search_views(views, plan), by_target)
+
+
+def search_views(views: TrainingViews, plan: SearchPlan) -> Search:
+    """The search for one target, on its views of each fold's training rows and last of all rows."""
+    target = views.preparation.target
     with views.training_sets(plan.candidates) as sets:
-        fits = _fit_candidates(sets, target, plan)
+        fits, shortened = _fit_candidates(sets, target, plan)
     finished = [candidate for candidate in plan.candidates if candidate.name in fits]
     held_out = materialized(_out_of_fold(views, finished, fits, plan.folds))
 
     singles = _ranked([Entry(one.name, [one], F.col(one.score_column)) for one in finished], held_out, target)
     leaders = {entry.family: entry.members[0] for entry in reversed(singles)}
-    members = {ALL_MODELS: finished, BEST_OF_FAMILY: [one for one in finished if one in leaders.values()]}
+    members = {ALL_MODELS: finished, BEST_OF_FAMILY: [leaders[family] for family in FAMILIES if family in leaders]}
     ensembles = [_stack(name, members[name], held_out, target, plan.folds) for name in plan.ensembles]
     return Search(
         preparation=views.preparation.only(plan.folds),
@@ -125,6 +136,7 @@ def search_models(training: DataFrame, target: Target, plan: SearchPlan = FULL_S
         held_out=held_out,
         entries=_ranked([*singles, *ensembles], held_out, target),
         timed_out=[candidate for candidate in plan.candidates if candidate.name not in fits],
+        shortened=shortened,
     )
 
 
@@ -139,29 +151,39 @@ def _leave_each_out(folds: int) -> list[Column]:
     return [F.col("fold") != fold for fold in range(folds + 1)]
 
 
-def _fit_candidates(sets: Sequence[DataFrame], target: Target, plan: SearchPlan) -> dict[str, list[Learner]]:
-    """Each candidate's learner for every set. Its fits share one time limit; past that, it is left out."""
-    spark = sets[0].sparkSession
-    deadlines: dict[str, float] = {}
-
-    def fit(task: tuple[Candidate, DataFrame]) -> Learner | None:
-        candidate, vectors = task
-        deadline = deadlines.setdefault(candidate.name, time.monotonic() + plan.seconds_per_model)
-        try:
-            with time_limit(spark, deadline - time.monotonic()):
-                return candidate.fit(vectors, target, plan.seed)
-        except TimeoutError:
-            logger.warning("%s did not finish within %s seconds", candidate.name, plan.seconds_per_model)
-            return None
-
+def _fit_candidates(
+    sets: Sequence[DataFrame], target: Target, plan: SearchPlan
+) -> tuple[dict[str, list[Learner]], set[str]]:
+    """Each candidate's learner for every set, and the names of those that were shortened."""
     tasks = list(product(plan.candidates, sets))
-    fits = defaultdict(list)
-    for (candidate, _), learner in zip(tasks, in_parallel(spark, fit, tasks), strict=True):
+    outcomes = in_parallel(sets[0].sparkSession, lambda task: _fit_in_time(*task, target, plan), tasks)
+    fits, shortened = defaultdict(list), set()
+    for (candidate, _), (size, learner) in zip(tasks, outcomes, strict=True):
         fits[candidate.name].append(learner)
+        if size != candidate:
+            shortened.add(candidate.name)
     complete = {name: learners for name, learners in fits.items() if all(learners)}
     if not complete:
         raise TimeoutError(f"no candidate finished within {plan.seconds_per_model} seconds")
-    return complete
+    return complete, shortened
+
+
+def _fit_in_time(
+    candidate: Candidate, vectors: DataFrame, target: Target, plan: SearchPlan
+) -> tuple[Candidate | None, Learner | None]:
+    """The largest size of ``candidate`` that finishes on this fit's own clock, and its learner.
+
+    Spark ML cannot hand back a partly grown model, so each size leaves a third of the time to the smaller ones.
+    """
+    deadline, sizes = time.monotonic() + plan.seconds_per_model, candidate.sizes()
+    for size in sizes:
+        share = 1 if size is sizes[-1] else 2 / 3
+        try:
+            with time_limit(vectors.sparkSession, share * (deadline - time.monotonic())):
+                return size, size.fit(vectors, target, plan.seed)
+        except TimeoutError:
+            logger.warning("%s ran out of time with %s", size.name, size.describe())
+    return None, None
 
 
 def _out_of_fold(

@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightcast.concurrency import in_parallel
-from nightcast.ml.learners import LINEAR, RIDGE, Candidate, Learner, feature_vector
+from nightcast.ml.learners import LINEAR, RIDGE, VALIDATION_EVERY, Candidate, Learner, feature_vector
 from nightcast.ml.model import OccupancyModel
 from nightcast.ml.preparation import Preparation, encode
 from nightcast.ml.targets import Target
 from nightcast.schemas import KEY_IDS, TEMPERATURES
 from nightcast.settings import FOLDS, SEED
-from nightcast.storage.scratch import cached, materialized
+from nightcast.storage.scratch import cached, materialized_briefly
 
 # Trees pass over their rows many times. Tasks stay small until there are enough of them to fill a large
 # cluster, and then grow up to what an executor caches comfortably.
@@ -37,19 +37,6 @@ class TrainingViews:
     encoded: DataFrame
     conditions: Sequence[Column]
 
-    @classmethod
-    def prepare(
-        cls, rows: DataFrame, target: Target, conditions: Sequence[Column], keep: Sequence[str] = ()
-    ) -> "TrainingViews":
-        """Fit a view per condition. ``keep`` names the further columns that conditions or results need.
-
-        The ``rows`` are read several times, so they should be materialized. So is their join with the levels,
-        which every fit would otherwise repeat.
-        """
-        preparation = Preparation.fit(rows, target, conditions)
-        labelled = target.labelled(rows).select("record_id", "occupancy_date", "label", *TEMPERATURES, *KEY_IDS, *keep)
-        return cls(preparation, materialized(encode(labelled, preparation).drop(*KEY_IDS)), conditions)
-
     @contextmanager
     def training_sets(self, candidates: Sequence[Candidate]) -> Iterator[list[DataFrame]]:
         """Each view's labels and vectors. Linear ``candidates`` read them once or twice; trees get them cached."""
@@ -72,14 +59,39 @@ class TrainingViews:
 
     def _vectors(self, subsets: Sequence[DataFrame]) -> list[DataFrame]:
         features = self.preparation.features
-        return [rows.select("label", feature_vector(features(view))) for view, rows in enumerate(subsets)]
+        aside = (F.pmod(F.xxhash64("record_id"), VALIDATION_EVERY) == 0).alias("aside")
+        return [rows.select("label", feature_vector(features(view)), aside) for view, rows in enumerate(subsets)]
+
+
+@contextmanager
+def training_views(
+    rows: DataFrame, targets: Sequence[Target], conditions: Sequence[Column], keep: Sequence[str] = ()
+) -> Iterator[list[TrainingViews]]:
+    """For each target, a view per condition. ``keep`` names the further columns that conditions or results need.
+
+    The ``rows`` are read several times, so they should be materialized. Their join with the levels, which every fit
+    would otherwise repeat, is written once for all targets and removed when the block ends.
+    """
+    preparations = Preparation.fit(rows, targets, conditions)
+    needed = rows.select("record_id", "occupancy_date", "occupied", "occupancy_rate", *TEMPERATURES, *KEY_IDS, *keep)
+    with materialized_briefly(encode(needed, *preparations).drop(*KEY_IDS)) as encoded:
+        yield [TrainingViews(one, one.target.labelled(encoded), conditions) for one in preparations]
+
+
+def fit_models(training: DataFrame, targets: Sequence[Target], candidate: Candidate = RIDGE) -> list[OccupancyModel]:
+    """For each target, one candidate with its feature preparation, fitted without a search."""
+
+    def fit(views: TrainingViews) -> OccupancyModel:
+        with views.training_sets([candidate]) as (vectors,):
+            return OccupancyModel(views.preparation, [candidate], [candidate.fit(vectors, views.preparation.target)])
+
+    with training_views(training, targets, [F.lit(True)]) as by_target:
+        return in_parallel(training.sparkSession, fit, by_target)
 
 
 def fit_model(training: DataFrame, target: Target, candidate: Candidate = RIDGE) -> OccupancyModel:
-    """One candidate with its feature preparation, fitted without a search."""
-    views = TrainingViews.prepare(training, target, [F.lit(True)])
-    with views.training_sets([candidate]) as (vectors,):
-        return OccupancyModel(views.preparation, [candidate], [candidate.fit(vectors, target)])
+    """``fit_models`` for a single target."""
+    return fit_models(training, [target], candidate)[0]
 
 
 def _in_fixed_layout(rows: DataFrame, n_rows: int) -> DataFrame:

@@ -10,7 +10,7 @@ from nightcast.concurrency import in_parallel
 from nightcast.functions.occupancy import round_half_even
 from nightcast.ml.learners import RIDGE, Candidate
 from nightcast.ml.targets import Target
-from nightcast.ml.training import TrainingViews, fold_number
+from nightcast.ml.training import fold_number, training_views
 from nightcast.operators.columns import union_all
 from nightcast.schemas import NIGHT_KEY
 from nightcast.settings import FOLDS, HORIZON_NIGHTS, SEED, WEEK_NIGHTS
@@ -69,11 +69,10 @@ def _predict_held_out(
 ) -> DataFrame:
     """For each split, numbered as ``view``, fit on the rows of its first condition and score its second."""
     learned, held_out = zip(*splits)
-    views = TrainingViews.prepare(rows, Target.OCCUPIED, learned, [keep])
-    with views.training_sets([candidate]) as sets:
+    with training_views(rows, [Target.OCCUPIED], learned, [keep]) as (views,), views.training_sets([candidate]) as sets:
         learners = in_parallel(rows.sparkSession, lambda vectors: candidate.fit(vectors, Target.OCCUPIED), sets)
-    scored = (
-        views.score(view, held_out[view], {"score": learner}).withColumn("view", F.lit(view))
-        for view, learner in enumerate(learners)
-    )
-    return union_all(scored).withColumnRenamed("label", "occupied")
+        scored = union_all(
+            views.score(view, held_out[view], {"score": learner}).withColumn("view", F.lit(view))
+            for view, learner in enumerate(learners)
+        )
+        return materialized(scored.select("record_id", "occupancy_date", keep, "occupied", "score", "view"))

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from fnmatch import fnmatchcase
 from functools import reduce
 from typing import Any
 
@@ -26,6 +27,11 @@ def clean_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*names)
 
 
+def names_like(rows: DataFrame, *patterns: str) -> list[str]:
+    """The columns whose name matches any of the patterns, such as ``*_id`` or ``temp*``, in table order."""
+    return [name for name in rows.columns if any(fnmatchcase(name, pattern) for pattern in patterns)]
+
+
 def strip_from_names(rows: DataFrame, fragment: str) -> DataFrame:
     """Remove ``fragment`` from every column name, refusing to give two columns the same name."""
     names = [name.replace(fragment, "") for name in rows.columns]

@@ -18,6 +18,12 @@ def number_rows(
     return numbered if hot is None else numbered.unionByName(number_in_ranges(hot.distinct(), keys, order))
 
 
+def with_serial_ids(rows: DataFrame, output: str, after: int, order: Sequence[str]) -> DataFrame:
+    """Add ids that count on from ``after`` in the given order. Unlike hashes, they cannot collide."""
+    numbered = number_in_ranges(rows, [], [F.asc(column) for column in order])
+    return numbered.withColumn(output, F.col("position") + after).drop("position", "group_size")
+
+
 def rank_by_count(rows: DataFrame, count: str, output: str) -> DataFrame:
     """Rank rows by the descending column ``count``; ties share a rank.
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightcast.functions.text import content_id, program_key
+from nightcast.functions.text import program_key
 from nightcast.operators.columns import long_form, union_all
 from nightcast.operators.dedup import first_per_key
 from nightcast.operators.joins import lookup
-from nightcast.operators.ranking import number_rows
-from nightcast.plans.history import VERSION
-from nightcast.schemas import CATEGORIES
+from nightcast.operators.ranking import number_rows, with_serial_ids
+from nightcast.plans.history import VERSION, highest_record_id, last_lines
+from nightcast.schemas import CATEGORIES, PROGRAM_NIGHT
 
 TEXT_KEY = ("category", "category_text")
 
@@ -52,12 +52,13 @@ def with_program_key(records: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def as_history_rows(records: DataFrame, codes: DataFrame, history: DataFrame) -> DataFrame:
-    """Loaded feed records that name their program and night, in the shape of the ``history``.
+    """The last feed record of each program, night and load, in the shape of the ``history``."""
+    standing, in_load_order = last_lines(records, "extract_date"), ["extract_date", *PROGRAM_NIGHT]
+    keyed = with_program_key(with_serial_ids(standing, "record_id", highest_record_id(history), in_load_order), codes)
+    return with_cohort_marks(keyed, history).select(*history.columns)
 
-    The feed does not say whether a program is fit for training, so a key keeps the mark of its last stored
-    night, and a new key has none.
-    """
-    identified = records.dropna(subset=["program_id", "occupancy_date"])
-    keyed = with_program_key(identified.withColumn("record_id", content_id(*records.columns)), codes)
+
+def with_cohort_marks(keyed: DataFrame, history: DataFrame) -> DataFrame:
+    """Add whether a key is fit for training, which the feed does not say: the mark of its last stored night, if any."""
     last_rows = first_per_key(history, ["pkey"], [F.desc(column) for column in ("occupancy_date", *VERSION)])
-    return lookup(keyed, last_rows.select("pkey", "model_cohort_adj"), ["pkey"]).select(*history.columns)
+    return lookup(keyed, last_rows.select("pkey", "model_cohort_adj"), ["pkey"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from nightcast.functions.occupancy import full_label
 from nightcast.functions.text import trim_white_space
 from nightcast.operators.dedup import first_per_key
-from nightcast.schemas import MEASURES, NIGHT_KEY
+from nightcast.schemas import FEED_POSITION, MEASURES, NIGHT_KEY, PROGRAM_NIGHT
 
 # A later load corrects an earlier one. Within a load, the higher record id stands.
 VERSION = ("extract_date", "record_id")
@@ -41,6 +41,17 @@ def high_water_mark(history: DataFrame) -> date | None:
     return history.agg(F.max("occupancy_date")).first()[0]
 
 
+def highest_record_id(history: DataFrame) -> int:
+    """The id after which new records can be numbered."""
+    return history.agg(F.max("record_id")).first()[0] or 0
+
+
+def last_lines(records: DataFrame, *within: str) -> DataFrame:
+    """Of the feed records that name their program and night, the one that stands last in the feed for each."""
+    order = [F.desc(column) for column in FEED_POSITION if column in records.columns]
+    return first_per_key(records.dropna(subset=list(PROGRAM_NIGHT)), [*PROGRAM_NIGHT, *within], order)
+
+
 def is_after(mark: date | Column | None) -> Column:
     """Whether a record is dated strictly after the mark. Without a mark, every dated record is."""
     night, mark = F.col("occupancy_date"), F.lit(mark).cast("date")

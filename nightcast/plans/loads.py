@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from nightcast.functions.dates import local_time_text, utc_date
 from nightcast.functions.parsing import parse_epoch_millis
+from nightcast.operators.columns import union_all
 from nightcast.operators.ranking import max_before
 from nightcast.plans.history import is_after
 from nightcast.sources.feed import Feed
 
+_SHOWN = ("job_id", "job_status", "created_ts")
+
 
 def feed_freshness(feed: Feed, watermark: date | None) -> DataFrame:
     """Per resource, whether it is ``empty`` or holds ``new_data`` or ``no_new_data`` past the watermark."""
@@ -70,12 +73,30 @@ def upload_entries(receipts: DataFrame) -> DataFrame:
 
 def latest_uploads(receipts: DataFrame) -> DataFrame:
     """The most recent receipt of each city and kind of upload, and when the last successful one was made."""
-    receipt = F.struct("job_id", "job_status", "created_ts")
-    latest = _with_instants(receipts).groupBy("city_key", "upload_job").agg(
-        F.max_by(receipt, F.struct("created_ts", "job_id")).alias("latest"),
+    shown = (f"latest.{name}" for name in _SHOWN)
+    return _latest(receipts, "job_id").select("city_key", "upload_job", *shown, "last_done_ts")
+
+
+def upload_panel(earlier: DataFrame, own: DataFrame) -> DataFrame:
+    """``latest_uploads`` over ``earlier`` receipts and the jobs' ``own``, which win ties and tell what they loaded."""
+    pooled = union_all([earlier.withColumn("is_new", F.lit(False)), own.withColumn("is_new", F.lit(True))])
+    return _latest(pooled, "is_new", "job_id").select(
+        "city_key",
+        "upload_job",
+        "n_receipts",
+        *(f"latest.{name}" for name in _SHOWN),
+        "last_done_ts",
+        *(f"latest.{name}" for name in ("is_new", "n_rows", "min_date", "max_date")),
+    )
+
+
+def _latest(receipts: DataFrame, *tie_breakers: str) -> DataFrame:
+    timed = _with_instants(receipts)
+    return timed.groupBy("city_key", "upload_job").agg(
+        F.count("*").alias("n_receipts"),
+        F.max_by(F.struct(*timed.columns), F.struct("created_ts", *tie_breakers)).alias("latest"),
         F.max(F.when(F.col("job_status") == "DONE", F.col("created_ts"))).alias("last_done_ts"),
     )
-    return latest.select("city_key", "upload_job", "latest.*", "last_done_ts")
 
 
 def _with_instants(receipts: DataFrame) -> DataFrame:

@@ -145,3 +145,10 @@ SELECT occupancy_date, location_id, program_id, shelter_id, sector, overnight_se
     kind AS capacity_type, pred_capacity_actual, adjusted AS pred_occupied, available AS pred_available,
     adjusted_label AS pred_fully_occupied, {percent_text("rate")} AS pred_occupancy_rate, fmt
 FROM report"""
+
+REPORT_SELECTION_EXPORT = f"""
+WITH {_REPORT}
+SELECT request_id, occupancy_date, location_id, program_id, shelter_id, sector, overnight_service_type,
+    kind AS capacity_type, pred_capacity_actual, adjusted AS pred_occupied, available AS pred_available,
+    adjusted_label AS pred_fully_occupied, {percent_text("rate")} AS pred_occupancy_rate, fmt
+FROM report_requests JOIN report ON {_PASSES_REQUEST}"""

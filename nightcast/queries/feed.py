@@ -10,8 +10,8 @@ from nightcast.operators.columns import union_all
 from nightcast.plans.codes import with_program_key
 from nightcast.plans.history import high_water_mark
 from nightcast.plans.loads import feed_freshness
-from nightcast.queries.snapshot import RUN_TS, TODAY
-from nightcast.schemas import CATEGORIES, KEY_IDS, MEASURES, NIGHT_KEY, PUBLISHED_IDS
+from nightcast.queries.snapshot import ACCURACY_SINCE, RUN_TS, TODAY
+from nightcast.schemas import CATEGORIES, FEED_POSITION, KEY_IDS, MEASURES, NIGHT_KEY, PUBLISHED_IDS
 from nightcast.sources.csv_feed import csv_records, header_profile
 from nightcast.sources.feed import Feed
 from nightcast.sources.geojson_feed import geojson_records
@@ -61,7 +61,7 @@ def shelter_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that today's incremental load appends to the raw table."""
     warehouse, history = Warehouse.scratch(spark), _history(spark, data_dir)
     shelter.ingest_shelter(Feed.from_tables(spark, data_dir), history, warehouse, TODAY.year, RUN_TS)
-    return shelter.raw_table(warehouse, TODAY.year).read()
+    return shelter.raw_table(warehouse, TODAY.year).read().drop(*FEED_POSITION)
 
 
 def shelter_initial_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,8 @@ def shelter_initial_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     shelter.backfill(Feed.from_tables(spark, data_dir), warehouse, BACKFILL_CUTOFFS, RUN_TS)
     tables = [shelter.raw_table(warehouse, year) for year in BACKFILL_CUTOFFS]
-    return union_all(table.read().select(F.lit(table.name).alias("target_table"), "*") for table in tables)
+    combined = union_all(table.read().select(F.lit(table.name).alias("target_table"), "*") for table in tables)
+    return combined.drop(*FEED_POSITION)
 
 
 def nights_reload_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +91,13 @@ def shelter_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.merge_corrections(records, history, Warehouse.scratch(spark), RUN_TS).read()
 
 
+def corrections_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly means and forecast errors that the feed's corrections and late rows affect, old and new."""
+    feed, predictions = _csv_feed(spark, data_dir), read_table(spark, data_dir, "model_predictions")
+    history, warehouse = _history(spark, data_dir), Warehouse.scratch(spark)
+    return corrections.restate(feed, history, predictions, warehouse, RUN_TS, ACCURACY_SINCE)
+
+
 def category_codes_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id of every category text: the history's own, or the next free one for a text new in the feed."""
     history, records = _history(spark, data_dir), feed_csv_read(spark, data_dir)
@@ -105,7 +113,7 @@ def program_key_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loaded_nights_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Today's newly loaded nights with the ids and program keys under which they continue the history."""
+    """The last line of each newly loaded night, with the ids and the key under which it continues the history."""
     warehouse, history = Warehouse.scratch(spark), _history(spark, data_dir)
     shelter.ingest_shelter(Feed.from_tables(spark, data_dir), history, warehouse, TODAY.year, RUN_TS)
     keyed = marts.build_keyed_nights(history, warehouse, TODAY.year).read()

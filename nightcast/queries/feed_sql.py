@@ -1,11 +1,13 @@
 """The feed queries, stated in DuckDB's SQL."""
 
 from nightcast.queries.shared_sql import (
+    ACTUALS,
     CSV_RECORDS,
     FEED_FIELDS,
     FEED_RECORDS,
     GEOJSON_RECORDS,
     NINE_IDS,
+    PREDICTIONS,
     RUN_TS,
     csv_fields,
 )
@@ -181,10 +183,56 @@ WITH {CSV_RECORDS}, records AS (FROM csv_records), {_CODES}
 SELECT line_id, occupancy_date, {NINE_IDS}, pkey FROM keyed"""
 
 LOADED_NIGHTS_KEYED = f"""
-WITH records AS MATERIALIZED (SELECT row_number() OVER () AS line_id, * FROM ({SHELTER_DAILY_INGEST})), {_CODES},
+WITH {FEED_RECORDS}, {_PICKS},
+last_lines AS (
+    SELECT {FEED_FIELDS}, {RUN_TS} AS extract_date
+    FROM (FROM csv_records UNION ALL BY NAME FROM geojson_records) JOIN picks USING (resource_id)
+    WHERE data_year = 2023 AND {_IS_NEW}
+    QUALIFY row_number() OVER (
+        PARTITION BY program_id, occupancy_date ORDER BY line_id DESC, page_id DESC, feature_no DESC
+    ) = 1
+),
+records AS MATERIALIZED (SELECT row_number() OVER () AS line_id, * FROM last_lines), {_CODES},
 marks AS (
     SELECT pkey, last(model_cohort_adj ORDER BY occupancy_date, extract_date, record_id) AS model_cohort_adj
     FROM shelter_nights GROUP BY pkey
 )
 SELECT pkey, occupancy_date, {NINE_IDS}, capacity_actual, occupied, occupancy_rate, model_cohort_adj, extract_date
 FROM keyed LEFT JOIN marks USING (pkey) WHERE program_id IS NOT NULL"""
+
+
+def _weekly_figures(rows: str) -> str:
+    return f"""(
+    SELECT *, avg(capacity_actual) OVER week AS capacity_l7d, avg(occupied) OVER week AS occupied_l7d,
+        avg(occupancy_rate) OVER week AS rate_l7d
+    FROM {rows} WINDOW week AS (PARTITION BY pkey ORDER BY occupancy_date RANGE INTERVAL 6 DAY PRECEDING))"""
+
+
+CORRECTIONS_RESTATEMENT = f"""
+WITH {_CURRENT_CSV}, {ACTUALS}, {PREDICTIONS},
+stored_keys AS (
+    SELECT program_id, occupancy_date, last(pkey ORDER BY extract_date, record_id) AS stored_key
+    FROM shelter_nights GROUP BY ALL
+),
+source_lines AS (SELECT program_id, occupancy_date, max(line_id) AS line_id FROM republished GROUP BY ALL),
+changed AS (
+    SELECT coalesce(stored_key, line_key) AS pkey, occupancy_date, capacity_actual, occupied, occupancy_rate,
+        last_action AS cause
+    FROM ({SHELTER_CORRECTIONS_UPSERT}) JOIN source_lines USING (program_id, occupancy_date)
+    JOIN (SELECT line_id, pkey AS line_key FROM ({PROGRAM_KEY_BUILD})) USING (line_id)
+    LEFT JOIN stored_keys USING (program_id, occupancy_date)
+    WHERE last_action <> 'unchanged'
+    QUALIFY row_number() OVER (PARTITION BY pkey, occupancy_date ORDER BY line_id DESC) = 1
+),
+corrected AS (FROM changed UNION ALL BY NAME FROM actuals ANTI JOIN changed USING (pkey, occupancy_date)),
+forecasts AS (
+    SELECT pkey, occupancy_date, adjusted FROM predictions WHERE pred_rank = 1 AND occupancy_date >= DATE '2023-11-01'
+)
+SELECT pkey, occupancy_date, coalesce(cause, 'same_week') AS cause, o.occupied AS old_occupied, n.occupied,
+    o.capacity_l7d AS old_avg_capacity_actual_l7d, n.capacity_l7d AS avg_capacity_actual_l7d,
+    o.occupied_l7d AS old_avg_occupied_l7d, n.occupied_l7d AS avg_occupied_l7d,
+    o.rate_l7d AS old_avg_occupancy_rate_l7d, n.rate_l7d AS avg_occupancy_rate_l7d,
+    adjusted - o.occupied AS old_forecast_error, adjusted - n.occupied AS forecast_error
+FROM {_weekly_figures("corrected")} n LEFT JOIN {_weekly_figures("actuals")} o USING (pkey, occupancy_date)
+LEFT JOIN forecasts USING (pkey, occupancy_date)
+WHERE EXISTS (FROM changed c WHERE c.pkey = n.pkey AND n.occupancy_date - c.occupancy_date BETWEEN 0 AND 6)"""

@@ -1,14 +1,20 @@
 """Making forecasts, and watching over the stored ones."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from nightcast.functions.aggregates import count_values
+from nightcast.functions.dates import utc_date
 from nightcast.jobs.daily import run_daily
 from nightcast.jobs.forecast import ForecastInputs, predictions_table, run_forecast
 from nightcast.jobs.shelter import SHELTER_JOB
 from nightcast.plans import predictions, report
 from nightcast.queries.snapshot import RUN_TS, TODAY
-from nightcast.schemas import NIGHT_KEY
+from nightcast.schemas import NIGHT_KEY, TEMPERATURES
 from nightcast.sources.tables import read_table
+from nightcast.storage.maintenance import maintain, period_sizes
+from nightcast.storage.scratch import materialized
+from nightcast.storage.upload import upload
 from nightcast.storage.warehouse import Warehouse
 
 
@@ -36,6 +42,27 @@ def nightly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stacked_ensemble_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored forecast of the two searched ensembles, with the weather that they saw and each member's say."""
+    warehouse = Warehouse.scratch(spark)
+    run_forecast(ForecastInputs.from_tables(spark, data_dir), warehouse, TODAY, RUN_TS)
+    return predictions_table(warehouse).read().select(
+        *NIGHT_KEY,
+        "program_id",
+        "pred_capacity_actual",
+        "avg_occupied_l7d",
+        *TEMPERATURES,
+        "base_probs",
+        "prob_yes",
+        "pred_fully_occupied",
+        "base_scores",
+        "occupied_score",
+        "pred_occupied_adj",
+        "pred_available",
+        "flag",
+    )
+
+
 def daily_run_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of a daily run that stops after its first job and is then started again."""
     warehouse = Warehouse.scratch(spark)
@@ -77,5 +104,24 @@ def forecast_night_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.night_coverage(_stored(spark, data_dir), TODAY)
 
 
+def predictions_table_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each night of a predictions table that was uploaded day by day, before and after its maintenance."""
+    warehouse, uploads, key = Warehouse.scratch(spark), _stored(spark, data_dir), ["prediction_id"]
+    table, day = warehouse.table("predictions", uploads.schema), utc_date(F.col("pred_ts"))
+    for (upload_day,) in sorted(uploads.select(day).distinct().collect()):
+        upload(uploads.where(day == upload_day), warehouse, table.name)
+    before = materialized(period_sizes(table, key))
+    maintain(table, key)
+
+    nights = table.read().groupBy("occupancy_date", table.period()).agg(
+        F.count_distinct("pred_ts").alias("n_runs"),
+        count_values(F.col("pkey")).alias("n_keys"),
+        F.sum("occupied_score").alias("occupied_score_sum"),
+    )
+    earlier = before.selectExpr("period", "n_rows AS n_rows_before", "n_files AS n_files_before")
+    counts = ("n_rows_before", "n_rows", "n_runs", "n_keys", "occupied_score_sum", "n_files_before", "n_files")
+    return nights.join(earlier, "period").join(period_sizes(table, key), "period").select("occupancy_date", *counts)
+
+
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_predictions")

@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightcast.concurrency import in_parallel
+from nightcast.jobs.receipts import receipts_table
+from nightcast.jobs.shelter import ingest_shelter
+from nightcast.jobs.weather import ingest_weather
 from nightcast.operators.columns import union_all
 from nightcast.plans import loads
-from nightcast.sources.tables import read_table
+from nightcast.queries.snapshot import RUN_TS, TODAY
+from nightcast.sources.feed import Feed
+from nightcast.sources.tables import read_table, read_tables
 from nightcast.storage.upload import Create, Write, upload
 from nightcast.storage.warehouse import Warehouse
 
@@ -30,6 +35,16 @@ def latest_upload_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.latest_uploads(read_table(spark, data_dir, "upload_jobs"))
 
 
+def daily_load_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metadata panel after today's shelter and weather loads have run, and have then been run again."""
+    warehouse, feed = Warehouse.scratch(spark), Feed.from_tables(spark, data_dir)
+    history, responses, earlier = read_tables(spark, data_dir, "shelter_nights", "weather_responses", "upload_jobs")
+    for _ in range(2):
+        ingest_shelter(feed, history, warehouse, TODAY.year, RUN_TS)
+        ingest_weather(responses, warehouse, RUN_TS)
+    return loads.upload_panel(earlier, receipts_table(warehouse).read())
+
+
 def table_write_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each disposition does when this month's weather fetches are uploaded.
 

@@ -12,8 +12,9 @@ from nightcast.jobs import training
 from nightcast.ml import validation
 from nightcast.ml.effects import with_fitted_counts
 from nightcast.ml.leaderboard import family_leaders, leaderboard
-from nightcast.ml.learners import BOOSTED, CANDIDATES, FOREST, LINEAR
-from nightcast.ml.search import ALL_MODELS, BEST_OF_FAMILY, SearchPlan, search_models
+from nightcast.ml.learners import BOOSTED, FOREST, LINEAR
+from nightcast.ml.model import OccupancyModel
+from nightcast.ml.search import ALL_MODELS, BEST_OF_FAMILY, search_models
 from nightcast.ml.targets import Target
 from nightcast.operators.columns import union_all
 from nightcast.plans.history import actuals
@@ -25,15 +26,13 @@ from nightcast.sources.tables import read_table, read_tables
 from nightcast.storage.scratch import materialized
 from nightcast.storage.warehouse import Warehouse
 
-ONE_PER_FAMILY = SearchPlan(CANDIDATES[:3])
-TWO_PER_FAMILY = SearchPlan(CANDIDATES[:6])
 BACKTEST_ORIGINS = (date(2023, 6, 30), date(2023, 7, 31), date(2023, 8, 31))
 
 
 def train_full_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test rows as scored by the saved winner of a search for the full-night model."""
     sets = _cohort_sets(spark, data_dir)
-    model = training.train(sets, Target.FULL, Warehouse.scratch(spark), ONE_PER_FAMILY)
+    model = _searched(sets, Target.FULL)
     return model.score(sets.test, "prob_yes").select(
         "record_id",
         *NIGHT_KEY,
@@ -47,7 +46,7 @@ def train_full_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_occupied_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test rows as scored by the saved winner of a search for the count model."""
     sets = _cohort_sets(spark, data_dir)
-    model = training.train(sets, Target.OCCUPIED, Warehouse.scratch(spark), ONE_PER_FAMILY)
+    model = _searched(sets, Target.OCCUPIED)
     count = round_half_even(F.col("occupied_score")).alias("pred_occupied")
     return model.score(sets.test, "occupied_score").select("record_id", *NIGHT_KEY, "occupied", "occupied_score", count)
 
@@ -84,16 +83,16 @@ def regressor_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stacked_classifier_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test rows as scored by a saved ensemble of all candidate classifiers, and by each member."""
-    sets, plan = _cohort_sets(spark, data_dir), replace(ONE_PER_FAMILY, ensembles=[ALL_MODELS])
-    model = training.train(sets, Target.FULL, Warehouse.scratch(spark), plan, keep=ALL_MODELS)
+    sets = _cohort_sets(spark, data_dir)
+    model = _searched(sets, Target.FULL, ALL_MODELS)
     members = F.array(*model.member_columns).alias("base_probs")
     return model.score(sets.test, "prob_yes").select("record_id", _actual_label(), members, "prob_yes")
 
 
 def stacked_regressor_best_of_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test rows as scored by a saved ensemble of each family's best regressor, and by each member."""
-    sets, plan = _cohort_sets(spark, data_dir), replace(TWO_PER_FAMILY, ensembles=[BEST_OF_FAMILY])
-    model = training.train(sets, Target.OCCUPIED, Warehouse.scratch(spark), plan, keep=BEST_OF_FAMILY)
+    sets = _cohort_sets(spark, data_dir)
+    model = _searched(sets, Target.OCCUPIED, BEST_OF_FAMILY)
     member = {one.family: F.col(one.score_column) for one in model.members}
     return model.score(sets.test, "pred_stacked").select(
         "record_id",
@@ -108,8 +107,8 @@ def stacked_regressor_best_of_family(spark: SparkSession, data_dir: str) -> Data
 def time_budgeted_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full leaderboard of each target: ten candidates, each under a time limit, and two ensembles."""
     sets = _cohort_sets(spark, data_dir)
-    boards = in_parallel(spark, lambda target: leaderboard(search_models(sets.train, target), sets.test), Target)
-    return union_all(boards)
+    searches = search_models(sets.train, list(Target))
+    return union_all(in_parallel(spark, lambda search: leaderboard(search, sets.test), searches))
 
 
 def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,9 +152,17 @@ def _cohort_sets(spark: SparkSession, data_dir: str) -> training.ModelingSets:
     return training.ModelingSets.build(*_inputs(spark, data_dir))
 
 
+def _searched(sets: training.ModelingSets, target: Target, keep: str | None = None) -> OccupancyModel:
+    """An entry of the full search, or its winner, as saved and reloaded."""
+    warehouse = Warehouse.scratch(sets.train.sparkSession)
+    training.train(sets, {target: keep}, warehouse)
+    return OccupancyModel.load(warehouse.models, target)
+
+
 def _family_leaders(spark: SparkSession, data_dir: str, target: Target) -> DataFrame:
     sets = _cohort_sets(spark, data_dir)
-    return family_leaders(leaderboard(search_models(sets.train, target, TWO_PER_FAMILY), sets.test))
+    (search,) = search_models(sets.train, [target])
+    return family_leaders(leaderboard(search, sets.test))
 
 
 def _actual_label() -> Column:

@@ -19,6 +19,7 @@ PUBLISHED_IDS = ("organization_id", "shelter_id", "location_id", "program_id")
 KEY_IDS = (*PUBLISHED_IDS, *(f"{category}_id" for category in CATEGORIES))
 
 NIGHT_KEY = ("pkey", "occupancy_date")
+PROGRAM_NIGHT = ("program_id", "occupancy_date")
 ADDRESS_PARTS = ("location_address", "location_city", "location_province", "location_postal_code")
 TEMPERATURES = ("temp_min", "temp_max", "temp_avg")
 
@@ -41,6 +42,9 @@ FEED_FIELDS = {
     **dict.fromkeys(MEASURES, DOUBLE),
 }
 
+# Where a record stands in its resource: its line, or its page and its place there.
+FEED_POSITION = {"line_id": BIGINT, "feature_no": INT}
+
 PROGRAM_FIELDS = {
     "pkey": STRING,
     **{name: kind for name, kind in FEED_FIELDS.items() if name not in ("occupancy_date", *MEASURES)},

@@ -34,14 +34,14 @@ class Feed:
         return cls(csv_resources.unionByName(geojson_resources, allowMissingColumns=True), lines, pages)
 
     def records(self) -> DataFrame:
-        """``resource_id`` and the typed feed fields of every readable line and feature."""
-        records = csv_records(self.resources, self.lines).drop("line_id")
+        """``resource_id``, the position and the typed feed fields of every readable line and feature."""
+        records = csv_records(self.resources, self.lines).withColumn("feature_no", F.lit(1))
         if self.pages is None:
             return records
-        return records.unionByName(geojson_records(self.pages).drop("page_id", "feature_no"))
+        return records.unionByName(geojson_records(self.pages).withColumnRenamed("page_id", "line_id"))
 
     def records_of(self, resource_id: int | None) -> DataFrame:
-        """The typed feed fields of one resource's records; none for ``None``."""
+        """The position and the typed feed fields of one resource's records; none for ``None``."""
         return self.records().where(F.col("resource_id") == resource_id).drop("resource_id")
 
     def current_csv(self, current_year: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """All-or-nothing writes on plain storage.
 
 Each write goes to a new numbered folder, ``00000007_append_<load>``, and counts only once a marker file
-stands in it. A job that stops halfway leaves a folder that nobody reads. Nothing is renamed or deleted, so
+stands in it. A job that stops halfway leaves a folder that nobody reads. Nothing is renamed or replaced, so
 this is as safe on an object store as on a file system. One job at a time may write to a table or model.
 """
 
@@ -9,7 +9,6 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from nightcast.storage.files import Folder
 
@@ -17,19 +16,21 @@ _MARKER = "_COMMITTED"
 _ATTEMPTS = "[0-9]" * 8 + "_*_*"
 
 
-@dataclass(frozen=True)
-class Commit:
-    """A finished write: where it lies, how it relates to earlier ones and which load it belongs to."""
+def commits(home: Folder, load: str | None = None) -> Iterator[Folder]:
+    """The finished writes under ``home``, or those of one load, newest first. Reaching the first takes one listing."""
+    for name in reversed(home.find(_ATTEMPTS)):
+        if load in (None, load_of(name)) and home.child(name).contains(_MARKER):
+            yield home.child(name)
 
-    folder: Folder
-    action: str
-    load: str
 
+def load_of(commit_name: str) -> str:
+    """The load that the write in the folder of this name belongs to."""
+    return commit_name.split("_", 2)[2]
 
-def list_commits(home: Folder) -> list[Commit]:
-    """The finished writes under ``home``, oldest first."""
-    names = [marker.split("/")[0] for marker in home.find(f"{_ATTEMPTS}/{_MARKER}")]
-    return [Commit(home.child(name), *name.split("_", 2)[1:]) for name in names]
+
+def next_number(home: Folder) -> int:
+    """The number that the next write under ``home`` will get."""
+    return max((int(name.split("_")[0]) for name in home.find(_ATTEMPTS)), default=0) + 1
 
 
 @contextmanager
@@ -37,7 +38,6 @@ def new_commit(home: Folder, action: str, load: str = "") -> Iterator[Folder]:
     """Yield the folder for the next write, and mark it finished if the block ends without an error."""
     if not re.fullmatch(r"[\w.-]*", load, re.ASCII):
         raise ValueError(f"a load name holds only letters, digits, dots, dashes and underscores: {load!r}")
-    number = max((int(name.split("_")[0]) for name in home.find(_ATTEMPTS)), default=0) + 1
-    folder = home.child(f"{number:08d}_{action}_{load or uuid.uuid4().hex}")
+    folder = home.child(f"{next_number(home):08d}_{action}_{load or uuid.uuid4().hex}")
     yield folder
     folder.write_text(_MARKER, "")

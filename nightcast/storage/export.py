@@ -15,9 +15,9 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV parts, each with a header. Nulls are written ``NA``."""
-    rows.write.options(**_DIALECT).csv(path)
+def write_csv(rows: DataFrame, path: str, *apart: str) -> None:
+    """Write a new folder of CSV parts with headers, in subfolders by the columns ``apart``. Nulls are ``NA``."""
+    rows.write.options(**_DIALECT).partitionBy(*apart).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has made. No other can be removed.
+_own_paths: set[str] = set()
+
 
 def literal_path(path: str) -> str:
     """Escape ``path`` for readers that would take its brackets and stars for a pattern."""
@@ -18,6 +21,11 @@ class Folder:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rsplit("/", 1)[-1]
+
     def child(self, name: str) -> "Folder":
         """The folder ``name`` inside this one."""
         return Folder(self.spark, f"{self.path}/{name}")
@@ -28,14 +36,38 @@ class Folder:
         file_system, path = self._resolve(folder.path)
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
+        folder.claim()
         return folder
 
+    def claim(self) -> None:
+        """Note that this run has just made the folder, and so may remove it again."""
+        _own_paths.add(self.path)
+
+    def claimed_within(self) -> list["Folder"]:
+        """The folders below this one that this run has made and not removed."""
+        return [Folder(self.spark, path) for path in sorted(_own_paths.copy()) if path.startswith(f"{self.path}/")]
+
+    def remove(self) -> None:
+        """Remove a folder that this run has made."""
+        if self.path not in _own_paths:
+            raise PermissionError(f"{self.path} was not made by this run")
+        file_system, path = self._resolve(self.path)
+        file_system.delete(path, True)
+        _own_paths.discard(self.path)
+
+    def contains(self, name: str) -> bool:
+        """Whether a file or folder of this name exists here."""
+        file_system, path = self._resolve(f"{self.path}/{name}")
+        return file_system.exists(path)
+
     def find(self, pattern: str) -> list[str]:
         """The sorted paths that match a glob pattern, relative to this folder."""
         file_system, path = self._resolve(f"{literal_path(self.path)}/{pattern}")
         depth = pattern.count("/") + 1
-        found = (status.getPath().toString() for status in file_system.globStatus(path) or [])
-        return sorted("/".join(name.split("/")[-depth:]) for name in found)
+        found = self.spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(path))
+        # Joined in the JVM, the paths take one call to fetch instead of several each.
+        names = self.spark._jvm.scala.Predef.genericWrapArray(found).mkString("\n") if found else ""
+        return sorted("/".join(name.split("/")[-depth:]) for name in names.splitlines())
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small text file, failing if it exists."""

@@ -29,9 +29,17 @@ def scratch_folder(spark: SparkSession) -> Folder:
 
 def materialized(rows: DataFrame) -> DataFrame:
     """``rows``, computed now and written to the shared folder, which cuts their lineage."""
-    path = scratch_folder(rows.sparkSession).child("rows").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialized``, but the files are removed when the block ends."""
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        yield _written(rows, folder)
+    finally:
+        folder.remove()
 
 
 @contextmanager
@@ -42,3 +50,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, folder: Folder) -> DataFrame:
+    path = folder.child("rows").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))

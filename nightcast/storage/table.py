@@ -1,9 +1,10 @@
 """A Parquet table that jobs append to and replace without losing or doubling rows."""
 
-from collections import defaultdict
+import json
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import date
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,13 @@ from pyspark.sql.types import StructType
 
 from nightcast.operators.columns import summary_frame
 from nightcast.operators.dedup import require_unique
-from nightcast.storage.commits import list_commits, new_commit
+from nightcast.storage.commits import commits, load_of, new_commit, next_number
 from nightcast.storage.files import Folder, literal_path
 from nightcast.storage.scratch import cached
 
 _APPEND, _REPLACE, _PATCH = "append", "replace", "patch"
+_MANIFEST = "_manifest.json"
+_IDS_PER_WRITE = 2**40
 
 # The period of rows without a date, and the only period of a table that is not split.
 _UNDATED, _WHOLE = "undated", "all"
@@ -38,49 +41,92 @@ BY_NIGHT = Period("night")
 BY_MONTH = Period("month")
 
 
+@dataclass(frozen=True)
+class Manifest:
+    """The whole state of a table after a commit: columns, layout, and the commits that hold each period's rows."""
+
+    schema: StructType | None
+    stored_by: Period | None
+    holders: dict[str, list[str]] = field(default_factory=dict)
+
+    @classmethod
+    def read(cls, commit: Folder) -> "Manifest":
+        """The manifest of a finished commit."""
+        stored = json.loads(commit.read_text(_MANIFEST))
+        layout = stored["stored_by"] and Period(**stored["stored_by"])
+        return cls(StructType.fromJson(stored["schema"]), layout, stored["holders"])
+
+    def write(self, commit: Folder) -> None:
+        """Store this in a commit that is about to be finished."""
+        commit.write_text(_MANIFEST, json.dumps(asdict(self) | {"schema": self.schema.jsonValue()}))
+
+    def parts(self, periods: Collection[str] | None = None, load: str | None = None) -> dict[str, str]:
+        """The data folders, relative to the table, of some periods or of one load; each with its period."""
+        unit = self.stored_by.unit if self.stored_by else "period"
+        return {
+            f"{commit}/{unit}={period}": period
+            for period, holders in self.holders.items()
+            for commit in holders
+            if (periods is None or period in periods) and load in (None, load_of(commit))
+        }
+
+
 class Table:
-    """A folder of commits, read as one table. Only writers need to know what it is ``stored_by``.
+    """A folder of commits, read as one table through the manifest of the last.
 
     A write may name its ``load``, such as a run or a micro-batch. A load that the table already holds is
-    skipped, which makes reruns and replays harmless; the write methods return whether they wrote. Without a
-    ``schema``, that of the written rows applies.
+    skipped, which makes reruns and replays harmless; the write methods return whether they wrote. Columns and
+    layout are stored with the table and bind every writer. ``schema`` and ``stored_by`` declare them beforehand.
     """
 
     def __init__(self, home: Folder, schema: StructType | None = None, stored_by: Period | None = None) -> None:
         self.home = home
-        self.schema = schema
-        self.stored_by = stored_by
+        self._declared = Manifest(schema, stored_by)
 
     @property
     def name(self) -> str:
         """The name of the table's folder."""
-        return self.home.path.rsplit("/", 1)[-1]
+        return self.home.name
+
+    @property
+    def schema(self) -> StructType | None:
+        """The stored columns, or before the first write the declared ones."""
+        return self._manifest().schema
 
     def exists(self) -> bool:
         """Whether any write has finished, even one without rows."""
-        return bool(list_commits(self.home))
+        return any(commits(self.home))
 
     def has_load(self, load: str) -> bool:
         """Whether the write of ``load`` has finished."""
-        return any(commit.load == load for commit in list_commits(self.home))
+        return any(commits(self.home, load))
 
     def read(self, periods: Collection[str] | None = None, load: str | None = None) -> DataFrame:
         """The current rows, or those of some periods or of one load. Other files are not opened."""
-        current = self._current_paths(load)
-        return self._scan([path for name in current if periods is None or name in periods for path in current[name]])
+        manifest = self._manifest()
+        return self._scan(manifest.parts(periods, load), manifest.schema)
 
     def periods(self, load: str | None = None) -> list[str]:
         """The periods that have rows, or rows of one load, in order."""
-        return sorted(self._current_paths(load))
+        return sorted(set(self._manifest().parts(load=load).values()))
+
+    def period(self) -> Column:
+        """The period that a row of this table belongs to."""
+        stored_by = self._manifest().stored_by
+        return (stored_by.name() if stored_by else F.lit(_WHOLE)).alias("period")
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods that ``rows`` fall into. The calendar bounds their number."""
-        return [period for (period,) in rows.select(self.stored_by.name()).distinct().collect()]
+        return [period for (period,) in rows.select(self.period()).distinct().collect()]
 
-    def latest_date(self) -> date | None:
-        """The latest date in a table that is stored by period, read from its last period alone."""
-        dated = [period for period in self.periods() if period != _UNDATED]
-        return self.read(dated[-1:]).agg(F.max(self.stored_by.column)).first()[0] if dated else None
+    def latest_date(self, until: date = date.max) -> date | None:
+        """The latest date in the last period that starts by ``until``, read from that period alone."""
+        dated = [period for period in self.periods() if period <= until.isoformat()]
+        return self.read(dated[-1:]).agg(F.max(self._manifest().stored_by.column)).first()[0] if dated else None
+
+    def id_floor(self) -> int:
+        """A number from which the rows of the next write can count their ids: each write has a range of its own."""
+        return next_number(self.home) * _IDS_PER_WRITE
 
     def append(self, rows: DataFrame, load: str = "") -> bool:
         """Add ``rows``, creating the table if needed."""
@@ -90,70 +136,79 @@ class Table:
         """Make ``rows`` the whole content. If they repeat a ``unique`` key, the old content stays."""
         return self._write(rows, _REPLACE, load, unique)
 
-    def replace_periods(self, rows: DataFrame, load: str = "") -> bool:
-        """Replace every period that occurs in ``rows`` and leave the others untouched."""
-        if self.stored_by is None:
-            raise ValueError(f"{self.home.path} is not stored by period")
-        return self._write(rows, _PATCH, load)
+    def replace_periods(self, rows: DataFrame, load: str = "", file_number: Column | None = None) -> bool:
+        """Replace every period that occurs in ``rows``. Its rows with the same ``file_number`` share a file."""
+        return self._write(rows, _PATCH, load, file_number=file_number)
 
     def merge(self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: str = "") -> bool:
         """Rewrite the periods that ``updates`` touch as ``combine(stored rows, updates)``."""
         with cached(updates):
             return self.replace_periods(combine(self.read(self.periods_of(updates)), updates), load)
 
-    def superseded_paths(self) -> list[str]:
-        """Folders whose rows later writes have replaced. A retention policy may expire them."""
-        current = {path for paths in self._current_paths().values() for path in paths}
-        written = (path for commit in list_commits(self.home) for path in _paths(commit.folder).values())
-        return [path for path in written if path not in current]
+    def expire(self, versions: int = 1) -> None:
+        """Remove the data that this run has written and that none of the last ``versions`` commits still uses.
+
+        What other runs wrote is never removed. ``superseded_paths`` lists it for the storage's retention policy.
+        """
+        kept = islice(commits(self.home), versions)
+        in_use = {self.home.child(part).path for commit in kept for part in Manifest.read(commit).parts()}
+        for folder in self.home.claimed_within():
+            if folder.path not in in_use:
+                folder.remove()
 
-    def _write(self, rows: DataFrame, action: str, load: str, unique: Sequence[str] = ()) -> bool:
-        self.schema = self.schema or rows.schema
+    def superseded_paths(self) -> list[str]:
+        """Folders whose rows later writes have replaced."""
+        finished, current = {commit.name for commit in commits(self.home)}, self._manifest().parts()
+        written = (part for part in self.home.find("*/*=*") if part.split("/")[0] in finished)
+        return [self.home.child(part).path for part in written if part not in current]
+
+    def _manifest(self) -> Manifest:
+        last = next(commits(self.home), None)
+        manifest = Manifest.read(last) if last else self._declared
+        if self._declared.stored_by not in (None, manifest.stored_by):
+            raise ValueError(f"{self.home.path} is not stored by {self._declared.stored_by.unit}")
+        return manifest
+
+    def _write(
+        self, rows: DataFrame, action: str, load: str, unique: Sequence[str] = (), file_number: Column | None = None
+    ) -> bool:
         if load and self.has_load(load):
             return False
-        expected = {field.name: field.dataType.simpleString() for field in self.schema}
-        if dict(rows.dtypes) != expected:
-            differing = sorted(set(rows.dtypes) ^ set(expected.items()))
-            raise ValueError(f"the rows and {self.home.path} differ in the columns {differing}")
-        with new_commit(self.home, action, load) as folder:
-            if self.stored_by is None:
-                rows.write.parquet(folder.child(f"period={_WHOLE}").path)
-            else:
-                # Rebalancing gives a small period one file and spreads a large one over many tasks.
-                unit = self.stored_by.unit
-                grouped = rows.withColumn(unit, self.stored_by.name()).hint("rebalance", unit)
-                grouped.write.partitionBy(unit).parquet(folder.path)
+        before = self._manifest()
+        schema = ((self._declared if action == _REPLACE else before).schema or rows.schema).toNullable()
+        differing = set(rows.dtypes) ^ {(column.name, column.dataType.simpleString()) for column in schema}
+        if differing:
+            raise ValueError(f"the rows and {self.home.path} differ in the columns {sorted(differing)}")
+        with new_commit(self.home, action, load) as commit:
+            holders = {} if action == _REPLACE else dict(before.holders)
+            for period in _write_periods(rows, commit, before.stored_by, file_number):
+                holders[period] = [*(holders.get(period, []) if action == _APPEND else []), commit.name]
+            after = Manifest(schema, before.stored_by, holders)
             if unique:
-                require_unique(self._scan(list(_paths(folder).values())), unique)
+                require_unique(self._scan(after.parts(), schema), unique)
+            after.write(commit)
         return True
 
-    def _current_paths(self, load: str | None = None) -> dict[str, list[str]]:
-        """The data folders of each period, from the newest commit back to the one that replaced the rest."""
-        current = defaultdict(list)
-        replaced = set()
-        for commit in reversed(list_commits(self.home)):
-            paths = _paths(commit.folder)
-            if load in (None, commit.load):
-                for period in paths.keys() - replaced:
-                    current[period].append(paths[period])
-            if commit.action == _REPLACE or commit.load == load:
-                break
-            if commit.action == _PATCH:
-                replaced.update(paths)
-        if self.stored_by and _WHOLE in current:
-            raise ValueError(f"{self.home.path} holds rows that were not stored by {self.stored_by.unit}")
-        return current
-
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
+    def _scan(self, parts: Collection[str], schema: StructType | None) -> DataFrame:
         spark = self.home.spark
-        if paths:
-            reader = spark.read.schema(self.schema) if self.schema else spark.read
-            return reader.parquet(*sorted(literal_path(path) for path in paths))
-        if self.schema is None:
+        if parts:
+            return spark.read.schema(schema).parquet(*sorted(literal_path(self.home.child(one).path) for one in parts))
+        if schema is None:
             raise FileNotFoundError(f"{self.home.path} holds no rows, and no schema is declared for it")
-        return summary_frame(spark, [], self.schema).where(F.lit(False))
-
-
-def _paths(commit_folder: Folder) -> dict[str, str]:
-    """The data folder of each period in one commit."""
-    return {name.split("=")[1]: commit_folder.child(name).path for name in commit_folder.find("*=*")}
+        return summary_frame(spark, [], schema).where(F.lit(False))
+
+
+def _write_periods(rows: DataFrame, commit: Folder, stored_by: Period | None, file_number: Column | None) -> list[str]:
+    """Write a data folder for each period of ``rows``, and return the periods."""
+    if stored_by is None:
+        arranged = rows if file_number is None else rows.repartition(file_number)
+        arranged.write.parquet(commit.child(f"period={_WHOLE}").path)
+    else:
+        # Rebalancing gives a small period one file and spreads a large one over many tasks.
+        unit, dated = stored_by.unit, rows.withColumn(stored_by.unit, stored_by.name())
+        arranged = dated.hint("rebalance", unit) if file_number is None else dated.repartition(unit, file_number)
+        arranged.write.partitionBy(unit).parquet(commit.path)
+    names = commit.find("*=*")
+    for name in names:
+        commit.child(name).claim()
+    return [name.split("=")[1] for name in names]

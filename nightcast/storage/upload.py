@@ -45,24 +45,24 @@ def upload(
     name: str,
     create: Create | str = Create.IF_NEEDED,
     write: Write | str = Write.APPEND,
+    job_id: str | None = None,
 ) -> Receipt:
     """Write ``rows`` to the table ``name`` under snake-case column names, as far as the dispositions allow.
 
-    A bad name or disposition raises before anything is written, and so does appending other columns.
+    The rows take the layout that the table is stored in. A bad name or disposition raises before anything is
+    written, and so do other columns than the table's. An upload under a ``job_id`` that the table already holds
+    counts as written, and adds nothing.
     """
     created_at = datetime.now(UTC)
     if not isinstance(rows, DataFrame):
         raise TypeError(f"rows must be a DataFrame, not {type(rows).__name__}")
-    create, write = Create(create), Write(write)
-    table = warehouse.table(name)
+    create, write, job_id = Create(create), Write(write), job_id or uuid.uuid4().hex
+    table = warehouse.table(name, warehouse.table(name).schema)
     reason = _refusal(table, create, write)
-    job_id, started_at = uuid.uuid4().hex, datetime.now(UTC)
-    if reason:
+    started_at = datetime.now(UTC)
+    if reason and not table.has_load(job_id):
         return Receipt(job_id, name, "refused", reason, created_at, started_at)
-    if write is Write.APPEND and table.exists():
-        warehouse.table(name, table.read().schema).append(clean_names(rows), job_id)
-    else:
-        table.replace(clean_names(rows), job_id)
+    (table.append if write is Write.APPEND else table.replace)(clean_names(rows), job_id)
     return Receipt(job_id, name, "written", None, created_at, started_at)
 
 

@@ -7,7 +7,10 @@ from pyspark.sql.types import StructType
 
 from nightcast.storage.files import Folder
 from nightcast.storage.scratch import scratch_folder
-from nightcast.storage.table import Period, Table
+from nightcast.storage.table import BY_MONTH, BY_NIGHT, Period, Table
+
+# The layouts of the tables that the daily jobs append to, by name. They hold whoever writes there first.
+_LAYOUTS = {r"raw_\d{4}": BY_MONTH, "weather_forecasts": Period("month", "forecast_date"), "predictions": BY_NIGHT}
 
 
 class Warehouse:
@@ -31,4 +34,5 @@ class Warehouse:
         """The table ``name``, which need not exist yet."""
         if not isinstance(name, str) or not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
             raise ValueError(f"a table name is a letter followed by letters, digits or underscores: {name!r}")
-        return Table(self.home.child(name), schema, stored_by)
+        standing = next((layout for pattern, layout in _LAYOUTS.items() if re.fullmatch(pattern, name)), None)
+        return Table(self.home.child(name), schema, stored_by or standing)

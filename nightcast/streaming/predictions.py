@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightcast.operators.joins import lookup
+from nightcast.operators.pairs import pairs_by_key
 from nightcast.plans.predictions import newest, published
 from nightcast.schemas import NIGHT_KEY
 from nightcast.storage.scratch import cached
@@ -60,5 +60,5 @@ def _pairs(with_forecasts: DataFrame, with_actuals: DataFrame) -> DataFrame:
         F.col("id").alias("record_id"), *NIGHT_KEY, F.col("units").alias("occupied")
     )
     error = (F.col("pred_occupied_adj") - F.col("occupied")).alias("forecast_error")
-    pairs = lookup(forecasts, happened, NIGHT_KEY, "inner")
+    pairs = pairs_by_key(forecasts, happened, NIGHT_KEY)
     return pairs.select("prediction_id", "record_id", *NIGHT_KEY, "pred_occupied_adj", "occupied", error)

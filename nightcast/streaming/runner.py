@@ -1,26 +1,51 @@
 """Running a stream over the files that have landed."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from nightcast.storage.files import literal_path
 from nightcast.storage.table import Table
 
+logger = logging.getLogger(__name__)
+
+# The version before the current one stays, for readers that are still on it.
+KEPT_VERSIONS = 2
+
 
 def run_batches(stream: DataFrame, target: Table, handle: Callable[[DataFrame, str], object]) -> None:
     """Call ``handle(batch, load)`` for each new micro-batch, and return when the landed files are used up.
 
     The checkpoint lies inside the ``target`` whose progress it records. After a stop Spark replays the batch
     in progress under the same ``load`` name, by which tables recognize what they already hold. The name has
-    the stream's id in it, so the batches of a fresh checkpoint are not mistaken for earlier ones.
+    the stream's id in it, so the batches of a fresh checkpoint are not mistaken for earlier ones. Data that a
+    batch supersedes is expired, and rows that come too late for a watermark are reported.
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"{stream_id}-{number}")
+        target.expire(KEPT_VERSIONS)
 
     writer = stream.writeStream.foreachBatch(on_batch).trigger(availableNow=True)
-    writer.option("checkpointLocation", target.home.child("_checkpoint").path).start().awaitTermination()
+    query = writer.option("checkpointLocation", target.home.child("_checkpoint").path).start()
+    query.awaitTermination()
+    late = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+    if late:
+        logger.warning("%s: %d rows landed behind the watermark and were left out", target.name, late)
+
+
+def as_one_delivery(stream: DataFrame, target: Table) -> DataFrame:
+    """The same rows, with all that have landed since the last run in a single batch.
+
+    A job that depends on an order within the data can then establish it itself, however the rows were cut into
+    files and batches. They are staged inside the ``target`` by Spark's file sink, which writes each exactly once.
+    """
+    staged, checkpoint = target.home.child("staged").path, target.home.child("_staging").path
+    writer = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", checkpoint)
+    writer.start(staged, "parquet").awaitTermination()
+    return stream.sparkSession.readStream.schema(stream.schema).parquet(literal_path(staged))
 
 
 def keep_winners(batch: DataFrame, target: Table, winners: Callable[[DataFrame], DataFrame], load: str) -> None:

@@ -1,7 +1,7 @@
 """The occupancy feed as a stream of deliveries.
 
 The checkpoint only knows files, and every delivery repeats old nights, so the high-water mark is applied to
-each. A resource must land whole; several may land between two runs.
+each. A resource must land whole between two runs, in any number of files; several may land together.
 """
 
 from datetime import date
@@ -17,7 +17,7 @@ from nightcast.sources import landed
 from nightcast.sources.csv_feed import csv_records
 from nightcast.storage.table import BY_MONTH, Table
 from nightcast.storage.warehouse import Warehouse
-from nightcast.streaming.runner import run_batches
+from nightcast.streaming.runner import as_one_delivery, run_batches
 
 DELIVERED_SCHEMA = struct_of({"line_id": BIGINT, "resource_id": BIGINT, **FEED_FIELDS})
 
@@ -29,7 +29,7 @@ def ingest_deliveries(lines: DataFrame, resources: DataFrame, warehouse: Warehou
     def append(batch: DataFrame, load: str) -> None:
         _append_new(table, resources, spread_over_cores(batch, "line_id"), load)
 
-    run_batches(lines, table, append)
+    run_batches(as_one_delivery(lines, table), table, append)
     return table
 
 

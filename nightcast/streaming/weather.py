@@ -10,7 +10,7 @@ from nightcast.plans.weather import FORECAST_KEY
 from nightcast.sources.weather_replies import EXTRACTED_COLUMNS, read_replies
 from nightcast.storage.table import Period, Table
 from nightcast.storage.warehouse import Warehouse
-from nightcast.streaming.runner import keep_winners, run_batches
+from nightcast.streaming.runner import as_one_delivery, keep_winners, run_batches
 
 MEMORY_DAYS = 7
 
@@ -34,16 +34,16 @@ def pass_on_once(forecasts: DataFrame, warehouse: Warehouse) -> Table:
     """Append one forecast per city and date to a table, and never revise it.
 
     A date is only forecast in the seven days up to it; rows further off are ignored. No repeat can therefore
-    follow more than seven days of fetch time later, and a key is forgotten then. Files must land in fetch
-    order, give or take those seven days.
+    follow more than seven days of fetch time later, and a key is forgotten then. The files of one run may be in
+    any order. Rows fetched over seven days before those of an earlier run are left out, with a warning.
     """
+    table = warehouse.table("unique_weather", forecasts.schema)
     lead_days = F.datediff("forecast_date", utc_date(F.col("fetched_at")))
-    plausible = forecasts.where(lead_days.between(0, MEMORY_DAYS - 1))
+    plausible = as_one_delivery(forecasts.where(lead_days.between(0, MEMORY_DAYS - 1)), table)
     in_lanes = plausible.withColumn("lane", F.spark_partition_id() % LANES)
     timed = in_lanes.withWatermark("fetched_at", f"{MEMORY_DAYS} days")
     thinned = timed.dropDuplicatesWithinWatermark([*FORECAST_KEY, "lane"]).drop("lane")
     unique = thinned.dropDuplicatesWithinWatermark(list(FORECAST_KEY))
-    table = warehouse.table("unique_weather", forecasts.schema)
 
     def append(batch: DataFrame, load: str) -> None:
         if not table.append(batch, load):

@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from nightcast.ml import search
 from nightcast.session import build_session
 from nightcast.storage.warehouse import Warehouse
 from tests.building import Builder
@@ -29,6 +31,24 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def shared_searches():
+    """Many queries run the same full search on the same rows. The tests run each such search once."""
+    run, finished = search.search_views, {}
+
+    def run_once(views, plan):
+        if plan is not search.FULL_SEARCH:
+            return run(views, plan)
+        key = (views.preparation.target, views.encoded.agg(F.bit_xor(F.xxhash64("record_id", "label"))).first()[0])
+        if key not in finished:
+            finished[key] = run(views, plan)
+        return finished[key]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(search, "search_views", run_once)
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -22,14 +22,16 @@ def test_from_the_first_load_to_the_export(run, warehouse, tmp_path):
     run("ingest-shelter")
     run("ingest-weather")
     assert "best_of_family" in run("train --max-models 1 --targets occupied --keep ridge")
-    run("forecast --derive-features --fill all")
+    run("forecast --derive-features --fill all --linear-only")
     assert "forecast" in run("daily")
     jobs = ("backfill_2022", "backfill_2023", "forecast", "shelter", "weather")
     assert rows_of(JobLog(warehouse).read(), "job", "status") == [(job, "done") for job in jobs]
 
     assert "bed_rate" in run(f"report --date-from 2023-11-19 --export {tmp_path}")
-    exported = [line for part in tmp_path.glob("prediction.*/part-*") for line in part.read_text().splitlines()[1:]]
+    parts = tmp_path.glob("prediction.2023-11-15.csv/*/request_id=0/part-*")
+    exported = [line for part in parts for line in part.read_text().splitlines()[1:]]
     assert {line[:10] for line in exported} == {"2023-11-19"}
+    run("maintain")
     assert "baseline_mae" in run("accuracy --since 2023-11-01")
 
 
@@ -38,6 +40,7 @@ def test_from_the_first_load_to_the_export(run, warehouse, tmp_path):
     [
         ("quarantine", "passed_lines"),
         ("correct", "program_nights"),
+        ("uploads", "upload_panel"),
         ("build-tables --cohort 1 --window 2023-01-01 2023-03-31 2023-04-30", "modeling_test"),
         ("backtest --origins 2023-03-31", "backtest"),
         ("stream deliveries", "delivered_nights"),

@@ -1,23 +1,30 @@
 """The scheduled jobs together: resuming, reusing models, and forecasting from what was just loaded."""
 
+import json
 from datetime import timedelta
+from pathlib import Path
 
 from nightcast.jobs.daily import run_daily
 from nightcast.jobs.forecast import ForecastInputs, predictions_table, run_forecast
+from nightcast.jobs.shelter import raw_table
+from nightcast.jobs.weather import forecast_table
+from nightcast.ml.search import LINEAR_SEARCH
 from nightcast.ml.targets import Target
 from nightcast.queries import feed_sql, forecasts, forecasts_sql
 from nightcast.queries.shared_sql import ACTUALS
 from nightcast.queries.snapshot import RUN_TS, TODAY
-from nightcast.storage.commits import list_commits
-from tests.building import stopped_at_write
+from nightcast.storage.commits import commits
+from nightcast.storage.upload import upload
+from tests.building import at, land, nov, stopped_at_write
 from tests.comparing import assert_same_result, duck, rows_of
 
 
 def test_a_run_that_keeps_stopping_ends_like_one_that_never_did(spark, small_data, warehouse):
-    # First the weather rows stay half-written. Then weather, its log entry, two models and the forecast are stored.
-    for write, committed in ((3, False), (5, True)):
+    # First the weather rows stay half-written. Then they are stored with their receipts and their log entry, followed
+    # by two leaderboards, two models and the forecast.
+    for write, committed in ((4, False), (8, True)):
         with stopped_at_write(write, committed):
-            run_daily(small_data, warehouse, RUN_TS)
+            run_daily(small_data, warehouse, RUN_TS, plan=LINEAR_SEARCH)
     expected = duck(small_data).sql(forecasts_sql.DAILY_RUN_WITH_RESTART).to_arrow_table()
     assert_same_result(run_daily(small_data, warehouse, RUN_TS).select(*expected.column_names), expected)
 
@@ -27,8 +34,9 @@ def test_a_run_that_keeps_stopping_ends_like_one_that_never_did(spark, small_dat
     assert rows_of(table.read()) == first_run
 
     run_forecast(inputs, warehouse, TODAY, RUN_TS + timedelta(hours=1))
-    assert len(set(rows_of(table.read(), "prediction_id"))) == 2 * len(first_run)
-    assert [len(list_commits(warehouse.models.child(target))) for target in Target] == [1, 1]
+    by_id = dict(rows_of(table.read(), "prediction_id", "pred_ts"))
+    assert len(by_id) == 2 * len(first_run) and list(by_id.values()) == sorted(by_id.values())
+    assert [len(list(commits(warehouse.models.child(target)))) for target in Target] == [1, 1]
 
 
 def test_a_night_without_features_needs_no_models(make, warehouse):
@@ -45,3 +53,24 @@ def test_the_outlook_covers_every_cohort_key_of_the_last_loaded_week(spark, medi
     outlook = forecasts.feed_to_outlook(spark, medium_data)
     lights = outlook.selectExpr("occupancy_date", "n_green + n_orange + n_red AS n").groupBy("occupancy_date").sum()
     assert rows_of(lights) == [(last_night + timedelta(days=ahead), n_keys) for ahead in range(1, 6)]
+
+
+def test_the_forecast_sees_the_loaded_weather_and_survives_uploads(small_data, warehouse, tmp_path):
+    for table in Path(small_data).iterdir():
+        if table.stem not in ("weather_forecasts", "weather_responses"):
+            (tmp_path / table.name).symlink_to(table)
+    # The only forecasts are these made-up replies, which no stored table holds yet.
+    degrees = {"Minimum": {"Value": -7}, "Maximum": {"Value": -1}}
+    days = [{"Date": f"{nov(day)}T12:00:00Z", "Temperature": degrees} for day in range(15, 21)]
+    cities = duck(small_data).sql("SELECT DISTINCT city_key FROM shelter_nights WHERE city_key IS NOT NULL").fetchall()
+    reply = dict(fetched_at=at(15), status_code=200, payload=json.dumps({"DailyForecasts": days}))
+    land(tmp_path, "weather_responses", [dict(reply, response_id=city, city_key=city) for (city,) in cities])
+    land(tmp_path, "weather_forecasts", [])
+
+    run_daily(str(tmp_path), warehouse, RUN_TS, derive_features=True, plan=LINEAR_SEARCH)
+    assert set(rows_of(predictions_table(warehouse).read().dropna(subset="city_key"), "temp_avg")) == {(-4,)}
+
+    for table in (raw_table(warehouse, 2023), forecast_table(warehouse), predictions_table(warehouse)):
+        assert upload(table.read().limit(1), warehouse, table.name).status == "written"
+    next_day = rows_of(run_daily(str(tmp_path), warehouse, RUN_TS + timedelta(days=1)), "job", "status")
+    assert next_day == [("forecast", "done"), ("shelter", "no_new_data"), ("weather", "no_new_data")]

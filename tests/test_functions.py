@@ -69,11 +69,6 @@ def test_keys_labels_and_addresses_show_what_is_missing(make):
     ]
 
 
-def test_content_id_tells_where_a_null_stands(make):
-    rows = make.frame("a int, b int", (1, None), (1, None), (None, 1))
-    assert len(set(rows_of(rows, text.content_id("a", "b")))) == 2
-
-
 def test_strict_aggregates_let_a_null_show(make):
     rows = make.frame("key string, value double", ("gap", 1), ("gap", 1), ("gap", None), ("whole", 1), ("whole", 3))
     value = F.col("value")

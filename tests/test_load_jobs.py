@@ -1,12 +1,17 @@
 """The load jobs neither lose nor double rows, whenever they are stopped or run again. The feeds are made up."""
 
 import json
-from datetime import datetime
+from datetime import UTC, date, datetime
 
 import pytest
 
 from nightcast.jobs import corrections, marts, shelter, weather
 from nightcast.jobs.log import JobLog
+from nightcast.jobs.receipts import receipts_table
+from nightcast.plans.accuracy import newest_pairs
+from nightcast.plans.features import coming_nights
+from nightcast.plans.loads import upload_panel
+from nightcast.sources.feed import Feed
 from tests.building import at, nov, stopped_at_write
 from tests.comparing import rows_of
 
@@ -52,7 +57,7 @@ def test_missing_and_empty_resources_are_reported(make, feed, history, warehouse
     assert _raw(warehouse) == []
 
 
-@pytest.mark.parametrize(("write", "committed"), [(1, False), (1, True), (2, False)])
+@pytest.mark.parametrize(("write", "committed"), [(1, False), (1, True), (2, False), (3, False)])
 def test_a_stopped_load_resumes(feed, history, warehouse, write, committed):
     with stopped_at_write(write, committed):
         shelter.ingest_shelter(feed, history, warehouse, 2023, at(4))
@@ -139,3 +144,69 @@ def test_a_weather_reply_is_loaded_once(make, warehouse):
     for _ in range(2):
         log = weather.log_extracts(make.table("weather_responses", *replies), warehouse)
         assert rows_of(log.read(), "response_id") == [(0,), (2,)]
+
+
+@pytest.mark.parametrize("archived_on", [2, 3])
+def test_each_night_is_stored_once_over_the_turn_of_the_year(make, warehouse, archived_on):
+    def run(day: date, **files: list[str]) -> None:
+        shared = dict(file_format="csv", last_modified=day, header_line="OCCUPANCY_DATE")
+        resources = [dict(shared, resource_id=n, resource_name=name) for n, name in enumerate(files)]
+        lines = [dict(resource_id=n, line_text=line) for n, nights in enumerate(files.values()) for line in nights]
+        feed = Feed(make.table("feed_resources", *resources), make.table("feed_lines", *lines))
+        run_ts = datetime(day.year, day.month, day.day, 14, tzinfo=UTC)
+        shelter.ingest_shelter(feed, make.table("shelter_nights"), warehouse, day.year, run_ts)
+
+    december, january = ["2023-12-29", "2023-12-30", "2023-12-31"], ["2024-01-01", "2024-01-02"]
+    run(date(2023, 12, 31), current=december[:1])
+    run(date(2024, 1, 1), current=december[:2])
+    for day in (2, 3):
+        run(date(2024, 1, day), current=january[: day - 1], **({"of_2023": december} if day >= archived_on else {}))
+    stored = rows_of(shelter.loaded_records(warehouse, 2024), "occupancy_date")
+    assert [str(night) for (night,) in stored] == december + january
+
+
+def test_the_last_line_of_a_night_wins_in_the_history_as_in_the_merge(make, history, warehouse):
+    feed = make.feed(HEADER, *(f"2023-11-03,{program},{count}" for count in (7, 9, 8) for program in range(12)))
+    shelter.ingest_shelter(feed, history, warehouse, 2023, at(4))
+    extended = marts.extended_history(history, warehouse, 2023)
+    merged = corrections.merge_corrections(feed.current_csv(2023), history, warehouse, at(4)).read()
+    assert rows_of(extended, *RECORD) == rows_of(merged, *RECORD) and rows_of(merged, *RECORD)[-1] == (nov(3), 11, 8)
+    assert rows_of(extended, "record_id") == list(zip(range(15)))
+
+
+def test_a_correction_reaches_the_weekly_mean_and_the_accuracy(make, warehouse):
+    nights = (dict(record_id=day, occupancy_date=nov(day), occupied=10 * day) for day in (1, 2, 9))
+    history = make.table("shelter_nights", *(dict(row, pkey="a", program_id=1, extract_date=at(20)) for row in nights))
+    forecast = dict(prediction_id=1, pkey="a", occupancy_date=nov(1), occupied_score=12.0, pred_ts=at(1))
+    predictions = make.table("model_predictions", forecast)
+    feed = make.feed(HEADER, "2023-11-01,1,99", "2023-11-01,1,14", "2023-11-02,1,20", "2023-11-02,2,5")
+
+    def restate(run_ts: datetime) -> list[tuple]:
+        figures = corrections.restate(feed, history, predictions, warehouse, run_ts, nov(1))
+        return rows_of(figures, "cause", "old_avg_occupied_l7d", "avg_occupied_l7d", "old_forecast_error", "forecast_error")
+
+    with stopped_at_write(2, committed=True):
+        restate(at(10))
+    expected = [("inserted", None, 5, None, None), ("same_week", 15, 17, None, None), ("updated", 10, 14, 2, -2)]
+    assert restate(at(10)) == restate(at(10)) == expected and restate(at(11)) == []
+
+    corrected = marts.extended_history(history, warehouse, 2023).where("occupancy_date < '2023-11-09'")
+    assert rows_of(coming_nights(corrected, horizon=1), "program_id", "avg_occupied_l7d") == [(1, 17), (2, 5)]
+    assert rows_of(newest_pairs(predictions, corrected, nov(1)), "occupied") == [(14,)]
+
+
+def test_a_load_leaves_one_receipt_per_city_after_any_stop(make, history, warehouse):
+    feed = make.feed("OCCUPANCY_DATE,CITY_KEY", "2023-11-03,1", "2023-11-03,1", "2023-11-04,1", "2023-11-04,", "23-11-04,2")
+    with stopped_at_write(1, committed=True):
+        shelter.ingest_shelter(feed, history, warehouse, 2023, at(5))
+    for run_ts in (at(5), at(5), at(6)):
+        shelter.ingest_shelter(feed, history, warehouse, 2023, run_ts)
+
+    times = {1: at(5), 2: at(6)}
+    failed = dict(job_id="z", upload_job="shelter", job_status="FAILED")
+    earlier = (dict(failed, city_key=city, creation_ms=f"{time.timestamp():.0f}000") for city, time in times.items())
+    panel = upload_panel(make.table("upload_jobs", *earlier), receipts_table(warehouse).read())
+    assert rows_of(panel.drop("job_id", "upload_job")) == [
+        (1, 2, "DONE", at(5), at(5), True, 3, nov(3), nov(4)),
+        (2, 2, "FAILED", at(6), at(5), False, None, None, None),
+    ]

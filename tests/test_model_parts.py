@@ -4,6 +4,7 @@ import math
 import random
 from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,13 +14,13 @@ from nightcast.concurrency import time_limit
 from nightcast.ml import metrics
 from nightcast.ml.effects import fit_full_odds, fit_program_effects, with_fitted_counts
 from nightcast.ml.leaderboard import leaderboard
-from nightcast.ml.learners import BOOSTED, CANDIDATES, FOREST, LINEAR, RIDGE, Candidate
+from nightcast.ml.learners import BOOSTED, CANDIDATES, FOREST, LINEAR, MAX_ROUNDS, RIDGE, Candidate
 from nightcast.ml.levels import known_levels, map_novel_levels
 from nightcast.ml.model import OccupancyModel
 from nightcast.ml.preparation import Preparation
 from nightcast.ml.search import ALL_MODELS, SearchPlan, search_models
 from nightcast.ml.targets import Target
-from nightcast.ml.training import fit_model, fold_number
+from nightcast.ml.training import fit_model, fit_models, fold_number, training_views
 from nightcast.ml.validation import backtest, out_of_fold_counts
 from nightcast.schemas import KEY_IDS
 from nightcast.storage.scratch import materialized
@@ -80,7 +81,8 @@ def test_the_best_threshold_has_the_highest_f1(make, graded):
 
 
 def test_constant_predictors_are_dropped(examples):
-    everything, one_program = Preparation.fit(examples, Target.OCCUPIED, [F.lit(True), F.col("program_id") == 1]).views
+    (preparation,) = Preparation.fit(examples, [Target.OCCUPIED], [F.lit(True), F.col("program_id") == 1])
+    everything, one_program = preparation.views
     assert {"program_id", "location_id", "temp_avg", "occupancy_date_wday"} <= set(everything.predictors)
     assert not {"sector_id", "temp_max", "occupancy_date_year", "occupancy_rate"} & set(everything.predictors)
     assert "program_id" not in one_program.predictors
@@ -118,7 +120,7 @@ def test_a_forest_depends_on_neither_row_order_nor_the_last_bits_of_a_mean(examp
 @pytest.mark.parametrize("target", Target)
 def test_a_reloaded_ensemble_scores_as_before(examples, warehouse, target):
     plan = SearchPlan([RIDGE, SMALL_FOREST, SMALL_BOOSTED], [ALL_MODELS], folds=2)
-    search = search_models(examples, target, plan)
+    (search,) = search_models(examples, [target], plan)
     model = search.model(ALL_MODELS)
     with pytest.raises(FileNotFoundError):
         OccupancyModel.load(warehouse.models, target)
@@ -140,10 +142,38 @@ class _Endless(Candidate):
 
 def test_a_candidate_that_runs_out_of_time_is_left_out(examples):
     plan = SearchPlan([RIDGE, _Endless("endless", LINEAR, {})], seconds_per_model=10, folds=2)
-    board = leaderboard(search_models(examples, Target.OCCUPIED, plan), examples.limit(0))
+    board = leaderboard(*search_models(examples, [Target.OCCUPIED], plan), examples.limit(0))
     assert rows_of(board, "model", "status", "model_rank") == [("endless", "timed_out", None), ("ridge", "fitted", 1)]
     with pytest.raises(TimeoutError, match="no candidate"):
-        search_models(examples, Target.OCCUPIED, replace(plan, seconds_per_model=0))
+        search_models(examples, [Target.OCCUPIED], replace(plan, seconds_per_model=0))
+
+
+class _SlowWhenLarge(_Endless):
+    def fit(self, training, target, seed):
+        return (_Endless if self.settings["numTrees"] > 4 else Candidate).fit(self, training, target, seed)
+
+
+def test_a_budget_keeps_the_largest_size_that_finishes(examples):
+    slow = _SlowWhenLarge("slow", FOREST, {"numTrees": 16, "maxDepth": 1})
+    (search,) = search_models(examples, [Target.OCCUPIED], SearchPlan([slow], seconds_per_model=24, folds=2))
+    assert search.learners["slow"].model.getNumTrees == 4
+    assert rows_of(leaderboard(search, examples.limit(0)), "status", "model_rank") == [("shortened", 1)]
+
+
+def test_validation_decides_the_rounds_of_boosting(examples):
+    boosted = Candidate("boosted", BOOSTED, {"maxIter": MAX_ROUNDS, "maxDepth": 2, "stepSize": 0.6})
+    noise = examples.withColumn("occupied", F.hash("record_id") % 10 * 1.0)
+    useful, useless = (fit_model(rows, Target.OCCUPIED, boosted).learners[0].model for rows in (examples, noise))
+    assert useless.getNumTrees < 3 < useful.getNumTrees < MAX_ROUNDS
+
+
+def test_both_targets_share_one_encoded_copy_that_is_released(examples):
+    with training_views(examples, list(Target), [F.lit(True)]) as (full, occupied):
+        files = [Path(name.removeprefix("file://")) for name in full.encoded.inputFiles()]
+        assert full.encoded.inputFiles() == occupied.encoded.inputFiles() and all(map(Path.exists, files))
+    assert not any(map(Path.exists, files))
+    together, alone = fit_models(examples, list(Target))[1], fit_model(examples, Target.OCCUPIED)
+    assert together.learners[0].weights == pytest.approx(alone.learners[0].weights)
 
 
 def test_a_time_limit_hides_no_other_error(spark):

@@ -75,7 +75,7 @@ def test_stacked_classifier(run, train, test):
     result = run(models.stacked_classifier_all_models)
     members = np.stack(result.base_probs)
     assert _auc(_of_seen_programs(result, test, train)) >= USEFUL_AUC
-    assert members.shape[1] >= 3 and ((members >= 0) & (members <= 1)).all() and result.prob_yes.between(0, 1).all()
+    assert members.shape[1] == 10 and ((members >= 0) & (members <= 1)).all() and result.prob_yes.between(0, 1).all()
 
 
 def test_stacked_regressor(run, train, test):
@@ -155,3 +155,14 @@ def test_nightly_forecast(run, train, medium_data):
     assert set(result.pred_time) == {"2023-11-15 09:05 AM"}
     seen = paired[paired.program_id.isin(train.program_id)]
     assert _relative_error(seen.pred_occupied, seen.avg_occupied_l7d, train) <= USEFUL_ERROR
+
+
+def test_the_forecast_is_scored_by_both_reloaded_ensembles(run, train):
+    result = run(forecasts.stacked_ensemble_forecast)
+    probabilities, counts = np.stack(result.base_probs), np.stack(result.base_scores)
+    assert probabilities.shape[1] == 10 and ((probabilities >= 0) & (probabilities <= 1)).all()
+    members = np.column_stack([counts, np.ones(len(counts))])
+    assert counts.shape[1] == 3
+    assert np.allclose(members @ np.linalg.lstsq(members, result.occupied_score)[0], result.occupied_score)
+    seen = result[result.program_id.isin(train.program_id)]
+    assert _relative_error(seen.occupied_score, seen.avg_occupied_l7d, train) <= USEFUL_ERROR

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightcast.operators import hot_keys
-from nightcast.operators.columns import clean_names, strip_from_names, summary_frame
+from nightcast.operators.columns import clean_names, names_like, strip_from_names, summary_frame
 from nightcast.operators.dedup import DuplicateKeyError, first_per_key, require_unique, without_crowded_keys
 from nightcast.operators.hot_keys import lag_in_ranges, split_hot_keys
 from nightcast.operators.joins import lookup
+from nightcast.operators.pairs import all_pairs, pairs_by_key
 from nightcast.operators.partitioning import spread_over_cores
-from nightcast.operators.ranking import max_before, number_rows, rank_by_count
+from nightcast.operators.ranking import max_before, number_rows, rank_by_count, with_serial_ids
 from tests.comparing import rows_of
 
 _chance = random.Random(1)
@@ -121,3 +122,27 @@ def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
     wide, narrow = (spark.range(100, numPartitions=tasks) for tasks in (cores, 1))
     assert spread_over_cores(wide, "id") is wide
     assert 2 * spread_over_cores(narrow, "id").rdd.getNumPartitions() >= cores
+
+
+@pytest.mark.parametrize(("n_left", "n_right"), [(0, 3), (3, 0), (40, 2), (11, 13)])
+def test_tiles_hold_every_pair_once(spark, n_left, n_right):
+    pairs = all_pairs(spark.range(n_left).toDF("left"), spark.range(n_right).toDF("right"), lane_rows=3)
+    assert rows_of(pairs) == [(left, right) for left in range(n_left) for right in range(n_right)]
+
+
+def test_a_key_that_is_hot_on_both_sides_is_joined_in_tiles(make):
+    rows = [("hot", number % 20) for number in range(25)] + [("cold", 1), (None, 2)]
+    left, right = make.frame("key string, a int", *rows, ("alone", 3)), make.frame("key string, b int", *rows)
+    assert rows_of(pairs_by_key(left, right, ["key"], lane_rows=4)) == rows_of(lookup(left, right, ["key"], "inner"))
+
+
+def test_serial_ids_follow_the_order(make):
+    rows = make.frame("name string", ("b",), ("a",), ("b",), (None,)).repartition(3)
+    assert rows_of(with_serial_ids(rows, "id", 10, ["name"]), "id", "name") == [(11, None), (12, "a"), (13, "b"), (14, "b")]
+
+
+def test_columns_are_picked_by_pattern(make):
+    assert names_like(make.frame("temp_min int, idle int, shelter_id int, attempt int"), "*_id", "temp*") == [
+        "temp_min",
+        "shelter_id",
+    ]

@@ -1,18 +1,23 @@
 """Tables change all at once or not at all, uploads follow their dispositions and exports read back."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
 from nightcast.operators.dedup import DuplicateKeyError
+from nightcast.queries import forecasts
 from nightcast.storage.export import read_csv, write_csv
+from nightcast.storage.files import Folder
+from nightcast.storage.maintenance import maintain, period_sizes
 from nightcast.storage.scratch import CHECKPOINT_SETTING, materialized, shared_folder
 from nightcast.storage.table import BY_MONTH, BY_NIGHT
 from nightcast.storage.upload import upload
 from nightcast.storage.warehouse import Warehouse
 from tests.building import nov, stopped_at_write
-from tests.comparing import rows_of
+from tests.comparing import duck, rows_of
 
 COLUMNS = "occupancy_date date, n int"
 
@@ -120,3 +125,62 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(cluster)
+
+
+def test_an_upload_follows_the_stored_layout_and_columns(make, warehouse):
+    table = warehouse.table("nights", stored_by=BY_NIGHT)
+    table.append(make.frame(COLUMNS, (nov(1), 1)))
+    upload(make.frame(COLUMNS, (nov(2), 2)).select("n", "occupancy_date"), warehouse, "nights")
+    with pytest.raises(ValueError, match="differ in the columns"):
+        upload(make.frame("n int", (3,)), warehouse, "nights", write="write_truncate")
+    assert rows_of(table.read(["2023-11-02"])) == [(nov(2), 2)] and table.latest_date() == nov(2)
+
+
+def test_a_read_takes_as_many_calls_at_a_thousand_commits_as_at_ten(make, warehouse):
+    table = warehouse.table("nights")
+    table.append(make.frame(COLUMNS, (nov(1), 1)))
+    (first,) = Path(table.home.path).iterdir()
+    calls = []
+    for numbers in (range(2, 11), range(11, 1001)):
+        for number in numbers:  # what appends without rows would leave
+            shutil.copytree(first, first.with_name(f"{number:08}_append_{number}"), ignore=shutil.ignore_patterns("*=*"))
+        with mock.patch.object(Folder, "_resolve", autospec=True, side_effect=Folder._resolve) as resolve:
+            assert rows_of(table.read()) == [(nov(1), 1)]
+        calls.append(resolve.call_count)
+    assert calls == [3, 3]
+
+
+def test_expiry_removes_only_what_this_run_wrote(make, warehouse):
+    own, foreign = warehouse.table("own"), warehouse.table("foreign")
+    own.replace(make.frame(COLUMNS, (nov(1), 1)), "first")
+    shutil.copytree(own.home.path, foreign.home.path)
+    for table in (own, foreign):
+        table.replace(make.frame(COLUMNS, (nov(2), 2)))
+        table.expire()
+        assert rows_of(table.read()) == [(nov(2), 2)] and table.has_load("first")
+    assert [len(table.superseded_paths()) for table in (own, foreign)] == [0, 1]
+    with pytest.raises(PermissionError):
+        foreign.home.remove()
+
+
+def test_maintenance_rewrites_only_nights_with_copies_or_small_files(make, warehouse):
+    table = warehouse.table("nights", make.frame(COLUMNS).schema, BY_NIGHT)
+    assert maintain(table, ["n"]) == []
+    table.append(make.frame(COLUMNS, (nov(1), 1), (nov(2), 2), (nov(3), 3), (nov(3), 3), (None, 4), (None, 4)))
+    table.append(make.frame(COLUMNS, (nov(2), 5)))
+    before = rows_of(table.read())
+    with stopped_at_write(1, committed=False):
+        maintain(table, ["n"])
+    assert rows_of(table.read()) == before
+    assert maintain(table, ["n"]) == ["2023-11-02", "2023-11-03", "undated"] and maintain(table, ["n"]) == []
+    assert rows_of(period_sizes(table, ["n"]), "n_files") == [(1,)] * 4 and table.superseded_paths() == []
+    upload(make.frame(COLUMNS, (nov(1), 0)), warehouse, "nights")
+    assert rows_of(table.read()) == [(nov(1), 0), *dict.fromkeys(before)]
+
+
+def test_the_maintained_predictions_hold_each_once(spark, small_data):
+    statement = """SELECT occupancy_date, sum(copies), count(*), count(DISTINCT pred_ts), count(DISTINCT [pkey]),
+            sum(occupied_score), count(DISTINCT timezone('UTC', pred_ts)::DATE), 1
+        FROM (SELECT *, count(*) AS copies FROM model_predictions GROUP BY ALL) GROUP BY 1 ORDER BY 1"""
+    expected = [(night, *map(pytest.approx, counts)) for night, *counts in duck(small_data).sql(statement).fetchall()]
+    assert rows_of(forecasts.predictions_table_maintenance(spark, small_data)) == expected

@@ -119,3 +119,32 @@ def test_a_forecast_is_never_revised_and_old_keys_are_forgotten(spark, tmp_path,
     for operator in (0, 1):
         state = spark.read.load(table.home.child("_checkpoint").path, "statestore", operatorId=operator)
         assert rows_of(state, "key.forecast_date") == [(nov(25),), (nov(26),)]
+
+
+def _land_in_four_files(source: str, name: str, order: str, folder) -> None:
+    rows = pq.read_table(f"{source}/{name}.parquet").sort_by([(order, "descending")])
+    for part in range(4):
+        land(folder, name, rows[part * len(rows) // 4 : (part + 1) * len(rows) // 4])
+
+
+def test_ordered_streams_do_not_depend_on_the_layout_of_files(spark, medium_data, tmp_path, warehouse):
+    _land_in_four_files(medium_data, "weather_forecasts", "city_key", tmp_path)
+    _land_in_four_files(medium_data, "feed_lines", "line_text", tmp_path)
+    forecasts, lines = (stream_table(spark, str(tmp_path), name, 1) for name in ("weather_forecasts", "feed_lines"))
+    in_one_file = rows_of(streams.stream_weather_dedup(spark, medium_data), "city_key", "forecast_date")
+    assert rows_of(weather.pass_on_once(forecasts, warehouse).read(), "city_key", "forecast_date") == in_one_file
+    stored = shelter.ingest_deliveries(lines, read_table(spark, medium_data, "feed_resources"), warehouse).read()
+    assert_same_result(stored, duck(medium_data).sql(streams_sql.STREAM_SHELTER_INGEST).to_arrow_table())
+
+
+def test_rows_behind_the_watermark_are_reported(spark, tmp_path, warehouse, caplog):
+    for day in (25, 1):
+        land(tmp_path, "weather_forecasts", [dict(city_key=1, fetched_at=at(day), forecast_date=nov(day))])
+        weather.pass_on_once(stream_table(spark, str(tmp_path), "weather_forecasts"), warehouse)
+    assert "1 rows landed behind the watermark" in caplog.text
+
+
+def test_a_stream_keeps_a_bounded_number_of_copies_of_its_state(spark, small_data, tmp_path, warehouse):
+    _land_in_four_files(small_data, "shelter_nights", "record_id", tmp_path)
+    table = occupancy.track_last_week(stream_table(spark, str(tmp_path), "shelter_nights", 1), warehouse)
+    assert len(table.superseded_paths()) == 1
