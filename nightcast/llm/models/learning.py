@@ -5,6 +5,7 @@ from collections.abc import Callable
 import numpy as np
 
 Weights = dict[str, np.ndarray]
+Gradient = Callable[[Weights], Weights]
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -23,8 +24,8 @@ def random_matrix(random: np.random.Generator, *shape: int) -> np.ndarray:
     return (random.standard_normal(shape) / np.sqrt(shape[-2])).astype(np.float32)
 
 
-def minimize(weights: Weights, gradient: Callable[[Weights], Weights], steps: int, rate: float, decay: float) -> Weights:
-    """Improve ``weights`` in place by Adam, with an L2 penalty of ``decay`` and a rate that falls in the second half."""
+def minimize(weights: Weights, gradient: Gradient, steps: int, rate: float, decay: float) -> Weights:
+    """Improve ``weights`` in place by Adam, with an L2 penalty of ``decay``. The rate falls in the second half."""
     means = {name: np.zeros_like(values) for name, values in weights.items()}
     squares = {name: np.zeros_like(values) for name, values in weights.items()}
     for step in range(1, steps + 1):

@@ -52,7 +52,8 @@ def gradient(weights: Weights, forest: Forest, states: np.ndarray) -> Weights:
     single[np.arange(len(states)), states] -= 1
     joint[children, states[forest.parents[children]], states[children]] -= 1
     by_kind = np.stack([joint[forest.kinds == kind].sum(axis=0) for kind in range(len(weights["edge"]))])
-    return {"node": forest.features.T @ single.astype(forest.features.dtype) / len(states), "edge": by_kind / len(states)}
+    by_feature = forest.features.T @ single.astype(forest.features.dtype)
+    return {"node": by_feature / len(states), "edge": by_kind / len(states)}
 
 
 def train(forests: list[tuple[Forest, np.ndarray]], features: int, kinds: int, states: int, steps: int) -> Weights:

@@ -8,6 +8,9 @@ import string
 
 from nightcast.llm.text.page_features import CONTENT_WORDS, NOTICE_PHRASES
 
+# The shares of a page's parts that have a semantic tag, and that have a telling name.
+_HABITS = [(1, 0.3), (1, 1), (0.5, 0.5), (0, 1), (0, 0), (0, 0)]
+
 
 def layout_example(seed: int) -> tuple[str, str]:
     """The html of one page and its main text."""
@@ -19,7 +22,7 @@ class _Composer:
     def __init__(self, seed: int) -> None:
         self.random = random.Random(seed)
         self.main_blocks: list[str] = []
-        self.semantic_share, self.named_share = self.random.choice([(1, 0.3), (1, 1), (0.5, 0.5), (0, 1), (0, 0), (0, 0)])
+        self.semantic_share, self.named_share = self.random.choice(_HABITS)
         self.classless = self.chance(0.3)
 
     def page(self) -> str:
@@ -95,11 +98,12 @@ class _Composer:
         return self.box("div", "notice", (f"<p>{text}</p>" if self.chance(0.5) else text) + control)
 
     def advert(self) -> str:
-        return self.box("div", "advert", self.random.choice(["{}", "<p>{}</p>", "<a href=/>{}</a>"]).format(self.prose(30)))
+        form = self.random.choice(["{}", "<p>{}</p>", "<a href=/>{}</a>"])
+        return self.box("div", "advert", form.format(self.prose(30)))
 
     def inner_advert(self) -> str:
         """Between paragraphs, only a name, a tag or a link tells an advert from the article."""
-        forms = ['<div class="ad">{}</div>', '<p class="ad">{}</p>', "<aside><p>{}</p></aside>", "<div><a href=/>{}</a></div>"]
+        forms = ["<div class=ad>{}</div>", "<p class=ad>{}</p>", "<aside><p>{}</aside>", "<div><a href=/>{}</a></div>"]
         return self.random.choice(forms).format(self.prose(30))
 
     def teasers(self) -> str:
@@ -124,7 +128,8 @@ class _Composer:
 
     def footer(self) -> str:
         line = f"{self.random.choice(NOTICE_PHRASES) * self.chance(0.7)} {self.prose(35)}"
-        return self.box("footer", "footer", self.some((self.menu, 0.5)) + (f"<p>{line}</p>" if self.chance(0.5) else line))
+        legal = f"<p>{line}</p>" if self.chance(0.5) else line
+        return self.box("footer", "footer", self.some((self.menu, 0.5)) + legal)
 
     def box(self, tag: str, name: str, inner: str) -> str:
         """An element that tells its part by its tag, by its name or not at all, as is the habit of this page."""

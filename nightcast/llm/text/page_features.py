@@ -29,10 +29,12 @@ _KIND_OF_TAG = {tag: number for number, tags in enumerate(_TAGS_BY_KIND.values()
 
 # Words in class names, ids and roles: for the article, for what surrounds it, and for headers of either.
 CONTENT_WORDS = "article body content entry main post prose story text".split()
-FURNITURE_WORDS = """ad ads advert advertisement aside banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies copyright discussion feedback foot footer gdpr legal login masthead menu modal nav navbar
+FURNITURE_WORDS = """
+    ad ads advert advertisement aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
+    cookie cookies copyright discussion feedback foot footer gdpr legal login masthead menu modal nav navbar
     navigation newsletter notice pager pagination popup promo rail recommended related replies reply respond responses
-    search share side sidebar signup social sponsor sponsored subscribe tags teaser toolbar topbar widget""".split()
+    search share side sidebar signup social sponsor sponsored subscribe tags teaser toolbar topbar widget
+""".split()
 HEADER_WORDS = "head header top".split()
 # Phrases of legal lines and notices.
 NOTICE_PHRASES = ["©", "copyright", "all rights reserved", "cookie", "privacy", "subscribe", "sign in", "advertisement"]
@@ -107,8 +109,9 @@ class PageTrees:
     def _wording(self) -> list[np.ndarray]:
         chars, leaves = self.total(self.chars), self.total(self.chars > 0)
         sentences = np.array([text.endswith((".", "!", "?", "。")) for text in self.texts])
-        notices = np.array([0 < len(text) <= _LONGEST_NOTICE and bool(_NOTICE.search(text.lower())) for text in self.texts])
-        per_leaf = [self.total(marks) / np.maximum(leaves, 1) for marks in (sentences, notices, self.is_kind("control"))]
+        notices = np.array([len(text) <= _LONGEST_NOTICE and bool(_NOTICE.search(text.lower())) for text in self.texts])
+        marked = (sentences, notices, self.is_kind("control"))
+        per_leaf = [self.total(marks) / np.maximum(leaves, 1) for marks in marked]
         link_leaves = self.total(2 * self.link_chars > self.chars) / np.maximum(leaves, 1)
         link_share = self.total(self.link_chars) / np.maximum(chars, 1)
         sizes = [chars == 0, np.minimum(np.log1p(chars) / 7, 1)]

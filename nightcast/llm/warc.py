@@ -44,7 +44,8 @@ def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int
     url = F.coalesce("url", F.lit("about:blank"))
     for character in "\r\n":
         url = F.replace(url, F.lit(character), F.lit(f"%{ord(character):02X}"))
-    http = _header("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")})
+    described = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")}
+    http = _header("HTTP/1.1 200 OK", described)
     block = F.when(is_revisit, http).otherwise(F.concat(http, "payload"))
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),

@@ -28,7 +28,8 @@ ODD_PAGES = [
 
 def foreign_record(kind: bytes, block: bytes) -> bytes:
     """A made-up record as another tool might write it."""
-    return b"WARC/1.0\r\ncontent-type:%s\r\nX-Odd: \xff\r\nCONTENT-LENGTH:  %d\r\n\r\n%s\r\n\r\n" % (kind, len(block), block)
+    header = b"WARC/1.0\r\ncontent-type:%s\r\nX-Odd: \xff\r\nCONTENT-LENGTH:  %d" % (kind, len(block))
+    return header + warc.BLANK_LINE + block + warc.BLANK_LINE
 
 
 BINARY = bytes(range(256)) + b"\r\n\r\n\xf0"
@@ -44,7 +45,8 @@ FOREIGN = [
 @pytest.mark.parametrize("rows", [None, ODD_PAGES, []], ids=["whole table", "odd rows", "empty"])
 def test_the_query_matches_its_sql(spark, make, medium_data, tmp_path, rows):
     pages = spark.read.parquet(f"{medium_data}/pages.parquet") if rows is None else make.frame(PAGES, *rows)
-    with_clashing_columns(pages, "payload", "digest", "record", "original").write.parquet(str(tmp_path / "pages.parquet"))
+    pages = with_clashing_columns(pages, "payload", "digest", "record", "original")
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
     connection = duckdb.connect()
     connection.read_parquet(str(tmp_path / "pages.parquet/*.parquet")).create_view("pages")
     expected = connection.sql(queries_sql.ARCHIVED_PAGES).to_arrow_table()
@@ -99,7 +101,8 @@ def test_files_round_trip(spark, make, tmp_path):
     expected = rows_of(records)
     warc.write_files(records.repartition(2), str(tmp_path / "out"))
     written = b"".join(gzip.decompress(path.read_bytes()) for path in (tmp_path / "out").glob("*.gz"))
-    assert len(written) == sum(len(record) for (record,) in expected) and all(record in written for (record,) in expected)
+    assert len(written) == sum(len(record) for (record,) in expected)
+    assert all(record in written for (record,) in expected)
     (tmp_path / "out/by_member.warc.gz").write_bytes(b"".join(map(gzip.compress, FOREIGN)))
     assert rows_of(warc.read_files(spark, str(tmp_path / "out"))) == sorted([*expected, *zip(FOREIGN)])
 

@@ -35,7 +35,11 @@ def plain_tiles(pattern: list, text: list, min_length: int) -> list[tuple]:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.integers(-1, 1), max_size=40), st.lists(st.sampled_from([-1, 0, 0, 1, 1, None]), max_size=50), st.integers(1, 5))
+@given(
+    pattern=st.lists(st.integers(-1, 1), max_size=40),
+    text=st.lists(st.sampled_from([-1, 0, 0, 1, 1, None]), max_size=50),
+    min_length=st.integers(1, 5),
+)
 def test_running_karp_rabin_finds_the_plain_greedy_tiles(pattern, text, min_length):
     assert greedy_tiles(pattern, text, min_length) == plain_tiles(pattern, text, min_length)
 

@@ -27,7 +27,8 @@ SITES = {
         <div class=post-body>{body}<div class=ad-slot>{blurb}</div></div><div class=comment-list><p>{essay}</p></div>
         </div></div><form><p>{blurb}</p><input name=q></form><div id=footer>{blurb}</div></div>""",
     "opaque": """<div class=c1><a href=/>{name}</a></div><div class=c2>{links}</div><div class=c3>{blurb}
-        <button>OK</button></div><div class=c4><div class=c5>{title}{body}</div><div class=c6><h4>{name}</h4>{links}</div>
+        <button>OK</button></div><div class=c4><div class=c5>{title}{body}</div>
+        <div class=c6><h4>{name}</h4>{links}</div>
         </div><div class=c7><div class=c8><span>{name}</span><p>{essay}</p></div><div class=c8><span>{name}</span>
         <p>{blurb}</p></div></div><div class=c9>&copy; {name}</div>""",
     "table": """<table><tr><td colspan=2><b>{name}</b><tr><td>{links}<td>{title}{body}
@@ -77,7 +78,8 @@ def test_the_whole_table(spark, medium_data):
 
 @pytest.mark.parametrize(("site", "paragraphs"), list(product(SITES, [1, 3, 12])))
 def test_unseen_sites(extractor, site, paragraphs):
-    blocks = [prose(1, 6), *(f"{prose(10 + n, [45, 2, 90][n % 3])}." for n in range(paragraphs)), prose(2, 3), prose(3, 4)]
+    sentences = (f"{prose(10 + n, [45, 2, 90][n % 3])}." for n in range(paragraphs))
+    blocks = [prose(1, 6), *sentences, prose(2, 3), prose(3, 4)]
     body = "".join(f"<p>{block}</p>" for block in blocks[1:-2]) + f"<ul><li>{blocks[-2]}<li>{blocks[-1]}</ul>"
     filler = {"name": prose(4, 2), "blurb": f"{prose(5, 25)}.", "essay": f"{prose(6, 120)}."}
     links = "".join(f"<div><a href=/{n}>{prose(100 + n, 2)}</a></div>" for n in range(5))

@@ -36,13 +36,14 @@ def plain_pieces(text: str | None, capacity: int) -> list[bytes]:
 
 
 def bins_of(patterns: list) -> list[list[int]]:
-    return [[size for size, copies in content for _ in range(copies)] for content, bins in patterns for _ in range(bins)]
+    return [list(Counter(dict(content)).elements()) for content, bins in patterns for _ in range(bins)]
 
 
 def fewest_bins(sizes: list[int], capacity: int) -> int:
     packings = {()}
     for size in sizes:
-        grown = ((*loads[:at], load + size, *loads[at + 1 :]) for loads in packings for at, load in enumerate((*loads, 0)))
+        places = ((loads, at, load) for loads in packings for at, load in enumerate((*loads, 0)))
+        grown = ((*loads[:at], load + size, *loads[at + 1 :]) for loads, at, load in places)
         packings = {tuple(sorted(loads)) for loads in grown if max(loads) <= capacity}
     return min(map(len, packings))
 

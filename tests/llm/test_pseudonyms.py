@@ -29,7 +29,8 @@ VALID = {
     "2024-02-29": "date",
     "31.12.1999": "date",
 }
-INVALID = "4111111111111112, GB83 WEST 1234 5698 7654 32, 666-45-6789, 256.1.1.1, 1.2.3.4.5, 2023-02-29, a@b, v2.0, 1999"
+INVALID = """4111111111111112, GB83 WEST 1234 5698 7654 32, 666-45-6789,
+    256.1.1.1, 1.2.3.4.5, 2023-02-29, a@b, v2.0, 1999"""
 
 
 def shape(text: str) -> str:

@@ -25,7 +25,7 @@ RULES = {
     "access": ("AKIA[A-Z0-9]+", 0, 16),
     "hex": ("[0-9a-f]+", 0, 32),
 }
-FRAGMENTS = ["token", "Api_Key", "SECRET", "ſecret", "=", ": ", '"', " ", "\n", "😀", "AKIA", "ABC123", "0123abcd", "f" * 24]
+FRAGMENTS = [*"token Api_Key SECRET ſecret AKIA ABC123 0123abcd = 😀".split(), ": ", '"', " ", "\n", "f" * 24]
 KEY = "q7Zx9KvB2mWp4RtY8LnJ3cHd"
 # Names from public programming interfaces, which the model has not been trained on.
 NAMES = """getElementsByClassName XMLHttpRequestUpload DJANGO_SETTINGS_MODULE requestAnimationFrame

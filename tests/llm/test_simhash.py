@@ -29,7 +29,8 @@ def smallest_reachable(fingerprints: dict[int, int], max_distance: int = 4) -> d
         waiting = [] if root in roots else [root]
         while waiting:
             bits = fingerprints[waiting.pop()]
-            close = [key for key, other in fingerprints.items() if ((bits ^ other) & ALL_BITS).bit_count() <= max_distance]
+            distances = {key: ((bits ^ other) & ALL_BITS).bit_count() for key, other in fingerprints.items()}
+            close = [key for key, distance in distances.items() if distance <= max_distance]
             waiting += [key for key in close if key not in roots]
             roots |= dict.fromkeys(close, root)
     return roots
@@ -38,7 +39,8 @@ def smallest_reachable(fingerprints: dict[int, int], max_distance: int = 4) -> d
 def test_the_whole_table_against_brute_force(spark, medium_data):
     table = pq.read_table(f"{medium_data}/documents.parquet").to_pydict()
     fingerprints = dict(zip(table["doc_id"], map(plain_fingerprint, table["text"])))
-    expected = [(doc_id, f"{fingerprints[doc_id]:016x}", root) for doc_id, root in smallest_reachable(fingerprints).items()]
+    roots = smallest_reachable(fingerprints)
+    expected = [(doc_id, f"{bits:016x}", roots[doc_id]) for doc_id, bits in fingerprints.items()]
     assert rows_of(queries.simhash_groups(spark, medium_data)) == sorted(expected)
 
 
@@ -73,7 +75,8 @@ def test_one_row_of_each_group_stays(make):
     docs = with_clashing_columns(make.frame(DOCS, *groups, (None, "alone")), "stays", "count", "text_hash")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id", "text") == [(3, f"{long} more"), (7, other), (7, "same id"), (8, None), (None, "alone")]
+    expected = [(3, f"{long} more"), (7, other), (7, "same id"), (8, None), (None, "alone")]
+    assert rows_of(kept, "doc_id", "text") == expected
 
 
 def test_an_empty_table(make):
