@@ -12,7 +12,17 @@ from nightcast.plans.history import actuals, clean_actuals, high_water_mark, is_
 from nightcast.plans.modeling import modeling_table, window_examples
 from nightcast.plans.profiling import monthly_reach
 from nightcast.plans.weather import with_observed_weather
-from nightcast.schemas import BIGINT, BOOLEAN, INPUT_SCHEMAS, MEASURES, NIGHT_KEY, STRING, TEMPERATURES, TIMESTAMP, struct_of
+from nightcast.schemas import (
+    BIGINT,
+    BOOLEAN,
+    INPUT_SCHEMAS,
+    MEASURES,
+    NIGHT_KEY,
+    STRING,
+    TEMPERATURES,
+    TIMESTAMP,
+    struct_of,
+)
 from nightcast.settings import COHORT, MODELING_WINDOW, ModelingWindow
 from nightcast.storage.scratch import materialized
 from nightcast.storage.table import BY_MONTH, Table

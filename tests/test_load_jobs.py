@@ -183,7 +183,8 @@ def test_a_correction_reaches_the_weekly_mean_and_the_accuracy(make, warehouse):
 
     def restate(run_ts: datetime) -> list[tuple]:
         figures = corrections.restate(feed, history, predictions, warehouse, run_ts, nov(1))
-        return rows_of(figures, "cause", "old_avg_occupied_l7d", "avg_occupied_l7d", "old_forecast_error", "forecast_error")
+        means, errors = ("old_avg_occupied_l7d", "avg_occupied_l7d"), ("old_forecast_error", "forecast_error")
+        return rows_of(figures, "cause", *means, *errors)
 
     with stopped_at_write(2, committed=True):
         restate(at(10))
@@ -196,7 +197,7 @@ def test_a_correction_reaches_the_weekly_mean_and_the_accuracy(make, warehouse):
 
 
 def test_a_load_leaves_one_receipt_per_city_after_any_stop(make, history, warehouse):
-    feed = make.feed("OCCUPANCY_DATE,CITY_KEY", "2023-11-03,1", "2023-11-03,1", "2023-11-04,1", "2023-11-04,", "23-11-04,2")
+    feed = make.feed("OCCUPANCY_DATE,CITY_KEY", "23-11-03,1", "23-11-03,1", "23-11-04,1", "23-11-04,", "23-11-04,2")
     with stopped_at_write(1, committed=True):
         shelter.ingest_shelter(feed, history, warehouse, 2023, at(5))
     for run_ts in (at(5), at(5), at(6)):

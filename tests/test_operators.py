@@ -138,7 +138,7 @@ def test_a_key_that_is_hot_on_both_sides_is_joined_in_tiles(make):
 
 def test_serial_ids_follow_the_order(make):
     rows = make.frame("name string", ("b",), ("a",), ("b",), (None,)).repartition(3)
-    assert rows_of(with_serial_ids(rows, "id", 10, ["name"]), "id", "name") == [(11, None), (12, "a"), (13, "b"), (14, "b")]
+    assert rows_of(with_serial_ids(rows, "id", 10, ["name"])) == [("a", 12), ("b", 13), ("b", 14), (None, 11)]
 
 
 def test_columns_are_picked_by_pattern(make):

@@ -67,6 +67,8 @@ def test_steps_on_one_key_shuffle_each_table_once(plan_of, query, tables):
     assert plan_of(query).count("Exchange") == tables
 
 
-@pytest.mark.parametrize("query", [dashboard.map_markers, dashboard.report_request_kpis, dashboard.report_program_choices])
+@pytest.mark.parametrize(
+    "query", [dashboard.map_markers, dashboard.report_request_kpis, dashboard.report_program_choices]
+)
 def test_the_report_is_ranked_once_and_then_read_from_storage(plan_of, query):
     assert "model_predictions" not in plan_of(query)

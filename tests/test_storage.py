@@ -143,7 +143,8 @@ def test_a_read_takes_as_many_calls_at_a_thousand_commits_as_at_ten(make, wareho
     calls = []
     for numbers in (range(2, 11), range(11, 1001)):
         for number in numbers:  # what appends without rows would leave
-            shutil.copytree(first, first.with_name(f"{number:08}_append_{number}"), ignore=shutil.ignore_patterns("*=*"))
+            commit = first.with_name(f"{number:08}_append_{number}")
+            shutil.copytree(first, commit, ignore=shutil.ignore_patterns("*=*"))
         with mock.patch.object(Folder, "_resolve", autospec=True, side_effect=Folder._resolve) as resolve:
             assert rows_of(table.read()) == [(nov(1), 1)]
         calls.append(resolve.call_count)

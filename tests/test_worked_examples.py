@@ -41,7 +41,8 @@ def forecasts(make):
     columns = "prediction_id pkey occupancy_date pred_ts occupied_score pred_capacity_actual pred_fully_occupied"
     repeated = (1, "a", nov(1), at(1), 12.5, 10, "No")
     others = [(2, "a", nov(1), at(1), 8.5, 10, "No"), (3, "a", nov(2), at(2), 9, 10, "Yes")]
-    return table(make, "model_predictions", columns, repeated, repeated, *others, (4, None, nov(2), at(2), None, 5, None))
+    unscored = (4, None, nov(2), at(2), None, 5, None)
+    return table(make, "model_predictions", columns, repeated, repeated, *others, unscored)
 
 
 @pytest.fixture(scope="module")
@@ -55,8 +56,9 @@ def receipts(make):
 def delivered(make):
     """Key ``a`` has five nights and a repeat. The null key has six rows, because its location was renamed."""
     rows = [("a", nov(day), 1, "Inn", 100) for day in (1, 1, 2, 3, 4, 5)]
-    rows += [(None, nov(day), 1, name, 90) for day in (1, 2, 3) for name in ("Old", None)] + [("z", nov(1), 2, "Z", None)]
-    return table(make, "forecast_features", "pkey occupancy_date organization_id location_name avg_occupancy_rate_l7d", *rows)
+    rows += [(None, nov(day), 1, name, 90) for day in (1, 2, 3) for name in ("Old", None)]
+    columns = "pkey occupancy_date organization_id location_name avg_occupancy_rate_l7d"
+    return table(make, "forecast_features", columns, *rows, ("z", nov(1), 2, "Z", None))
 
 
 @pytest.fixture(scope="module")
@@ -67,7 +69,8 @@ def observations(make):
 
 @pytest.fixture(scope="module")
 def fetched(make):
-    rows = [(7, nov(2), at(1), degrees) for degrees in (43, 43, 39, None)] + [(7, nov(2), at(2), 30), (7, None, at(1), 1)]
+    rows = [(7, nov(2), at(1), degrees) for degrees in (43, 43, 39, None)]
+    rows += [(7, nov(2), at(2), 30), (7, None, at(1), 1)]
     return table(make, "weather_forecasts", "city_key forecast_date fetched_at temp_avg", *rows)
 
 
@@ -91,7 +94,9 @@ def test_latest_uploads(receipts):
     assert rows_of(loads.latest_uploads(receipts)) == [(None, None, "b", None, at(1, 16), at(1, 16))]
 
 
-@pytest.mark.parametrize(("mark", "n_new", "status"), [(None, 3, "new_data"), (nov(1), 2, "new_data"), (nov(2), 0, "no_new_data")])
+@pytest.mark.parametrize(
+    ("mark", "n_new", "status"), [(None, 3, "new_data"), (nov(1), 2, "new_data"), (nov(2), 0, "no_new_data")]
+)
 def test_feed_freshness(make, mark, n_new, status):
     feed = make.feed("OCCUPANCY_DATE", "2023-11-01", "2023-11-02", "2023-11-02", "never", None)
     assert rows_of(loads.feed_freshness(feed, mark)) == [(1, 4, nov(1), nov(2), mark, n_new, status)]
@@ -99,7 +104,8 @@ def test_feed_freshness(make, mark, n_new, status):
 
 def test_null_profile(history):
     profile = {name: counts for name, *counts in rows_of(profiling.null_profile(history))}
-    assert (profile["occupancy_rate"], profile["occupied"], profile["sector"]) == ([6, 2, 4, 1], [6, 1, 4, 0], [6, 6, 4, 4])
+    assert profile["occupancy_rate"] == [6, 2, 4, 1]
+    assert (profile["occupied"], profile["sector"]) == ([6, 1, 4, 0], [6, 6, 4, 4])
 
 
 def test_organizations_ranked(history):
@@ -118,7 +124,8 @@ def test_forecast_errors(fetched, observations):
 def test_occupancy_by_band(make, observations):
     rows = [(7, nov(2), 10, 10, 100), (7, nov(2), 5, 20, 25), (7, nov(2), 1, 0, None), (7, nov(3), 1, 4, None)]
     actuals = table(make, "shelter_nights", "city_key occupancy_date occupied capacity_actual occupancy_rate", *rows)
-    assert rows_of(weather.occupancy_by_band(actuals, observations)) == [(None, 40, 2, 0.5, 1), (None, None, 1, 0.25, 0)]
+    bands = weather.occupancy_by_band(actuals, observations)
+    assert rows_of(bands) == [(None, 40, 2, 0.5, 1), (None, None, 1, 0.25, 0)]
 
 
 def test_split_summary(history):
