@@ -13,6 +13,7 @@ from xxhash import xxh64_intdigest
 from nightcast.llm.support.batches import ship_library, text_function
 from nightcast.llm.support.components import connected_components
 from nightcast.llm.support.lookups import lookup_table, same_document, text_hash
+from nightcast.operators.joins import lookup
 from nightcast.storage.scratch import materialized
 
 SHINGLE_WORDS = 4
@@ -46,7 +47,7 @@ def near_duplicate_groups(
     share fingerprint 0 and so a group. Repeated rows come back repeated, and other columns are ignored.
     """
     rooted = _with_roots(docs, shingle_words, max_distance)
-    return rooted.join(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root")
+    return lookup(rooted, rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), ["root"])
 
 
 def drop_near_duplicates(
@@ -59,7 +60,8 @@ def drop_near_duplicates(
     versions = _with_roots(docs, shingle_words, max_distance)
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     groups = versions.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("rows")).where("rows > 1")
-    verdicts = versions.join(groups, "root").groupBy("doc_id", "text_hash", (place == F.col("first")).alias("stays"))
+    contested = lookup(versions, groups, ["root"], "inner")
+    verdicts = contested.groupBy("doc_id", "text_hash", (place == F.col("first")).alias("stays"))
     affected = lookup_table(verdicts.count().where(~F.col("stays") | (F.col("count") > 1)))
     untouched = docs.join(affected, same_document(docs, affected), "left_anti")
     repeated = affected.where("stays")
@@ -97,7 +99,8 @@ def _with_roots(docs: DataFrame, shingle_words: int, max_distance: int) -> DataF
     bits = fingerprint("text", shingle_words).alias("fingerprint")
     printed = materialized(docs.select("doc_id", text_hash(docs).alias("text_hash"), bits))
     roots = connected_components(spanning_links(printed, max_distance)).withColumnRenamed("node", "fingerprint")
-    return printed.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = lookup(printed, roots, ["fingerprint"])
+    return materialized(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

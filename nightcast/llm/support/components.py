@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightcast.operators.joins import lookup
 from nightcast.storage.scratch import materialized
 
 
@@ -33,11 +34,11 @@ def _smallest_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its parent to that parent's smallest neighbour."""
     above = _smallest_parents(links).withColumnRenamed("node", "parent")
-    return links.join(above, "parent", "left").select("node", F.coalesce("smallest", "parent").alias("parent"))
+    return lookup(links, above, ["parent"]).select("node", F.coalesce("smallest", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave each node its smallest parent, and hang its other parents under that one."""
     moved = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    joined = links.join(_smallest_parents(links), "node")
+    joined = lookup(links, _smallest_parents(links), ["node"])
     return joined.select(moved.alias("node"), F.col("smallest").alias("parent")).distinct()
