@@ -20,7 +20,7 @@ from nightcast.llm import (
     warc,
 )
 from nightcast.llm.archive import Archive
-from nightcast.llm.tables import read_corpus_table
+from nightcast.llm.tables import language_held_out, quality_held_out, read_corpus_table, training_labels
 from nightcast.storage.warehouse import Warehouse
 
 # Spark hides the values of settings with "secret" in their name from its logs.
@@ -36,18 +36,13 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.build_index(vectors).search(vectors.where(F.col("vec_id") % _QUERY_SPACING == 0))
 
 
-def quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel:
-    """The quality model of ``docs``, fitted without the third of the labels that is held out to measure it."""
-    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
-    return quality.fit_quality_model(docs, labels.where(~_held_out_for_quality()))
-
-
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was held out of training."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return quality.score_documents(docs, quality_model(docs, data_dir)).select(
+    model = quality.fit_quality_model(docs, training_labels(spark, data_dir))
+    return quality.score_documents(docs, model).select(
         "doc_id",
-        _held_out_for_quality().alias("held_out"),
+        quality_held_out().alias("held_out"),
         "score",
         (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"),
     )
@@ -99,7 +94,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language and its probability, by a model that has not seen the held-out fifth."""
-    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), language_held_out()
     identified = language.identify_languages(docs, language.fit_language_model(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
@@ -124,11 +119,3 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         logging.getLogger(__name__).warning("%s is not set: anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
     rewritten = pseudonyms.pseudonymize(read_corpus_table(spark, data_dir, "documents"), key.encode())
     return rewritten.select("doc_id", "text", F.size("pii_spans").cast("long").alias("n_replaced"))
-
-
-def _held_out_for_quality() -> Column:
-    return _in_fold(1, of=3)
-
-
-def _in_fold(fold: int, of: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % of == fold

@@ -4,7 +4,8 @@
 ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightcast.operators.partitioning import spread_over_cores
 from nightcast.storage.files import literal_path
@@ -17,3 +18,22 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A whole table with all the columns that it is stored with."""
     scan = spark.read.parquet(literal_path(f"{folder}/{name}.parquet"))
     return spread_over_cores(scan, _TEXT_TABLES[name]) if name in _TEXT_TABLES else scan
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality labels that a model may learn from."""
+    return read_corpus_table(spark, folder, "labels").where(~quality_held_out())
+
+
+def quality_held_out() -> Column:
+    """Whether a document is in the third whose quality labels are kept for measuring the model."""
+    return _fold(3) == 1
+
+
+def language_held_out() -> Column:
+    """Whether a document is in the fifth whose languages are kept for measuring the model."""
+    return _fold(5) == 0
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds

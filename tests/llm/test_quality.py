@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nightcast.llm import queries
 from nightcast.llm.quality import fit_quality_model, keep_good_documents, score_documents
-from nightcast.llm.tables import read_corpus_table
+from nightcast.llm.tables import read_corpus_table, training_labels
 from nightcast.llm.text.passages import PASSAGE_WORDS, describe_passages
 from tests.comparing import rows_of
 from tests.llm.corpus import DOCS, odd_documents, prose, with_clashing_columns
@@ -45,7 +45,8 @@ def test_held_out_labels_change_no_score(spark, small_data, tmp_path):
     labels = read_corpus_table(spark, small_data, "labels").withColumn("quality", flipped)
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     docs = read_corpus_table(spark, small_data, "documents")
-    one, other = queries.quality_model(docs, small_data), queries.quality_model(docs.repartition(3), str(tmp_path))
+    one = fit_quality_model(docs, training_labels(spark, small_data))
+    other = fit_quality_model(docs.repartition(3), training_labels(spark, str(tmp_path)))
     assert all(np.array_equal(one.weights[name], other.weights[name]) for name in one.weights)
 
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from nightcast.llm.__main__ import main
 from nightcast.llm.support import lookups
 from nightcast.llm.support.arrays import running
 from nightcast.llm.support.batches import slices
@@ -49,3 +50,9 @@ def test_a_lookup_table_is_broadcast_only_within_its_bound(spark, configure, mon
     joined = spark.range(30).join(lookups.lookup_table(spark.range(10)), "id", "left_anti")
     joined.explain()
     assert ("Broadcast" in capsys.readouterr().out) == is_broadcast and joined.count() == 20
+
+
+def test_a_query_runs_from_the_command_line(spark, small_data, tmp_path):
+    main(["pseudonymized_documents", "--data", small_data, "--output", str(tmp_path / "out")])
+    written, documents = (spark.read.parquet(path) for path in (f"{tmp_path}/out", f"{small_data}/documents.parquet"))
+    assert rows_of(written, "doc_id") == rows_of(documents, "doc_id")
