@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightcast.llm import decontamination, packing, quality, randomness, secret_scan, simhash
-from nightcast.llm.queries import quality_model
-from nightcast.llm.tables import read_corpus_table
+from nightcast.llm.tables import read_corpus_table, training_labels
 from nightcast.storage.scratch import materialized
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier, fitted to ``labels``, rejects. Without labels all stay."""
-    return quality.keep_good_documents(docs, quality_model(docs, sf_dir))
+    return quality.keep_good_documents(docs, quality.fit_quality_model(docs, training_labels(spark, sf_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
