@@ -20,7 +20,7 @@ LINEAR, FOREST, BOOSTED = FAMILIES = "linear", "random_forest", "boosted_trees"
 
 # Boosting holds one training row in this many aside, and goes on while a round cuts their loss by this share.
 VALIDATION_EVERY = 10
-MIN_ROUND_GAIN = 0.02
+MIN_ROUND_GAIN = 0.01
 MAX_ROUNDS = 100
 
 _TREE_COUNTS = {FOREST: "numTrees", BOOSTED: "maxIter"}

@@ -6,7 +6,8 @@ states the same results in DuckDB's SQL, and the tests compare the two.
 """
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,11 +27,11 @@ from nightcast.queries import (
 AREAS = (feed, loads, weather, history, features, models, forecasts, dashboard, accuracy, streams)
 
 
-def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every query by name, in the order in which data flows through the pipeline."""
+def catalog(areas: Sequence[ModuleType] = AREAS) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of the ``areas`` by name, in the order in which data flows through the pipeline."""
     return {
         name: member
-        for area in AREAS
+        for area in areas
         for name, member in vars(area).items()
         if inspect.isfunction(member) and member.__module__ == area.__name__ and not name.startswith("_")
     }
