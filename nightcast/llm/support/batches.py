@@ -54,7 +54,9 @@ def text_function(work: Callable[[pa.Array], Any], result_type: str) -> Callable
     arrow_type = to_arrow_type(data_type)
 
     def per_text(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array(work(texts[part]), arrow_type) for part in slices(texts)])
+        results = [pa.array(work(texts[part]), arrow_type) for part in slices(texts)]
+        _release_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(per_text, data_type)
 
@@ -74,10 +76,17 @@ def map_batches(
         for batch in batches:
             for part in slices(batch[sized_by], slice_bytes) if sized_by else [slice(None)]:
                 yield pa.RecordBatch.from_pydict(work(batch[part]), arrow_schema)
+            _release_memory()
 
     return rows.mapInArrow(per_batch, schema)
 
 
+def _release_memory() -> None:
+    """Workers are reused, and their allocators would otherwise keep the peak of every operator that they ran."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
         if entry.is_dir():

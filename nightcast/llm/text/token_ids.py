@@ -3,6 +3,7 @@
 import json
 from array import array
 from functools import lru_cache
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +13,12 @@ from nightcast.llm.text.words import flat_bytes
 
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED_WORD = 40
+_REMEMBERED_BYTES = 20 << 20
 _WORDS_AT_ONCE = 2048
 # By UTF-8 byte: whether a character that starts with it is certainly not white space.
 _VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_WORD_ENDINGS = ".,;:!?)\n"
+_IS_LETTER, _IS_ENDING = (np.isin(np.arange(256), list(signs.encode())) for signs in (ascii_letters, _WORD_ENDINGS))
 
 
 class TokenEncoder:
@@ -26,8 +28,8 @@ class TokenEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _starts_anew_at_spaces(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._by_word = _splits_at_words(json.loads(definition))
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of the texts in it. Null counts as empty."""
@@ -35,25 +37,28 @@ class TokenEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         if self._by_word:
             is_cut[:-2] = (data[:-1] == 0x20) & _VISIBLE.take(data[1:])
+            is_cut[1:-1] |= _IS_LETTER.take(data[:-1]) & _IS_ENDING.take(data[1:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        coded = words.dictionary_encode()
-        packed = pa.array(self._packed_ids(coded.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids, word_offsets = flat_bytes(packed.take(coded.indices))
+        ids, word_offsets = flat_bytes(self._packed_ids(words))
         return ids.view(np.uint32), word_offsets[np.searchsorted(cuts, offsets)] // ID_BYTES
 
-    def _packed_ids(self, words: np.ndarray) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(missing), _WORDS_AT_ONCE):
-            places = missing[first : first + _WORDS_AT_ONCE]
-            strings = [word.decode(errors="replace") for word in words[places]]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)):
-                packed[place] = array("I", encoding.ids).tobytes()
-        if len(self._known) < _REMEMBERED_WORDS:
-            self._known.update((words[at], packed[at]) for at in missing if len(words[at]) <= _LONGEST_REMEMBERED_WORD)
-        return packed
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as bytes. Known words lead the dictionary, so the new ones are its tail."""
+        known = len(self._known_words)
+        coded = pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        new = coded.dictionary[known:]
+        groups = (new[start : start + _WORDS_AT_ONCE] for start in range(0, len(new), _WORDS_AT_ONCE))
+        packed = pa.concat_arrays([self._known_ids, *map(self._tokenized, groups)])
+        if coded.dictionary.nbytes + packed.nbytes <= _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = coded.dictionary, packed
+        return packed.take(coded.indices[known:])
+
+    def _tokenized(self, words: pa.Array) -> pa.Array:
+        strings = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        return pa.array([array("I", encoding.ids).tobytes() for encoding in encodings], pa.large_binary())
 
 
 @lru_cache(maxsize=1)
@@ -62,13 +67,14 @@ def shared_encoder(definition: str) -> TokenEncoder:
     return TokenEncoder(definition)
 
 
-def _starts_anew_at_spaces(definition: dict) -> bool:
-    """Whether a space before a visible character always starts a token, whatever stands before it."""
-    splitter = definition.get("pre_tokenizer") or {}
+def _splits_at_words(definition: dict) -> bool:
+    """Whether a token always starts at a space before a visible character, and at an ending after a letter."""
+    splitter, added = definition.get("pre_tokenizer") or {}, definition["added_tokens"]
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in definition["added_tokens"])
+        and not any(token["lstrip"] or token["rstrip"] for token in added)
+        and not any(sign in token["content"] for token in added for sign in f" {_WORD_ENDINGS}")
     )
