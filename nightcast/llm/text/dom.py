@@ -49,9 +49,10 @@ class Node(NamedTuple):
     parent: int
     depth: int
     tag: str
-    names: str = ""  # class, id and role
+    names: str = ""  # class, id and role; for a leaf those of an inline element around all of its text
     text: str = ""
     link_chars: int = 0
+    lead_chars: int = 0  # the length of its first words, if an inline element sets them off like an author's name
 
 
 class _Open(NamedTuple):
@@ -59,6 +60,7 @@ class _Open(NamedTuple):
     node: int  # the innermost visible block
     block: int  # the place in the stack of the innermost block, visible or not
     hidden: bool
+    inline_names: str
 
 
 def parse_page(markup: str) -> list[Node]:
@@ -89,16 +91,21 @@ def parse_page(markup: str) -> list[Node]:
 class _TreeBuilder:
     def __init__(self) -> None:
         self.nodes = [Node(-1, 0, ROOT)]
-        self._stack = [_Open(ROOT, 0, 0, False)]
+        self._stack = [_Open(ROOT, 0, 0, False, "")]
         self._open_tags = Counter()
         self._pieces: list[str] = []
-        self._link_chars = 0
+        self._piece_names: set[str] = set()
+        self._link_chars = self._lead_chars = 0
 
     def add_text(self, raw: str) -> None:
         if self._stack[-1].hidden:
             return
         text = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
         self._pieces.append(text)
+        if text.strip():
+            if not self._piece_names:
+                self._lead_chars = len(text) if self._stack[-1].tag in _INLINE and not self._open_tags["a"] else 0
+            self._piece_names.add(self._stack[-1].inline_names)
         if self._open_tags["a"]:
             self._link_chars += len(text)
 
@@ -121,8 +128,9 @@ class _TreeBuilder:
 
     def end_leaf(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self._add_node(TEXT, "", text, min(self._link_chars, len(text)))
-        self._pieces, self._link_chars = [], 0
+            names = self._piece_names.pop() if len(self._piece_names) == 1 else ""
+            self._add_node(TEXT, names, text, min(self._link_chars, len(text)), self._lead_chars)
+        self._pieces, self._piece_names, self._link_chars = [], set(), 0
 
     def _open(self, tag: str, names: str, hidden: bool) -> None:
         is_block = tag not in _INLINE and tag not in _INVISIBLE
@@ -130,12 +138,15 @@ class _TreeBuilder:
             self.end(tag)
         while is_block and ((outer := self._stack[self._stack[-1].block].tag) == "p" or outer in _ENDS.get(tag, ())):
             self.end(outer)
-        _, node, block, inside_hidden = self._stack[-1]
+        _, node, block, inside_hidden, outer_names = self._stack[-1]
         hidden = inside_hidden or tag in _INVISIBLE or (hidden and tag not in ("html", "body"))
         if is_block and not hidden:
             self.end_leaf()
             node = self._add_node(tag, names)
-        self._stack.append(_Open(tag, node, block if tag in _INLINE else len(self._stack), hidden))
+        if tag in _INLINE:
+            self._stack.append(_Open(tag, node, block, hidden, outer_names or names))
+        else:
+            self._stack.append(_Open(tag, node, len(self._stack), hidden, ""))
         self._open_tags[tag] += 1
 
     def _close(self) -> str:

@@ -5,11 +5,21 @@ Their words are filler. What they teach is structure: with semantic tags, with t
 
 import random
 import string
+from functools import partial
 
 from nightcast.llm.text.page_features import CONTENT_WORDS, NOTICE_PHRASES
 
 # The shares of a page's parts that have a semantic tag, and that have a telling name.
 _HABITS = [(1, 0.3), (1, 1), (0.5, 0.5), (0, 1), (0, 0), (0, 0)]
+_INNER_ADVERTS = [
+    "<div class=ad>{}</div>",
+    "<p class=ad>{}</p>",
+    "<span class=ad>{}</span><br>",
+    "<aside><p>{}</aside>",
+    "<div><a href=/>{}</a></div>",
+]
+# Each takes the author and what they wrote.
+_COMMENTS = ["<div>{}</div><p>{}</p>", "<b>{}</b><p>{}</p>", "<a href=/>{}</a><div>{}</div>", "<p><b>{}</b> {}</p>"]
 
 
 def layout_example(seed: int) -> tuple[str, str]:
@@ -28,7 +38,8 @@ class _Composer:
     def page(self) -> str:
         before = self.some((self.notice, 0.3), (self.site_header, 0.7), (self.menu, 0.7), (self.advert, 0.4))
         column = self.some((self.menu, 0.2), (self.advert, 0.1)) + self.article()
-        column += self.some((self.advert, 0.2), (self.teasers, 0.3), (self.comments, 0.5), (self.form, 0.2))
+        any_comments = partial(self.comments, signed=False)
+        column += self.some((self.advert, 0.2), (self.teasers, 0.3), (any_comments, 0.5), (self.form, 0.2))
         if self.chance(0.5):
             column = self.box("main", "main", column)
         columns = [column, self.some((self.sidebar, 0.5))]
@@ -46,7 +57,7 @@ class _Composer:
         title = self.main(title_tag, self.words(2, 12)) if title_tag else ""
         if title and self.chance(0.2):
             title = self.box("header", "entry-header", title)
-        style = self.random.choice(["p"] * 5 + ["div", "br"])
+        style = self.random.choice(["p"] * 6 + ["div", "br", "boxed"])
         sections = [self.section(style) for _ in range(self.random.choice([1, 1, 1, 2, 3]))]
         if len(sections) > 1 and self.chance(0.6):
             sections = map(self.box("section", "part", "{}").format, sections)
@@ -79,7 +90,8 @@ class _Composer:
         if len(words) > 3 and self.chance(0.25):
             linked = self.random.randint(1, min(8, len(words) // 2))
             text = f"<a href=/>{' '.join(words[:linked])}</a> {' '.join(words[linked:])}"
-        return f"{text}<br><br>" if tag == "br" else f"<{tag}>{text}</{tag}>"
+        unusual = {"br": f"{text}<br><br>", "boxed": f"<div class=block><p>{text}</p></div>"}
+        return unusual.get(tag, f"<{tag}>{text}</{tag}>")
 
     def site_header(self) -> str:
         name = self.random.choice(["<h1><a href=/>{}</a></h1>", "<h1>{}</h1>", "<div>{}</div>", "<a href=/>{}</a>"])
@@ -103,17 +115,17 @@ class _Composer:
 
     def inner_advert(self) -> str:
         """Between paragraphs, only a name, a tag or a link tells an advert from the article."""
-        forms = ["<div class=ad>{}</div>", "<p class=ad>{}</p>", "<aside><p>{}</aside>", "<div><a href=/>{}</a></div>"]
-        return self.random.choice(forms).format(self.prose(30))
+        return self.random.choice(_INNER_ADVERTS).format(self.prose(30))
 
     def teasers(self) -> str:
         teaser = self.box("article", "card", "<h3>{}</h3><p>{}</p>" if self.chance(0.6) else "{}")
         cards = (teaser.format(self.link(8), self.prose(40)) for _ in range(self.random.randint(2, 4)))
         return self.box("section", "related", self.heading() + "".join(cards))
 
-    def comments(self) -> str:
-        inner = self.random.choice(["<div>{}</div><p>{}</p>", "<b>{}</b><p>{}</p>", "<a href=/>{}</a><div>{}</div>"])
-        comment = self.box(self.random.choice(["div", "article", "li"]), "comment", inner)
+    def comments(self, signed: bool = True) -> str:
+        comment = self.random.choice(_COMMENTS if signed else [*_COMMENTS, "<p>{} {}</p>"])
+        if self.chance(0.75):
+            comment = self.box(self.random.choice(["div", "article", "li"]), "comment", comment)
         thread = (comment.format(self.words(1, 4), self.prose(90)) for _ in range(self.random.randint(1, 6)))
         return self.box("section", "comments", self.heading() + "".join(thread) + self.some((self.form, 0.3)))
 

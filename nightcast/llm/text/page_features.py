@@ -2,6 +2,7 @@
 
 import re
 from functools import cached_property, lru_cache
+from itertools import chain
 
 import numpy as np
 
@@ -40,7 +41,7 @@ HEADER_WORDS = "head header top".split()
 NOTICE_PHRASES = ["©", "copyright", "all rights reserved", "cookie", "privacy", "subscribe", "sign in", "advertisement"]
 
 KINDS = len(_TAGS_BY_KIND)
-FEATURES = KINDS + 25
+FEATURES = KINDS + 29
 
 _HINT_WORDS = [frozenset(words) for words in (CONTENT_WORDS, FURNITURE_WORDS, HEADER_WORDS)]
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
@@ -57,10 +58,12 @@ class PageTrees:
         self.page = owners(self.offsets)
         self.root = self.offsets[self.page]
         self.place = np.arange(len(self.page))
-        parents, depths, tags, self.names, self.texts, link_chars = zip(*(node for nodes in pages for node in nodes))
+        parents, depths, tags, self.names, self.texts, link_chars, lead_chars = zip(*chain.from_iterable(pages))
         self.parents, self.depths = np.maximum(parents, 0) + self.root, np.array(depths)
         self.kinds = np.array([_KIND_OF_TAG.get(tag, 0) for tag in tags])
         self.chars, self.link_chars = np.array([len(text) for text in self.texts]), np.array(link_chars)
+        self.ends_sentence = np.array([text.endswith((".", "!", "?", "。")) for text in self.texts])
+        self.signed = np.isin(lead_chars, range(1, _LONGEST_BYLINE + 1))
         self.named_content, self.named_furniture, self.named_header = np.array(list(map(_hints, self.names))).T
 
         ends = (self.place + 1).tolist()
@@ -95,12 +98,15 @@ class PageTrees:
 
     def forest(self) -> Forest:
         """The trees with the features of their nodes."""
-        columns = [np.eye(KINDS)[self.kinds], *self._markup(), *self._wording(), *self._position()]
+        # A good place does not speak for a node that its markup has ruled out.
+        places = np.column_stack(self._position()) * ~self.in_furniture[:, None]
+        columns = [np.eye(KINDS)[self.kinds], *self._markup(), *self._wording(), places]
         return Forest(self.parents, self.depths, self.kinds, np.column_stack(columns).astype(np.float32))
 
     def _markup(self) -> list[np.ndarray]:
         top_of_furniture = self.in_furniture & ~self.in_furniture[self.parents]
-        in_article = self.under(self.is_kind("article") & ~self.in_furniture)
+        articles = self.is_kind("article") & ~self.in_furniture & ~self._in_records
+        in_article = self.under(articles & (self.total(articles) == 1)) & ~self.in_furniture
         has_article = self.total(in_article) > 0
         beside_article = has_article[self.root] & ~has_article
         hints = [self.named_content, self.named_furniture, self.named_header]
@@ -108,9 +114,9 @@ class PageTrees:
 
     def _wording(self) -> list[np.ndarray]:
         chars, leaves = self.total(self.chars), self.total(self.chars > 0)
-        sentences = np.array([text.endswith((".", "!", "?", "。")) for text in self.texts])
         notices = np.array([len(text) <= _LONGEST_NOTICE and bool(_NOTICE.search(text.lower())) for text in self.texts])
-        marked = (sentences, notices, self.is_kind("control"))
+        recorded = self._in_records & (self.chars > 0)
+        marked = (self.ends_sentence, notices, self._bylines, recorded, self.is_kind("control"))
         per_leaf = [self.total(marks) / np.maximum(leaves, 1) for marks in marked]
         link_leaves = self.total(2 * self.link_chars > self.chars) / np.maximum(leaves, 1)
         link_share = self.total(self.link_chars) / np.maximum(chars, 1)
@@ -118,43 +124,61 @@ class PageTrees:
         return [*sizes, link_share, link_leaves, *(np.minimum(share, 1) for share in per_leaf)]
 
     def _position(self) -> list[np.ndarray]:
-        """A node's bearing to the page's *headline* and to its *body*, the element with the most running text."""
-        prose = (self.chars - self.link_chars) * np.where(self.in_furniture, 1, np.where(self._in_records, 100, 1000))
-        totals, leaves = self.total(prose), self.total(self.chars > 0)
-        holder = np.where((leaves > 1) & ~self.is_kind("paragraph") | self.is_kind("article"), self.place, self.parents)
-        while not np.array_equal(higher := holder[holder], holder):
-            holder = higher
-        titles = self.is_kind("headline") & ~self.in_furniture
-        titled = 1 + 2 * (self.total(titles) > 0) + 2 * self.under(self.is_kind("article"))
-        body = self.best_of_page(np.bincount(holder, prose, len(holder)) * titled)
-        body_end = np.maximum.reduceat(self.ends * body, self.offsets[:-1])[self.page]
-        headline = self.best_of_page((titles & (self.place < body_end)) * (self.place + 1))
-        headline_place = np.maximum.reduceat(self.place * headline, self.offsets[:-1])[self.page]
-
+        """A node's bearing to three landmarks of its page.
+
+        The *body* is the element with the most running text of its own. The *headline* is the last main heading
+        before the body ends, and the *frame* is the lowest element above it that holds running text too.
+        """
+        prose = (self.chars - self.link_chars) * np.where(self.in_furniture, 1, np.where(self._in_records, 30, 1000))
+        totals, titles = self.total(prose), self.is_kind("headline") & ~self.in_furniture
+        credit = 1 + 8 * (self.total(titles) > 0) + 2 * self.under(self.is_kind("article"))
+        body = self.best_of_page(np.bincount(self._holders(), prose, len(prose)) * credit)
+        headline = self.best_of_page((titles & ~self._after(body)) * (self.place + 1))
         above_body, above_headline = self.total(body) > 0, self.total(headline) > 0
-        frame = self.best_of_page((above_body & above_headline) * (self.depths + 1))
+        running = (self.chars > self.link_chars) & ~self.in_furniture & ~self.under(titles | self.is_kind("header"))
+        frame = self.best_of_page((above_headline & (self.total(running) > 0)) * (self.depths + 1))
         return [
             totals / np.maximum(totals[self.root], 1),
             body,
             above_body,
             self.under(body),
-            self.place >= body_end,
+            self._after(body),
+            self.under(self._like(above_body & np.array(list(map(bool, self.names)))) & ~above_body),
             above_headline | self.under(headline),
-            self.ends <= headline_place,
+            above_headline[self.root] & ~(above_headline | self.under(headline) | self._after(headline)),
             frame,
             self.under(frame & (self.depths > 0)),
-            self.under(self._like(above_body) & ~above_body),
+            self._after(frame),
+            self._after(frame & above_body),
         ]
 
+    def _holders(self) -> np.ndarray:
+        """For each node, the nearest element from it upwards that groups several blocks."""
+        groups = ((self.total(self.chars > 0) > 1) & ~self.is_kind("paragraph")) | self.is_kind("article")
+        holders = np.where(groups, self.place, self.parents)
+        while not np.array_equal(higher := holders[holders], holders):
+            holders = higher
+        return holders
+
+    def _after(self, marked: np.ndarray) -> np.ndarray:
+        """Which nodes follow the end of their page's marked node."""
+        return self.place >= np.minimum.reduceat(np.where(marked, self.ends, len(marked)), self.offsets[:-1])[self.page]
+
+    @cached_property
+    def _bylines(self) -> np.ndarray:
+        """Which leaves look like an author's name or a teaser's link, with a longer text after it."""
+        leaves = np.flatnonzero(self.chars)
+        following = np.zeros_like(self.chars)
+        following[leaves[:-1]] = (self.chars - self.link_chars)[leaves[1:]] * (np.diff(self.page[leaves]) == 0)
+        in_prose = self.under(np.isin(self.kinds, [_KIND_OF_TAG[tag] for tag in ("h1", "h2", "p")]))
+        is_line = (self.link_chars == self.chars) | ~(in_prose | self.ends_sentence)
+        return self.signed | (is_line & (self.chars <= _LONGEST_BYLINE) & (following > _LONGEST_BYLINE))
+
     @cached_property
     def _in_records(self) -> np.ndarray:
-        """Which nodes lie in one of several like boxes that open with a short line, as comments and teasers do."""
-        leaf_places = np.append(np.flatnonzero(self.chars), 0)
-        opening = leaf_places[np.searchsorted(leaf_places[:-1], self.place)]
-        plain_heading = self.under(self.is_kind("heading") | self.is_kind("headline")) & (self.link_chars == 0)
-        opens_short = (self.chars[opening] <= _LONGEST_BYLINE) & ~plain_heading[opening]
-        boxes = opens_short & (self.total(self.chars > 0) > 1) & ~self.is_kind("list") & ~self.is_kind("paragraph")
-        return self.under(boxes & (np.bincount(self._look, boxes)[self._look] > 1))
+        """Which nodes lie in an element that is full of bylines, as threads of comments and lists of teasers are."""
+        bylines, leaves = self.total(self._bylines), self.total(self.chars > 0)
+        return self.under((bylines > 1) & (3 * bylines >= leaves) & (self.total(self.is_kind("headline")) == 0))
 
     @cached_property
     def _look(self) -> np.ndarray:

@@ -31,6 +31,8 @@ SITES = {
         <div class=c6><h4>{name}</h4>{links}</div>
         </div><div class=c7><div class=c8><span>{name}</span><p>{essay}</p></div><div class=c8><span>{name}</span>
         <p>{blurb}</p></div></div><div class=c9>&copy; {name}</div>""",
+    "unmarked comments": """<nav>{links}</nav><main><article>{title}<span class=sponsored>{blurb}</span>{body}</article>
+        <section><p><b>{name}</b> {essay}</p><p><b>{name}</b> {blurb}</p></section></main>""",
     "table": """<table><tr><td colspan=2><b>{name}</b><tr><td>{links}<td>{title}{body}
         <tr><td colspan=2><small>&copy; {name}</small></table>""",
 }
