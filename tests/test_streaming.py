@@ -65,17 +65,16 @@ def test_a_correction_moves_its_key_to_another_total(spark, tmp_path, warehouse)
 def test_resources_that_land_one_by_one_load_like_all_at_once(spark, small_data, tmp_path, warehouse):
     database, lines = duck(small_data), pq.read_table(f"{small_data}/feed_lines.parquet")
     in_landing_order = "SELECT resource_id FROM feed_resources ORDER BY last_modified NULLS LAST, resource_id"
-    for (resource_id,) in database.sql(in_landing_order).fetchall():
-        delivery = lines.filter(pc.field("resource_id") == resource_id)
-        if delivery.num_rows:
-            land(tmp_path, "feed_lines", delivery)
+    deliveries = [lines.filter(pc.field("resource_id") == one) for (one,) in database.sql(in_landing_order).fetchall()]
 
     def run():
         landed = stream_table(spark, str(tmp_path), "feed_lines", files_per_batch=1)
         return shelter.ingest_deliveries(landed, read_table(spark, small_data, "feed_resources"), warehouse)
 
-    with stopped_at_write(2, committed=True):
-        run()
+    for number, delivery in enumerate(filter(len, deliveries), start=1):
+        land(tmp_path, "feed_lines", delivery)
+        with stopped_at_write(1, committed=True) if number == 2 else nullcontext():
+            run()
     assert_same_result(run().read(), database.sql(streams_sql.STREAM_SHELTER_INGEST).to_arrow_table())
 
 
