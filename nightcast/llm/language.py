@@ -8,13 +8,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightcast.llm.models import gru
 from nightcast.llm.models.learning import Weights
 from nightcast.llm.support.batches import text_function
+from nightcast.llm.support.lookups import lookup_table
 from nightcast.llm.text.words import flat_bytes, offsets_of, owners
+from nightcast.operators.joins import lookup
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 96
@@ -22,7 +24,6 @@ MAX_TRAINING_WINDOWS = 20_000
 
 _WINDOWS_AT_ONCE = 512
 _WINDOWS_PER_DOCUMENT = 4
-_LANES = 32
 _LETTER = r"\p{L}"
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
@@ -35,7 +36,7 @@ class LanguageModel:
     weights: Weights
 
     def identify(self, text: Column | str) -> Column:
-        """A struct of ``lang_pred``, its ``score``, and the ``shares`` of the bytes labelled with each of ``languages``.
+        """A struct of ``lang_pred``, its ``score``, and the ``shares`` of bytes labelled with each language.
 
         The score is the language's mean probability over all bytes; ties go to the first language by name. Shares
         reveal mixed texts. A text that is null or has no letter is ``und`` with score 0, as is every text if the
@@ -94,18 +95,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _training_windows(docs: DataFrame, max_windows: int) -> DataFrame:
-    labelled = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    texts = labelled.select("lang", F.col("text").cast("binary").alias("bytes"), F.xxhash64("text").alias("draw"))
-    # Each language is dealt over lanes, so that the commonest one does not pass through a single task.
-    lane = Window.partitionBy("lang", F.pmod("draw", _LANES)).orderBy("draw")
-    places = F.greatest(F.length("bytes") - WINDOW_BYTES + 1, F.lit(1))
-    starts = (F.pmod(F.hash("draw", F.lit(number)), places) + 1 for number in range(_WINDOWS_PER_DOCUMENT))
-    windows = F.array_distinct(F.array(*(F.substring("bytes", start, WINDOW_BYTES) for start in starts)))
-    ranked = texts.select("lang", "draw", windows.alias("windows")).withColumn("turn", F.row_number().over(lane))
-    turns = -(-max_windows // (_LANES * _WINDOWS_PER_DOCUMENT))
-    leading = ranked.where(F.col("turn") <= turns).withColumn("window", F.explode("windows"))
-    distinct = leading.groupBy("lang", "window").agg(F.min(F.struct("turn", "draw")).alias("place"))
-    return distinct.orderBy("place", "lang", "window").limit(max_windows).select("lang", "window")
+    """A document's turn is its estimated place among those of its language, in the order of their hashes."""
+    labelled = docs.select("lang", "text").where(F.col("lang").isNotNull())
+    counted = lookup(labelled, lookup_table(labelled.groupBy("lang").count()), ["lang"])
+    timed = counted.withColumn("turn", (F.xxhash64("text") / 2.0**64 + 0.5) * F.col("count"))
+    leading = timed.where((F.col("turn") <= max_windows / _WINDOWS_PER_DOCUMENT) & F.col("text").rlike(_LETTER))
+    places = F.greatest(F.octet_length("text") - WINDOW_BYTES + 1, F.lit(1))
+    starts = (F.pmod(F.hash("turn", F.lit(number)), places) + 1 for number in range(_WINDOWS_PER_DOCUMENT))
+    window = F.explode(F.array(*(F.substring(F.col("text").cast("binary"), start, WINDOW_BYTES) for start in starts)))
+    windows = leading.select("turn", "lang", window.alias("window")).distinct()
+    return windows.orderBy(*windows.columns).limit(max_windows)
 
 
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
