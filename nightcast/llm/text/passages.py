@@ -41,17 +41,20 @@ def describe_passages(texts: pa.Array) -> Passages:
     byte_shares = _shares(owners(byte_offsets), data, 256, total)
     phrase_starts, phrases = gram_hashes(words, _PHRASE_WORDS)
     stutters = (words.hashes[1:] == words.hashes[:-1])[passage[1:] == passage[:-1]]
+    # The few words of a short passage should not look like one word said over and over.
+    sizes = np.bincount(passage, minlength=total)
+    fullness = sizes[:, None] / PASSAGE_WORDS
     distributions = [
         byte_shares,
         byte_shares @ _IN_CLASS,
-        _shares(passage, (words.hashes % np.uint64(_WORD_BUCKETS)).astype(np.int64), _WORD_BUCKETS, total),
-        _shares(passage, np.minimum(words.ends - words.starts, _WORD_LENGTHS) - 1, _WORD_LENGTHS, total),
+        fullness * _shares(passage, (words.hashes % np.uint64(_WORD_BUCKETS)).astype(np.int64), _WORD_BUCKETS, total),
+        fullness * _shares(passage, np.minimum(words.ends - words.starts, _WORD_LENGTHS) - 1, _WORD_LENGTHS, total),
     ]
     summaries = [
         _shares(passage[1:][passage[1:] == passage[:-1]], stutters, 2, total)[:, 1],
         _shares(passage, _repeated(words.hashes, passage), 2, total)[:, 1],
         _shares(passage[phrase_starts], _repeated(phrases, text[phrase_starts]), 2, total)[:, 1],
-        np.log1p(np.bincount(passage, minlength=total)) / np.log1p(PASSAGE_WORDS),
+        np.log1p(sizes) / np.log1p(PASSAGE_WORDS),
     ]
     return Passages(np.column_stack([*map(np.sqrt, distributions), *summaries]), offsets)
 
