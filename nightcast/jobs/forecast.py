@@ -14,7 +14,6 @@ from nightcast.jobs.training import PRODUCTION_MODELS, ModelingSets, train
 from nightcast.jobs.weather import forecast_table
 from nightcast.ml.model import OccupancyModel, score_both
 from nightcast.ml.search import FULL_SEARCH, SearchPlan
-from nightcast.ml.targets import Target
 from nightcast.operators.columns import summary_frame
 from nightcast.operators.ranking import with_serial_ids
 from nightcast.plans.features import rows_to_score

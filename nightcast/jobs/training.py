@@ -13,7 +13,7 @@ from nightcast.functions.occupancy import round_half_even
 from nightcast.ml.effects import Fit, fit_full_odds, fit_program_effects
 from nightcast.ml.leaderboard import leaderboard
 from nightcast.ml.levels import known_levels
-from nightcast.ml.model import OccupancyModel, score_both
+from nightcast.ml.model import score_both
 from nightcast.ml.search import ALL_MODELS, BEST_OF_FAMILY, FULL_SEARCH, Search, SearchPlan, search_models
 from nightcast.ml.targets import Target
 from nightcast.ml.training import fit_models
