@@ -1,23 +1,29 @@
 """Token ids of many texts at once. Text repeats its words, so each distinct word goes through the tokenizer once."""
 
 import json
+import re
 from array import array
 from functools import lru_cache
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from nightcast.llm.text.words import flat_bytes
 
 ID_BYTES = 4
 
-_REMEMBERED_BYTES = 20 << 20
-_WORDS_AT_ONCE = 2048
+_REMEMBERED_BYTES = 16 << 20
+# Latin letters after at most one space. Nothing would split them, so they can go straight to the merges.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[^\x97\xb7])++")
+# A byte-level vocabulary writes each byte that is not printable as the next free code point from 256 on.
+_UNPRINTABLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == 0x20]
+_BYTE_SYMBOLS = [256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
 # By UTF-8 byte: whether a character that starts with it is certainly not white space.
 _VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
-_WORD_ENDINGS = ".,;:!?)\n"
+_WORD_ENDINGS = "!\"#$%&()*+,-.:;=?\n"
 _IS_LETTER, _IS_ENDING = (np.isin(np.arange(256), list(signs.encode())) for signs in (ascii_letters, _WORD_ENDINGS))
 
 
@@ -28,6 +34,7 @@ class TokenEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._by_word = _splits_at_words(json.loads(definition))
         self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
@@ -38,27 +45,33 @@ class TokenEncoder:
         if self._by_word:
             is_cut[:-2] = (data[:-1] == 0x20) & _VISIBLE.take(data[1:])
             is_cut[1:-1] |= _IS_LETTER.take(data[:-1]) & _IS_ENDING.take(data[1:])
+            is_cut[2:-1] |= _VISIBLE.take(data[:-2]) & (data[1:-1] == 0x0A) & _VISIBLE.take(data[2:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        ids, word_offsets = flat_bytes(self._packed_ids(words))
+        coded = words.dictionary_encode()
+        ids, word_offsets = flat_bytes(self._packed_ids(coded.dictionary).take(coded.indices))
         return ids.view(np.uint32), word_offsets[np.searchsorted(cuts, offsets)] // ID_BYTES
 
-    def _packed_ids(self, words: pa.Array) -> pa.Array:
-        """The ids of each word as bytes. Known words lead the dictionary, so the new ones are its tail."""
-        known = len(self._known_words)
-        coded = pa.concat_arrays([self._known_words, words]).dictionary_encode()
-        new = coded.dictionary[known:]
-        groups = (new[start : start + _WORDS_AT_ONCE] for start in range(0, len(new), _WORDS_AT_ONCE))
-        packed = pa.concat_arrays([self._known_ids, *map(self._tokenized, groups)])
-        if coded.dictionary.nbytes + packed.nbytes <= _REMEMBERED_BYTES:
-            self._known_words, self._known_ids = coded.dictionary, packed
-        return packed.take(coded.indices[known:])
+    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word as bytes. Known words are looked for among these few, whose hash table is small."""
+        places = pc.index_in(self._known_words, distinct).fill_null(-1).to_numpy()
+        rows = np.full(len(distinct), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = distinct.filter(rows < 0)
+        rows[rows < 0] = len(places) + np.arange(len(new))
+        new_ids = pa.array(map(self._tokenize, new.to_numpy(zero_copy_only=False)), pa.large_binary())
+        packed = pa.concat_arrays([self._known_ids, new_ids])
+        if packed.nbytes <= _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), packed
+        return packed.take(rows)
 
-    def _tokenized(self, words: pa.Array) -> pa.Array:
-        strings = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return pa.array([array("I", encoding.ids).tobytes() for encoding in encodings], pa.large_binary())
+    def _tokenize(self, word: bytes) -> bytes:
+        if self._by_word and _PLAIN_WORD.fullmatch(word):
+            ids = [token.id for token in self._model.tokenize(word.decode("latin-1").translate(_BYTE_SYMBOLS))]
+        else:
+            ids = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -68,7 +81,10 @@ def shared_encoder(definition: str) -> TokenEncoder:
 
 
 def _splits_at_words(definition: dict) -> bool:
-    """Whether a token always starts at a space before a visible character, and at an ending after a letter."""
+    """Whether texts can be cut into words without changing their tokens.
+
+    The cuts are at a space before a visible character, at an ending after a letter, and after a lone line break.
+    """
     splitter, added = definition.get("pre_tokenizer") or {}, definition["added_tokens"]
     return (
         definition.get("normalizer") is None
