@@ -22,6 +22,7 @@ from tests.comparing import rows_of
 from tests.llm.corpus import DOCS, odd_documents, with_clashing_columns
 
 FRAGMENTS = [" ", "  ", "\n", "\t", *"\xa0\u2003\u3000", "'s", "'", "a", "Bé", "字", "😀", "7", "!", "<|endoftext|>"]
+FRAGMENTS += [*"Àíàÿ×÷.,)", " the"]
 
 
 @cache
