@@ -5,7 +5,7 @@ different values stay apart, without a table of values and without a shuffle.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -18,47 +18,54 @@ from nightcast.llm.text.feistel import Permutation
 from nightcast.llm.text.identifiers import FORMATS
 
 MIN_KEY_BYTES = 16
+ALL_KINDS = tuple(FORMATS)
+STRICT_KINDS = tuple(kind for kind in ALL_KINDS if kind != "mistyped_card")
 
 # A value stands apart from letters and digits, but a date may go on into a time of day.
-_END = r"(?:(?!\w)|(?=T[0-9]{2}:))"
+_END = r"(?:(?![^\W_])|(?=T[0-9]{2}:))"
 _PATTERNS = {kind: re.compile(f"(?:{pattern}){_END}") for kind, (pattern, _) in FORMATS.items()}
-_ANY_FORMAT = re.compile(rf"(?<!\w)(?:{'|'.join(pattern.pattern for pattern in _PATTERNS.values())})")
+_ANY_FORMAT = re.compile(rf"(?<![^\W_])(?:{'|'.join(pattern.pattern for pattern in _PATTERNS.values())})")
 # Every format has one of these characters, and none spans lines. Only such lines are worth the full search.
 _TELLTALE = re.compile("[0-9@]")
 _RESULT = "text string, spans array<struct<kind: string, start: long, end: long>>"
 
 
-def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
+def pseudonymize(docs: DataFrame, key: bytes, kinds: Collection[str] = STRICT_KINDS) -> DataFrame:
     """``docs`` with pseudonyms in ``text``, and their ``kind, start, end`` in its code points in ``pii_spans``.
 
     The kinds are e-mail and IPv4 addresses, card, bank account, phone and social security numbers, and dates. Only
-    values that pass their format's validation are replaced, always by another valid one. Rows and other columns
+    values that pass their format's validation are replaced, always by another valid one. ``ALL_KINDS`` adds card
+    numbers with a wrong check digit, since a single slip still gives away the other fifteen. Rows and other columns
     stay as they are, but a column ``pii_spans`` is replaced. A null text stays null and has no spans.
     """
-    return _rewrite(docs, key, steps=1)
+    return _rewrite(docs, key, kinds, steps=1)
 
 
-def restore(docs: DataFrame, key: bytes) -> DataFrame:
+def restore(docs: DataFrame, key: bytes, kinds: Collection[str] = STRICT_KINDS) -> DataFrame:
     """Undo ``pseudonymize``. A date comes back as the same day, though perhaps padded or abbreviated otherwise."""
-    return _rewrite(docs, key, steps=-1)
+    return _rewrite(docs, key, kinds, steps=-1)
 
 
-def _rewrite(docs: DataFrame, key: bytes, steps: int) -> DataFrame:
+def _rewrite(docs: DataFrame, key: bytes, kinds: Collection[str], steps: int) -> DataFrame:
     if len(key) < MIN_KEY_BYTES:
         raise ValueError(f"the key needs at least {MIN_KEY_BYTES} bytes")
+    if unknown := set(kinds) - set(ALL_KINDS):
+        raise ValueError(f"kinds must be among {ALL_KINDS}, not {sorted(unknown)}")
 
     def rewrite(texts: pa.Array) -> list[tuple]:
         suspect = pc.match_substring_regex(texts, _TELLTALE.pattern).to_pylist()
-        return [_rewritten(text.as_py(), key, steps) if worth else (None, []) for text, worth in zip(texts, suspect)]
+        return [
+            _rewritten(text.as_py(), key, kinds, steps) if worth else (None, []) for text, worth in zip(texts, suspect)
+        ]
 
     # Unchanged texts do not travel back from Python.
     result = text_function(rewrite, _RESULT)("text")
     return docs.withColumns({"text": F.coalesce(result["text"], "text"), "pii_spans": result["spans"]})
 
 
-def _rewritten(text: str, key: bytes, steps: int) -> tuple[str | None, list[tuple]]:
+def _rewritten(text: str, key: bytes, kinds: Collection[str], steps: int) -> tuple[str | None, list[tuple]]:
     pieces, spans, read, written = [], [], 0, 0
-    for kind, match, pseudonym in _findings(text, key, steps):
+    for kind, match, pseudonym in _findings(text, key, kinds, steps):
         pieces += [text[read : match.start()], pseudonym]
         start = written + match.start() - read
         read, written = match.end(), start + len(pseudonym)
@@ -66,7 +73,7 @@ def _rewritten(text: str, key: bytes, steps: int) -> tuple[str | None, list[tupl
     return "".join([*pieces, text[read:]]) if spans else None, spans
 
 
-def _findings(text: str, key: bytes, steps: int) -> Iterator[tuple[str, re.Match, str]]:
+def _findings(text: str, key: bytes, kinds: Collection[str], steps: int) -> Iterator[tuple[str, re.Match, str]]:
     """The leftmost valid values that do not overlap, each with its kind and its pseudonym."""
 
     def move(tweak: str, rank: int, size: int) -> int:
@@ -76,7 +83,7 @@ def _findings(text: str, key: bytes, steps: int) -> Iterator[tuple[str, re.Match
         while candidate := _ANY_FORMAT.search(text, position, line_end):
             position = candidate.start() + 1
             for kind, (_, permute) in FORMATS.items():
-                match = _PATTERNS[kind].match(text, candidate.start(), line_end)
+                match = kind in kinds and _PATTERNS[kind].match(text, candidate.start(), line_end)
                 if match and (pseudonym := permute(match[0], move)):
                     yield kind, match, pseudonym
                     position = match.end()

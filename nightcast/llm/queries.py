@@ -117,5 +117,6 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, _TRIAL_KEY)
     if key == _TRIAL_KEY:
         logging.getLogger(__name__).warning("%s is not set: anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
-    rewritten = pseudonyms.pseudonymize(read_corpus_table(spark, data_dir, "documents"), key.encode())
+    docs = read_corpus_table(spark, data_dir, "documents")
+    rewritten = pseudonyms.pseudonymize(docs, key.encode(), pseudonyms.ALL_KINDS)
     return rewritten.select("doc_id", "text", F.size("pii_spans").cast("long").alias("n_replaced"))

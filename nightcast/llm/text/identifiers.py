@@ -22,6 +22,27 @@ _ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase, "à
 _ALPHABET_OF = {character: alphabet for alphabet in _ALPHABETS for character in alphabet}
 _DIGIT = re.compile("[0-9]")
 _NUMBER = re.compile("[0-9]+")
+_ORDINAL = "(?:st|nd|rd|th)?"
+# The countries of the IBAN registry, by the length of their numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
 
 
 def email(text: str, move: Move) -> str:
@@ -46,10 +67,13 @@ def iban(text: str, move: Move) -> str | None:
 def card(text: str, move: Move) -> str | None:
     """Valid by the Luhn check. The first digit, which names the network, stays and the last is computed anew."""
     digits = "".join(_DIGIT.findall(text))
-    if digits[-1] != _luhn_digit(digits[:-1]):
-        return None
-    body = digits[0] + _moved_characters(f"card {digits[0]}", digits[1:-1], move)
-    return _with_digits(text, body + _luhn_digit(body))
+    return None if _luhn_error(digits) else _with_digits(text, _moved_card(digits, move))
+
+
+def mistyped_card(text: str, move: Move) -> str | None:
+    """Valid by network and length, but not by the Luhn check. Its pseudonym misses the check by just as much."""
+    digits = "".join(_DIGIT.findall(text))
+    return _with_digits(text, _moved_card(digits, move)) if _luhn_error(digits) else None
 
 
 def social_security(text: str, move: Move) -> str | None:
@@ -87,6 +111,7 @@ def calendar_date(text: str, move: Move) -> str | None:
     month_first = fields[0].isalpha() or (pieces[2] == "/" and int(fields[0]) <= 12)
     order = "ymd" if re.fullmatch(_YEAR, fields[0]) else "mdy" if month_first else "dmy"
     year, month, day = (fields[order.index(part)] for part in "ymd")
+    day, is_ordinal = day.rstrip(string.ascii_lowercase), not day.isdigit()
     names = _MONTHS if len(month) > 3 else [name[:3] for name in _MONTHS]
     try:
         old = date(int(year), names.index(month) + 1 if month.isalpha() else int(month), int(day))
@@ -95,25 +120,38 @@ def calendar_date(text: str, move: Move) -> str | None:
     new = date.fromordinal(*_moved("date", [old.toordinal()], [_DAYS], move))
     width = 1 + day.startswith("0") if month.isalpha() else min(len(day), len(month))
     month = names[new.month - 1] if month.isalpha() else f"{new.month:0{width}}"
-    pieces[1::2] = [{"y": str(new.year), "m": month, "d": f"{new.day:0{width}}"}[part] for part in order]
+    day = f"{new.day:0{width}}{_ordinal_ending(new.day) if is_ordinal else ''}"
+    pieces[1::2] = [{"y": str(new.year), "m": month, "d": day}[part] for part in order]
     return "".join(pieces)
 
 
+def _iban_pattern() -> str:
+    """Written in groups, a number ends at its country's length, so that a word like BIC after it is left out."""
+    grouped = []
+    for length, countries in _IBAN_COUNTRIES.items():
+        groups, rest = divmod(length - 4, 4)
+        last_group = f" [A-Z0-9]{{{rest}}}" if rest else ""
+        grouped.append(f"(?:{'|'.join(countries.split())})[0-9]{{2}}(?: [A-Z0-9]{{4}}){{{groups}}}{last_group}")
+    any_country = "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)"
+    return f"(?=[A-Z]{{2}}[0-9])(?:{'|'.join([*grouped, any_country])})"
+
+
 # Each kind with its pattern. Where several match at one place, the first that is valid counts.
 FORMATS: dict[str, tuple[str, Callable[[str, Move], str | None]]] = {
     "email": (r"\w[\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}", email),
-    "iban": (r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)", iban),
+    "iban": (_iban_pattern(), iban),
     "ip_address": (r"(?<![0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.[0-9])", ip_address),
-    "card": (r"(?<![0-9]\.)(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})", card),
+    "card": (r"(?<![0-9]\.)[2-6][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})", card),
+    "mistyped_card": (r"(?<![0-9]\.)[45][0-9]{3}(?:[0-9]{12}|(?:[ -][0-9]{4}){3})", mistyped_card),
     "social_security": (r"[0-9]{3}-[0-9]{2}-[0-9]{4}", social_security),
     "phone": (
-        r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4}"
+        r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?[0-9]{3}[ .-]|[0-9]{3}[ .-][0-9]{3}[.-])[0-9]{4}"
         r"|\+[1-9](?:[ -]?\(?[0-9]\)?){6,13}[ -]?[0-9]",
         phone,
     ),
     "date": (
         rf"{_YEAR}[-/.][0-9]{{1,2}}[-/.][0-9]{{1,2}}|[0-9]{{1,2}}[-/.][0-9]{{1,2}}[-/.]{_YEAR}"
-        rf"|[0-9]{{1,2}} (?:{_MONTH}),? {_YEAR}|(?:{_MONTH})\.? [0-9]{{1,2}},? {_YEAR}",
+        rf"|[0-9]{{1,2}}{_ORDINAL} (?:{_MONTH}),? {_YEAR}|(?:{_MONTH})\.? [0-9]{{1,2}}{_ORDINAL},? {_YEAR}",
         calendar_date,
     ),
 }
@@ -146,9 +184,18 @@ def _with_digits(text: str, digits: str) -> str:
     return _DIGIT.sub(lambda _: next(remaining), text)
 
 
-def _luhn_digit(body: str) -> str:
-    total = sum(sum(divmod(int(digit) * (2 - place % 2), 10)) for place, digit in enumerate(reversed(body)))
-    return str(-total % 10)
+def _moved_card(digits: str, move: Move) -> str:
+    body = digits[0] + _moved_characters(f"card {digits[0]}", digits[1:-1], move)
+    return f"{body}{(_luhn_error(digits) - _luhn_error(body + '0')) % 10}"
+
+
+def _luhn_error(digits: str) -> int:
+    """By how much the last digit exceeds the right check digit, modulo 10."""
+    return sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits))) % 10
+
+
+def _ordinal_ending(day: int) -> str:
+    return "th" if 11 <= day <= 13 else {1: "st", 2: "nd", 3: "rd"}.get(day % 10, "th")
 
 
 def _iban_check(country: str, account: str) -> str:

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nightcast.llm import queries
-from nightcast.llm.pseudonyms import pseudonymize, restore
+from nightcast.llm.pseudonyms import ALL_KINDS, pseudonymize, restore
 from nightcast.llm.text.feistel import Permutation
 from tests.comparing import rows_of
 from tests.llm.corpus import DOCS, odd_documents, with_clashing_columns
@@ -24,6 +24,7 @@ VALID = {
     "123-45-6789": "social_security",
     "+1 (202) 555-0143": "phone",
     "202.555.0143": "phone",
+    "(202) 555 0143": "phone",
     "+44 20 7946 0958": "phone",
     "192.0.2.55": "ip_address",
     "2024-02-29": "date",
@@ -79,6 +80,46 @@ def test_different_values_and_keys_stay_apart(make):
         rewritten(make, addresses, b"short")
 
 
+@pytest.mark.parametrize(
+    ("before", "value", "after"),
+    [
+        ("IBAN ", "BE68 5390 0754 7034", " BIC GEBABEBB"),
+        ("", "ES91 2100 0418 4502 0005 1332", " 2500 EUR"),
+        ("card_", "4111111111111111", "_old"),
+    ],
+)
+def test_what_stands_around_a_value_neither_hides_it_nor_changes(make, before, value, after):
+    docs = make.frame(DOCS, (1, before + value + after))
+    hidden = pseudonymize(docs, KEY)
+    [(_, text, [span])] = rows_of(hidden)
+    assert value not in text and (text[: span["start"]], text[span["end"] :]) == (before, after)
+    assert rows_of(restore(hidden, KEY), "doc_id", "text") == rows_of(docs)
+
+
+def test_timestamps_that_happen_to_pass_the_luhn_check_are_no_cards(make):
+    moments = [str(1_700_000_000_000 + millisecond) for millisecond in range(10)]
+    assert rewritten(make, moments) == moments
+
+
+def test_an_ordinal_day_moves_like_a_plain_one_and_gets_its_own_ending(make):
+    endings = {"1": "st", "21": "st", "31": "st", "2": "nd", "22": "nd", "3": "rd", "23": "rd"}
+    days = [str(day) for day in range(1, 32)]
+    plain = rewritten(make, [f"March {day}, 1984" for day in days])
+    ordinal = rewritten(make, [f"March {day}{endings.get(day, 'th')}, 1984" for day in days])
+    assert ordinal == [re.sub("[0-9]+(?=,)", lambda day: day[0] + endings.get(day[0], "th"), text) for text in plain]
+
+
+def test_mistyped_cards_are_hidden_on_request_and_never_become_valid(make):
+    docs = make.frame(DOCS, *((last, f"411111111111111{last}") for last in range(10)))
+    hidden = pseudonymize(docs, KEY, ALL_KINDS)
+    assert not any(text.startswith("411111111111111") for (text,) in rows_of(hidden, "text"))
+    restored = rows_of(restore(hidden, KEY, ALL_KINDS))
+    assert [row[:2] for row in restored] == rows_of(docs)
+    assert [last for last, _, [span] in restored if span["kind"] == "card"] == [1]
+    with pytest.raises(ValueError, match="kinds"):
+        pseudonymize(docs, KEY, ["name"])
+
+
 def test_invalid_values_and_odd_rows_are_left_alone(make):
     docs = make.frame(DOCS, *odd_documents(), (1, INVALID), (2, "1" * 100_000), (3, "a." * 50_000 + "@"))
     hidden = pseudonymize(with_clashing_columns(docs, "pii_spans", "spans"), KEY)
@@ -91,6 +132,6 @@ def test_the_whole_table_loses_its_identifiers_and_gets_them_back(spark, medium_
     hidden = queries.pseudonymized_documents(spark, medium_data)
     originals = rows_of(spark.read.parquet(f"{medium_data}/documents.parquet"), "doc_id", "text")
     for (_, before), (_, after, n_replaced) in zip(originals, rows_of(hidden), strict=True):
-        planted = re.findall(r"[\w.]+@[\w.]+\w|\+1 \(\d+\) [\d-]+|\d+\.\d+\.\d+\.\d+", before)
+        planted = re.findall(r"[\w.]+@[\w.]+\w|\+1 \(\d+\) [\d-]+|\d+\.\d+\.\d+\.\d+|\b4\d{15}\b", before)
         assert n_replaced >= len(planted) and not any(value in after for value in planted)
-    assert rows_of(restore(hidden, KEY), "doc_id", "text") == originals
+    assert rows_of(restore(hidden, KEY, ALL_KINDS), "doc_id", "text") == originals
