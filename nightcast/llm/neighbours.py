@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType
 from nightcast.llm.models.proximity_graph import NO_NODE, GraphSettings, beam_search, build_graph
 from nightcast.llm.support.batches import ship_library
 from nightcast.storage.scratch import materialized
+from nightcast.storage.table import Table
 
 NEIGHBOURS = 20
 SEARCH_WIDTH = 96
@@ -37,6 +38,17 @@ class GraphIndex:
     shards: int
     neighbours: int
 
+    def save(self, table: Table) -> None:
+        """Make this index the content of ``table``, where it outlasts the application."""
+        table.replace(self.nodes.withColumns({"shards": F.lit(self.shards), "neighbours": F.lit(self.neighbours)}))
+
+    @classmethod
+    def load(cls, table: Table) -> "GraphIndex":
+        """The index that was saved in ``table``."""
+        stored = table.read()
+        shards, neighbours = stored.select("shards", "neighbours").first() or (1, NEIGHBOURS)
+        return cls(stored.drop("shards", "neighbours"), shards, neighbours)
+
     def search(self, queries: DataFrame, width: int = SEARCH_WIDTH, block_size: int = QUERY_BLOCK_SIZE) -> DataFrame:
         """``query_id, rank, vec_id, score``: the nearest found for each query but its own id, ties to smaller ids.
 
