@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from nightcast.llm import decontamination, packing, quality, randomness, secret_scan, simhash
 from nightcast.llm.tables import read_corpus_table, training_labels
-from nightcast.storage.scratch import materialized
+from nightcast.storage.warehouse import Warehouse
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +50,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read back from there."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir))
+    return run_in(Warehouse.scratch(spark), sf_dir)
+
+
+def run_in(warehouse: Warehouse, sf_dir: str) -> DataFrame:
+    """Like ``run``, but each result stays in ``warehouse``, as a Parquet table named after its stage.
+
+    A stage whose table is complete is not run again, so a run that was stopped goes on where it was. Another
+    corpus therefore needs another warehouse.
+    """
+    docs = read_corpus_table(warehouse.spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        table = warehouse.table(name)
+        if not table.exists():
+            table.replace(stage(warehouse.spark, docs, sf_dir))
+        docs = table.read()
     return docs

@@ -43,6 +43,24 @@ def test_the_packed_tokens_spell_the_documents_that_should_stay(spark, data_dir)
     assert texts == CLEAN | {304: PLANTED[304].replace("hunter2hunter2", "<SECRET>")}
 
 
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(data_dir, warehouse, monkeypatch):
+    started = []
+
+    def keep_first_ten(spark, docs, sf_dir):
+        started.append("first")
+        return docs.where("doc_id < 10")
+
+    def fail_once(spark, docs, sf_dir):
+        started.append("second")
+        return docs.where("doc_id > 7" if started.count("second") > 1 else "raise_error('stopped') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keep_first_ten), ("second", fail_once)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_in(warehouse, data_dir)
+    assert rows_of(corpus_pipeline.run_in(warehouse, data_dir), "doc_id") == [(8,), (9,)]
+    assert started == ["first", "second", "second"]
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, make, data_dir, stage):
     odd = make.frame(DOCUMENTS, *((*row, None, None, None) for row in odd_documents()))
