@@ -4,6 +4,7 @@ A text is read in consecutive windows, all of them, so that one long text is as
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ MAX_TRAINING_WINDOWS = 20_000
 _WINDOWS_AT_ONCE = 512
 _WINDOWS_PER_DOCUMENT = 4
 _LETTER = r"\p{L}"
+_SPANS = "array<struct<lang: string, start: long, end: long>>"
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
@@ -44,6 +46,40 @@ class LanguageModel:
         """
         return text_function(self._identify, "lang_pred string, score double, shares array<double>")(text)
 
+    def spans(self, text: Column | str, reach: int = WINDOW_BYTES) -> Column:
+        """The runs of one language that make up a text, as ``lang, start, end`` in code points, the end excluded.
+
+        A character takes the language that is likeliest over the ``reach`` bytes to either side, so a borrowed word
+        starts no run. A text that ``identify`` calls ``und`` has no spans.
+        """
+
+        def find(texts: pa.Array) -> list[list[tuple]]:
+            has_letter = pc.match_substring_regex(texts, _LETTER).to_pylist()
+            if not self.languages or not any(has_letter):
+                return [[]] * len(texts)
+            (data, offsets), probabilities = flat_bytes(texts), self._by_byte(texts)
+            return [
+                self._runs(data[start:end], probabilities[start:end], reach) if is_text else []
+                for (start, end), is_text in zip(pairwise(offsets), has_letter)
+            ]
+
+        return text_function(find, _SPANS)(text)
+
+    def _by_byte(self, texts: pa.Array) -> np.ndarray:
+        """The probability of each language at each byte of the texts, laid end to end."""
+        windows, _ = _windows(texts)
+        parts = np.split(windows, range(_WINDOWS_AT_ONCE, len(windows), _WINDOWS_AT_ONCE))
+        scored = [gru.position_probabilities(self.weights, part.T).transpose(2, 0, 1) for part in parts]
+        return np.concatenate(scored)[windows != gru.PADDING]
+
+    def _runs(self, data: np.ndarray, probabilities: np.ndarray, reach: int) -> list[tuple]:
+        totals = np.pad(probabilities, ((1, 0), (0, 0))).cumsum(axis=0, dtype=np.float64)
+        characters = np.flatnonzero(data & 0xC0 != 0x80)
+        around = totals[np.minimum(characters + reach + 1, len(data))] - totals[np.maximum(characters - reach, 0)]
+        labels = around.argmax(axis=1)
+        borders = [0, *(np.flatnonzero(np.diff(labels)) + 1).tolist(), len(labels)]
+        return [(self.languages[labels[start]], start, end) for start, end in pairwise(borders)]
+
     def _identify(self, texts: pa.Array) -> pa.Array | list[tuple]:
         if not self.languages:
             return [(UNDETERMINED, 0.0, [])] * len(texts)

@@ -31,6 +31,16 @@ def test_the_order_of_bytes_decides_and_the_whole_text_counts(make, model):
     assert dict(zip(model.languages, mixed[3])) == pytest.approx({"back": 0.7, "fore": 0.3}, abs=0.02)
 
 
+def test_spans_cover_a_mixed_text_and_meet_where_its_language_changes(make, model):
+    head = f"😀 {prose(904, 6000)} "
+    mixed = head + prose(905, 200)[::-1]
+    docs = make.frame(DOCS, (1, None), (2, mixed), (3, ""), (4, "12 !"), (5, prose(906, 8))).coalesce(1)
+    null, (fore, back), empty, signs, [short] = (spans for _, spans in rows_of(docs, "doc_id", model.spans("text")))
+    assert (fore["lang"], fore["start"], back["lang"], back["end"]) == ("fore", 0, "back", len(mixed))
+    assert fore["end"] == back["start"] == pytest.approx(len(head), abs=30)
+    assert null == empty == signs == [] and short == {"lang": "fore", "start": 0, "end": len(prose(906, 8))}
+
+
 def test_odd_rows(make, model):
     docs = with_clashing_columns(make.frame(DOCS, *odd_documents(), (9006, "12 ½ 😀!")), "score", "lang_pred", "verdict")
     found = rows_of(identify_languages(docs, model), "doc_id", "lang_pred", "score")
