@@ -1,28 +1,59 @@
-"""Runs a ready-made corpus query and writes its result: ``python -m nightcast.llm NAME --data IN --output OUT``."""
+"""The corpus commands: any ready-made query, and moving WARC files into and out of an archive."""
 
-from argparse import ArgumentParser
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from nightcast.llm import queries
+from nightcast.llm import queries, warc
+from nightcast.llm.archive import Archive
 from nightcast.queries import catalog
 from nightcast.session import build_session
+from nightcast.storage.warehouse import Warehouse
+
+_FOLDERS = {
+    "data": "the folder of the corpus tables",
+    "input": "a folder of gzipped WARC files",
+    "archive": "the folder of the archive",
+    "output": "a new folder for the result",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Parse the arguments, by default those of the process, and run the query that they name."""
+    """Parse the arguments, by default those of the process, and run the command that they name."""
+    options = _parser().parse_args(arguments)
+    options.action(SparkSession.getActiveSession() or build_session(options.master), options)
+
+
+def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="python -m nightcast.llm", description="Apply a corpus operator to a whole table.")
-    commands = parser.add_subparsers(required=True, metavar="query")
-    for name, query in catalog([queries]).items():
-        command = commands.add_parser(name, help=query.__doc__, description=query.__doc__)
-        command.set_defaults(query=query)
-        command.add_argument("--data", required=True, metavar="FOLDER", help="the folder of the corpus tables")
-        command.add_argument("--output", required=True, metavar="FOLDER", help="a new Parquet folder for the result")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, purpose: str, action: Callable[[SparkSession, Namespace], None], *folders: str) -> None:
+        command = commands.add_parser(name, help=purpose, description=purpose)
+        command.set_defaults(action=action)
+        for folder in folders:
+            command.add_argument(f"--{folder}", required=True, metavar="FOLDER", help=_FOLDERS[folder])
         command.add_argument("--master", help="the Spark master; default: the one given to spark-submit")
-    options = parser.parse_args(arguments)
-    spark = SparkSession.getActiveSession() or build_session(options.master)
-    options.query(spark, options.data).write.parquet(options.output)
+
+    for name, query in catalog([queries]).items():
+        add(name, query.__doc__, partial(_write_query, query), "data", "output")
+    add("import_warc", "Add the records of WARC files to an archive.", _import_warc, "input", "archive")
+    add("export_warc", "Write all records of an archive as WARC files.", _export_warc, "archive", "output")
+    return parser
+
+
+def _write_query(query: Callable[[SparkSession, str], DataFrame], spark: SparkSession, options: Namespace) -> None:
+    query(spark, options.data).write.parquet(options.output)
+
+
+def _import_warc(spark: SparkSession, options: Namespace) -> None:
+    Archive(Warehouse(spark, options.archive)).add(warc.read_files(spark, options.input))
+
+
+def _export_warc(spark: SparkSession, options: Namespace) -> None:
+    warc.write_files(Archive(Warehouse(spark, options.archive)).records(), options.output)
 
 
 if __name__ == "__main__":

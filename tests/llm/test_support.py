@@ -1,12 +1,14 @@
 """The Spark building blocks that the corpus operators share."""
 
 import random
+from datetime import UTC, datetime
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from nightcast.llm import warc
 from nightcast.llm.__main__ import main
 from nightcast.llm.support import lookups
 from nightcast.llm.support.arrays import running
@@ -56,3 +58,12 @@ def test_a_query_runs_from_the_command_line(spark, small_data, tmp_path):
     main(["pseudonymized_documents", "--data", small_data, "--output", str(tmp_path / "out")])
     written, documents = (spark.read.parquet(path) for path in (f"{tmp_path}/out", f"{small_data}/documents.parquet"))
     assert rows_of(written, "doc_id") == rows_of(documents, "doc_id")
+
+
+def test_warc_files_pass_through_an_archive_from_the_command_line(spark, small_data, tmp_path):
+    crawl, archive, exported = (str(tmp_path / name) for name in ("crawl", "archive", "exported"))
+    records = warc.page_records(spark.read.parquet(f"{small_data}/pages.parquet"), datetime(2024, 1, 1, tzinfo=UTC))
+    warc.write_files(records, crawl)
+    main(["import_warc", "--input", crawl, "--archive", archive])
+    main(["export_warc", "--archive", archive, "--output", exported])
+    assert rows_of(warc.read_files(spark, exported)) == rows_of(records)
