@@ -26,13 +26,19 @@ _UNDATED, _WHOLE = "undated", "all"
 
 @dataclass(frozen=True)
 class Period:
-    """Splits a table into one folder per ``night`` or ``month`` of a date column."""
+    """Splits a table into one folder per ``night`` or ``month`` of a date column.
+
+    A table of state per key has no date to go by. Its periods are the ``buckets`` that the key's hash falls into.
+    """
 
     unit: str
     column: str = "occupancy_date"
+    buckets: int | None = None
 
     def name(self) -> Column:
-        """The period of a row, named by its first day."""
+        """The period of a row, named by its first day or its bucket's number."""
+        if self.buckets:
+            return F.pmod(F.xxhash64(self.column), self.buckets).cast("string")
         day = F.col(self.column) if self.unit == "night" else F.trunc(self.column, self.unit)
         return F.coalesce(day.cast("string"), F.lit(_UNDATED))
 
@@ -116,7 +122,7 @@ class Table:
         return (stored_by.name() if stored_by else F.lit(_WHOLE)).alias("period")
 
     def periods_of(self, rows: DataFrame) -> list[str]:
-        """The periods that ``rows`` fall into. The calendar bounds their number."""
+        """The periods that ``rows`` fall into. The calendar or the layout bounds their number."""
         return [period for (period,) in rows.select(self.period()).distinct().collect()]
 
     def latest_date(self, until: date = date.max) -> date | None:
@@ -166,7 +172,7 @@ class Table:
         last = next(commits(self.home), None)
         manifest = Manifest.read(last) if last else self._declared
         if self._declared.stored_by not in (None, manifest.stored_by):
-            raise ValueError(f"{self.home.path} is not stored by {self._declared.stored_by.unit}")
+            raise ValueError(f"{self.home.path} is not stored by {self._declared.stored_by.unit} as declared")
         return manifest
 
     def _write(

@@ -11,25 +11,27 @@ from nightcast.plans.features import weekly_means
 from nightcast.plans.history import VERSION, actuals
 from nightcast.schemas import MEASURES, NIGHT_KEY
 from nightcast.settings import WEEK_NIGHTS
-from nightcast.storage.table import BY_MONTH, Table
+from nightcast.storage.table import BY_MONTH, Period, Table
 from nightcast.storage.warehouse import Warehouse
 from nightcast.streaming.runner import run_batches
 
+STATE_BUCKETS = 32
 
-def track_last_week(history: DataFrame, warehouse: Warehouse) -> Table:
+
+def track_last_week(history: DataFrame, warehouse: Warehouse, buckets: int = STATE_BUCKETS) -> Table:
     """Keep each program key's means over its last seven nights current.
 
     A key's row also holds the at most seven actuals behind the means, and that is all its state: the week
-    only moves forward, so older nights can never matter again.
+    only moves forward, so older nights can never matter again. Keys are stored in ``buckets``, whose number is
+    fixed at the first run, and a batch reads and rewrites only those that its own keys fall into.
     """
     rows = history.select(*NIGHT_KEY, *VERSION, *MEASURES)
-    table = warehouse.table("last_week", _last_week(rows).schema)
+    table = warehouse.table("last_week", _last_week(rows).schema, Period("bucket", "pkey", buckets))
 
-    def advance(batch: DataFrame, load: str) -> None:
-        remembered = table.read().select("pkey", F.inline("week"))
-        table.replace(_last_week(remembered.unionByName(batch)), load)
+    def combined(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return _last_week(stored.unionByName(arrived).select("pkey", F.inline("week")))
 
-    run_batches(rows, table, advance)
+    run_batches(rows, table, lambda batch, load: table.merge(_last_week(batch), combined, load))
     return table
 
 

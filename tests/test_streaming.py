@@ -1,5 +1,6 @@
 """Streams reach the batch result however their rows are cut into files, and after stops and replays."""
 
+from collections import Counter
 from contextlib import nullcontext
 from datetime import timedelta
 
@@ -146,4 +147,17 @@ def test_rows_behind_the_watermark_are_reported(spark, tmp_path, warehouse, capl
 def test_a_stream_keeps_a_bounded_number_of_copies_of_its_state(spark, small_data, tmp_path, warehouse):
     _land_in_four_files(small_data, "shelter_nights", "record_id", tmp_path)
     table = occupancy.track_last_week(stream_table(spark, str(tmp_path), "shelter_nights", 1), warehouse)
-    assert len(table.superseded_paths()) == 1
+    old_copies_by_bucket = Counter(path.split("/")[-1] for path in table.superseded_paths())
+    assert set(old_copies_by_bucket.values()) == {1}
+
+
+def test_a_batch_rewrites_only_the_state_buckets_of_its_keys(spark, tmp_path, warehouse):
+    def advance(keys: range, night: int):
+        row = dict(occupancy_date=nov(night), extract_date=at(night + 1), occupied=10 * night)
+        land(tmp_path, "shelter_nights", [dict(row, record_id=100 * night + key, pkey=str(key)) for key in keys])
+        return occupancy.track_last_week(stream_table(spark, str(tmp_path), "shelter_nights"), warehouse)
+
+    advance(range(10), night=1)
+    table = advance(range(1), night=2)
+    assert len(table.periods()) > 5 and len(table.superseded_paths()) == 1
+    assert rows_of(table.read(), "pkey", "avg_occupied_l7d") == [("0", 15), *((str(key), 10) for key in range(1, 10))]
