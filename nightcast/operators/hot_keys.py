@@ -24,9 +24,9 @@ def split_hot_keys(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of keys with at most ``most`` rows, partitioned by key, and those of larger keys, if any."""
     large = rows.groupBy(*keys).count().where(F.col("count") > most)
-    hot_keys = materialized(large.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).select(*keys))
-    if hot_keys.isEmpty():
+    if large.count() == 0:
         return rows.repartition(*keys), None
+    hot_keys = materialized(large.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).select(*keys))
     ordinary, hot = (lookup(rows, F.broadcast(hot_keys), keys, how) for how in ("left_anti", "left_semi"))
     return ordinary.repartition(*keys), hot
 
