@@ -21,6 +21,8 @@ from pyspark.sql.types import DataType
 from nightcast.storage.scratch import scratch_folder
 
 SLICE_BYTES = 1 << 19
+BATCH_BYTES = 1 << 22
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied_contexts = weakref.WeakSet()
 
@@ -49,7 +51,7 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
 
 def text_function(work: Callable[[pa.Array], Any], result_type: str) -> Callable[[Column | str], Column]:
     """A column function that calls ``work`` on slices of a text column, for one value per text."""
-    ship_library(SparkSession.active())
+    _prepare(SparkSession.active())
     data_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)
 
@@ -69,7 +71,7 @@ def map_batches(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The columns that ``work`` returns for each batch of ``rows``, sliced by the bytes of column ``sized_by``."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,6 +83,16 @@ def map_batches(
     return rows.mapInArrow(per_batch, schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and make Arrow batches small unless the session has chosen their size.
+
+    On its way to Python a batch is copied several times outside the heap, where the executor has little room.
+    """
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def _release_memory() -> None:
     """Workers are reused, and their allocators would otherwise keep the peak of every operator that they ran."""
     pa.default_memory_pool().release_unused()

@@ -12,7 +12,7 @@ from nightcast.llm import warc
 from nightcast.llm.__main__ import main
 from nightcast.llm.support import lookups
 from nightcast.llm.support.arrays import running
-from nightcast.llm.support.batches import slices
+from nightcast.llm.support.batches import BATCH_BYTES, BATCH_BYTES_SETTING, map_batches, slices
 from nightcast.llm.support.components import connected_components
 from nightcast.llm.support.sampling import bounded_sample
 from tests.comparing import rows_of
@@ -37,6 +37,16 @@ def test_slices_cover_all_texts_without_cutting_one():
     assert [(part.start, part.stop) for part in slices(texts, 1000)] == [(0, 1), (1, 4), (4, 5), (5, 6)]
 
 
+@pytest.mark.parametrize("chosen_bytes", [None, 1 << 20])
+def test_batches_are_small_unless_the_session_chooses_their_size(spark, chosen_bytes):
+    session, text_bytes = spark.newSession(), 10_000
+    if chosen_bytes:
+        session.conf.set(BATCH_BYTES_SETTING, chosen_bytes)
+    texts = session.range(1000, numPartitions=1).select(F.repeat(F.lit("a"), text_bytes).alias("text"))
+    sizes = [rows for (rows,) in map_batches(texts, lambda batch: {"rows": [len(batch)]}, "rows long").collect()]
+    assert sum(sizes) == 1000 and max(sizes) == pytest.approx((chosen_bytes or BATCH_BYTES) / text_bytes, abs=2)
+
+
 def test_a_sample_keeps_both_bounds_whatever_the_partitioning(make):
     rows = make.frame("text string", *((prose(n % 300, n % 300),) for n in range(600)), (None,))
     assert len(bounded_sample(rows, "text", 10, 10**6)) == 10
