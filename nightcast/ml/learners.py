@@ -113,6 +113,10 @@ class Candidate:
             return [self]
         return [self, *replace(self, settings={**self.settings, setting: self.settings[setting] // 4 or 1}).sizes()]
 
+    def stopped_early(self, learner: Learner) -> bool:
+        """Whether validation ended the boosting of ``learner``, so that allowing more rounds gives the same trees."""
+        return self.family == BOOSTED and learner.model.getNumTrees < self.settings.get("maxIter", 1)
+
     def fit(self, training: DataFrame, target: Target, seed: int = SEED) -> Learner:
         """Learn the column ``label`` from the vector column ``features``. Boosting stops by the rows ``aside``."""
         vectors = training.select("label", "features", *(["aside"] if self.family == BOOSTED else []))

@@ -49,7 +49,8 @@ class SearchPlan:
             raise ValueError("cross-validation takes at least two folds")
 
 
-FULL_SEARCH = SearchPlan(CANDIDATES, (ALL_MODELS, BEST_OF_FAMILY), SECONDS_PER_MODEL)
+FULL_SEARCH = SearchPlan(CANDIDATES, (ALL_MODELS, BEST_OF_FAMILY))
+BUDGETED_SEARCH = replace(FULL_SEARCH, seconds_per_model=SECONDS_PER_MODEL)
 LINEAR_SEARCH = replace(FULL_SEARCH, candidates=[one for one in CANDIDATES if one.family == LINEAR])
 
 
@@ -173,17 +174,23 @@ def _fit_in_time(
 ) -> tuple[Candidate | None, Learner | None]:
     """The largest size of ``candidate`` that finishes on this fit's own clock, and its learner.
 
-    Spark ML cannot hand back a partly grown model, so each size leaves a third of the time to the smaller ones.
+    Spark ML cannot hand back a partly grown model, so under a time limit the sizes are fitted from the smallest up,
+    each with all the time that is left. Without a limit the candidate is fitted once, at its full size.
     """
-    deadline, sizes = time.monotonic() + plan.seconds_per_model, candidate.sizes()
-    for size in sizes:
-        share = 1 if size is sizes[-1] else 2 / 3
+    if plan.seconds_per_model == math.inf:
+        return candidate, candidate.fit(vectors, target, plan.seed)
+    deadline, largest = time.monotonic() + plan.seconds_per_model, (None, None)
+    for size in reversed(candidate.sizes()):
         try:
-            with time_limit(vectors.sparkSession, share * (deadline - time.monotonic())):
-                return size, size.fit(vectors, target, plan.seed)
+            with time_limit(vectors.sparkSession, deadline - time.monotonic()):
+                learner = size.fit(vectors, target, plan.seed)
         except TimeoutError:
             logger.warning("%s ran out of time with %s", size.name, size.describe())
-    return None, None
+            break
+        if size.stopped_early(learner):
+            return candidate, learner
+        largest = size, learner
+    return largest
 
 
 def _out_of_fold(

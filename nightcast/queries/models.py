@@ -14,7 +14,7 @@ from nightcast.ml.effects import with_fitted_counts
 from nightcast.ml.leaderboard import family_leaders, leaderboard
 from nightcast.ml.learners import BOOSTED, FOREST, LINEAR
 from nightcast.ml.model import OccupancyModel
-from nightcast.ml.search import ALL_MODELS, BEST_OF_FAMILY, search_models
+from nightcast.ml.search import ALL_MODELS, BEST_OF_FAMILY, BUDGETED_SEARCH, search_models
 from nightcast.ml.targets import Target
 from nightcast.operators.columns import union_all
 from nightcast.plans.history import actuals
@@ -107,7 +107,7 @@ def stacked_regressor_best_of_family(spark: SparkSession, data_dir: str) -> Data
 def time_budgeted_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full leaderboard of each target: ten candidates, each under a time limit, and two ensembles."""
     sets = _cohort_sets(spark, data_dir)
-    searches = search_models(sets.train, list(Target))
+    searches = search_models(sets.train, list(Target), BUDGETED_SEARCH)
     return union_all(in_parallel(spark, lambda search: leaderboard(search, sets.test), searches))
 
 

@@ -2,9 +2,11 @@
 
 import math
 import random
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -18,7 +20,7 @@ from nightcast.ml.learners import BOOSTED, CANDIDATES, FOREST, LINEAR, MAX_ROUND
 from nightcast.ml.levels import known_levels, map_novel_levels
 from nightcast.ml.model import OccupancyModel
 from nightcast.ml.preparation import Preparation
-from nightcast.ml.search import ALL_MODELS, SearchPlan, search_models
+from nightcast.ml.search import ALL_MODELS, FULL_SEARCH, LINEAR_SEARCH, SearchPlan, _fit_candidates, search_models
 from nightcast.ml.targets import Target
 from nightcast.ml.training import fit_model, fit_models, fold_number, training_views
 from nightcast.ml.validation import backtest, out_of_fold_counts
@@ -160,6 +162,51 @@ def test_a_budget_keeps_the_largest_size_that_finishes(examples):
     assert rows_of(leaderboard(search, examples.limit(0)), "status", "model_rank") == [("shortened", 1)]
 
 
+@pytest.fixture
+def fit_slowly(spark, monkeypatch):
+    """Fits a plan on a simulated clock, and gives each candidate's number of trees and the shortened names."""
+    clock = SimpleNamespace(now=0, deadline=math.inf)
+
+    @contextmanager
+    def limit(_, seconds):
+        clock.deadline = clock.now + seconds
+        yield
+
+    def run(plan, seconds_per_tree, useful_rounds=MAX_ROUNDS):
+        def fit(candidate, *_):
+            trees = candidate.settings.get("numTrees", min(candidate.settings.get("maxIter", 1), useful_rounds))
+            clock.now = min(clock.now + trees * seconds_per_tree, clock.deadline)
+            if clock.now == clock.deadline:
+                raise TimeoutError
+            return SimpleNamespace(model=SimpleNamespace(getNumTrees=trees))
+
+        monkeypatch.setattr(Candidate, "fit", fit)
+        fits, shortened = _fit_candidates([spark.range(1)], Target.OCCUPIED, plan)
+        return {name: learner.model.getNumTrees for name, (learner,) in fits.items()}, shortened
+
+    monkeypatch.setattr("nightcast.ml.search.time", SimpleNamespace(monotonic=lambda: clock.now))
+    monkeypatch.setattr("nightcast.ml.search.time_limit", limit)
+    monkeypatch.setattr("nightcast.concurrency.CONCURRENT_JOBS", 1)
+    return run
+
+
+@pytest.mark.parametrize("plan", [FULL_SEARCH, LINEAR_SEARCH])
+def test_slow_fits_cost_a_standard_search_no_candidate(fit_slowly, plan):
+    trees, shortened = fit_slowly(plan, seconds_per_tree=3600)
+    assert list(trees) == [candidate.name for candidate in plan.candidates] and not shortened
+
+
+@pytest.mark.parametrize("seconds_per_tree, trees", [(250, 1), (40, 6), (9, 25), (2, 100)])
+def test_slow_fits_grow_as_far_as_a_budget_allows(fit_slowly, seconds_per_tree, trees):
+    plan = SearchPlan([Candidate("boosted", BOOSTED, {"maxIter": 100})], seconds_per_model=300)
+    assert fit_slowly(plan, seconds_per_tree) == ({"boosted": trees}, {"boosted"} if trees < 100 else set())
+
+
+def test_slow_fits_that_validation_stops_are_not_shortened(fit_slowly):
+    plan = SearchPlan([Candidate("boosted", BOOSTED, {"maxIter": 100})], seconds_per_model=300)
+    assert fit_slowly(plan, seconds_per_tree=10, useful_rounds=21) == ({"boosted": 21}, set())
+
+
 def test_validation_decides_the_rounds_of_boosting(examples):
     boosted = Candidate("boosted", BOOSTED, {"maxIter": MAX_ROUNDS, "maxDepth": 2, "stepSize": 0.6})
     noise = examples.withColumn("occupied", F.hash("record_id") % 10 * 1.0)
