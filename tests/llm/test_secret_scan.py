@@ -8,6 +8,7 @@ import hashlib
 import math
 import random
 import re
+import string
 
 import pyarrow.parquet as pq
 import pytest
@@ -80,6 +81,25 @@ def test_held_out_keys_are_found_and_names_are_not(make, model):
     assert [name for name, spans in zip(NAMES, found[len(keys) :]) if spans] == []
 
 
+@pytest.mark.parametrize(
+    "alphabet, lengths, share",
+    [(string.ascii_lowercase, [16], 0.8), (string.ascii_lowercase, [24], 0.95), (ALPHABET[:62], range(12, 16), 0.9)],
+)
+def test_lower_case_and_short_keys_are_redacted(make, model, alphabet, lengths, share):
+    # The keys are made up for the test.
+    chance = random.Random(7)
+    keys = ["".join(chance.choices(alphabet, k=chance.choice(lengths))) for _ in range(400)]
+    docs = make.frame(DOCS, *enumerate(f"use {key} here" for key in keys))
+    assert rows_of(redact_secrets(docs, model), "text").count(("use <SECRET> here",)) >= share * len(keys)
+
+
+def test_long_words_short_names_and_numbers_are_not_keys(make, model):
+    words = "neighbourhood Responsibilities acknowledgement characteristically getElementById max_file_size"
+    # The numbers are made up for the test.
+    numbers = "123456789012 +1-416-555-0199 4111-1111-1111-1111 2023-11-15/2023-11-20"
+    assert spans_of(make, model, [words, numbers]) == [[], []]
+
+
 def test_the_ratio_by_hand(make):
     samples = make.frame("token string, is_random boolean", ("aab", True), ("ab", False), (None, True), ("aa", None))
     ratio = fit_randomness_model(samples).log_likelihood_ratio(F.col("token"))
