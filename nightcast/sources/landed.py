@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from nightcast.functions.dates import utc_date
 from nightcast.operators.dedup import first_per_key
-from nightcast.sources.geojson_feed import feature_texts
+from nightcast.sources.geojson_blocks import file_features
 from nightcast.storage.files import literal_path
 from nightcast.storage.scratch import materialized
 
@@ -41,16 +41,16 @@ def csv_resources(text: DataFrame) -> tuple[DataFrame, DataFrame]:
 def geojson_resources(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The ``(resources, pages)`` of a folder's GeoJSON files.
 
-    JSON cannot be entered midway, so one task cuts a file into its features; a file over 2 GiB raises. Each feature
-    becomes a page, numbered in file order, and the pages are dealt out to be typed.
+    A large file is read in blocks by many tasks. Each feature becomes a page, numbered in file order.
     """
     files = spark.read.options(**_files_of("geojson")).load(literal_path(folder), "binaryFile")
-    described = files.select(*_resource("geojson"), "content")
-    features = described.select("resource_id", feature_texts(F.col("content").cast("string"))).repartition("index")
+    text = spark.read.options(**_files_of("geojson")).text(literal_path(folder), lineSep=",")
+    block = ("_metadata.file_size", F.col("_metadata.file_block_start").alias("block_start"))
+    features = file_features(text.select(*_resource("geojson"), *block, F.col("value").alias("text")))
     feature = F.when(F.col("text").startswith("{"), F.col("text")).otherwise("null")
     payload = F.concat(F.lit('{"features":['), feature, F.lit("]}")).alias("payload")
     pages = features.select(F.col("index").cast("bigint").alias("page_id"), "resource_id", payload)
-    return described.select(*_RESOURCE_COLUMNS), pages
+    return files.select(*_resource("geojson")), pages
 
 
 def _files_of(file_format: str) -> dict[str, str]:

@@ -112,6 +112,35 @@ def test_a_download_of_140_mib_gives_every_feature_in_several_tasks(spark, tmp_p
     assert in_place == 70_000 and tasks > 1
 
 
+def test_a_download_too_large_for_one_row_is_read_in_blocks(spark, tmp_path, configure):
+    configure("spark.sql.sources.binaryFile.maxLength", "1000")
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    chance = random.Random(3)
+    names = ["".join(chance.choices(',,"\\{}[]:é', k=20)) for _ in range(100)]
+    page = _page(*({"PROGRAM_ID": number, "PROGRAM_NAME": name} for number, name in enumerate(names)))
+    (tmp_path / "places.geojson").write_text(json.dumps(json.loads(page), ensure_ascii=False), encoding="utf-8-sig")
+    found = rows_of(Feed.from_files(spark, str(tmp_path)).records(), "line_id", "program_id", "program_name")
+    assert found == [(number, number, name) for number, name in enumerate(names)]
+
+
+def test_odd_and_damaged_downloads_give_what_whole_pages_give(spark, make, tmp_path):
+    first, second = ('{"properties":{"PROGRAM_ID":%d,"SECTOR":"a,\\"]"},"bbox":[1,2]}' % number for number in (1, 2))
+    page = f'{{"crs":{{"features":[1,2],"b":3}},"features":[{first},7,null,[1,2],{second}],"bbox":[{first},4]}}\n'
+    payloads = [page, f"{page},", f"{page},{page}", page + page, f"[{page},{page}]", '{"features":[]}', "{}"]
+    payloads += [f'{{"features":[{first},{first}],"features":{last}}}' for last in (f"[{second}]", "[]", "null")]
+    for place in (place for place, character in enumerate(page) if character in ",{}[]\\"):
+        payloads += [page[:place], page[:place] + page[place + 1 :], f"{page[:place]},{page[place:]}"]
+    for number, payload in enumerate(payloads):
+        (tmp_path / f"{number}.geojson").write_text(payload)
+    pages = make.table("feed_geojson", *(dict(page_id=n, payload=payload) for n, payload in enumerate(payloads)))
+    expected = rows_of(geojson_records(pages), "page_id", "feature_no", "program_id", "sector")
+
+    feed = Feed.from_files(spark, str(tmp_path))
+    records = geojson_records(feed.pages).join(feed.resources, "resource_id")
+    found = records.selectExpr("int(split_part(resource_name, '.', 1)) AS n", "page_id + 1", "program_id", "sector")
+    assert rows_of(found) == expected and expected[4] == (0, 5, 2, 'a,"]')
+
+
 def test_a_quote_within_an_unquoted_field_is_text(make):
     feed = make.feed(HEADER, '2023-11-05,7,6" mats,1,"a, b"')
     assert rows_of(csv_feed.csv_records(feed.resources, feed.lines), "program_name", "occupied") == [('6" mats', 1)]
