@@ -37,7 +37,7 @@ NAMES = """getElementsByClassName XMLHttpRequestUpload DJANGO_SETTINGS_MODULE re
 
 def plain_spans(text: str | None) -> list[tuple]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, shortest) in RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -72,6 +72,13 @@ def test_pattern_spans_in_tangled_texts(make, model):
     assert [[span for span in spans if span[0] != "random"] for spans in found] == list(map(plain_spans, texts))
 
 
+def test_an_assignment_spans_its_name_and_value_but_loses_only_the_value(make, model):
+    text = f"😀 Api_Key': '{'0f' * 16}' token = {KEY}"
+    assert spans_of(make, model, [text]) == [[("assign", 2, 45), ("hex", 13, 45), ("assign", 47, 79)]]
+    redacted = redact_secrets(make.frame(DOCS, (0, text)), model)
+    assert rows_of(redacted, "text") == [("😀 Api_Key': '<SECRET>' token = <SECRET>",)]
+
+
 def test_held_out_keys_are_found_and_names_are_not(make, model):
     chance = random.Random(6)
     encoders = (base64.b64encode, base64.urlsafe_b64encode, base64.b32encode, base64.b16encode)
