@@ -17,9 +17,11 @@ CONCURRENT_JOBS = 8
 _CANCEL_INTERVAL_SECONDS = 0.05
 
 
-def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def in_parallel(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = CONCURRENT_JOBS
+) -> list[Result]:
     """``work`` for each item, in order. The jobs keep the caller's group and tags, so it can cancel them."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(min(at_once, CONCURRENT_JOBS)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
 

@@ -12,8 +12,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightcast.concurrency import in_parallel, time_limit
+from nightcast.concurrency import CONCURRENT_JOBS, in_parallel, time_limit
 from nightcast.ml.learners import CANDIDATES, FAMILIES, LINEAR, Candidate, Learner, LinearLearner, feature_vector
+from nightcast.ml.memory import SharedSet, copies_that_fit
 from nightcast.ml.metrics import best_threshold
 from nightcast.ml.model import COMBINER, OccupancyModel, combiner_inputs
 from nightcast.ml.preparation import Preparation
@@ -28,6 +29,9 @@ logger = logging.getLogger(__name__)
 STACKED = "stacked_ensemble"
 ALL_MODELS, BEST_OF_FAMILY = "all_models", "best_of_family"
 
+# Targets are searched side by side only if each has room for this many copies of its rows: a set and two fits.
+COPIES_PER_SEARCH = 3
+
 
 @dataclass(frozen=True)
 class SearchPlan:
@@ -112,18 +116,22 @@ class Search:
 def search_models(training: DataFrame, targets: Sequence[Target], plan: SearchPlan = FULL_SEARCH) -> list[Search]:
     """For each target, cross-validate the plan's candidates, stack them and fit each on all ``training`` rows.
 
-    Every fold has a feature preparation of its own, so a held-out row's label never reaches its encoding.
+    Every fold has a feature preparation of its own, so a held-out row's label never reaches its encoding. The
+    more rows there are for the executors' memory, the fewer fits run at a time.
     """
-    folded = training.withColumn("fold", fold_number(plan.folds, plan.seed))
+    spark, folded = training.sparkSession, training.withColumn("fold", fold_number(plan.folds, plan.seed))
     with training_views(folded, targets, _leave_each_out(plan.folds), keep=["fold"]) as by_target:
-        return in_parallel(training.sparkSession, lambda views: search_views(views, plan), by_target)
+        room = copies_that_fit(spark, max(views.preparation.views[-1].n_rows for views in by_target))
+        searches = max(1, min(len(by_target), room // COPIES_PER_SEARCH))
+        bounded = [replace(views, fits_at_once=max(1, room // searches - 1)) for views in by_target]
+        return in_parallel(spark, lambda views: search_views(views, plan), bounded, searches)
 
 
 def search_views(views: TrainingViews, plan: SearchPlan) -> Search:
     """The search for one target, on its views of each fold's training rows and last of all rows."""
     target = views.preparation.target
     with views.training_sets(plan.candidates) as sets:
-        fits, shortened = _fit_candidates(sets, target, plan)
+        fits, shortened = _fit_candidates(sets, target, plan, views.fits_at_once)
     finished = [candidate for candidate in plan.candidates if candidate.name in fits]
     held_out = materialized(_out_of_fold(views, finished, fits, plan.folds))
 
@@ -153,13 +161,21 @@ def _leave_each_out(folds: int) -> list[Column]:
 
 
 def _fit_candidates(
-    sets: Sequence[DataFrame], target: Target, plan: SearchPlan
+    sets: Sequence[DataFrame], target: Target, plan: SearchPlan, at_once: int = CONCURRENT_JOBS
 ) -> tuple[dict[str, list[Learner]], set[str]]:
-    """Each candidate's learner for every set, and the names of those that were shortened."""
-    tasks = list(product(plan.candidates, sets))
-    outcomes = in_parallel(sets[0].sparkSession, lambda task: _fit_in_time(*task, target, plan), tasks)
+    """Each candidate's learner for every set, and the names of those that were shortened.
+
+    The fits go set by set, so only the sets that are in use take memory.
+    """
+
+    def fit(shared: SharedSet, candidate: Candidate) -> tuple[Candidate | None, Learner | None]:
+        with shared.borrowed() as vectors:
+            return _fit_in_time(candidate, vectors, target, plan)
+
+    tasks = list(product([SharedSet(vectors, len(plan.candidates)) for vectors in sets], plan.candidates))
+    outcomes = in_parallel(sets[0].sparkSession, lambda task: fit(*task), tasks, at_once)
     fits, shortened = defaultdict(list), set()
-    for (candidate, _), (size, learner) in zip(tasks, outcomes, strict=True):
+    for (_, candidate), (size, learner) in zip(tasks, outcomes, strict=True):
         fits[candidate.name].append(learner)
         if size != candidate:
             shortened.add(candidate.name)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightcast.concurrency import in_parallel
+from nightcast.concurrency import CONCURRENT_JOBS, in_parallel
 from nightcast.ml.learners import LINEAR, RIDGE, VALIDATION_EVERY, Candidate, Learner, feature_vector
 from nightcast.ml.model import OccupancyModel
 from nightcast.ml.preparation import Preparation, encode
@@ -31,24 +31,26 @@ def fold_number(folds: int = FOLDS, seed: int = SEED) -> Column:
 
 @dataclass(frozen=True)
 class TrainingViews:
-    """Labelled rows that are ``encoded`` for several views, and the condition of those that each learns from."""
+    """Labelled rows that are ``encoded`` for several views, and the condition of those that each learns from.
+
+    ``fits_at_once`` says how many fits on them may run side by side.
+    """
 
     preparation: Preparation
     encoded: DataFrame
     conditions: Sequence[Column]
+    fits_at_once: int = CONCURRENT_JOBS
 
     @contextmanager
     def training_sets(self, candidates: Sequence[Candidate]) -> Iterator[list[DataFrame]]:
-        """Each view's labels and vectors. Linear ``candidates`` read them once or twice; trees get them cached."""
+        """Each view's labels and vectors. For tree ``candidates``, a set is cached from its first reading on."""
         subsets = [self.encoded.where(condition) for condition in self.conditions]
         if all(candidate.family == LINEAR for candidate in candidates):
             yield self._vectors(subsets)
             return
         laid_out = [_in_fixed_layout(rows, view.n_rows) for rows, view in zip(subsets, self.preparation.views)]
         with ExitStack() as caches:
-            sets = [caches.enter_context(cached(vectors)) for vectors in self._vectors(laid_out)]
-            in_parallel(self.encoded.sparkSession, lambda vectors: vectors.count(), sets)
-            yield sets
+            yield [caches.enter_context(cached(vectors)) for vectors in self._vectors(laid_out)]
 
     def score(self, view: int, wanted: Column, learners: Mapping[str, Learner]) -> DataFrame:
         """The ``wanted`` rows with a column of scores for each of the view's ``learners``, named by its key."""

@@ -223,6 +223,22 @@ def test_both_targets_share_one_encoded_copy_that_is_released(examples):
     assert together.learners[0].weights == pytest.approx(alone.learners[0].weights)
 
 
+def test_a_search_that_is_short_of_memory_caches_one_set_at_a_time(spark, examples, monkeypatch):
+    def cached_ids() -> set[int]:
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    earlier, held = cached_ids(), []
+
+    class Watched(Candidate):
+        def fit(self, training, target, seed):
+            held.append(len(cached_ids() - earlier))
+            return super().fit(training, target, seed)
+
+    monkeypatch.setattr("nightcast.ml.memory.cache_bytes", lambda _: 1)
+    searches = search_models(examples, list(Target), SearchPlan([Watched("stump", FOREST, {"maxDepth": 1})], folds=2))
+    assert held == [1] * 6 and [list(search.learners) for search in searches] == [["stump"]] * 2
+
+
 def test_a_time_limit_hides_no_other_error(spark):
     with pytest.raises(KeyError), time_limit(spark, 60):
         raise KeyError("other")
