@@ -17,11 +17,11 @@ from nightcast.schemas import KEY_IDS, TEMPERATURES
 from nightcast.settings import FOLDS, SEED
 from nightcast.storage.scratch import cached, materialized_briefly
 
-# Trees pass over their rows many times. Tasks stay small until there are enough of them to fill a large
-# cluster, and then grow up to what an executor caches comfortably.
+# Trees pass over their rows many times, and in each pass every task shuffles the histograms of all nodes, however
+# few rows it has. So tasks stay small only until a fit has a dozen, and then grow to what an executor caches easily.
 SMALL_TASK_ROWS = 100_000
-LARGE_TASK_ROWS = 1_000_000
-ENOUGH_TASKS = 4_000
+LARGE_TASK_ROWS = 500_000
+ENOUGH_TASKS = 12
 
 
 def fold_number(folds: int = FOLDS, seed: int = SEED) -> Column:

@@ -22,7 +22,7 @@ from nightcast.ml.model import OccupancyModel
 from nightcast.ml.preparation import Preparation
 from nightcast.ml.search import ALL_MODELS, FULL_SEARCH, LINEAR_SEARCH, SearchPlan, _fit_candidates, search_models
 from nightcast.ml.targets import Target
-from nightcast.ml.training import fit_model, fit_models, fold_number, training_views
+from nightcast.ml.training import _in_fixed_layout, fit_model, fit_models, fold_number, training_views
 from nightcast.ml.validation import backtest, out_of_fold_counts
 from nightcast.schemas import KEY_IDS
 from nightcast.storage.scratch import materialized
@@ -239,6 +239,11 @@ def test_a_search_that_is_short_of_memory_caches_one_set_at_a_time(spark, exampl
     assert held == [1] * 6 and [list(search.learners) for search in searches] == [["stump"]] * 2
 
 
+@pytest.mark.parametrize(("n_rows", "tasks"), [(700_000, 7), (6_000_000, 12), (40_000_000, 80)])
+def test_large_training_sets_get_large_tasks(examples, n_rows, tasks):
+    assert _in_fixed_layout(examples, n_rows).rdd.getNumPartitions() == tasks
+
+
 def test_a_time_limit_hides_no_other_error(spark):
     with pytest.raises(KeyError), time_limit(spark, 60):
         raise KeyError("other")
