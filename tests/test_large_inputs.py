@@ -1,10 +1,12 @@
 """How work is cut into tasks and shuffles, which decides whether large inputs go through."""
 
+import re
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
+from nightcast.operators.pairs import all_pairs
 from nightcast.storage.export import read_csv_apart, write_csv
 from tests.comparing import rows_of
 
@@ -35,3 +37,10 @@ def test_many_exports_are_listed_by_few_tasks(spark, make, tmp_path, tasks_of):
     write_csv(rows, path, "request_id")
     assert max(tasks_of(lambda: read_csv_apart(spark, path, rows.schema, "request_id"))) <= most
     assert rows_of(read_csv_apart(spark, path, rows.schema, "request_id")) == rows_of(rows)
+
+
+@pytest.mark.parametrize("side", [50_000, 500_000])
+def test_tasks_do_not_multiply_with_the_pairs(spark, capsys, side):
+    all_pairs(spark.range(side).toDF("left"), spark.range(side).toDF("right")).explain()
+    (tasks,) = re.findall(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert 400 < int(tasks) < 600
