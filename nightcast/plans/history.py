@@ -1,6 +1,6 @@
 """The append-only occupancy history: its current rows, its high-water mark and its irregularities."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from nightcast.functions.occupancy import full_label
 from nightcast.functions.text import trim_white_space
 from nightcast.operators.dedup import first_per_key
+from nightcast.operators.hot_keys import HOT_KEY_ROWS, split_hot_keys
 from nightcast.schemas import FEED_POSITION, MEASURES, NIGHT_KEY, PROGRAM_NIGHT
 
 # A later load corrects an earlier one. Within a load, the higher record id stands.
@@ -23,6 +24,16 @@ def actuals(history: DataFrame, keys: Sequence[str] = NIGHT_KEY) -> DataFrame:
     return first_per_key(history, keys, [F.desc(column) for column in VERSION])
 
 
+def by_program(history: DataFrame, step: Callable[[DataFrame], DataFrame], most: int = HOT_KEY_ROWS) -> DataFrame:
+    """``step(history)``, for a step that treats each program key on its own, such as ``actuals``.
+
+    One shuffle serves the whole step, and a key's nights stay together. They share most of their values, so they
+    compress well there and wherever they go next. Keys with more than ``most`` rows are left to the step to spread.
+    """
+    ordinary, hot = split_hot_keys(history, ["pkey"], most)
+    return step(ordinary) if hot is None else step(ordinary).unionByName(step(hot))
+
+
 def clean_actuals(history: DataFrame) -> DataFrame:
     """The actuals with trimmed addresses, the full label and the number of versions that were loaded."""
     values = ("location_id", "location_address", "location_city", *MEASURES)

@@ -27,8 +27,17 @@ def observed_by_city(observations: DataFrame) -> DataFrame:
 
 
 def with_observed_weather(rows: DataFrame, observations: DataFrame) -> DataFrame:
-    """Add the observed temperatures of each row's city and night. No row is lost and no gap is filled."""
-    return lookup(rows, observed_by_city(observations), CITY_NIGHT).fillna(0, ["n_stations"])
+    """Add the observed temperatures of each row's city and night. No row is lost and no gap is filled.
+
+    Rows meet a whole month of their city's weather and pick their day from it. A join by night would scatter each
+    program's nights over all tasks, and they compress several times worse apart than together.
+    """
+    month, day = F.trunc("occupancy_date", "month").alias("_month"), F.zeroifnull(F.dayofmonth("occupancy_date"))
+    days = F.map_from_entries(F.collect_list(F.struct(day, F.struct("n_stations", *TEMPERATURES))))
+    months = observed_by_city(observations).groupBy("city_key", month).agg(days.alias("_days"))
+    joined = lookup(rows.select("*", month), months, ["city_key", "_month"])
+    observed = joined.withColumn("_observed", F.try_element_at("_days", day))
+    return observed.select(*rows.columns, "_observed.*").fillna(0, ["n_stations"])
 
 
 def first_forecasts(forecasts: DataFrame) -> DataFrame:

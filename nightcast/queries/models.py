@@ -17,7 +17,7 @@ from nightcast.ml.model import OccupancyModel
 from nightcast.ml.search import ALL_MODELS, BEST_OF_FAMILY, BUDGETED_SEARCH, search_models
 from nightcast.ml.targets import Target
 from nightcast.operators.columns import union_all
-from nightcast.plans.history import actuals
+from nightcast.plans.history import actuals, by_program
 from nightcast.plans.modeling import examples, in_training, window_examples
 from nightcast.plans.weather import with_observed_weather
 from nightcast.schemas import NIGHT_KEY
@@ -125,7 +125,7 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history of all organizations as scored by a saved and reloaded classifier and regressor."""
     warehouse, (history, observations) = Warehouse.scratch(spark), _inputs(spark, data_dir)
-    rows = materialized(examples(actuals(history), observations))
+    rows = materialized(examples(by_program(history, actuals), observations))
     training.train_linear_models(rows.where(in_training()), warehouse.models)
     return training.score_history(rows, warehouse, warehouse.models).read()
 

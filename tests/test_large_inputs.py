@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightcast.operators.pairs import all_pairs
+from nightcast.plans.history import actuals, by_program
+from nightcast.plans.weather import with_observed_weather
 from nightcast.storage.export import read_csv_apart, write_csv
+from tests.building import at, nov
 from tests.comparing import rows_of
 
 
@@ -44,3 +47,33 @@ def test_tasks_do_not_multiply_with_the_pairs(spark, capsys, side):
     all_pairs(spark.range(side).toDF("left"), spark.range(side).toDF("right")).explain()
     (tasks,) = re.findall(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
     assert 400 < int(tasks) < 600
+
+
+@pytest.fixture
+def history(make, configure):
+    """Two keys over twenty nights, the first with a copy and a correction of each. Shuffles spread as if large."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [
+        dict(pkey=key, occupancy_date=nov(day), record_id=100 * load + day, extract_date=at(load), city_key=1)
+        for key, load in [("a", 21), ("a", 21), ("a", 22), ("b", 23)]
+        for day in range(1, 21)
+    ]
+    return make.table("shelter_nights", *rows)
+
+
+def _tasks_per_key(rows) -> list[tuple]:
+    return rows_of(rows.withColumn("task", F.spark_partition_id()).groupBy("pkey").agg(F.count_distinct("task")))
+
+
+@pytest.mark.parametrize("most", [0, 30, 100])
+def test_actuals_by_program_do_not_depend_on_which_keys_are_large(history, most):
+    assert rows_of(by_program(history, actuals, most)) == rows_of(actuals(history))
+
+
+def test_weather_leaves_the_nights_of_a_month_together(make, history):
+    observations = make.table("weather_history", dict(city_key=1, observed_date=nov(2), temp_avg=40.0))
+    joined = with_observed_weather(history, observations)
+    assert len(set(rows_of(joined, "pkey", F.spark_partition_id()))) == 2
+    found = set(rows_of(joined, F.col("occupancy_date") == nov(2), "n_stations", "temp_avg"))
+    assert found == {(True, 1, 40.0), (False, 0, None)} and joined.count() == 80
