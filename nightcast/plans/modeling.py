@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nightcast.functions.occupancy import full_label, is_full
 from nightcast.operators.columns import as_text
 from nightcast.operators.joins import lookup
-from nightcast.plans.history import actuals
+from nightcast.plans.history import actuals, by_program
 from nightcast.plans.weather import with_observed_weather
 from nightcast.schemas import KEY_IDS, MEASURES, NIGHT_KEY, TEMPERATURES
 from nightcast.settings import COHORT, MODELING_WINDOW, ModelingWindow
@@ -34,7 +34,7 @@ def split_name(window: ModelingWindow = MODELING_WINDOW) -> Column:
 def split_actuals(history: DataFrame, window: ModelingWindow = MODELING_WINDOW) -> DataFrame:
     """The actuals within the window, each with its ``split``."""
     in_window = history.where(F.col("occupancy_date").between(window.start, window.end))
-    return actuals(in_window).select("*", split_name(window))
+    return by_program(in_window, actuals).select("*", split_name(window))
 
 
 def examples(rows: DataFrame, observations: DataFrame) -> DataFrame:

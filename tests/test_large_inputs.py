@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from nightcast.operators.pairs import all_pairs
 from nightcast.plans.history import actuals, by_program
+from nightcast.plans.modeling import split_actuals
 from nightcast.plans.weather import with_observed_weather
+from nightcast.settings import ModelingWindow
 from nightcast.storage.export import read_csv_apart, write_csv
 from tests.building import at, nov
 from tests.comparing import rows_of
@@ -77,3 +79,7 @@ def test_weather_leaves_the_nights_of_a_month_together(make, history):
     assert len(set(rows_of(joined, "pkey", F.spark_partition_id()))) == 2
     found = set(rows_of(joined, F.col("occupancy_date") == nov(2), "n_stations", "temp_avg"))
     assert found == {(True, 1, 40.0), (False, 0, None)} and joined.count() == 80
+
+
+def test_the_training_rows_of_a_program_stay_together(history):
+    assert _tasks_per_key(split_actuals(history, ModelingWindow(nov(1), nov(10), nov(20)))) == [("a", 1), ("b", 1)]
