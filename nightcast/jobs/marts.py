@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nightcast.jobs.shelter import loaded_records
 from nightcast.plans.codes import as_history_rows, category_texts, complete_codes
 from nightcast.plans.features import coming_nights
-from nightcast.plans.history import actuals, clean_actuals, high_water_mark, is_after
+from nightcast.plans.history import actuals, by_program, clean_actuals, high_water_mark, is_after
 from nightcast.plans.modeling import modeling_table, window_examples
 from nightcast.plans.profiling import monthly_reach
 from nightcast.plans.weather import with_observed_weather
@@ -69,7 +69,7 @@ def extended_history(history: DataFrame, warehouse: Warehouse, current_year: int
 def build_current_actuals(history: DataFrame, warehouse: Warehouse) -> Table:
     """Write one cleaned row per program key and night, and publish it only if that holds."""
     table = warehouse.table("current_actuals")
-    table.replace(clean_actuals(history), unique=NIGHT_KEY)
+    table.replace(by_program(history, clean_actuals), unique=NIGHT_KEY)
     return table
 
 

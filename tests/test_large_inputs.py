@@ -6,6 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from nightcast.jobs import marts
 from nightcast.operators.pairs import all_pairs
 from nightcast.plans.history import actuals, by_program
 from nightcast.plans.modeling import split_actuals
@@ -83,3 +84,9 @@ def test_weather_leaves_the_nights_of_a_month_together(make, history):
 
 def test_the_training_rows_of_a_program_stay_together(history):
     assert _tasks_per_key(split_actuals(history, ModelingWindow(nov(1), nov(10), nov(20)))) == [("a", 1), ("b", 1)]
+
+
+def test_cleaning_keeps_a_program_in_one_task(history, warehouse):
+    stored = marts.build_current_actuals(history, warehouse).read()
+    assert len(set(rows_of(stored, "pkey", "_metadata.file_path"))) == 2
+    assert rows_of(stored, "pkey", "n_versions") == [("a", 2)] * 20 + [("b", 1)] * 20
