@@ -1,6 +1,15 @@
-"""Giving costly per-row work enough tasks."""
+"""Giving costly per-row work, and long tables, enough tasks."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+
+TASK_ROWS = 500_000
+MERGED_TASK_BYTES = "16m"
+
+SCAN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
+SHUFFLE_TASKS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+MERGED_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 def spread_over_cores(scan: DataFrame, key: str) -> DataFrame:
@@ -11,3 +20,19 @@ def spread_over_cores(scan: DataFrame, key: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
+def size_tasks(spark: SparkSession, n_rows: int) -> None:
+    """Have the session scan and shuffle ``n_rows`` rows in tasks of about ``TASK_ROWS``.
+
+    Spark sizes tasks by compressed bytes, and a row that takes ten bytes in a file takes hundreds in a sort. The
+    numbers of tasks are only ever raised, and adaptive execution merges those of small shuffles again, up to
+    ``MERGED_TASK_BYTES`` unless the session has chosen that size.
+    """
+    tasks, cores = math.ceil(n_rows / TASK_ROWS), spark.sparkContext.defaultParallelism
+    defaults = {SCAN_TASKS_SETTING: cores, SHUFFLE_TASKS_SETTING: spark.conf.get("spark.sql.shuffle.partitions")}
+    for setting, default in defaults.items():
+        if tasks > int(spark.conf.get(setting, None) or default):
+            spark.conf.set(setting, tasks)
+    if tasks > cores and spark.conf.get(MERGED_BYTES_SETTING, None) is None:
+        spark.conf.set(MERGED_BYTES_SETTING, MERGED_TASK_BYTES)

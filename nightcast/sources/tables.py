@@ -2,17 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightcast.operators.partitioning import spread_over_cores
+from nightcast.operators.partitioning import size_tasks, spread_over_cores
 from nightcast.schemas import INPUT_SCHEMAS
-from nightcast.storage.files import literal_path
+from nightcast.storage.files import Folder, literal_path
 
 # The tables of text that has to be parsed, with their keys.
 _TEXT_TABLES = {"feed_lines": "line_id", "feed_geojson": "page_id", "weather_responses": "response_id"}
 
+# The tables that grow with every night and get sorted. From this size on, their rows are counted to size the tasks.
+_LONG_TABLES = ("shelter_nights", "model_predictions")
+COUNTED_FROM_BYTES = 16 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An input table under its declared schema."""
-    scan = spark.read.schema(INPUT_SCHEMAS[name]).parquet(literal_path(f"{folder}/{name}.parquet"))
+    """An input table under its declared schema. A long one raises the session's numbers of tasks."""
+    _make_room(spark, folder, name)
+    scan = _scan(spark, folder, name)
     return spread_over_cores(scan, _TEXT_TABLES[name]) if name in _TEXT_TABLES else scan
 
 
@@ -23,8 +28,18 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of its files, oldest first. By default a batch takes all that have landed."""
+    _make_room(spark, folder, name)
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a plain path for a folder. As a pattern, the path may also name a single file.
     return reader.parquet(f"{literal_path(str(folder))}/{{{name}.parquet}}")
+
+
+def _scan(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(literal_path(f"{folder}/{name}.parquet"))
+
+
+def _make_room(spark: SparkSession, folder: str, name: str) -> None:
+    if name in _LONG_TABLES and Folder(spark, folder).size_of(f"{name}.parquet") >= COUNTED_FROM_BYTES:
+        size_tasks(spark, _scan(spark, folder, name).count())

@@ -60,6 +60,11 @@ class Folder:
         file_system, path = self._resolve(f"{self.path}/{name}")
         return file_system.exists(path)
 
+    def size_of(self, name: str) -> int:
+        """The bytes of the file or folder of this name, or 0 if there is none."""
+        file_system, path = self._resolve(f"{self.path}/{name}")
+        return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
+
     def find(self, pattern: str) -> list[str]:
         """The sorted paths that match a glob pattern, relative to this folder."""
         file_system, path = self._resolve(f"{literal_path(self.path)}/{pattern}")

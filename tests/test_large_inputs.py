@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from nightcast.jobs import marts
 from nightcast.operators.pairs import all_pairs
+from nightcast.operators.partitioning import SCAN_TASKS_SETTING, SHUFFLE_TASKS_SETTING, size_tasks
 from nightcast.plans.history import actuals, by_program
 from nightcast.plans.modeling import split_actuals
 from nightcast.plans.weather import with_observed_weather
 from nightcast.settings import ModelingWindow
+from nightcast.sources.tables import read_table, stream_table
 from nightcast.storage.export import read_csv_apart, write_csv
-from tests.building import at, nov
+from tests.building import at, land, nov
 from tests.comparing import rows_of
 
 
@@ -90,3 +92,17 @@ def test_cleaning_keeps_a_program_in_one_task(history, warehouse):
     stored = marts.build_current_actuals(history, warehouse).read()
     assert len(set(rows_of(stored, "pkey", "_metadata.file_path"))) == 2
     assert rows_of(stored, "pkey", "n_versions") == [("a", 2)] * 20 + [("b", 1)] * 20
+
+
+@pytest.mark.parametrize("read", [read_table, stream_table])
+def test_a_long_history_gets_tasks_by_its_rows(spark, tmp_path, monkeypatch, read):
+    session, settings = spark.newSession(), (SCAN_TASKS_SETTING, SHUFFLE_TASKS_SETTING)
+    land(tmp_path, "shelter_nights", [dict(record_id=number) for number in range(3000)])
+    read(session, str(tmp_path), "shelter_nights")
+    assert [session.conf.get(name, None) for name in settings] == [None, None]
+
+    monkeypatch.setattr("nightcast.sources.tables.COUNTED_FROM_BYTES", 1)
+    monkeypatch.setattr("nightcast.operators.partitioning.TASK_ROWS", 3)
+    read(session, str(tmp_path), "shelter_nights")
+    size_tasks(session, 1500)
+    assert [session.conf.get(name) for name in settings] == ["1000", "1000"]
