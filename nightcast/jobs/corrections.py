@@ -65,7 +65,7 @@ def restate(
 def reload_nights(records: DataFrame, history: DataFrame, warehouse: Warehouse) -> Table:
     """Replace each night that occurs in the feed ``records`` as a whole; other nights are not rewritten."""
     table = warehouse.table("reloaded_nights", RELOADED_SCHEMA, BY_NIGHT)
-    table.append(history.select(*FEED_FIELDS, F.lit(False).alias("reloaded")), SEED_LOAD)
+    table.append(history.select(*FEED_FIELDS, F.lit(False).alias("reloaded")), SEED_LOAD, _week_by_week)
     dated = records.where(F.col("occupancy_date").isNotNull())
     table.replace_periods(dated.select(*FEED_FIELDS, F.lit(True).alias("reloaded")))
     return table
@@ -82,6 +82,11 @@ def merge_corrections(records: DataFrame, history: DataFrame, warehouse: Warehou
     return table
 
 
+def _week_by_week(rows: DataFrame, _: str) -> DataFrame:
+    """A program's names and address are alike from night to night, and compress where its nights travel together."""
+    return rows.withColumn("_week", F.trunc("occupancy_date", "week")).hint("rebalance", "_week").drop("_week")
+
+
 def _store_changes(feed: Feed, history: DataFrame, warehouse: Warehouse, run_ts: datetime, load: str) -> None:
     """A change must outrank every stored version of its night, even one that was loaded after this run began."""
     table = corrections_table(warehouse)

@@ -37,6 +37,7 @@ def maintain(table: Table, key: Sequence[str], rows_per_file: int = ROWS_PER_FIL
     if files:
         files_of_row = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))[table.period()]
         unique = first_per_key(table.read(files).withColumn("_period", table.period()), ["_period", *key], key)
-        table.replace_periods(unique.drop("_period"), file_number=F.pmod(F.hash(*key), files_of_row))
+        file = F.pmod(F.hash(*key), files_of_row)
+        table.replace_periods(unique.drop("_period"), arrange=lambda rows, period: rows.repartition(period, file))
     table.expire()
     return sorted(files)

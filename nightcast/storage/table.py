@@ -23,6 +23,9 @@ _IDS_PER_WRITE = 2**40
 # The period of rows without a date, and the only period of a table that is not split.
 _UNDATED, _WHOLE = "undated", "all"
 
+# Deals rows over the tasks that write them. It is given the name of the column that holds their period.
+Arrangement = Callable[[DataFrame, str], DataFrame]
+
 
 @dataclass(frozen=True)
 class Period:
@@ -134,17 +137,17 @@ class Table:
         """A number from which the rows of the next write can count their ids: each write has a range of its own."""
         return next_number(self.home) * _IDS_PER_WRITE
 
-    def append(self, rows: DataFrame, load: str = "") -> bool:
+    def append(self, rows: DataFrame, load: str = "", arrange: Arrangement | None = None) -> bool:
         """Add ``rows``, creating the table if needed."""
-        return self._write(rows, _APPEND, load)
+        return self._write(rows, _APPEND, load, arrange=arrange)
 
     def replace(self, rows: DataFrame, load: str = "", unique: Sequence[str] = ()) -> bool:
         """Make ``rows`` the whole content. If they repeat a ``unique`` key, the old content stays."""
         return self._write(rows, _REPLACE, load, unique)
 
-    def replace_periods(self, rows: DataFrame, load: str = "", file_number: Column | None = None) -> bool:
-        """Replace every period that occurs in ``rows``. Its rows with the same ``file_number`` share a file."""
-        return self._write(rows, _PATCH, load, file_number=file_number)
+    def replace_periods(self, rows: DataFrame, load: str = "", arrange: Arrangement | None = None) -> bool:
+        """Replace every period that occurs in ``rows``. Its rows that ``arrange`` puts in one task share a file."""
+        return self._write(rows, _PATCH, load, arrange=arrange)
 
     def merge(self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: str = "") -> bool:
         """Rewrite the periods that ``updates`` touch as ``combine(stored rows, updates)``."""
@@ -176,7 +179,7 @@ class Table:
         return manifest
 
     def _write(
-        self, rows: DataFrame, action: str, load: str, unique: Sequence[str] = (), file_number: Column | None = None
+        self, rows: DataFrame, action: str, load: str, unique: Sequence[str] = (), arrange: Arrangement | None = None
     ) -> bool:
         if load and self.has_load(load):
             return False
@@ -187,7 +190,7 @@ class Table:
             raise ValueError(f"the rows and {self.home.path} differ in the columns {sorted(differing)}")
         with new_commit(self.home, action, load) as commit:
             holders = {} if action == _REPLACE else dict(before.holders)
-            for period in _write_periods(rows, commit, before.stored_by, file_number):
+            for period in _write_periods(rows, commit, before.stored_by, arrange):
                 holders[period] = [*(holders.get(period, []) if action == _APPEND else []), commit.name]
             after = Manifest(schema, before.stored_by, holders)
             if unique:
@@ -204,15 +207,15 @@ class Table:
         return summary_frame(spark, [], schema).where(F.lit(False))
 
 
-def _write_periods(rows: DataFrame, commit: Folder, stored_by: Period | None, file_number: Column | None) -> list[str]:
+def _write_periods(rows: DataFrame, commit: Folder, stored_by: Period | None, arrange: Arrangement | None) -> list[str]:
     """Write a data folder for each period of ``rows``, and return the periods."""
     if stored_by is None:
-        arranged = rows if file_number is None else rows.repartition(file_number)
+        arranged = arrange(rows.withColumn("_period", F.lit(_WHOLE)), "_period").drop("_period") if arrange else rows
         arranged.write.parquet(commit.child(f"period={_WHOLE}").path)
     else:
         # Rebalancing gives a small period one file and spreads a large one over many tasks.
         unit, dated = stored_by.unit, rows.withColumn(stored_by.unit, stored_by.name())
-        arranged = dated.hint("rebalance", unit) if file_number is None else dated.repartition(unit, file_number)
+        arranged = arrange(dated, unit) if arrange else dated.hint("rebalance", unit)
         arranged.write.partitionBy(unit).parquet(commit.path)
     names = commit.find("*=*")
     for name in names:

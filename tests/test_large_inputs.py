@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightcast.jobs import marts
+from nightcast.jobs.corrections import reload_nights
 from nightcast.operators.pairs import all_pairs
 from nightcast.operators.partitioning import SCAN_TASKS_SETTING, SHUFFLE_TASKS_SETTING, size_tasks
 from nightcast.plans.history import actuals, by_program
@@ -106,3 +107,9 @@ def test_a_long_history_gets_tasks_by_its_rows(spark, tmp_path, monkeypatch, rea
     read(session, str(tmp_path), "shelter_nights")
     size_tasks(session, 1500)
     assert [session.conf.get(name) for name in settings] == ["1000", "1000"]
+
+
+def test_the_nights_of_a_week_travel_together_and_are_stored_apart(history, warehouse):
+    table = reload_nights(history.limit(0), history, warehouse)
+    writers = rows_of(table.read(), F.weekofyear("occupancy_date"), F.substring("_metadata.file_name", 1, 10))
+    assert len(writers) == 80 and len(set(writers)) == 4 and len(table.periods()) == 20
