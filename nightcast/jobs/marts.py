@@ -75,7 +75,7 @@ def build_current_actuals(history: DataFrame, warehouse: Warehouse) -> Table:
 
 def build_history_weather(history: DataFrame, observations: DataFrame, warehouse: Warehouse) -> Table:
     """Write the actuals with the observed weather of their city and night."""
-    joined = with_observed_weather(actuals(history), observations)
+    joined = with_observed_weather(by_program(history, actuals), observations)
     table = warehouse.table("history_weather")
     table.replace(joined.select(*NIGHT_KEY, "city_key", *MEASURES, "model_cohort_adj", "n_stations", *TEMPERATURES))
     return table

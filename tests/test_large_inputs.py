@@ -113,3 +113,9 @@ def test_the_nights_of_a_week_travel_together_and_are_stored_apart(history, ware
     table = reload_nights(history.limit(0), history, warehouse)
     writers = rows_of(table.read(), F.weekofyear("occupancy_date"), F.substring("_metadata.file_name", 1, 10))
     assert len(writers) == 80 and len(set(writers)) == 4 and len(table.periods()) == 20
+
+
+def test_a_month_of_a_program_is_stored_with_its_weather_in_one_file(make, history, warehouse):
+    observations = make.table("weather_history", dict(city_key=1, observed_date=nov(2)))
+    files = rows_of(marts.build_history_weather(history, observations, warehouse).read(), "pkey", "_metadata.file_path")
+    assert len(files) == 40 and len(set(files)) == 2
