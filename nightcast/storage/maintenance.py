@@ -29,15 +29,21 @@ def maintain(table: Table, key: Sequence[str], rows_per_file: int = ROWS_PER_FIL
     Rows of a period that are equal in ``key`` are copies. The rewrite is one commit, so a stop loses nothing, and
     the data that it supersedes is expired only afterwards.
     """
-    files = {}
-    for size in period_sizes(table, key).collect():
+    files, sizes = {}, period_sizes(table, key).collect()
+    for size in sizes:
         needed = math.ceil(size.n_unique / rows_per_file)
         if size.n_rows > size.n_unique or size.n_files > needed:
             files[size.period] = needed
+
+    def in_files_without_copies(rows: DataFrame, period: str) -> DataFrame:
+        """Copies go to the same file, so one shuffle does both. Only a flood of them is thinned out beforehand."""
+        if any(size.n_rows - size.n_unique > rows_per_file for size in sizes):
+            rows = first_per_key(rows, [period, *key], key)
+        files_of_row = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))[F.col(period)]
+        filed = rows.withColumn("_file", F.pmod(F.hash(*key), files_of_row)).repartition(period, "_file")
+        return first_per_key(filed, [period, "_file", *key], key).drop("_file")
+
     if files:
-        files_of_row = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))[table.period()]
-        unique = first_per_key(table.read(files).withColumn("_period", table.period()), ["_period", *key], key)
-        file = F.pmod(F.hash(*key), files_of_row)
-        table.replace_periods(unique.drop("_period"), arrange=lambda rows, period: rows.repartition(period, file))
+        table.replace_periods(table.read(files), arrange=in_files_without_copies)
     table.expire()
     return sorted(files)

@@ -16,6 +16,8 @@ from nightcast.plans.weather import with_observed_weather
 from nightcast.settings import ModelingWindow
 from nightcast.sources.tables import read_table, stream_table
 from nightcast.storage.export import read_csv_apart, write_csv
+from nightcast.storage.maintenance import maintain, period_sizes
+from nightcast.storage.table import BY_MONTH
 from tests.building import at, land, nov
 from tests.comparing import rows_of
 
@@ -119,3 +121,11 @@ def test_a_month_of_a_program_is_stored_with_its_weather_in_one_file(make, histo
     observations = make.table("weather_history", dict(city_key=1, observed_date=nov(2)))
     files = rows_of(marts.build_history_weather(history, observations, warehouse).read(), "pkey", "_metadata.file_path")
     assert len(files) == 40 and len(set(files)) == 2
+
+
+def test_maintenance_shuffles_the_rows_once(history, warehouse, tasks_of):
+    table, key = warehouse.table("nights", stored_by=BY_MONTH), ["record_id"]
+    table.append(history)
+    counting = tasks_of(lambda: period_sizes(table, key).collect())
+    assert len(tasks_of(lambda: maintain(table, key))) == len(counting) + 2
+    assert rows_of(table.read()) == rows_of(history.distinct())
