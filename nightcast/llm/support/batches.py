@@ -1,12 +1,6 @@
 """Running numpy and Arrow code on the executors, in slices of bounded size."""
 
-import io
-import uuid
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator, Mapping
-from importlib.resources import files
-from importlib.resources.abc import Traversable
 from itertools import pairwise
 from typing import Any
 
@@ -18,29 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-from nightcast.storage.scratch import scratch_folder
+from nightcast.shipping import ship_library
 
 SLICE_BYTES = 1 << 19
 BATCH_BYTES = 1 << 22
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-_supplied_contexts = weakref.WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the executors' Python workers, once per application."""
-    context = spark.sparkContext
-    if context in _supplied_contexts:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _sources(files("nightcast"), "nightcast"):
-            archive.writestr(name, source)
-    folder, name = scratch_folder(spark), f"nightcast-{uuid.uuid4().hex}.zip"
-    folder.write_bytes(name, content.getvalue())
-    context.addPyFile(folder.child(name).path)
-    _supplied_contexts.add(context)
-
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
     """Consecutive ranges of ``texts``. Each holds at most ``slice_bytes`` plus one text; no text is cut."""
@@ -97,11 +74,3 @@ def _release_memory() -> None:
     """Workers are reused, and their allocators would otherwise keep the peak of every operator that they ran."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
-
-
-def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{prefix}/{entry.name}", entry.read_bytes()

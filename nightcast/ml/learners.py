@@ -7,13 +7,17 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Model, classification, regression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightcast.ml.targets import Target
+from nightcast.ml.trees import Tree
 from nightcast.settings import SEED
+from nightcast.shipping import ship_library
 from nightcast.storage.files import Folder
 
 LINEAR, FOREST, BOOSTED = FAMILIES = "linear", "random_forest", "boosted_trees"
@@ -25,6 +29,8 @@ MAX_ROUNDS = 100
 
 _TREE_COUNTS = {FOREST: "numTrees", BOOSTED: "maxIter"}
 
+_GROWN_FILE = "trees.json"
+
 _WORKING_COLUMNS = ("features", "rawPrediction", "probability", "prediction")
 
 # Tells a tree classifier that there are two classes, even if its rows show only one.
@@ -86,7 +92,35 @@ class TreeLearner:
         self.model.save(folder.path)
 
 
-Learner = LinearLearner | TreeLearner
+@dataclass(frozen=True)
+class GrownLearner:
+    """A forest or a sequence of boosted trees that was grown beside others on a large set."""
+
+    target: Target
+    family: str
+    trees: Sequence[Tree]
+
+    def score(self, rows: DataFrame, features: Sequence[str], output: str) -> DataFrame:
+        """Add the predicted count, or the probability of a full night, as ``output``."""
+        ship_library(rows.sparkSession)
+        trees, is_forest, is_classifier = self.trees, self.family == FOREST, self.target is Target.FULL
+
+        @F.arrow_udf("double")
+        def predict(*values: pa.Array) -> pa.Array:
+            columns = np.array([column.to_numpy(zero_copy_only=False) for column in values])
+            total = sum(tree.predict(columns) for tree in trees)
+            if is_forest:
+                return pa.array(total / len(trees))
+            return pa.array((1 + np.tanh(total)) / 2 if is_classifier else total)
+
+        return rows.withColumn(output, predict(*(F.expr(f"double({feature})") for feature in features)))
+
+    def save(self, folder: Folder) -> None:
+        """Write the nodes of the trees."""
+        folder.write_text(_GROWN_FILE, json.dumps(self.trees, default=np.ndarray.tolist))
+
+
+Learner = LinearLearner | TreeLearner | GrownLearner
 
 
 @dataclass(frozen=True)
@@ -125,7 +159,7 @@ class Candidate:
                 vectors = vectors.withMetadata("label", _TWO_CLASSES)
             estimator, _ = _TREE_CLASSES[self.family, target]
             stopping = {"validationIndicatorCol": "aside", "validationTol": MIN_ROUND_GAIN}
-            if self.family != BOOSTED or not _has_both_sides(vectors):
+            if self.family != BOOSTED or not has_both_sides(vectors):
                 stopping = {}
             return TreeLearner(target, estimator(seed=seed, **stopping, **self.settings).fit(vectors))
         if target is Target.FULL:
@@ -138,11 +172,14 @@ class Candidate:
         """The learner that was saved in ``folder``."""
         if self.family == LINEAR:
             return LinearLearner(target, **json.loads(folder.read_text("linear.json")))
+        if folder.find(_GROWN_FILE):
+            stored = json.loads(folder.read_text(_GROWN_FILE))
+            return GrownLearner(target, self.family, [Tree(*map(np.array, nodes), depth) for *nodes, depth in stored])
         _, model = _TREE_CLASSES[self.family, target]
         return TreeLearner(target, model.load(folder.path))
 
 
-def _has_both_sides(vectors: DataFrame) -> bool:
+def has_both_sides(vectors: DataFrame) -> bool:
     """Whether some rows are set aside and some are not, which only a handful of rows can fail."""
     return bool(vectors.agg(F.min("aside") != F.max("aside")).first()[0])
 

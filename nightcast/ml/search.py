@@ -12,7 +12,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightcast.concurrency import CONCURRENT_JOBS, in_parallel, time_limit
+from nightcast.concurrency import CONCURRENT_JOBS, in_parallel, side_by_side, time_limit
+from nightcast.ml.growth import grows_together
 from nightcast.ml.learners import CANDIDATES, FAMILIES, LINEAR, Candidate, Learner, LinearLearner, feature_vector
 from nightcast.ml.memory import SharedSet, copies_that_fit
 from nightcast.ml.metrics import best_threshold
@@ -21,6 +22,7 @@ from nightcast.ml.preparation import Preparation
 from nightcast.ml.targets import Target
 from nightcast.ml.training import TrainingViews, fold_number, training_views
 from nightcast.operators.columns import long_form, union_all
+from nightcast.operators.partitioning import TASK_ROWS
 from nightcast.settings import FOLDS, MAX_MODELS, SECONDS_PER_MODEL, SEED
 from nightcast.storage.scratch import materialized
 
@@ -130,8 +132,7 @@ def search_models(training: DataFrame, targets: Sequence[Target], plan: SearchPl
 def search_views(views: TrainingViews, plan: SearchPlan) -> Search:
     """The search for one target, on its views of each fold's training rows and last of all rows."""
     target = views.preparation.target
-    with views.training_sets(plan.candidates) as sets:
-        fits, shortened = _fit_candidates(sets, target, plan, views.fits_at_once)
+    fits, shortened = _fit_plan(views, plan)
     finished = [candidate for candidate in plan.candidates if candidate.name in fits]
     held_out = materialized(_out_of_fold(views, finished, fits, plan.folds))
 
@@ -160,6 +161,25 @@ def _leave_each_out(folds: int) -> list[Column]:
     return [F.col("fold") != fold for fold in range(folds + 1)]
 
 
+def _fit_plan(views: TrainingViews, plan: SearchPlan) -> tuple[dict[str, list[Learner]], set[str]]:
+    """Fit every candidate on every view. On large sets the trees share their passes; all other fits go one by one."""
+    together = [one for one in plan.candidates if grows_together(one, views.preparation.views[-1].n_rows)]
+    apart = [one for one in plan.candidates if one not in together]
+
+    def fit_apart() -> tuple[dict[str, list[Learner]], set[str]]:
+        with views.training_sets(apart) as sets:
+            return _fit_candidates(sets, views.preparation.target, replace(plan, candidates=apart), views.fits_at_once)
+
+    (grown, unfinished), (fitted, shortened) = side_by_side(
+        views.encoded.sparkSession,
+        lambda: _grow_candidates(views, together, plan) if together else ({}, set()),
+        lambda: fit_apart() if apart else ({}, set()),
+    )
+    if not grown and not fitted:
+        raise TimeoutError(f"no candidate finished within {plan.seconds_per_model} seconds")
+    return grown | fitted, unfinished | shortened
+
+
 def _fit_candidates(
     sets: Sequence[DataFrame], target: Target, plan: SearchPlan, at_once: int = CONCURRENT_JOBS
 ) -> tuple[dict[str, list[Learner]], set[str]]:
@@ -179,10 +199,35 @@ def _fit_candidates(
         fits[candidate.name].append(learner)
         if size != candidate:
             shortened.add(candidate.name)
-    complete = {name: learners for name, learners in fits.items() if all(learners)}
-    if not complete:
-        raise TimeoutError(f"no candidate finished within {plan.seconds_per_model} seconds")
-    return complete, shortened
+    return {name: learners for name, learners in fits.items() if all(learners)}, shortened
+
+
+def _grow_candidates(
+    views: TrainingViews, candidates: Sequence[Candidate], plan: SearchPlan
+) -> tuple[dict[str, list[Learner]], set[str]]:
+    """Like ``_fit_candidates``, for tree candidates that share their passes over each view.
+
+    The fits of a view start together, so their clocks agree. When time is up each keeps the trees that it has. Only
+    as many views run at a time as keep the cores busy, which bounds the cache and spends no fit's time in a queue.
+    """
+    spark, shortened = views.encoded.sparkSession, set()
+
+    def grow(view: int) -> dict[str, Learner]:
+        learners, complete = {}, {}
+        try:
+            with time_limit(spark, plan.seconds_per_model):
+                for candidate, learner, is_complete in views.grow(view, candidates, plan.seed):
+                    learners[candidate.name], complete[candidate.name] = learner, is_complete
+        except TimeoutError:
+            logger.warning("the trees of view %d ran out of time", view)
+        shortened.update(one.name for one in candidates if not complete.get(one.name))
+        return learners
+
+    tasks = math.ceil(views.preparation.views[-1].n_rows / TASK_ROWS)
+    at_once = math.ceil(2 * spark.sparkContext.defaultParallelism / tasks)
+    by_view = in_parallel(spark, grow, range(len(views.conditions)), at_once)
+    fits = {one.name: [learners.get(one.name) for learners in by_view] for one in candidates}
+    return {name: learners for name, learners in fits.items() if all(learners)}, shortened
 
 
 def _fit_in_time(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightcast.concurrency import CONCURRENT_JOBS, in_parallel
+from nightcast.ml.growth import grow_together
 from nightcast.ml.learners import LINEAR, RIDGE, VALIDATION_EVERY, Candidate, Learner, feature_vector
 from nightcast.ml.model import OccupancyModel
 from nightcast.ml.preparation import Preparation, encode
@@ -52,6 +53,12 @@ class TrainingViews:
         with ExitStack() as caches:
             yield [caches.enter_context(cached(vectors)) for vectors in self._vectors(laid_out)]
 
+    def grow(self, view: int, candidates: Sequence[Candidate], seed: int) -> Iterator[tuple[Candidate, Learner, bool]]:
+        """The rounds of ``grow_together`` for tree ``candidates`` on one view's rows."""
+        rows, preparation = self.encoded.where(self.conditions[view]).select("*", _aside()), self.preparation
+        n_rows, features = preparation.views[view].n_rows, preparation.features(view)
+        return grow_together(rows, n_rows, features, candidates, preparation.target, seed)
+
     def score(self, view: int, wanted: Column, learners: Mapping[str, Learner]) -> DataFrame:
         """The ``wanted`` rows with a column of scores for each of the view's ``learners``, named by its key."""
         rows = self.encoded.where(wanted)
@@ -61,8 +68,7 @@ class TrainingViews:
 
     def _vectors(self, subsets: Sequence[DataFrame]) -> list[DataFrame]:
         features = self.preparation.features
-        aside = (F.pmod(F.xxhash64("record_id"), VALIDATION_EVERY) == 0).alias("aside")
-        return [rows.select("label", feature_vector(features(view)), aside) for view, rows in enumerate(subsets)]
+        return [rows.select("label", feature_vector(features(view)), _aside()) for view, rows in enumerate(subsets)]
 
 
 @contextmanager
@@ -96,6 +102,10 @@ def fit_model(training: DataFrame, target: Target, candidate: Candidate = RIDGE)
     return fit_models(training, [target], candidate)[0]
 
 
+def _aside() -> Column:
+    return (F.pmod(F.xxhash64("record_id"), VALIDATION_EVERY) == 0).alias("aside")
+
+
 def _in_fixed_layout(rows: DataFrame, n_rows: int) -> DataFrame:
     """Trees sample rows by position. With this layout they do so alike on any cluster and after any retry."""
     tasks = max(min(math.ceil(n_rows / SMALL_TASK_ROWS), ENOUGH_TASKS), math.ceil(n_rows / LARGE_TASK_ROWS))
