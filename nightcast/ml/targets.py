@@ -24,9 +24,14 @@ class Target(StrEnum):
         """The name of the measure by which models are compared."""
         return "auc" if self is Target.FULL else "rmse"
 
+    @property
+    def source(self) -> str:
+        """The column from which the label is taken."""
+        return "occupancy_rate" if self is Target.FULL else "occupied"
+
     def label(self) -> Column:
         """The value to learn; null for a row that cannot be learned from."""
-        return is_full(F.col("occupancy_rate")).cast("double") if self is Target.FULL else F.col("occupied")
+        return is_full(F.col(self.source)).cast("double") if self is Target.FULL else F.col(self.source)
 
     def labelled(self, rows: DataFrame) -> DataFrame:
         """The rows that have a label, with that ``label``."""

@@ -81,7 +81,8 @@ def training_views(
     would otherwise repeat, is written once for all targets and removed when the block ends.
     """
     preparations = Preparation.fit(rows, targets, conditions)
-    needed = rows.select("record_id", "occupancy_date", "occupied", "occupancy_rate", *TEMPERATURES, *KEY_IDS, *keep)
+    columns = ("record_id", "occupancy_date", *(target.source for target in targets), *TEMPERATURES, *KEY_IDS, *keep)
+    needed = rows.select(*dict.fromkeys(columns))
     with materialized_briefly(encode(needed, *preparations).drop(*KEY_IDS)) as encoded:
         yield [TrainingViews(one, one.target.labelled(encoded), conditions) for one in preparations]
 

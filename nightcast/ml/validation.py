@@ -12,7 +12,7 @@ from nightcast.ml.learners import RIDGE, Candidate
 from nightcast.ml.targets import Target
 from nightcast.ml.training import fold_number, training_views
 from nightcast.operators.columns import union_all
-from nightcast.schemas import NIGHT_KEY
+from nightcast.schemas import KEY_IDS, NIGHT_KEY, TEMPERATURES
 from nightcast.settings import FOLDS, HORIZON_NIGHTS, SEED, WEEK_NIGHTS
 from nightcast.storage.scratch import materialized
 
@@ -21,9 +21,10 @@ def out_of_fold_counts(
     rows: DataFrame, candidate: Candidate = RIDGE, folds: int = FOLDS, seed: int = SEED
 ) -> DataFrame:
     """Each example with a count, predicted by a model and preparation that were fitted on the other folds."""
-    folded = materialized(rows.withColumn("fold", fold_number(folds, seed)))
+    needed = ("record_id", "occupancy_date", "occupied", *KEY_IDS, *TEMPERATURES)
+    folded = materialized(rows.dropna(subset="occupied").select(*needed, fold_number(folds, seed).alias("fold")))
     splits = [(F.col("fold") != fold, F.col("fold") == fold) for fold in range(folds)]
-    predicted = _predict_held_out(folded, candidate, splits, keep="fold")
+    predicted = _predict_held_out(folded, candidate, splits, keep=["record_id", "fold"])
     return predicted.select("record_id", "occupied", "fold", F.col("score").alias("oof_occupied"))
 
 
@@ -37,7 +38,7 @@ def backtest(
     night = F.col("occupancy_date")
     counted = materialized(rows.where(F.col("occupied").isNotNull()))
     splits = [(night <= origin, F.datediff(night, F.lit(origin)).between(1, horizon)) for origin in origins]
-    predicted = _predict_held_out(counted, candidate, splits, keep="pkey")
+    predicted = _predict_held_out(counted, candidate, splits, keep=NIGHT_KEY)
 
     weeks = F.filter(F.lit(list(origins)), lambda origin: F.datediff(origin, night).between(0, WEEK_NIGHTS - 1))
     baselines = counted.withColumn("origin", F.explode(weeks)).groupBy("origin", "pkey").agg(
@@ -65,14 +66,14 @@ def backtest_errors(replayed: DataFrame) -> DataFrame:
 
 
 def _predict_held_out(
-    rows: DataFrame, candidate: Candidate, splits: Sequence[tuple[Column, Column]], keep: str
+    rows: DataFrame, candidate: Candidate, splits: Sequence[tuple[Column, Column]], keep: Sequence[str]
 ) -> DataFrame:
     """For each split, numbered as ``view``, fit on the rows of its first condition and score its second."""
     learned, held_out = zip(*splits)
-    with training_views(rows, [Target.OCCUPIED], learned, [keep]) as (views,), views.training_sets([candidate]) as sets:
+    with training_views(rows, [Target.OCCUPIED], learned, keep) as (views,), views.training_sets([candidate]) as sets:
         learners = in_parallel(rows.sparkSession, lambda vectors: candidate.fit(vectors, Target.OCCUPIED), sets)
         scored = union_all(
             views.score(view, held_out[view], {"score": learner}).withColumn("view", F.lit(view))
             for view, learner in enumerate(learners)
         )
-        return materialized(scored.select("record_id", "occupancy_date", keep, "occupied", "score", "view"))
+        return materialized(scored.select(*keep, "occupied", "score", "view"))

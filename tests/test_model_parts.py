@@ -25,6 +25,7 @@ from nightcast.ml.targets import Target
 from nightcast.ml.training import _in_fixed_layout, fit_model, fit_models, fold_number, training_views
 from nightcast.ml.validation import backtest, out_of_fold_counts
 from nightcast.schemas import KEY_IDS
+from nightcast.storage import scratch
 from nightcast.storage.scratch import materialized
 from tests.building import stopped_at_write
 from tests.comparing import rows_of
@@ -263,6 +264,20 @@ def test_targets_within_a_fold_do_not_reach_its_predictions(examples):
     assert np.array_equal(np.isclose(before[:, 2], after[:, 2]), before[:, 1] == 2)
 
 
+def test_cross_validation_writes_only_the_rows_and_columns_that_it_uses(examples, monkeypatch):
+    write, copies = scratch._written, []
+
+    def watched(rows, folder):
+        written = write(rows, folder)
+        if "record_id" in rows.columns:
+            copies.append((written.count(), {"pkey", "occupancy_rate", "capacity_type"} & set(rows.columns)))
+        return written
+
+    monkeypatch.setattr(scratch, "_written", watched)
+    out_of_fold_counts(examples, folds=2)
+    assert copies == [(examples.where("occupied IS NOT NULL").count(), set())] * 3
+
+
 def test_nights_after_an_origin_do_not_reach_its_forecast(examples):
     origin = FIRST_NIGHT + timedelta(days=40)
     is_later = (F.col("occupancy_date") > origin).cast("int")
