@@ -1,6 +1,7 @@
 """Giving costly per-row work, and long tables, enough tasks."""
 
 import math
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,12 +28,19 @@ def size_tasks(spark: SparkSession, n_rows: int) -> None:
 
     Spark sizes tasks by compressed bytes, and a row that takes ten bytes in a file takes hundreds in a sort. The
     numbers of tasks are only ever raised, and adaptive execution merges those of small shuffles again, up to
-    ``MERGED_TASK_BYTES`` unless the session has chosen that size.
+    ``MERGED_TASK_BYTES``. A smaller size that the session has chosen stays; a larger one would undo the sizing.
     """
     tasks, cores = math.ceil(n_rows / TASK_ROWS), spark.sparkContext.defaultParallelism
     defaults = {SCAN_TASKS_SETTING: cores, SHUFFLE_TASKS_SETTING: spark.conf.get("spark.sql.shuffle.partitions")}
     for setting, default in defaults.items():
         if tasks > int(spark.conf.get(setting, None) or default):
             spark.conf.set(setting, tasks)
-    if tasks > cores and spark.conf.get(MERGED_BYTES_SETTING, None) is None:
-        spark.conf.set(MERGED_BYTES_SETTING, MERGED_TASK_BYTES)
+    if tasks > cores:
+        chosen = spark.conf.get(MERGED_BYTES_SETTING, None) or MERGED_TASK_BYTES
+        spark.conf.set(MERGED_BYTES_SETTING, min(chosen, MERGED_TASK_BYTES, key=_bytes))
+
+
+def _bytes(size: str) -> int:
+    """The number of bytes in a setting such as ``64MB``."""
+    number, unit = re.match(r"(\d+)([kmgtp]?)", size.strip().lower()).groups()
+    return int(number) << 10 * "bkmgtp".index(unit or "b")

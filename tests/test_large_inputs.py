@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from nightcast.jobs import marts
 from nightcast.jobs.corrections import reload_nights
 from nightcast.operators.pairs import all_pairs
-from nightcast.operators.partitioning import SCAN_TASKS_SETTING, SHUFFLE_TASKS_SETTING, size_tasks
+from nightcast.operators.partitioning import MERGED_BYTES_SETTING, SCAN_TASKS_SETTING, SHUFFLE_TASKS_SETTING, size_tasks
 from nightcast.plans.history import actuals, by_program
 from nightcast.plans.modeling import split_actuals
 from nightcast.plans.weather import with_observed_weather
@@ -111,6 +111,16 @@ def test_a_long_history_gets_tasks_by_its_rows(spark, tmp_path, monkeypatch, rea
     assert [session.conf.get(name) for name in settings] == ["1000", "1000"]
 
 
+@pytest.mark.parametrize(("chosen", "used"), [("64MB", "16m"), ("1g", "16m"), ("67108864", "16m"), ("512k", "512k")])
+def test_tasks_of_a_long_history_are_not_merged_into_large_ones(spark, chosen, used):
+    session = spark.newSession()
+    session.conf.set(MERGED_BYTES_SETTING, chosen)
+    size_tasks(session, 1)
+    assert session.conf.get(MERGED_BYTES_SETTING) == chosen
+    size_tasks(session, 10**9)
+    assert session.conf.get(MERGED_BYTES_SETTING) == used
+
+
 def test_the_nights_of_a_week_travel_together_and_are_stored_apart(history, warehouse):
     table = reload_nights(history.limit(0), history, warehouse)
     writers = rows_of(table.read(), F.weekofyear("occupancy_date"), F.substring("_metadata.file_name", 1, 10))
