@@ -1,55 +1,196 @@
-"""What tasks do with blocks of binned training rows. This imports no Spark ML, so that workers start quickly."""
+"""What tasks do with blocks of training rows. This imports no Spark ML, so that workers start quickly."""
 
+import pickle
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
+from nightcast.ml.bundles import Bundle, bundled, bundled_within, unbundled
 from nightcast.ml.targets import Target
-from nightcast.ml.trees import Tally, Tree, bootstrap_weights
+from nightcast.ml.trees import Tally, Tree, bootstrap_weights, sieves, sums_left_of
+
+# Rows are packed and tallied in runs that are small enough for the processor's cache; unbundled rows are wider.
+RUN_ROWS = 30_000
+UNBUNDLED_RUN_ROWS = 3_000
+
+# A binned block joins this many runs. A node's histogram has a cell for each combination of each of its bundles.
+RUNS_PER_BLOCK = 16
+MOST_COMBINATIONS = 8_192
 
 
 class Block(NamedTuple):
-    """Some rows: the bin of each feature, and by candidate the sum of the boosted trees so far."""
+    """Some rows: the value or the bin of each feature, and by candidate the sum of the boosted trees so far."""
 
-    bins: np.ndarray
+    bundles: list[Bundle]
     label: np.ndarray
     aside: np.ndarray
     key: np.ndarray
     margins: dict[str, np.ndarray]
 
+    def runs(self) -> Iterator[tuple[int, list[np.ndarray]]]:
+        """Each run's first row, and its codes in every bundle."""
+        for start in range(0, len(self.label), RUN_ROWS):
+            yield start, [bundle.codes[start : start + RUN_ROWS].astype(np.intp) for bundle in self.bundles]
+
+
+def packed(bundle_sizes: Sequence[int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of label, aside, key and features as pickled blocks of one run each."""
+
+    def pack(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        label, aside, key, *columns = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+        bundles = list(map(bundled, np.split(np.array(columns), np.cumsum(bundle_sizes)[:-1])))
+        if np.array_equal(label, narrow := label.astype(np.float32)):
+            label = narrow
+        return pa.record_batch({"block": [pickle.dumps(Block(bundles, label, aside, key.astype(np.uint32), {}))]})
+
+    held = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(map(len, held)) >= RUN_ROWS:
+            yield pack(held)
+            held = []
+    if held:
+        yield pack(held)
+
+
+def unpacked(row: tuple[bytes]) -> Block:
+    """The block in a row from ``packed``."""
+    return pickle.loads(row[0])
+
+
+def with_nights(days: np.ndarray, calendar: np.ndarray, block: Block) -> Block:
+    """The block with the ``calendar`` features of the sorted ``days`` for the day numbers in its last bundle."""
+    *others, (table, codes) = block.bundles
+    return block._replace(bundles=[*others, Bundle(calendar.take(np.searchsorted(days, table[0]), axis=1), codes)])
+
+
+def surveyed(n_rows: int, wanted: int, blocks: Iterable[Block]) -> Iterator[tuple[np.ndarray, set[bool]]]:
+    """A task's features for a sample of about ``wanted`` in ``n_rows``, and the values of ``aside`` in all its rows."""
+    samples, sides = [], set()
+    for block in blocks:
+        drawn = block.key.view(np.int32).astype(np.int64) % n_rows < wanted
+        samples.append(unbundled(block.bundles, drawn))
+        sides |= {bool(block.aside.all()), bool(block.aside.any())}
+    if samples:
+        yield np.hstack(samples), sides
+
+
+def binned(edges: Sequence[np.ndarray], runs: Iterable[Block]) -> Iterator[Block]:
+    """The ``runs`` joined into larger blocks, with each feature's bin instead of its value."""
+    kind = np.min_scalar_type(max(map(len, edges)))
+
+    def bins(bundles: list[Bundle]) -> Iterator[np.ndarray]:
+        remaining = iter(edges)
+        for table, codes in bundles:
+            yield np.array([np.searchsorted(next(remaining), values) for values in table], kind).take(codes, axis=1)
+
+    for some in batched(runs, RUNS_PER_BLOCK):
+        by_run, *others, _ = zip(*some)
+        joined = map(np.hstack, zip(*map(bins, by_run)))
+        bundles = [bundle for columns in joined for bundle in bundled_within(columns, MOST_COMBINATIONS)]
+        yield Block(bundles, *map(np.concatenate, others), {})
+
 
 def level_sums(requests: Sequence[tuple], widths: Sequence[int], blocks: Iterable[Block]) -> Iterator[list]:
     """One task's sums for each request of a tree, its wanted nodes, its cuts and its lesson."""
-    tallies = [(Tally(tree, nodes, widths), cuts, lesson) for tree, nodes, cuts, lesson in requests]
+    histograms = [np.zeros((len(nodes), sum(widths)), complex) for _, nodes, _, _ in requests]
+    parts = [
+        (sieve, lesson, histogram[places])
+        for (tree, nodes, _, lesson), histogram in zip(requests, histograms)
+        for places, sieve in sieves(tree, nodes, widths)
+    ]
     for block in blocks:
-        for tally, _, lesson in tallies:
-            tally.add(block.bins, *lesson(block))
-    yield [tally.sums(cuts) for tally, cuts, _ in tallies]
+        tallies = [Tally(sieve, block.bundles) for sieve, _, _ in parts]
+        for start, codes in block.runs():
+            for tally, (_, lesson, _) in zip(tallies, parts):
+                rows, places = tally.sieve.sift(codes)
+                tally.add(codes, rows, places, *lesson(block, rows + start))
+        for tally, (_, _, histogram) in zip(tallies, parts):
+            tally.spread(histogram, widths)
+    yield [sums_left_of(cuts, histogram, widths) for (_, _, cuts, _), histogram in zip(requests, histograms)]
 
 
-def drawn_labels(salt: int | None, block: Block) -> tuple[np.ndarray, np.ndarray]:
+def drawn_labels(salt: int | None, block: Block, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A forest's tree learns the labels of the bootstrap sample ``salt``, or without one of all rows."""
-    return np.ones_like(block.aside) if salt is None else bootstrap_weights(block.key, salt), block.label
+    weights = np.ones(len(rows), bool) if salt is None else bootstrap_weights(block.key.take(rows), salt)
+    return weights, block.label.take(rows).astype(float)
 
 
-def residuals(name: str, target: Target, validated: bool, block: Block) -> tuple[np.ndarray, np.ndarray]:
+def residuals(
+    name: str, target: Target, validated: bool, block: Block, rows: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The first tree learns the labels, as -1 and 1 for a classifier. Later ones learn the descent of the loss."""
-    weights = ~block.aside if validated else np.ones_like(block.aside)
-    label, margin = 2 * block.label - 1 if target is Target.FULL else block.label, block.margins.get(name)
-    if margin is None:
+    weights = ~block.aside.take(rows) if validated else np.ones(len(rows), bool)
+    label = block.label.take(rows).astype(float)
+    if target is Target.FULL:
+        label = 2 * label - 1
+    if name not in block.margins:
         return weights, label
+    margin = block.margins[name].take(rows)
     return weights, 4 * label / (1 + np.exp(2 * label * margin)) if target is Target.FULL else 2 * (label - margin)
 
 
-def advanced(newest: dict[str, Tree], block: Block) -> Block:
+def advanced(newest: dict[str, Tree], widths: Sequence[int], block: Block) -> Block:
     """The block with each candidate's ``newest`` tree added to its margin."""
-    margins = {name: block.margins.get(name, 0) + tree.predict(block.bins) for name, tree in newest.items()}
+    margins = {name: block.margins.get(name, 0) + _predicted(tree, widths, block) for name, tree in newest.items()}
     return block._replace(margins={name: margin.astype(np.float32) for name, margin in margins.items()})
 
 
 def losses_aside(target: Target, block: Block) -> np.ndarray:
     """The number of rows aside, and their summed loss under each margin."""
-    label, margins = block.label[block.aside], np.array([margin[block.aside] for margin in block.margins.values()])
+    rows = np.flatnonzero(block.aside)
+    label, margins = block.label[rows].astype(float), np.array([margin[rows] for margin in block.margins.values()])
     losses = 2 * np.logaddexp(0, (2 - 4 * label) * margins) if target is Target.FULL else (label - margins) ** 2
     return np.array([len(label), *losses.sum(axis=1)])
+
+
+def extremes(left_out: Sequence[int | None], block: Block) -> np.ndarray:
+    """Without the rows of each key ``left_out``, the highest label and features, and the highest of their negatives."""
+    if set(left_out) == {None}:
+        lines = [block.label, *(values for bundle in block.bundles for values in bundle.table)]
+        return np.array([[[one.max() for one in lines], [-one.min() for one in lines]]] * len(left_out))
+    columns = np.vstack([block.label, unbundled(block.bundles)])
+    kept = (columns.compress(block.key != key, axis=1) for key in left_out)
+    return np.array([[one.max(axis=1, initial=-np.inf), -one.min(axis=1, initial=np.inf)] for one in kept])
+
+
+def newton_sums(target: Target, origin: np.ndarray, requests: Sequence[tuple], block: Block) -> np.ndarray:
+    """For each request of coefficients and a key to leave out, the sums ``[[curvature, descent], [descent, loss]]``.
+
+    Features count from ``origin``, and the first coefficient is the intercept.
+    """
+    sums = np.zeros((len(requests), len(origin) + 2, len(origin) + 2))
+    for start in range(0, len(block.label), UNBUNDLED_RUN_ROWS):
+        run = slice(start, start + UNBUNDLED_RUN_ROWS)
+        labels = block.label[run].astype(float)
+        columns = np.ones((len(origin) + 1, len(labels)))
+        np.subtract(unbundled(block.bundles, run), origin[:, None], out=columns[1:])
+        for own, (coefficients, left_out) in zip(sums, requests):
+            weights = np.ones(len(labels)) if left_out is None else block.key[run] != left_out
+            totals = coefficients @ columns
+            if target is Target.FULL:
+                odds = np.exp(-np.abs(totals))
+                errors = labels - np.where(totals > 0, 1, odds) / (1 + odds)
+                curvatures, losses = odds / (1 + odds) ** 2, np.log1p(odds) + np.maximum(totals, 0) - labels * totals
+            else:
+                errors = labels - totals
+                curvatures, losses = 1.0, errors**2 / 2
+            scaled = columns * np.sqrt(weights * curvatures)
+            own[:-1, :-1] += scaled @ scaled.T
+            own[-1, :-1] += columns @ (weights * errors)
+            own[-1, -1] += losses @ weights
+    sums[:, :-1, -1] = sums[:, -1, :-1]
+    return sums
+
+
+def _predicted(tree: Tree, widths: Sequence[int], block: Block) -> np.ndarray:
+    leaves, values = np.flatnonzero(tree.left == np.arange(len(tree.left))), np.empty(len(block.label))
+    for some, sieve in sieves(tree, leaves, widths):
+        sift = sieve.for_bundles(block.bundles).sift
+        for start, codes in block.runs():
+            rows, places = sift(codes)
+            values[rows + start] = tree.value[leaves[some]].take(places)
+    return values

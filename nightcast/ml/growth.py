@@ -7,17 +7,31 @@ level for all candidates. Settings, split rule, losses and the rule for stopping
 
 import math
 import operator
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
+from itertools import takewhile
 
 import numpy as np
-import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightcast.ml.blocks import Block, advanced, drawn_labels, level_sums, losses_aside, residuals
-from nightcast.ml.learners import BOOSTED, FOREST, MIN_ROUND_GAIN, Candidate, GrownLearner, has_both_sides
+from nightcast.functions.calendar import CALENDAR_FEATURES
+from nightcast.ml.blocks import (
+    advanced,
+    binned,
+    drawn_labels,
+    level_sums,
+    losses_aside,
+    packed,
+    residuals,
+    surveyed,
+    unpacked,
+    with_nights,
+)
+from nightcast.ml.learners import BOOSTED, FOREST, MIN_ROUND_GAIN, Candidate, GrownLearner, Learner
+from nightcast.ml.ridge import solve_together
 from nightcast.ml.targets import Target
 from nightcast.ml.trees import Cuts, Sapling, Tree
 from nightcast.operators.partitioning import TASK_ROWS
@@ -26,12 +40,16 @@ from nightcast.shipping import ship_library
 # From this many rows on, sharing the passes gains more than the start of Python tasks costs.
 SHARED_FROM_ROWS = 100_000
 
-# A block is small enough for the processor's cache.
-BLOCK_ROWS = 30_000
+# Every task of every pass sends back histograms, however few rows it has. Several sets are fitted at a time, so
+# tasks stay small only until a set has one for this share of the cores, and then grow to this many rows.
+CORE_SHARE = 0.25
+MOST_TASK_ROWS = 4_000_000
 
 # The histograms of more tasks than this are merged on the executors first.
 _DIRECT_TASKS = 16
 
+_DAY = "unix_date(occupancy_date)"
+
 _SHAPE = {"maxDepth": 5, "maxBins": 32, "minInstancesPerNode": 1}
 _DEFAULTS = {
     FOREST: {**_SHAPE, "numTrees": 20, "featureSubsetStrategy": "auto", "bootstrap": True},
@@ -45,33 +63,83 @@ def grows_together(candidate: Candidate, n_rows: int) -> bool:
     return n_rows >= SHARED_FROM_ROWS and known is not None and candidate.settings.keys() <= known.keys()
 
 
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """The number of tasks in a pass over so many rows."""
+    enough = math.ceil(CORE_SHARE * spark.sparkContext.defaultParallelism)
+    return max(min(math.ceil(n_rows / TASK_ROWS), enough), math.ceil(n_rows / MOST_TASK_ROWS))
+
+
+@contextmanager
+def packed_blocks(rows: DataFrame, n_rows: int, bundle_sizes: Sequence[int]) -> Iterator[RDD]:
+    """Rows of label, aside, key and features in cached blocks. ``bundle_sizes`` cuts the features into bundles."""
+    ship_library(rows.sparkSession)
+    pickled = rows.mapInArrow(partial(packed, bundle_sizes), "block binary")
+    blocks = pickled.repartition(task_count(rows.sparkSession, n_rows)).rdd.map(unpacked)
+    try:
+        yield blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    finally:
+        blocks.unpersist()
+
+
 def grow_together(
-    rows: DataFrame, n_rows: int, features: Sequence[str], candidates: Sequence[Candidate], target: Target, seed: int
-) -> Iterator[tuple[Candidate, GrownLearner, bool]]:
+    rows: DataFrame,
+    n_rows: int,
+    features: Sequence[str],
+    candidates: Sequence[Candidate],
+    target: Target,
+    seed: int,
+    n_alike: int = 1,
+) -> Iterator[tuple[Candidate, Learner, bool]]:
     """Learn ``label`` from all ``rows``. Boosting stops by the rows ``aside``, and forests draw by ``record_id``.
 
     After each round of trees, this yields every candidate that took part, its learner and whether that is complete.
+    Linear candidates are solved from the same reading of the rows, and come first. The first ``n_alike`` features
+    are bundled, and calendar features at the end are computed once per night. That saves time and changes no tree.
     """
-    ship_library(rows.sparkSession)
-    columns = {f"x{index}": F.expr(f"double({feature})") for index, feature in enumerate(features)}
-    rows = rows.withColumns(columns).select("label", "aside", F.hash("record_id", F.lit(seed)).alias("key"), *columns)
+    dated = list(takewhile(lambda feature: feature in CALENDAR_FEATURES.values(), reversed(features)))[::-1]
+    carried = [*features[: len(features) - len(dated)], *([_DAY] if dated else [])]
+    columns = (F.expr(f"double({feature}) AS x{index}") for index, feature in enumerate(carried))
+    narrow = rows.select("label", "aside", F.hash("record_id", F.lit(seed)).alias("key"), *columns)
+    trees = [candidate for candidate in candidates if candidate.family in _DEFAULTS]
+    with packed_blocks(narrow, n_rows, [n_alike, *[1] * (len(carried) - n_alike)]) as cached:
+        values = cached.map(partial(with_nights, *_calendar(rows, dated))) if dated else cached
+        if linear := [candidate for candidate in candidates if candidate not in trees]:
+            for candidate, learner in zip(linear, solve_together(values, [(one, None) for one in linear], target)):
+                yield candidate, learner, True
+        if trees:
+            yield from _rounds(values, n_rows, trees, target, seed)
+
+
+def _calendar(rows: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The day numbers of the rows' nights in order, and a line for each of the calendar ``features``."""
+    nights = rows.select("occupancy_date").distinct().selectExpr(_DAY, *features)
+    days, *lines = np.array(sorted(nights.collect()), float).T
+    return days, np.array(lines)
+
+
+def _rounds(
+    values: RDD, n_rows: int, candidates: Sequence[Candidate], target: Target, seed: int
+) -> Iterator[tuple[Candidate, GrownLearner, bool]]:
+    """The rounds of tree ``candidates`` on blocks of the features' ``values``."""
     settings = [_DEFAULTS[candidate.family] | dict(candidate.settings) for candidate in candidates]
-    edges, cuts = _bin_edges(rows, n_rows, list(columns), {one["maxBins"] for one in settings})
-    validated = has_both_sides(rows)
+    sizes = {one["maxBins"] for one in settings}
+    samples, sides = zip(*values.mapPartitions(partial(surveyed, n_rows, max(max(sizes) ** 2, 10_000))).collect())
+    edges, cuts = _bin_edges(np.hstack(samples), sizes)
+    validated, widths = len(set.union(*sides)) == 2, [len(one) + 1 for one in edges]
     growing = [
         (_Forest if one.family == FOREST else _Boosting)(one, own, target, edges, cuts[own["maxBins"]], seed, validated)
         for one, own in zip(candidates, settings, strict=True)
     ]
-    blocks = earlier = _blocks(rows, edges, math.ceil(n_rows / TASK_ROWS)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    blocks = earlier = values.mapPartitions(partial(binned, edges)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         while growing:
             planted = [(ensemble, *one) for ensemble in growing for one in ensemble.plant()]
-            _grow_levels(blocks, [one[1:] for one in planted], [len(one) + 1 for one in edges])
+            _grow_levels(blocks, [one[1:] for one in planted], widths)
             for ensemble, sapling, _ in planted:
                 ensemble.add(sapling.tree)
             if boosted := [ensemble for ensemble in growing if isinstance(ensemble, _Boosting)]:
                 newest = {ensemble.candidate.name: ensemble.trees[-1] for ensemble in boosted}
-                earlier, blocks = blocks, blocks.map(partial(advanced, newest))
+                earlier, blocks = blocks, blocks.map(partial(advanced, newest, widths))
                 blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
                 n_aside, *losses = blocks.map(partial(losses_aside, target)).reduce(operator.add)
                 earlier.unpersist()
@@ -143,15 +211,12 @@ class _Boosting(_Ensemble):
         self._loss = loss
 
 
-def _bin_edges(
-    rows: DataFrame, n_rows: int, columns: Sequence[str], sizes: set[int]
-) -> tuple[list[np.ndarray], dict[int, Cuts]]:
+def _bin_edges(sample: np.ndarray, sizes: set[int]) -> tuple[list[np.ndarray], dict[int, Cuts]]:
     """Each feature's edges for all numbers of bins in ``sizes`` together, and the cuts that belong to each number.
 
     The edges are quantiles of a sample as large as Spark ML's. Every row is then binned and learned from.
     """
-    sample = rows.where(F.pmod("key", n_rows) < max(max(sizes) ** 2, 10_000)).select(*columns).toArrow()
-    own = {size: [_quantile_edges(column.to_numpy(), size) for column in sample.columns] for size in sizes}
+    own = {size: [_quantile_edges(column, size) for column in sample] for size in sizes}
     edges = [np.unique(np.concatenate(of_feature)) for of_feature in zip(*own.values())]
 
     def cuts(chosen: list[np.ndarray]) -> Cuts:
@@ -172,33 +237,6 @@ def _quantile_edges(sample: np.ndarray, bins: int) -> np.ndarray:
     return between[np.minimum(np.maximum.accumulate(places - steps), len(values) - bins) + steps]
 
 
-def _blocks(rows: DataFrame, edges: Sequence[np.ndarray], tasks: int) -> RDD:
-    """The rows in binned blocks, dealt over ``tasks``."""
-    kinds = (np.min_scalar_type(max(map(len, edges))), np.float64, np.bool_, np.uint32)
-
-    def packed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        label, aside, key, *columns = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
-        bins = np.array([np.searchsorted(*one).astype(kinds[0]) for one in zip(edges, columns)])
-        parts = [part.astype(kind).tobytes() for part, kind in zip((bins, label, aside, key), kinds)]
-        return pa.record_batch({"parts": [parts]})
-
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= BLOCK_ROWS:
-                yield packed(held)
-                held = []
-        if held:
-            yield packed(held)
-
-    def unpack(row: tuple[list[bytes]]) -> Block:
-        bins, *others = map(np.frombuffer, row[0], kinds)
-        return Block(bins.reshape(len(edges), -1), *others, {})
-
-    return rows.mapInArrow(pack, "parts array<binary>").repartition(tasks).rdd.map(unpack)
-
-
 def _grow_levels(blocks: RDD, planted: Sequence[tuple[Sapling, partial]], widths: Sequence[int]) -> None:
     """Grow the saplings to their full depth, with one pass over the blocks per level."""
     while planted := [(sapling, lesson) for sapling, lesson in planted if len(sapling.wanted)]:

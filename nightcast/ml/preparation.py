@@ -24,6 +24,7 @@ from nightcast.ml.levels import LEVEL_KEY, id_levels, with_level_facts
 from nightcast.ml.targets import Target
 from nightcast.operators.columns import long_form, union_all
 from nightcast.schemas import KEY_IDS, TEMPERATURES
+from nightcast.session import compile_wide_stages
 from nightcast.storage.files import Folder, literal_path
 from nightcast.storage.scratch import materialized
 
@@ -105,6 +106,7 @@ class Preparation:
 
 def encode(rows: DataFrame, *preparations: Preparation) -> DataFrame:
     """Add the encoding of each id in each view of the preparations, of which each target may have one."""
+    compile_wide_stages(rows.sparkSession)
     level_tables, encodings = [], []
     for preparation in preparations:
         target, distances = preparation.target, []

@@ -13,16 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightcast.concurrency import CONCURRENT_JOBS, in_parallel, side_by_side, time_limit
-from nightcast.ml.growth import grows_together
+from nightcast.ml.growth import grows_together, packed_blocks, task_count
 from nightcast.ml.learners import CANDIDATES, FAMILIES, LINEAR, Candidate, Learner, LinearLearner, feature_vector
 from nightcast.ml.memory import SharedSet, copies_that_fit
 from nightcast.ml.metrics import best_threshold
 from nightcast.ml.model import COMBINER, OccupancyModel, combiner_inputs
 from nightcast.ml.preparation import Preparation
+from nightcast.ml.ridge import solve_together, solves_together
 from nightcast.ml.targets import Target
 from nightcast.ml.training import TrainingViews, fold_number, training_views
 from nightcast.operators.columns import long_form, union_all
-from nightcast.operators.partitioning import TASK_ROWS
 from nightcast.settings import FOLDS, MAX_MODELS, SECONDS_PER_MODEL, SEED
 from nightcast.storage.scratch import materialized
 
@@ -34,6 +34,9 @@ ALL_MODELS, BEST_OF_FAMILY = "all_models", "best_of_family"
 # Targets are searched side by side only if each has room for this many copies of its rows: a set and two fits.
 COPIES_PER_SEARCH = 3
 
+# A view's tasks pause between its passes, so it takes this many to keep a core busy.
+TASKS_PER_CORE = 4
+
 
 @dataclass(frozen=True)
 class SearchPlan:
@@ -122,7 +125,7 @@ def search_models(training: DataFrame, targets: Sequence[Target], plan: SearchPl
     more rows there are for the executors' memory, the fewer fits run at a time.
     """
     spark, folded = training.sparkSession, training.withColumn("fold", fold_number(plan.folds, plan.seed))
-    with training_views(folded, targets, _leave_each_out(plan.folds), keep=["fold"]) as by_target:
+    with training_views(folded, targets, _leave_each_out(plan.folds), ["fold"], plan.candidates) as by_target:
         room = copies_that_fit(spark, max(views.preparation.views[-1].n_rows for views in by_target))
         searches = max(1, min(len(by_target), room // COPIES_PER_SEARCH))
         bounded = [replace(views, fits_at_once=max(1, room // searches - 1)) for views in by_target]
@@ -131,7 +134,7 @@ def search_models(training: DataFrame, targets: Sequence[Target], plan: SearchPl
 
 def search_views(views: TrainingViews, plan: SearchPlan) -> Search:
     """The search for one target, on its views of each fold's training rows and last of all rows."""
-    target = views.preparation.target
+    target, n_rows = views.preparation.target, views.preparation.views[-1].n_rows
     fits, shortened = _fit_plan(views, plan)
     finished = [candidate for candidate in plan.candidates if candidate.name in fits]
     held_out = materialized(_out_of_fold(views, finished, fits, plan.folds))
@@ -139,7 +142,11 @@ def search_views(views: TrainingViews, plan: SearchPlan) -> Search:
     singles = _ranked([Entry(one.name, [one], F.col(one.score_column)) for one in finished], held_out, target)
     leaders = {entry.family: entry.members[0] for entry in reversed(singles)}
     members = {ALL_MODELS: finished, BEST_OF_FAMILY: [leaders[family] for family in FAMILIES if family in leaders]}
-    ensembles = [_stack(name, members[name], held_out, target, plan.folds) for name in plan.ensembles]
+    ensembles = in_parallel(
+        held_out.sparkSession,
+        lambda name: _stack(name, members[name], held_out, target, plan.folds, n_rows),
+        plan.ensembles,
+    )
     return Search(
         preparation=views.preparation.only(plan.folds),
         learners={name: by_view[plan.folds] for name, by_view in fits.items()},
@@ -162,8 +169,9 @@ def _leave_each_out(folds: int) -> list[Column]:
 
 
 def _fit_plan(views: TrainingViews, plan: SearchPlan) -> tuple[dict[str, list[Learner]], set[str]]:
-    """Fit every candidate on every view. On large sets the trees share their passes; all other fits go one by one."""
-    together = [one for one in plan.candidates if grows_together(one, views.preparation.views[-1].n_rows)]
+    """Fit every candidate on every view. On large sets they share their passes; all other fits go one by one."""
+    n_rows = views.preparation.views[-1].n_rows
+    together = [one for one in plan.candidates if grows_together(one, n_rows) or solves_together(one, n_rows)]
     apart = [one for one in plan.candidates if one not in together]
 
     def fit_apart() -> tuple[dict[str, list[Learner]], set[str]]:
@@ -205,7 +213,7 @@ def _fit_candidates(
 def _grow_candidates(
     views: TrainingViews, candidates: Sequence[Candidate], plan: SearchPlan
 ) -> tuple[dict[str, list[Learner]], set[str]]:
-    """Like ``_fit_candidates``, for tree candidates that share their passes over each view.
+    """Like ``_fit_candidates``, for candidates that share their passes over each view.
 
     The fits of a view start together, so their clocks agree. When time is up each keeps the trees that it has. Only
     as many views run at a time as keep the cores busy, which bounds the cache and spends no fit's time in a queue.
@@ -219,12 +227,12 @@ def _grow_candidates(
                 for candidate, learner, is_complete in views.grow(view, candidates, plan.seed):
                     learners[candidate.name], complete[candidate.name] = learner, is_complete
         except TimeoutError:
-            logger.warning("the trees of view %d ran out of time", view)
+            logger.warning("the fits of view %d ran out of time", view)
         shortened.update(one.name for one in candidates if not complete.get(one.name))
         return learners
 
-    tasks = math.ceil(views.preparation.views[-1].n_rows / TASK_ROWS)
-    at_once = math.ceil(2 * spark.sparkContext.defaultParallelism / tasks)
+    tasks = task_count(spark, views.preparation.views[-1].n_rows)
+    at_once = math.ceil(TASKS_PER_CORE * spark.sparkContext.defaultParallelism / tasks)
     by_view = in_parallel(spark, grow, range(len(views.conditions)), at_once)
     fits = {one.name: [learners.get(one.name) for learners in by_view] for one in candidates}
     return {name: learners for name, learners in fits.items() if all(learners)}, shortened
@@ -266,13 +274,21 @@ def _out_of_fold(
     return union_all(in_parallel(views.encoded.sparkSession, held_out, range(folds)))
 
 
-def _stack(name: str, members: Sequence[Candidate], held_out: DataFrame, target: Target, folds: int) -> Entry:
+def _stack(
+    name: str, members: Sequence[Candidate], held_out: DataFrame, target: Target, folds: int, n_rows: int
+) -> Entry:
     """An ensemble learned from out-of-fold scores. Its combiner is cross-validated too, for a fair rank."""
     inputs = combiner_inputs(members, target)
-    rows = held_out.select("*", feature_vector(inputs))
-    *by_fold, combiner = in_parallel(
-        rows.sparkSession, lambda learned: COMBINER.fit(rows.where(learned), target), _leave_each_out(folds)
-    )
+    if solves_together(COMBINER, n_rows):
+        columns = (f"double({one}) AS x{index}" for index, one in enumerate(inputs))
+        rows = held_out.selectExpr("label", "false AS aside", "fold AS key", *columns)
+        with packed_blocks(rows, n_rows, [len(inputs)]) as blocks:
+            *by_fold, combiner = solve_together(blocks, [(COMBINER, fold) for fold in range(folds + 1)], target)
+    else:
+        rows = held_out.select("*", feature_vector(inputs))
+        *by_fold, combiner = in_parallel(
+            rows.sparkSession, lambda learned: COMBINER.fit(rows.where(learned), target), _leave_each_out(folds)
+        )
     score = F.coalesce(*(F.when(F.col("fold") == fold, one.expression(inputs)) for fold, one in enumerate(by_fold)))
     return Entry(name, members, score, combiner)
 

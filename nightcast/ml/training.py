@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightcast.concurrency import CONCURRENT_JOBS, in_parallel
-from nightcast.ml.growth import grow_together
+from nightcast.ml.growth import grow_together, grows_together
 from nightcast.ml.learners import LINEAR, RIDGE, VALIDATION_EVERY, Candidate, Learner, feature_vector
 from nightcast.ml.model import OccupancyModel
 from nightcast.ml.preparation import Preparation, encode
@@ -54,10 +54,11 @@ class TrainingViews:
             yield [caches.enter_context(cached(vectors)) for vectors in self._vectors(laid_out)]
 
     def grow(self, view: int, candidates: Sequence[Candidate], seed: int) -> Iterator[tuple[Candidate, Learner, bool]]:
-        """The rounds of ``grow_together`` for tree ``candidates`` on one view's rows."""
+        """The rounds of ``grow_together`` for the ``candidates`` on one view's rows."""
         rows, preparation = self.encoded.where(self.conditions[view]).select("*", _aside()), self.preparation
         n_rows, features = preparation.views[view].n_rows, preparation.features(view)
-        return grow_together(rows, n_rows, features, candidates, preparation.target, seed)
+        n_ids = len(set(KEY_IDS) & set(preparation.views[view].predictors))
+        return grow_together(rows, n_rows, features, candidates, preparation.target, seed, max(n_ids, 1))
 
     def score(self, view: int, wanted: Column, learners: Mapping[str, Learner]) -> DataFrame:
         """The ``wanted`` rows with a column of scores for each of the view's ``learners``, named by its key."""
@@ -73,16 +74,23 @@ class TrainingViews:
 
 @contextmanager
 def training_views(
-    rows: DataFrame, targets: Sequence[Target], conditions: Sequence[Column], keep: Sequence[str] = ()
+    rows: DataFrame,
+    targets: Sequence[Target],
+    conditions: Sequence[Column],
+    keep: Sequence[str] = (),
+    candidates: Sequence[Candidate] = (),
 ) -> Iterator[list[TrainingViews]]:
     """For each target, a view per condition. ``keep`` names the further columns that conditions or results need.
 
     The ``rows`` are read several times, so they should be materialized. Their join with the levels, which every fit
-    would otherwise repeat, is written once for all targets and removed when the block ends.
+    would otherwise repeat, is written once for all targets and removed when the block ends. If some of the
+    ``candidates`` grow together, the rows of a program are written together, so that a block has few programs.
     """
     preparations = Preparation.fit(rows, targets, conditions)
     columns = ("record_id", "occupancy_date", *(target.source for target in targets), *TEMPERATURES, *KEY_IDS, *keep)
     needed = rows.select(*dict.fromkeys(columns))
+    if any(grows_together(candidate, one.views[-1].n_rows) for candidate in candidates for one in preparations):
+        needed = needed.repartition(*KEY_IDS).sortWithinPartitions("program_id", "occupancy_date")
     with materialized_briefly(encode(needed, *preparations).drop(*KEY_IDS)) as encoded:
         yield [TrainingViews(one, one.target.labelled(encoded), conditions) for one in preparations]
 

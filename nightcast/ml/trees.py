@@ -1,17 +1,22 @@
 """Decision trees that are grown from sums over their rows, and what a task does with its rows to supply those."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 
+from nightcast.ml.bundles import Bundle
+
 # Responses are rounded to this grid. Their sums are then exact, so the order of the rows decides no tie.
 _GRID = 2.0**-20
 
 # The chances that a bootstrap sample holds a row at most 0, 1, 2, ... times, as bounds on a 32-bit hash.
 _DRAW_BOUNDS = (np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 10)])) * 2**32).astype(np.uint32)
 
+_MASK_BITS = 64
+
 
 class Tree(NamedTuple):
     """Nodes, level by level. A row above a node's ``threshold`` goes to ``left`` + 1; a leaf is its own ``left``."""
@@ -42,29 +47,86 @@ class Cuts(NamedTuple):
     bin: np.ndarray
 
 
+class Sieve(NamedTuple):
+    """Finds the rows of ``size`` nodes, none below another, without walking down the tree.
+
+    ``masks`` has, for each column that matters and each of its values, a bit for every node that admits the value.
+    """
+
+    size: int
+    masks: dict[int, np.ndarray]
+
+    def for_bundles(self, bundles: Sequence[Bundle]) -> "Sieve":
+        """This sieve over the bins of features as one over the codes of their ``bundles``."""
+        lines, masks = [(number, bins) for number, bundle in enumerate(bundles) for bins in bundle.table], {}
+        for feature, by_bin in self.masks.items():
+            number, bins = lines[feature]
+            by_code = by_bin.take(bins)
+            masks[number] = masks.get(number, by_code) & by_code
+        return Sieve(self.size, masks)
+
+    def sift(self, columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that reach one of the nodes, and for each the place of its node among them."""
+        if not self.masks:
+            return np.arange(len(columns[0])), np.zeros(len(columns[0]), np.uint8)
+        reached = reduce(np.bitwise_and, (masks.take(columns[number]) for number, masks in self.masks.items()))
+        rows = np.flatnonzero(reached != 0)
+        return rows, np.bitwise_count(reached.take(rows) - 1)
+
+
+def sieves(tree: Tree, nodes: np.ndarray, widths: Sequence[int]) -> Iterator[tuple[slice, Sieve]]:
+    """Stretches of ``nodes``, each with its sieve. ``widths`` gives every feature's number of bins."""
+    low, high = (np.full((len(tree.left), len(widths)), bound) for bound in (-np.inf, np.inf))
+    level = np.zeros(1, int)
+    while len(parents := level[tree.left[level] != level]):
+        left, features = tree.left[parents], tree.feature[parents]
+        level = np.concatenate([left, left + 1])
+        low[level], high[level] = low[np.tile(parents, 2)], high[np.tile(parents, 2)]
+        high[left, features] = low[left + 1, features] = tree.threshold[parents]
+    for start in range(0, len(nodes), _MASK_BITS):
+        some = nodes[start : start + _MASK_BITS]
+        bits = 1 << np.arange(len(some), dtype=np.min_scalar_type(2 ** len(some) - 1))
+        masks = {}
+        for feature in np.flatnonzero((np.isfinite(low[some]) | np.isfinite(high[some])).any(axis=0)):
+            bins = np.arange(widths[feature])[:, None]
+            masks[feature] = ((low[some, feature] < bins) & (bins <= high[some, feature])) @ bits
+        yield slice(start, start + _MASK_BITS), Sieve(len(some), masks)
+
+
 class Tally:
-    """One task's histograms of some ``nodes`` of a tree. A cell is a complex number: weight + 1j * sum."""
-
-    def __init__(self, tree: Tree, nodes: np.ndarray, widths: Sequence[int]) -> None:
-        self._tree, self._starts = tree, np.cumsum([0, *widths])
-        self._cells = np.zeros(len(nodes) * self._starts[-1], complex)
-        self._first_cell = np.full(len(tree.left), -1)
-        self._first_cell[nodes] = np.arange(len(nodes)) * self._starts[-1]
-
-    def add(self, bins: np.ndarray, weights: np.ndarray, responses: np.ndarray) -> None:
-        """Count in those of the binned rows that reach one of the nodes."""
-        first_cell = self._first_cell.take(self._tree.leaves(bins))
-        rows = np.flatnonzero((first_cell >= 0) & (weights > 0))
-        amounts = weights.take(rows) * (1 + 1j * _GRID * np.rint(responses.take(rows) / _GRID))
-        first_cell = first_cell.take(rows)
-        for start, column in zip(self._starts, bins):
+    """One block's sums per node of a ``sieve`` and code of a bundle. A cell is a complex number: weight + 1j * sum."""
+
+    def __init__(self, sieve: Sieve, bundles: Sequence[Bundle]) -> None:
+        self.sieve, self._tables = sieve.for_bundles(bundles), [bundle.table for bundle in bundles]
+        self._starts = np.cumsum([0, *(table.shape[1] for table in self._tables)])
+        self._cells = np.zeros(sieve.size * self._starts[-1], complex)
+
+    def add(
+        self, codes: list[np.ndarray], rows: np.ndarray, places: np.ndarray, weights: np.ndarray, responses: np.ndarray
+    ) -> None:
+        """Count in the ``rows`` and ``places`` that the sieve found in ``codes``."""
+        kept = np.flatnonzero(weights > 0)
+        rows, first_cell, amounts = rows.take(kept), places.take(kept) * self._starts[-1], np.empty(len(kept), complex)
+        amounts.real = weights = weights.take(kept).astype(float)
+        amounts.imag = weights * (_GRID * np.rint(responses.take(kept) * (1 / _GRID)))
+        for start, column in zip(self._starts, codes):
             np.add.at(self._cells[start:], first_cell + column.take(rows), amounts)
 
-    def sums(self, cuts: Cuts) -> np.ndarray:
-        """Per node, what lies left of each cut, and last its total."""
-        running = self._cells.reshape(-1, self._starts[-1]).cumsum(axis=1)
-        total = running[:, [self._starts[1] - 1]]
-        return np.hstack([running[:, self._starts[cuts.feature] + cuts.bin] - cuts.feature * total, total])
+    def spread(self, histograms: np.ndarray, widths: Sequence[int]) -> None:
+        """Add each code's sums to the bins of its features. ``histograms`` has a line of all bins per node."""
+        by_node, first_bins = self._cells.reshape(self.sieve.size, -1), iter(np.cumsum([0, *widths]))
+        for table, cells in zip(self._tables, np.split(by_node, self._starts[1:-1], axis=1)):
+            places, codes = np.divmod(np.flatnonzero(cells.real > 0), table.shape[1])
+            first_cell, amounts = places * histograms.shape[1], cells[places, codes]
+            for bins in table:
+                np.add.at(histograms.reshape(-1)[next(first_bins) :], first_cell + bins.take(codes), amounts)
+
+
+def sums_left_of(cuts: Cuts, histograms: np.ndarray, widths: Sequence[int]) -> np.ndarray:
+    """Per node, what lies left of each cut, and last its total."""
+    running, starts = histograms.cumsum(axis=1), np.cumsum([0, *widths])
+    total = running[:, [starts[1] - 1]]
+    return np.hstack([running[:, starts[cuts.feature] + cuts.bin] - cuts.feature * total, total])
 
 
 @dataclass

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -14,7 +16,7 @@ DEFAULTS = {
     # Training and micro-batches repeat more distinct stages than the default of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # The JVM only interprets longer methods, which makes a wide scoring stage several times slower.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    METHOD_LIMIT_SETTING: "8000",
     # Recording a Python call site for every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -26,3 +28,9 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def compile_wide_stages(spark: SparkSession) -> None:
+    """Give a caller's session the limit on generated methods from ``DEFAULTS``, unless it has chosen one."""
+    if spark.conf.get(METHOD_LIMIT_SETTING, None) is None:
+        spark.conf.set(METHOD_LIMIT_SETTING, DEFAULTS[METHOD_LIMIT_SETTING])
