@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from nightcast.ml.bundles import Bundle, bundled, bundled_within, unbundled
 from nightcast.ml.targets import Target
-from nightcast.ml.trees import Tally, Tree, bootstrap_weights, sieves, sums_left_of
+from nightcast.ml.trees import Tally, Tree, bootstrap_weights, node_places, picked, sieves, sums_left_of, weighted
 
 # Rows are packed and tallied in runs that are small enough for the processor's cache; unbundled rows are wider.
 RUN_ROWS = 30_000
@@ -30,10 +30,14 @@ class Block(NamedTuple):
     key: np.ndarray
     margins: dict[str, np.ndarray]
 
-    def runs(self) -> Iterator[tuple[int, list[np.ndarray]]]:
-        """Each run's first row, and its codes in every bundle."""
+    def runs(self) -> Iterator[tuple["Block", list[np.ndarray]]]:
+        """Each run as a block that shares this one's memory, and its codes in every bundle as wide as an index."""
         for start in range(0, len(self.label), RUN_ROWS):
-            yield start, [bundle.codes[start : start + RUN_ROWS].astype(np.intp) for bundle in self.bundles]
+            run = slice(start, start + RUN_ROWS)
+            bundles = [Bundle(table, codes[run]) for table, codes in self.bundles]
+            margins = {name: margin[run] for name, margin in self.margins.items()}
+            indexes = [bundle.codes.astype(np.intp) for bundle in bundles]
+            yield Block(bundles, self.label[run], self.aside[run], self.key[run], margins), indexes
 
 
 def packed(bundle_sizes: Sequence[int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,33 +108,47 @@ def level_sums(requests: Sequence[tuple], widths: Sequence[int], blocks: Iterabl
     ]
     for block in blocks:
         tallies = [Tally(sieve, block.bundles) for sieve, _, _ in parts]
-        for start, codes in block.runs():
+        for run, indexes in block.runs():
+            codes = [bundle.codes for bundle in run.bundles]
             for tally, (_, lesson, _) in zip(tallies, parts):
-                rows, places = tally.sieve.sift(codes)
-                tally.add(codes, rows, places, *lesson(block, rows + start))
+                if (reached := tally.sieve.sift(indexes)) is None:
+                    tally.add_to_root(indexes, lesson(run, None)[1])
+                else:
+                    rows, amounts = lesson(run, reached != 0)
+                    tally.add(codes, rows, node_places(reached, rows), amounts)
         for tally, (_, _, histogram) in zip(tallies, parts):
             tally.spread(histogram, widths)
     yield [sums_left_of(cuts, histogram, widths) for (_, _, cuts, _), histogram in zip(requests, histograms)]
 
 
-def drawn_labels(salt: int | None, block: Block, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A forest's tree learns the labels of the bootstrap sample ``salt``, or without one of all rows."""
-    weights = np.ones(len(rows), bool) if salt is None else bootstrap_weights(block.key.take(rows), salt)
-    return weights, block.label.take(rows).astype(float)
+def drawn_labels(salt: int | None, block: Block, wanted: np.ndarray | None) -> tuple[np.ndarray | None, np.ndarray]:
+    """A forest's tree learns the labels of the bootstrap sample ``salt``, or without one of all rows.
+
+    Like every lesson, this gives those of the ``wanted`` rows that count, and their amounts. ``None`` is all rows.
+    """
+    rows = None if wanted is None else wanted.nonzero()[0]
+    weights = None if salt is None else bootstrap_weights(picked(block.key, rows), salt)
+    if rows is not None and weights is not None:
+        (drawn,) = (weights > 0).nonzero()
+        rows, weights = picked(rows, drawn), picked(weights, drawn)
+    return rows, weighted(weights, picked(block.label, rows))
 
 
 def residuals(
-    name: str, target: Target, validated: bool, block: Block, rows: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+    name: str, target: Target, validated: bool, block: Block, wanted: np.ndarray | None
+) -> tuple[np.ndarray | None, np.ndarray]:
     """The first tree learns the labels, as -1 and 1 for a classifier. Later ones learn the descent of the loss."""
-    weights = ~block.aside.take(rows) if validated else np.ones(len(rows), bool)
-    label = block.label.take(rows).astype(float)
+    rows, weights = None, ~block.aside if validated else None
+    if wanted is not None:
+        (rows,), weights = (wanted & weights if validated else wanted).nonzero(), None
+    label = picked(block.label, rows).astype(float)
     if target is Target.FULL:
         label = 2 * label - 1
     if name not in block.margins:
-        return weights, label
-    margin = block.margins[name].take(rows)
-    return weights, 4 * label / (1 + np.exp(2 * label * margin)) if target is Target.FULL else 2 * (label - margin)
+        return rows, weighted(weights, label)
+    margin = picked(block.margins[name], rows)
+    descent = 4 * label / (1 + np.exp(2 * label * margin)) if target is Target.FULL else 2 * (label - margin)
+    return rows, weighted(weights, descent)
 
 
 def advanced(newest: dict[str, Tree], widths: Sequence[int], block: Block) -> Block:
@@ -187,10 +205,11 @@ def newton_sums(target: Target, origin: np.ndarray, requests: Sequence[tuple], b
 
 
 def _predicted(tree: Tree, widths: Sequence[int], block: Block) -> np.ndarray:
-    leaves, values = np.flatnonzero(tree.left == np.arange(len(tree.left))), np.empty(len(block.label))
-    for some, sieve in sieves(tree, leaves, widths):
-        sift = sieve.for_bundles(block.bundles).sift
-        for start, codes in block.runs():
-            rows, places = sift(codes)
-            values[rows + start] = tree.value[leaves[some]].take(places)
+    leaves, values = np.flatnonzero(tree.left == np.arange(len(tree.left))), np.full(len(block.label), tree.value[0])
+    parts = [(tree.value[leaves[some]], one.for_bundles(block.bundles)) for some, one in sieves(tree, leaves, widths)]
+    for number, (_, indexes) in enumerate(block.runs()):
+        for of_leaves, sieve in parts:
+            if (reached := sieve.sift(indexes)) is not None:
+                (rows,) = (reached != 0).nonzero()
+                values[number * RUN_ROWS :][rows] = picked(of_leaves, node_places(reached, rows))
     return values

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -65,13 +64,23 @@ class Sieve(NamedTuple):
             masks[number] = masks.get(number, by_code) & by_code
         return Sieve(self.size, masks)
 
-    def sift(self, columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The rows that reach one of the nodes, and for each the place of its node among them."""
-        if not self.masks:
-            return np.arange(len(columns[0])), np.zeros(len(columns[0]), np.uint8)
-        reached = reduce(np.bitwise_and, (masks.take(columns[number]) for number, masks in self.masks.items()))
-        rows = np.flatnonzero(reached != 0)
-        return rows, np.bitwise_count(reached.take(rows) - 1)
+    def sift(self, columns: Sequence[np.ndarray]) -> np.ndarray | None:
+        """For each row the bit of the node that it reaches, or zero. A root, which all rows reach, gives ``None``."""
+        admitted = (picked(masks, columns[number]) for number, masks in self.masks.items())
+        reached = next(admitted, None)
+        for bits in admitted:
+            reached &= bits
+        return reached
+
+
+def picked(values: np.ndarray, rows: np.ndarray | None) -> np.ndarray:
+    """The ``values`` at valid positions, or all of them. Wrapping is the mode in which numpy spends least on bounds."""
+    return values if rows is None else values.take(rows, mode="wrap")
+
+
+def node_places(reached: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For ``rows`` that have ``reached`` a node of a sieve, the place of that node among the sieve's."""
+    return np.bitwise_count(picked(reached, rows) - 1)
 
 
 def sieves(tree: Tree, nodes: np.ndarray, widths: Sequence[int]) -> Iterator[tuple[slice, Sieve]]:
@@ -101,16 +110,17 @@ class Tally:
         self._starts = np.cumsum([0, *(table.shape[1] for table in self._tables)])
         self._cells = np.zeros(sieve.size * self._starts[-1], complex)
 
-    def add(
-        self, codes: list[np.ndarray], rows: np.ndarray, places: np.ndarray, weights: np.ndarray, responses: np.ndarray
-    ) -> None:
-        """Count in the ``rows`` and ``places`` that the sieve found in ``codes``."""
-        kept = np.flatnonzero(weights > 0)
-        rows, first_cell, amounts = rows.take(kept), places.take(kept) * self._starts[-1], np.empty(len(kept), complex)
-        amounts.real = weights = weights.take(kept).astype(float)
-        amounts.imag = weights * (_GRID * np.rint(responses.take(kept) * (1 / _GRID)))
+    def add(self, codes: Sequence[np.ndarray], rows: np.ndarray, places: np.ndarray, amounts: np.ndarray) -> None:
+        """Count in some ``rows`` of ``codes``, given the ``places`` of their nodes."""
+        first_cell = (places * np.uint32(self._starts[-1])).astype(np.intp)
+        cells = np.empty_like(first_cell)
         for start, column in zip(self._starts, codes):
-            np.add.at(self._cells[start:], first_cell + column.take(rows), amounts)
+            np.add.at(self._cells[start:], np.add(first_cell, picked(column, rows), out=cells), amounts)
+
+    def add_to_root(self, codes: Sequence[np.ndarray], amounts: np.ndarray) -> None:
+        """Count in all rows of ``codes``."""
+        for start, column in zip(self._starts, codes):
+            np.add.at(self._cells[start:], column, amounts)
 
     def spread(self, histograms: np.ndarray, widths: Sequence[int]) -> None:
         """Add each code's sums to the bins of its features. ``histograms`` has a line of all bins per node."""
@@ -119,7 +129,15 @@ class Tally:
             places, codes = np.divmod(np.flatnonzero(cells.real > 0), table.shape[1])
             first_cell, amounts = places * histograms.shape[1], cells[places, codes]
             for bins in table:
-                np.add.at(histograms.reshape(-1)[next(first_bins) :], first_cell + bins.take(codes), amounts)
+                np.add.at(histograms.reshape(-1)[next(first_bins) :], first_cell + picked(bins, codes), amounts)
+
+
+def weighted(weights: np.ndarray | None, responses: np.ndarray) -> np.ndarray:
+    """What each row adds to a cell of a tally. Without ``weights`` every row counts once."""
+    amounts, rounded = np.empty(len(responses), complex), np.multiply(responses, 1 / _GRID, dtype=float)
+    amounts.real = weights = 1.0 if weights is None else weights.astype(float)
+    np.multiply(np.rint(rounded, out=rounded), weights * _GRID, out=amounts.imag)
+    return amounts
 
 
 def sums_left_of(cuts: Cuts, histograms: np.ndarray, widths: Sequence[int]) -> np.ndarray:
@@ -179,8 +197,9 @@ def bootstrap_weights(keys: np.ndarray, salt: int) -> np.ndarray:
     """How often the sample ``salt`` holds each row. That follows from the row's 32-bit key, not from its position."""
     mixed = keys ^ np.uint32(salt)
     for factor in (0x85EBCA6B, 0xC2B2AE35):
-        mixed = (mixed ^ (mixed >> 15)) * np.uint32(factor)
-    return (mixed > _DRAW_BOUNDS[:, None]).sum(axis=0, dtype=np.uint8)
+        mixed ^= mixed >> 15
+        mixed *= np.uint32(factor)
+    return (mixed > _DRAW_BOUNDS[:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
 
 
 def _mean(sums: np.ndarray) -> np.ndarray:
