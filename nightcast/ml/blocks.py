@@ -178,32 +178,48 @@ def extremes(left_out: Sequence[int | None], block: Block) -> np.ndarray:
 def newton_sums(target: Target, origin: np.ndarray, requests: Sequence[tuple], block: Block) -> np.ndarray:
     """For each request of coefficients and a key to leave out, the sums ``[[curvature, descent], [descent, loss]]``.
 
-    Features count from ``origin``, and the first coefficient is the intercept.
+    Features count from ``origin``, and the first coefficient is the intercept. The widest bundle is never spelled out
+    row by row: the other features are summed per code of it, and those sums are multiplied by its table.
     """
+    lines = np.split(np.arange(len(origin)), np.cumsum([len(bundle.table) for bundle in block.bundles])[:-1])
+    bundles = [Bundle(table - origin[own, None], codes) for (table, codes), own in zip(block.bundles, lines)]
+    widest = np.argmax(list(map(len, lines)))
+    (table, codes), wide = bundles.pop(widest), lines.pop(widest) + 1
+    narrow = np.concatenate([[-1], *lines]) + 1
     sums = np.zeros((len(requests), len(origin) + 2, len(origin) + 2))
+    by_code = np.zeros((len(requests), len(narrow) + 1, table.shape[1]))
+    shares = [coefficients[wide] @ table for coefficients, _ in requests]
     for start in range(0, len(block.label), UNBUNDLED_RUN_ROWS):
         run = slice(start, start + UNBUNDLED_RUN_ROWS)
-        labels = block.label[run].astype(float)
-        columns = np.ones((len(origin) + 1, len(labels)))
-        np.subtract(unbundled(block.bundles, run), origin[:, None], out=columns[1:])
-        for own, (coefficients, left_out) in zip(sums, requests):
-            weights = np.ones(len(labels)) if left_out is None else block.key[run] != left_out
-            totals = coefficients @ columns
-            if target is Target.FULL:
-                odds = np.exp(-np.abs(totals))
-                errors = labels - np.where(totals > 0, 1, odds) / (1 + odds)
-                curvatures, losses = odds / (1 + odds) ** 2, np.log1p(odds) + np.maximum(totals, 0) - labels * totals
-            else:
-                errors = labels - totals
-                curvatures, losses = 1.0, errors**2 / 2
-            scaled = columns * np.sqrt(weights * curvatures)
-            own[:-1, :-1] += scaled @ scaled.T
-            own[-1, :-1] += columns @ (weights * errors)
-            own[-1, -1] += losses @ weights
+        labels, indexes = block.label[run].astype(float), codes[run].astype(np.intp)
+        columns = np.vstack([np.ones(len(labels)), *(one.table.take(one.codes[run], axis=1) for one in bundles)])
+        for own, cells, share, (coefficients, left_out) in zip(sums, by_code, shares, requests):
+            terms = _loss_terms(target, labels, coefficients[narrow] @ columns + picked(share, indexes))
+            losses, errors, curvatures = terms if left_out is None else terms * (block.key[run] != left_out)
+            scaled = columns * curvatures
+            own[narrow[:, None], narrow] += scaled @ columns.T
+            own[-1, narrow] += columns @ errors
+            own[-1, -1] += losses.sum()
+            for line, amounts in zip(cells, [*scaled, errors]):
+                np.add.at(line, indexes, amounts)
+    for own, cells in zip(sums, by_code):
+        own[np.append(narrow, -1)[:, None], wide] = cells @ table.T
+        own[wide[:, None], narrow] = own[narrow[:, None], wide].T
+        own[wide[:, None], wide] = (table * cells[0]) @ table.T
     sums[:, :-1, -1] = sums[:, -1, :-1]
     return sums
 
 
+def _loss_terms(target: Target, labels: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Lines of each row's loss, its error and its curvature."""
+    if target is Target.OCCUPIED:
+        return np.array([(labels - totals) ** 2 / 2, labels - totals, np.ones(len(labels))])
+    odds = np.exp(-np.abs(totals))
+    likelier = 1 / (1 + odds)
+    losses = np.maximum(totals, 0) - labels * totals - np.log(likelier)
+    return np.array([losses, labels - 0.5 - np.copysign(likelier - 0.5, totals), odds * likelier**2])
+
+
 def _predicted(tree: Tree, widths: Sequence[int], block: Block) -> np.ndarray:
     leaves, values = np.flatnonzero(tree.left == np.arange(len(tree.left))), np.full(len(block.label), tree.value[0])
     parts = [(tree.value[leaves[some]], one.for_bundles(block.bundles)) for some, one in sieves(tree, leaves, widths)]

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from nightcast.ml.learners import Candidate
 from nightcast.ml.model import combiner_inputs
-from nightcast.ml.search import STACKED, Entry, Search, scores_by_model
+from nightcast.ml.search import STACKED, Entry, Search, measure_models
 from nightcast.operators.columns import summary_frame
 from nightcast.operators.dedup import first_per_key
 from nightcast.schemas import BIGINT, DOUBLE, INT, STRING, struct_of
@@ -70,7 +70,8 @@ def _measure(search: Search, test: DataFrame) -> dict[str, Row]:
     for entry in search.entries:
         if entry.combiner:
             scores[entry.name] = entry.combiner.expression(combiner_inputs(entry.members, target))
-    return {row.model: row for row in target.measure(scores_by_model(scored, scores), ["model"]).collect()}
+    measured = measure_models(scored, scores, target, search.preparation.views[0].n_rows, F.lit(0))
+    return {row.model: row for row in measured.collect()}
 
 
 def _identity(model: Entry | Candidate) -> dict[str, str]:

@@ -16,7 +16,7 @@ from nightcast.concurrency import CONCURRENT_JOBS, in_parallel, side_by_side, ti
 from nightcast.ml.growth import grows_together, packed_blocks, task_count
 from nightcast.ml.learners import CANDIDATES, FAMILIES, LINEAR, Candidate, Learner, LinearLearner, feature_vector
 from nightcast.ml.memory import SharedSet, copies_that_fit
-from nightcast.ml.metrics import best_threshold
+from nightcast.ml.metrics import auc_of_models, best_threshold
 from nightcast.ml.model import COMBINER, OccupancyModel, combiner_inputs
 from nightcast.ml.preparation import Preparation
 from nightcast.ml.ridge import solve_together, solves_together
@@ -37,6 +37,9 @@ COPIES_PER_SEARCH = 3
 # A view's tasks pause between its passes, so it takes this many to keep a core busy.
 TASKS_PER_CORE = 4
 
+# From this many training rows on, counting probabilities in arrays gains more than the start of Python tasks costs.
+TALLIED_FROM_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class SearchPlan:
@@ -139,7 +142,7 @@ def search_views(views: TrainingViews, plan: SearchPlan) -> Search:
     finished = [candidate for candidate in plan.candidates if candidate.name in fits]
     held_out = materialized(_out_of_fold(views, finished, fits, plan.folds))
 
-    singles = _ranked([Entry(one.name, [one], F.col(one.score_column)) for one in finished], held_out, target)
+    singles = _ranked([Entry(one.name, [one], F.col(one.score_column)) for one in finished], held_out, target, n_rows)
     leaders = {entry.family: entry.members[0] for entry in reversed(singles)}
     members = {ALL_MODELS: finished, BEST_OF_FAMILY: [leaders[family] for family in FAMILIES if family in leaders]}
     ensembles = in_parallel(
@@ -151,7 +154,7 @@ def search_views(views: TrainingViews, plan: SearchPlan) -> Search:
         preparation=views.preparation.only(plan.folds),
         learners={name: by_view[plan.folds] for name, by_view in fits.items()},
         held_out=held_out,
-        entries=_ranked([*singles, *ensembles], held_out, target),
+        entries=_ranked([*singles, *ensembles], held_out, target, n_rows),
         timed_out=[candidate for candidate in plan.candidates if candidate.name not in fits],
         shortened=shortened,
     )
@@ -163,6 +166,15 @@ def scores_by_model(rows: DataFrame, scores: Mapping[str, Column], *columns: str
     return rows.select("label", *columns, listed)
 
 
+def measure_models(
+    rows: DataFrame, scores: Mapping[str, Column], target: Target, n_train: int, fold: Column
+) -> DataFrame:
+    """The target's metric as ``value``, and ``n_rows``, per ``model`` of ``scores`` and ``fold``."""
+    if target is Target.FULL and n_train >= TALLIED_FROM_ROWS:
+        return auc_of_models(rows, scores, fold)
+    return target.measure(scores_by_model(rows.withColumn("fold", fold), scores, "fold"), ["model", "fold"])
+
+
 def _leave_each_out(folds: int) -> list[Column]:
     """The training rows of each fold, and last all rows: none has the fold number ``folds``."""
     return [F.col("fold") != fold for fold in range(folds + 1)]
@@ -293,13 +305,13 @@ def _stack(
     return Entry(name, members, score, combiner)
 
 
-def _ranked(entries: Sequence[Entry], held_out: DataFrame, target: Target) -> list[Entry]:
+def _ranked(entries: Sequence[Entry], held_out: DataFrame, target: Target, n_rows: int) -> list[Entry]:
     """The entries from best to worst, after one pass that measures those without fold scores."""
     measured = [entry for entry in entries if entry.fold_scores]
     pending = [entry for entry in entries if not entry.fold_scores]
     if pending:
-        scored = scores_by_model(held_out, {entry.name: entry.held_out_score for entry in pending}, "fold")
-        folds = sorted(target.measure(scored, ["model", "fold"]).collect())
+        scores = {entry.name: entry.held_out_score for entry in pending}
+        folds = sorted(measure_models(held_out, scores, target, n_rows, F.col("fold")).collect())
         for entry in pending:
             measured.append(replace(entry, fold_scores=[row.value for row in folds if row.model == entry.name]))
     return sorted(measured, key=lambda entry: (target.loss(entry.cv_score), entry.family, entry.name))
