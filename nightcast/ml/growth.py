@@ -14,7 +14,7 @@ from itertools import takewhile
 
 import numpy as np
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightcast.functions.calendar import CALENDAR_FEATURES
@@ -99,18 +99,30 @@ def grow_together(
     dated = list(takewhile(lambda feature: feature in CALENDAR_FEATURES.values(), reversed(features)))[::-1]
     carried = [*features[: len(features) - len(dated)], *([_DAY] if dated else [])]
     columns = (F.expr(f"double({feature}) AS x{index}") for index, feature in enumerate(carried))
-    narrow = rows.select("label", "aside", F.hash("record_id", F.lit(seed)).alias("key"), *columns)
-    trees = [candidate for candidate in candidates if candidate.family in _DEFAULTS]
+    narrow = rows.select("label", "aside", draw_key(seed), *columns)
     with packed_blocks(narrow, n_rows, [n_alike, *[1] * (len(carried) - n_alike)]) as cached:
-        values = cached.map(partial(with_nights, *_calendar(rows, dated))) if dated else cached
-        if linear := [candidate for candidate in candidates if candidate not in trees]:
-            for candidate, learner in zip(linear, solve_together(values, [(one, None) for one in linear], target)):
-                yield candidate, learner, True
-        if trees:
-            yield from _rounds(values, n_rows, trees, target, seed)
+        values = cached.map(partial(with_nights, *calendar_of(rows, dated))) if dated else cached
+        yield from grow_blocks(values, n_rows, candidates, target, seed)
+
+
+def grow_blocks(
+    values: RDD, n_rows: int, candidates: Sequence[Candidate], target: Target, seed: int
+) -> Iterator[tuple[Candidate, Learner, bool]]:
+    """``grow_together`` for rows that are in cached blocks of their features' ``values`` already."""
+    trees = [candidate for candidate in candidates if candidate.family in _DEFAULTS]
+    if linear := [candidate for candidate in candidates if candidate not in trees]:
+        for candidate, learner in zip(linear, solve_together(values, [(one, None) for one in linear], target)):
+            yield candidate, learner, True
+    if trees:
+        yield from _rounds(values, n_rows, trees, target, seed)
+
+
+def draw_key(seed: int) -> Column:
+    """The number from which a row's part in every sample follows."""
+    return F.hash("record_id", F.lit(seed)).alias("key")
 
 
-def _calendar(rows: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+def calendar_of(rows: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The day numbers of the rows' nights in order, and a line for each of the calendar ``features``."""
     nights = rows.select("occupancy_date").distinct().selectExpr(_DAY, *features)
     days, *lines = np.array(sorted(nights.collect()), float).T

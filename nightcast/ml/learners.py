@@ -4,7 +4,7 @@ Features are given as SQL expressions over the rows.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -69,6 +69,16 @@ class LinearLearner:
         """Add the score as ``output``."""
         return rows.withColumn(output, self.expression(features))
 
+    def predictor(self) -> Callable[[np.ndarray], np.ndarray]:
+        """For tasks, a function from one line of values per feature to the scores."""
+        weights, intercept, is_classifier = np.array(self.weights), self.intercept, self.target is Target.FULL
+
+        def predict(columns: np.ndarray) -> np.ndarray:
+            total = np.einsum("f,fr->r", weights, columns) + intercept
+            return (1 + np.tanh(total / 2)) / 2 if is_classifier else total
+
+        return predict
+
     def save(self, folder: Folder) -> None:
         """Write the coefficients."""
         folder.write_text("linear.json", json.dumps({"intercept": self.intercept, "weights": self.weights}))
@@ -103,17 +113,25 @@ class GrownLearner:
     def score(self, rows: DataFrame, features: Sequence[str], output: str) -> DataFrame:
         """Add the predicted count, or the probability of a full night, as ``output``."""
         ship_library(rows.sparkSession)
-        trees, is_forest, is_classifier = self.trees, self.family == FOREST, self.target is Target.FULL
+        predictor = self.predictor()
 
         @F.arrow_udf("double")
         def predict(*values: pa.Array) -> pa.Array:
-            columns = np.array([column.to_numpy(zero_copy_only=False) for column in values])
+            return pa.array(predictor(np.array([column.to_numpy(zero_copy_only=False) for column in values])))
+
+        return rows.withColumn(output, predict(*(F.expr(f"double({feature})") for feature in features)))
+
+    def predictor(self) -> Callable[[np.ndarray], np.ndarray]:
+        """For tasks, a function from one line of values per feature to the scores."""
+        trees, is_forest, is_classifier = self.trees, self.family == FOREST, self.target is Target.FULL
+
+        def predict(columns: np.ndarray) -> np.ndarray:
             total = sum(tree.predict(columns) for tree in trees)
             if is_forest:
-                return pa.array(total / len(trees))
-            return pa.array((1 + np.tanh(total)) / 2 if is_classifier else total)
+                return total / len(trees)
+            return (1 + np.tanh(total)) / 2 if is_classifier else total
 
-        return rows.withColumn(output, predict(*(F.expr(f"double({feature})") for feature in features)))
+        return predict
 
     def save(self, folder: Folder) -> None:
         """Write the nodes of the trees."""

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightcast.concurrency import CONCURRENT_JOBS, in_parallel, side_by_side, time_limit
+from nightcast.ml.folds import PackedFolds, packed_folds
 from nightcast.ml.growth import grows_together, packed_blocks, task_count
 from nightcast.ml.learners import CANDIDATES, FAMILIES, LINEAR, Candidate, Learner, LinearLearner, feature_vector
 from nightcast.ml.memory import SharedSet, copies_that_fit
@@ -21,8 +22,8 @@ from nightcast.ml.model import COMBINER, OccupancyModel, combiner_inputs
 from nightcast.ml.preparation import Preparation
 from nightcast.ml.ridge import solve_together, solves_together
 from nightcast.ml.targets import Target
-from nightcast.ml.training import TrainingViews, fold_number, training_views
-from nightcast.operators.columns import long_form, union_all
+from nightcast.ml.training import TrainingViews, encoded_views, fold_number
+from nightcast.operators.columns import long_form
 from nightcast.settings import FOLDS, MAX_MODELS, SECONDS_PER_MODEL, SEED
 from nightcast.storage.scratch import materialized
 
@@ -128,19 +129,26 @@ def search_models(training: DataFrame, targets: Sequence[Target], plan: SearchPl
     more rows there are for the executors' memory, the fewer fits run at a time.
     """
     spark, folded = training.sparkSession, training.withColumn("fold", fold_number(plan.folds, plan.seed))
-    with training_views(folded, targets, _leave_each_out(plan.folds), ["fold"], plan.candidates) as by_target:
+    conditions = _leave_each_out(plan.folds)
+    preparations = Preparation.fit(folded, targets, conditions)
+    if all(_shares_passes(candidate, one.views[-1].n_rows) for candidate in plan.candidates for one in preparations):
+        prepared = packed_folds(folded, preparations, plan.seed)
+    else:
+        prepared = encoded_views(folded, preparations, conditions, ["fold"], plan.candidates)
+    with prepared as by_target:
         room = copies_that_fit(spark, max(views.preparation.views[-1].n_rows for views in by_target))
         searches = max(1, min(len(by_target), room // COPIES_PER_SEARCH))
         bounded = [replace(views, fits_at_once=max(1, room // searches - 1)) for views in by_target]
         return in_parallel(spark, lambda views: search_views(views, plan), bounded, searches)
 
 
-def search_views(views: TrainingViews, plan: SearchPlan) -> Search:
+def search_views(views: TrainingViews | PackedFolds, plan: SearchPlan) -> Search:
     """The search for one target, on its views of each fold's training rows and last of all rows."""
     target, n_rows = views.preparation.target, views.preparation.views[-1].n_rows
     fits, shortened = _fit_plan(views, plan)
     finished = [candidate for candidate in plan.candidates if candidate.name in fits]
-    held_out = materialized(_out_of_fold(views, finished, fits, plan.folds))
+    by_fold = [{one.score_column: fits[one.name][fold] for one in finished} for fold in range(plan.folds)]
+    held_out = materialized(views.held_out(by_fold))
 
     singles = _ranked([Entry(one.name, [one], F.col(one.score_column)) for one in finished], held_out, target, n_rows)
     leaders = {entry.family: entry.members[0] for entry in reversed(singles)}
@@ -180,10 +188,14 @@ def _leave_each_out(folds: int) -> list[Column]:
     return [F.col("fold") != fold for fold in range(folds + 1)]
 
 
-def _fit_plan(views: TrainingViews, plan: SearchPlan) -> tuple[dict[str, list[Learner]], set[str]]:
+def _shares_passes(candidate: Candidate, n_rows: int) -> bool:
+    return grows_together(candidate, n_rows) or solves_together(candidate, n_rows)
+
+
+def _fit_plan(views: TrainingViews | PackedFolds, plan: SearchPlan) -> tuple[dict[str, list[Learner]], set[str]]:
     """Fit every candidate on every view. On large sets they share their passes; all other fits go one by one."""
     n_rows = views.preparation.views[-1].n_rows
-    together = [one for one in plan.candidates if grows_together(one, n_rows) or solves_together(one, n_rows)]
+    together = [one for one in plan.candidates if _shares_passes(one, n_rows)]
     apart = [one for one in plan.candidates if one not in together]
 
     def fit_apart() -> tuple[dict[str, list[Learner]], set[str]]:
@@ -223,7 +235,7 @@ def _fit_candidates(
 
 
 def _grow_candidates(
-    views: TrainingViews, candidates: Sequence[Candidate], plan: SearchPlan
+    views: TrainingViews | PackedFolds, candidates: Sequence[Candidate], plan: SearchPlan
 ) -> tuple[dict[str, list[Learner]], set[str]]:
     """Like ``_fit_candidates``, for candidates that share their passes over each view.
 
@@ -245,7 +257,7 @@ def _grow_candidates(
 
     tasks = task_count(spark, views.preparation.views[-1].n_rows)
     at_once = math.ceil(TASKS_PER_CORE * spark.sparkContext.defaultParallelism / tasks)
-    by_view = in_parallel(spark, grow, range(len(views.conditions)), at_once)
+    by_view = in_parallel(spark, grow, range(len(views.preparation.views)), at_once)
     fits = {one.name: [learners.get(one.name) for learners in by_view] for one in candidates}
     return {name: learners for name, learners in fits.items() if all(learners)}, shortened
 
@@ -274,18 +286,6 @@ def _fit_in_time(
     return largest
 
 
-def _out_of_fold(
-    views: TrainingViews, candidates: Sequence[Candidate], fits: Mapping[str, list[Learner]], folds: int
-) -> DataFrame:
-    """Each training row with the score of every candidate as fitted without the row's fold."""
-
-    def held_out(fold: int) -> DataFrame:
-        learners = {candidate.score_column: fits[candidate.name][fold] for candidate in candidates}
-        return views.score(fold, F.col("fold") == fold, learners).select("fold", "label", *learners)
-
-    return union_all(in_parallel(views.encoded.sparkSession, held_out, range(folds)))
-
-
 def _stack(
     name: str, members: Sequence[Candidate], held_out: DataFrame, target: Target, folds: int, n_rows: int
 ) -> Entry:

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from nightcast.ml.learners import LINEAR, RIDGE, VALIDATION_EVERY, Candidate, Le
 from nightcast.ml.model import OccupancyModel
 from nightcast.ml.preparation import Preparation, encode
 from nightcast.ml.targets import Target
+from nightcast.operators.columns import union_all
 from nightcast.schemas import KEY_IDS, TEMPERATURES
 from nightcast.settings import FOLDS, SEED
 from nightcast.storage.scratch import cached, materialized_briefly
@@ -55,7 +56,7 @@ class TrainingViews:
 
     def grow(self, view: int, candidates: Sequence[Candidate], seed: int) -> Iterator[tuple[Candidate, Learner, bool]]:
         """The rounds of ``grow_together`` for the ``candidates`` on one view's rows."""
-        rows, preparation = self.encoded.where(self.conditions[view]).select("*", _aside()), self.preparation
+        rows, preparation = self.encoded.where(self.conditions[view]).select("*", set_aside()), self.preparation
         n_rows, features = preparation.views[view].n_rows, preparation.features(view)
         n_ids = len(set(KEY_IDS) & set(preparation.views[view].predictors))
         return grow_together(rows, n_rows, features, candidates, preparation.target, seed, max(n_ids, 1))
@@ -67,27 +68,49 @@ class TrainingViews:
             rows = learner.score(rows, self.preparation.features(view), output)
         return rows
 
+    def held_out(self, by_fold: Sequence[Mapping[str, Learner]]) -> DataFrame:
+        """Each row's ``fold``, its label and a column of scores for each of its fold's learners."""
+
+        def scored(fold: int) -> DataFrame:
+            return self.score(fold, F.col("fold") == fold, by_fold[fold]).select("fold", "label", *by_fold[fold])
+
+        return union_all(in_parallel(self.encoded.sparkSession, scored, range(len(by_fold))))
+
     def _vectors(self, subsets: Sequence[DataFrame]) -> list[DataFrame]:
         features = self.preparation.features
-        return [rows.select("label", feature_vector(features(view)), _aside()) for view, rows in enumerate(subsets)]
+        return [rows.select("label", feature_vector(features(view)), set_aside()) for view, rows in enumerate(subsets)]
 
 
-@contextmanager
 def training_views(
     rows: DataFrame,
     targets: Sequence[Target],
     conditions: Sequence[Column],
     keep: Sequence[str] = (),
     candidates: Sequence[Candidate] = (),
-) -> Iterator[list[TrainingViews]]:
+) -> AbstractContextManager[list[TrainingViews]]:
     """For each target, a view per condition. ``keep`` names the further columns that conditions or results need.
 
-    The ``rows`` are read several times, so they should be materialized. Their join with the levels, which every fit
-    would otherwise repeat, is written once for all targets and removed when the block ends. If some of the
-    ``candidates`` grow together, the rows of a program are written together, so that a block has few programs.
+    The ``rows`` are read several times, so they should be materialized.
+    """
+    return encoded_views(rows, Preparation.fit(rows, targets, conditions), conditions, keep, candidates)
+
+
+@contextmanager
+def encoded_views(
+    rows: DataFrame,
+    preparations: Sequence[Preparation],
+    conditions: Sequence[Column],
+    keep: Sequence[str],
+    candidates: Sequence[Candidate],
+) -> Iterator[list[TrainingViews]]:
+    """``training_views`` for ``preparations`` that are fitted already.
+
+    The join of the rows with the levels, which every fit would otherwise repeat, is written once for all targets and
+    removed when the block ends. If some of the ``candidates`` grow together, the rows of a program are written
+    together, so that a block has few programs.
     """
-    preparations = Preparation.fit(rows, targets, conditions)
-    columns = ("record_id", "occupancy_date", *(target.source for target in targets), *TEMPERATURES, *KEY_IDS, *keep)
+    sources = (one.target.source for one in preparations)
+    columns = ("record_id", "occupancy_date", *sources, *TEMPERATURES, *KEY_IDS, *keep)
     needed = rows.select(*dict.fromkeys(columns))
     if any(grows_together(candidate, one.views[-1].n_rows) for candidate in candidates for one in preparations):
         needed = needed.repartition(*KEY_IDS).sortWithinPartitions("program_id", "occupancy_date")
@@ -111,7 +134,7 @@ def fit_model(training: DataFrame, target: Target, candidate: Candidate = RIDGE)
     return fit_models(training, [target], candidate)[0]
 
 
-def _aside() -> Column:
+def set_aside() -> Column:
     return (F.pmod(F.xxhash64("record_id"), VALIDATION_EVERY) == 0).alias("aside")
 
 
