@@ -63,18 +63,20 @@ def grows_together(candidate: Candidate, n_rows: int) -> bool:
     return n_rows >= SHARED_FROM_ROWS and known is not None and candidate.settings.keys() <= known.keys()
 
 
-def task_count(spark: SparkSession, n_rows: int) -> int:
-    """The number of tasks in a pass over so many rows."""
-    enough = math.ceil(CORE_SHARE * spark.sparkContext.defaultParallelism)
+def task_count(spark: SparkSession, n_rows: int, core_share: float = CORE_SHARE) -> int:
+    """The number of tasks in a pass over so many rows that has ``core_share`` of the cores to itself."""
+    enough = math.ceil(core_share * spark.sparkContext.defaultParallelism)
     return max(min(math.ceil(n_rows / TASK_ROWS), enough), math.ceil(n_rows / MOST_TASK_ROWS))
 
 
 @contextmanager
-def packed_blocks(rows: DataFrame, n_rows: int, bundle_sizes: Sequence[int]) -> Iterator[RDD]:
+def packed_blocks(
+    rows: DataFrame, n_rows: int, bundle_sizes: Sequence[int], core_share: float = CORE_SHARE
+) -> Iterator[RDD]:
     """Rows of label, aside, key and features in cached blocks. ``bundle_sizes`` cuts the features into bundles."""
     ship_library(rows.sparkSession)
     pickled = rows.mapInArrow(partial(packed, bundle_sizes), "block binary")
-    blocks = pickled.repartition(task_count(rows.sparkSession, n_rows)).rdd.map(unpacked)
+    blocks = pickled.repartition(task_count(rows.sparkSession, n_rows, core_share)).rdd.map(unpacked)
     try:
         yield blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     finally:

@@ -294,7 +294,7 @@ def _stack(
     if solves_together(COMBINER, n_rows):
         columns = (f"double({one}) AS x{index}" for index, one in enumerate(inputs))
         rows = held_out.selectExpr("label", "false AS aside", "fold AS key", *columns)
-        with packed_blocks(rows, n_rows, [len(inputs)]) as blocks:
+        with packed_blocks(rows, n_rows, [len(inputs)], core_share=1) as blocks:
             *by_fold, combiner = solve_together(blocks, [(COMBINER, fold) for fold in range(folds + 1)], target)
     else:
         rows = held_out.select("*", feature_vector(inputs))
