@@ -11,6 +11,8 @@ MERGED_TASK_BYTES = "16m"
 SCAN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
 SHUFFLE_TASKS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 MERGED_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+FIXED_TASKS_SETTING = "spark.sql.shuffle.partitions"
+MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def spread_over_cores(scan: DataFrame, key: str) -> DataFrame:
@@ -28,10 +30,13 @@ def size_tasks(spark: SparkSession, n_rows: int) -> None:
 
     Spark sizes tasks by compressed bytes, and a row that takes ten bytes in a file takes hundreds in a sort. The
     numbers of tasks are only ever raised, and adaptive execution merges those of small shuffles again, up to
-    ``MERGED_TASK_BYTES``. A smaller size that the session has chosen stays; a larger one would undo the sizing.
+    ``MERGED_TASK_BYTES``. A smaller size that the session has chosen stays; a larger one would undo the sizing. A
+    session that merges no tasks ignores their initial number, so there its fixed number is raised too.
     """
     tasks, cores = math.ceil(n_rows / TASK_ROWS), spark.sparkContext.defaultParallelism
-    defaults = {SCAN_TASKS_SETTING: cores, SHUFFLE_TASKS_SETTING: spark.conf.get("spark.sql.shuffle.partitions")}
+    defaults = {SCAN_TASKS_SETTING: cores, SHUFFLE_TASKS_SETTING: spark.conf.get(FIXED_TASKS_SETTING)}
+    if any(spark.conf.get(setting).strip().lower() == "false" for setting in MERGING_SETTINGS):
+        defaults[FIXED_TASKS_SETTING] = defaults[SHUFFLE_TASKS_SETTING]
     for setting, default in defaults.items():
         if tasks > int(spark.conf.get(setting, None) or default):
             spark.conf.set(setting, tasks)

@@ -10,6 +10,7 @@ from nightcast.jobs import marts
 from nightcast.jobs.corrections import reload_nights
 from nightcast.operators.pairs import all_pairs
 from nightcast.operators.partitioning import MERGED_BYTES_SETTING, SCAN_TASKS_SETTING, SHUFFLE_TASKS_SETTING, size_tasks
+from nightcast.plans.features import trailing_means
 from nightcast.plans.history import actuals, by_program
 from nightcast.plans.modeling import split_actuals
 from nightcast.plans.weather import with_observed_weather
@@ -121,6 +122,15 @@ def test_tasks_of_a_long_history_are_not_merged_into_large_ones(spark, chosen, u
     assert session.conf.get(MERGED_BYTES_SETTING) == used
 
 
+@pytest.mark.parametrize("setting", ["spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled"])
+def test_a_session_that_merges_no_tasks_sorts_a_long_history_in_as_many(spark, tmp_path, setting):
+    session = spark.newSession()
+    session.conf.set(setting, "false")
+    land(tmp_path, "shelter_nights", [dict(record_id=1, pkey="a", occupancy_date=nov(1))])
+    size_tasks(session, 20_000_000)
+    assert trailing_means(read_table(session, str(tmp_path), "shelter_nights")).rdd.getNumPartitions() == 40
+
+
 def test_the_nights_of_a_week_travel_together_and_are_stored_apart(history, warehouse):
     table = reload_nights(history.limit(0), history, warehouse)
     writers = rows_of(table.read(), F.weekofyear("occupancy_date"), F.substring("_metadata.file_name", 1, 10))
