@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from nightcast.ml import growth, ridge, search, stretches
 from nightcast.ml.bundles import unbundled
 from nightcast.ml.folds import packed_folds
+from nightcast.ml.leaderboard import leaderboard
 from nightcast.ml.learners import FOREST, RIDGE, Candidate, LinearLearner
 from nightcast.ml.targets import Target
 from nightcast.ml.training import fold_number, training_views
 from nightcast.schemas import KEY_IDS, TEMPERATURES
 from nightcast.storage.scratch import materialized
+from tests.comparing import rows_of
 
 SMALL_FOREST = Candidate("forest", FOREST, {"numTrees": 2, "maxDepth": 2})
 
@@ -41,6 +43,17 @@ def both_ways(nights):
             yield dict(zip(Target, zip(by_row, packed)))
 
 
+def test_a_packed_classifier_search_ends_in_an_exact_leaderboard(nights, monkeypatch):
+    monkeypatch.setattr(ridge, "SOLVED_FROM_ROWS", 1)
+    monkeypatch.setattr(search, "TALLIED_FROM_ROWS", 1)
+    (found,) = search.search_models(nights, [Target.FULL], search.SearchPlan([RIDGE], [search.ALL_MODELS], folds=2))
+    assert [len(entry.fold_scores) for entry in found.entries] == [2, 2]
+    assert all(entry.cv_score > 0.7 for entry in found.entries)
+    tallied = rows_of(leaderboard(found, nights), "model", "test_score", "n_test")
+    monkeypatch.setattr(search, "TALLIED_FROM_ROWS", 10**6)
+    assert tallied == rows_of(leaderboard(found, nights), "model", "test_score", "n_test")
+
+
 def test_a_large_search_encodes_each_program_once_for_both_targets(nights, monkeypatch):
     monkeypatch.setattr(growth, "SHARED_FROM_ROWS", 1)
     monkeypatch.setattr(ridge, "SOLVED_FROM_ROWS", 1)
